@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from carelake.analytics.app_activity import attributable
 from carelake.functions.times import micros, utc_date
-from carelake.operators.joins import lookup, salted_join
-from carelake.operators.timeline import trailing_activity
+from carelake.operators.as_of import trailing_activity
+from carelake.operators.joins import salted_join
 
 PAIRED_SINCE = date(2025, 1, 1)
 _DAY = timedelta(days=1)
@@ -39,12 +39,13 @@ def pair_by_day(visits: DataFrame, events: DataFrame) -> DataFrame:
 def last_event_before_visit(facts: DataFrame, events: DataFrame, span: timedelta = _DAY) -> DataFrame:
     """Every visit with the number of its customer's events in the `span` up to it, and the last of them."""
     visits = facts.selectExpr("id_atencion", "id_cliente AS key", "fecha_atencion AS at")
-    happenings = events.selectExpr("id_cliente AS key", "fecha_evento AS at", "struct(id_evento, tipo_evento) AS payload")
-    return lookup(visits, trailing_activity(visits, happenings, span).where("events > 0"), ["key", "at"]).selectExpr(
+    payload = "struct(id_evento, tipo_evento) AS payload"
+    happenings = events.selectExpr("id_cliente AS key", "fecha_evento AS at", payload)
+    return trailing_activity(visits, happenings, span).selectExpr(
         "id_atencion",
         "key AS id_cliente",
         "at AS fecha_atencion",
-        "coalesce(events, 0) AS events_before",
+        "events AS events_before",
         "latest.payload.id_evento",
         "latest.payload.tipo_evento",
         "latest.at AS fecha_evento",

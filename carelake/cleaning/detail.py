@@ -14,6 +14,10 @@ ERROR_JSON = "ERROR_JSON"
 ERROR_VALIDATION = "ERROR_VALIDATION"
 ERROR_MARKERS = (ERROR_JSON, ERROR_VALIDATION)
 
+# Most details are just the two fields as strings without escapes. Cutting those at their quotes is several times
+# faster than parsing them.
+_PLAIN_DETAIL = r"\A\{" + ", ?".join(rf'"{name}": ?"[^"\\\x00-\x1F]*+"' for name in DETAIL_FIELDS) + r"\}\z"
+
 
 def flatten_detail(visits: DataFrame) -> DataFrame:
     """Add the fields of `json_detalle` as columns, and its `outcome`.
@@ -21,21 +25,27 @@ def flatten_detail(visits: DataFrame) -> DataFrame:
     The outcome is EMPTY without a detail, ERROR_JSON unless it is exactly one JSON object, ERROR_VALIDATION if
     a field is neither a string nor null, and otherwise OK. Bad rows stay, with the marker in every field.
     """
-    text = null_if_missing("json_detalle")
-    members = F.col("_members")
-    parsed = visits.withColumn("_members", object_members(text))
+    text, is_plain, members = null_if_missing("json_detalle"), F.col("_is_plain"), F.col("_members")
+    triaged = visits.withColumn("_is_plain", F.col("json_detalle").rlike(_PLAIN_DETAIL))
+    parsed = triaged.withColumn("_members", F.when(~is_plain, object_members(F.col("json_detalle"))))
     values = parsed.withColumns({name: member(members, name) for name in DETAIL_FIELDS})
     diagnosis, physician = (F.col(name) for name in DETAIL_FIELDS)
     judged = values.withColumn(
         "outcome",
-        F.when(text.isNull() | is_blank(text), EMPTY)
+        F.when(is_plain, OK)
+        .when(text.isNull() | is_blank(text), EMPTY)
         .when(members.isNull(), ERROR_JSON)
         .when(is_string_or_null(diagnosis) & is_string_or_null(physician), OK)
         .otherwise(ERROR_VALIDATION),
     )
-    marker = F.when(has_bad_detail(), F.col("outcome"))
-    fields = {name: marker.otherwise(string_value(F.col(name))) for name in DETAIL_FIELDS}
-    return judged.withColumns(fields).drop("_members")
+
+    def field(place: int, name: str) -> Column:
+        between_quotes = F.substring_index(F.substring_index("json_detalle", '"', 4 * place), '"', -1)
+        parsed_value = F.when(has_bad_detail(), F.col("outcome")).otherwise(string_value(F.col(name)))
+        return F.when(is_plain, between_quotes).otherwise(parsed_value)
+
+    fields = {name: field(place, name) for place, name in enumerate(DETAIL_FIELDS, start=1)}
+    return judged.withColumns(fields).drop("_is_plain", "_members")
 
 
 def has_bad_detail() -> Column:

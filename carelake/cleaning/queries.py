@@ -16,7 +16,7 @@ def clean_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the cleaned customer table."""
-    cleaned = customers.clean_customers(load_table(spark, data_dir, "clientes"))
+    cleaned = customers.clean_customers(spread(load_table(spark, data_dir, "clientes")))
     return write_parquet(cleaned, scratch_dir(spark, "clientes_cleaned"))
 
 
@@ -44,5 +44,5 @@ def json_validate_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer row's city, with UTF-8 that was misread as Latin-1 repaired."""
-    repaired = customers.repair_cities(load_table(spark, data_dir, "clientes"))
+    repaired = customers.repair_cities(spread(load_table(spark, data_dir, "clientes")))
     return repaired.select("fila", "repaired", "was_repaired", "ciudad_limpia")

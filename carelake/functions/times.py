@@ -6,10 +6,9 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A date, optionally with a clock, a fraction of up to six digits and an offset of up to 18 hours.
-_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_CLOCK = r"[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
-_OFFSET = r"(?:Z|[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00))"
+# A date, optionally with a clock, a fraction of up to six digits and an offset. The cast checks their ranges.
+_OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
+_ISO_TIME = rf"\A(?!0000)\d{{4}}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d{{1,6}})?{_OFFSET}?)?\z"
 
 
 def parse_time(text: Column, strict: bool = False) -> Column:
@@ -17,12 +16,10 @@ def parse_time(text: Column, strict: bool = False) -> Column:
 
     Any other non-null text gives null or, if `strict`, fails the job.
     """
-    completion = (
-        F.when(text.rlike(rf"\A{_DATE}{_CLOCK}\z"), "Z")
-        .when(text.rlike(rf"\A{_DATE}{_CLOCK}{_OFFSET}\z"), "")
-        .when(text.rlike(rf"\A{_DATE}\z"), " 00:00:00Z")
-    )
-    instant = F.concat(text, completion).try_cast("timestamp")
+    size = F.octet_length(text)
+    lacks_offset = (size == len("YYYY-MM-DD HH:MM:SS")) | ~text.rlike(rf"{_OFFSET}\z")
+    completion = F.when(size == len("YYYY-MM-DD"), " 00:00:00Z").when(lacks_offset, "Z").otherwise("")
+    instant = F.when(text.rlike(_ISO_TIME), F.concat(text, completion).try_cast("timestamp"))
     if not strict:
         return instant
     failure = F.raise_error(F.concat(F.lit("Unreadable time: '"), text, F.lit("'")))

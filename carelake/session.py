@@ -15,8 +15,7 @@ _prepared: WeakSet[SparkSession] = WeakSet()
 
 def get_session(app_name: str = "carelake") -> SparkSession:
     """The session for command-line runs. Master, memory and folders come from the deployment."""
-    builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
-    return apply_defaults(builder.getOrCreate())
+    return apply_defaults(SparkSession.builder.appName(app_name).getOrCreate())
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:

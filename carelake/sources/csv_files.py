@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.text import null_if_missing
 from carelake.schemas import RAW_CUSTOMERS, RAW_VISITS, Schema, SchemaError
-from carelake.session import apply_defaults
+from carelake.sources.layouts import read_by_layout
 
 CSV_DIALECT = {
     "header": "true",
@@ -29,7 +29,7 @@ def read_customers(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema, optional: Collection[str] = ()) -> DataFrame:
-    """Read a CSV file, or a folder of files that share one header, with a declared schema.
+    """Read a CSV file, or a folder of them, with a declared schema.
 
     Columns are matched by name and extra ones follow as text. No type is inferred, so identifiers keep their
     leading zeros. Missing-value texts become null; any other cell that does not fit its type fails the read.
@@ -37,11 +37,15 @@ def read_csv(spark: SparkSession, path: str, schema: Schema, optional: Collectio
 
     Quoted line breaks make a file unsplittable, so a large delivery should come as many files.
     """
-    cells = apply_defaults(spark).read.options(**CSV_DIALECT, multiLine="true", enforceSchema="false").csv(path)
+
+    def read(_: bytes, files: list[str]) -> DataFrame:
+        part = spark.read.options(**CSV_DIALECT, multiLine="true", enforceSchema="false").csv(files)
+        if absent := [name for name in schema if name not in {*part.columns, *optional, "fila"}]:
+            raise SchemaError(f"{files[0]} lacks the required columns {absent}; its header is {part.columns}")
+        return part
+
+    cells = read_by_layout(spark, path, lambda _, opening: opening.partition(b"\n")[0], read)
     header = cells.columns
-    absent = [name for name in schema if name not in {*header, *optional, "fila"}]
-    if absent:
-        raise SchemaError(f"{path} lacks the required columns {absent}; its header is {header}")
     declared = [_typed(name, kind) for name, kind in schema.items() if name in header]
     extra = [null_if_missing(name).alias(name) for name in header if name not in schema]
     position = [] if "fila" in header else [(F.monotonically_increasing_id() + 1).alias("fila")]

@@ -1,16 +1,20 @@
 """Small file operations on any file system that Spark can read: HDFS, object stores or a local disk."""
 
+from contextlib import closing
+from functools import cached_property
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 class FileSystem:
-    """The Hadoop file system that holds `location`. For markers and folders only, never for table data."""
+    """The Hadoop file system that holds `location`. For headers, markers and folders, never for table data."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm, self._configuration = spark._jvm, spark._jsc.hadoopConfiguration()
+        self._hadoop = self._path(location).getFileSystem(self._configuration)
 
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
@@ -23,19 +27,20 @@ class FileSystem:
         """The paths that match a glob pattern."""
         return [status.getPath().toString() for status in self._hadoop.globStatus(self._path(pattern)) or []]
 
+    def opening(self, path: str, size: int) -> bytes:
+        """The first bytes of a file, decompressed if its ending names a codec."""
+        file = self._path(path)
+        codec, stream = self._codecs.getCodec(file), self._hadoop.open(file)
+        with closing(codec.createInputStream(stream) if codec else stream) as content:
+            return bytes(content.readNBytes(size))
+
     def read_text(self, path: str) -> str:
-        stream = self._hadoop.open(self._path(path))
-        try:
+        with closing(self._hadoop.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_text(self, path: str, text: str) -> None:
-        stream = self._hadoop.create(self._path(path), True)
-        try:
+        with closing(self._hadoop.create(self._path(path), True)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
 
     def move(self, source: str, target: str) -> None:
         """Move a file to a path that is still free, creating its folder."""
@@ -50,6 +55,10 @@ class FileSystem:
         self._hadoop.mkdirs(self._path(path))
         return OwnedFolder(self, path)
 
+    @cached_property
+    def _codecs(self) -> JavaObject:
+        return getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(self._configuration)
+
 
 class OwnedFolder:
     """A folder that this run created. These are the only paths that the library ever removes."""

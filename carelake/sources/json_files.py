@@ -1,14 +1,12 @@
 """Delivered app events: JSON files that hold either one array of records or one record per line."""
 
-import re
-from functools import reduce
-from urllib.parse import unquote
+import codecs
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.schemas import RAW_EVENTS, Schema, ddl
-from carelake.session import apply_defaults
+from carelake.sources.layouts import read_by_layout
 
 # The fields of an event as the app writes them. Tables call its time fecha_evento.
 EVENT_RECORD: Schema = {
@@ -18,6 +16,9 @@ EVENT_RECORD: Schema = {
     "tipo_evento": "string",
 }
 
+# Without a named encoding, Spark seeks back in the file for every number that it reads as text.
+_ARRAY_FILE = {"multiLine": "true", "encoding": "UTF-8"}
+
 
 class NotJsonError(ValueError):
     """A delivered file is neither a JSON array nor JSON Lines."""
@@ -29,37 +30,20 @@ def read_events(spark: SparkSession, path: str, discover_fields: bool = False) -
     By default the declared fields are read and an absent key is null. With `discover_fields`, which costs one
     more pass, the table has exactly the fields that occur in the files. A malformed record fails the read.
     """
-    parts = []
-    for is_array, paths in _files_by_layout(apply_defaults(spark), path).items():
-        reader = spark.read.options(mode="FAILFAST", multiLine=is_array, encoding="UTF-8", primitivesAsString=True)
-        parts.append((reader if discover_fields else reader.schema(ddl(EVENT_RECORD))).json(paths))
-    events = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    events = events.withColumnRenamed("timestamp", "fecha_evento")
-    return events.withColumns({name: F.col(name).cast(RAW_EVENTS[name]) for name in RAW_EVENTS.keys() & events.columns})
 
+    def read(is_array: bool, files: list[str]) -> DataFrame:
+        reader = spark.read.options(mode="FAILFAST", primitivesAsString="true", **(_ARRAY_FILE if is_array else {}))
+        records = (reader if discover_fields else reader.schema(ddl(EVENT_RECORD))).json(files)
+        return records.withColumnRenamed("timestamp", "fecha_evento")
 
-def _files_by_layout(spark: SparkSession, path: str) -> dict[bool, list[str]]:
-    """The paths to read as arrays (True) and as JSON Lines (False).
+    events = read_by_layout(spark, path, _is_array, read)
+    declared = {name: F.col(name).cast(kind) for name, kind in RAW_EVENTS.items() if name in events.columns}
+    return events.withColumns(declared)
 
-    Spark must be told the layout, and with the wrong one it silently reads only a file's first record. File
-    endings are not reliable, so executors look at the first character of each file.
-    """
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-        F.expr(r"ascii(ltrim(' \t', value))").alias("first"),
-    )
-    openings = (
-        lines.where("first > 0")
-        .groupBy("file", "block")
-        .agg(F.min_by("first", "line").alias("first"))
-        .groupBy("file")
-        .agg(F.min_by("first", "block"))
-    )
-    layouts: dict[bool, list[str]] = {}
-    for file, first in openings.collect():
-        if chr(first) not in "[{":
-            raise NotJsonError(f"{unquote(file)} is not JSON: it starts with {chr(first)!r}")
-        layouts.setdefault(chr(first) == "[", []).append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file)))
-    return layouts if len(layouts) > 1 else {any(layouts): [path]}
+
+def _is_array(file: str, opening: bytes) -> bool:
+    """Both layouts are commonly named `.json`, and with the wrong one Spark would silently read a single record."""
+    first = opening.removeprefix(codecs.BOM_UTF8).lstrip()[:1]
+    if first not in b"[{":
+        raise NotJsonError(f"{file} is not JSON: it starts with {first!r}")
+    return first == b"["

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from carelake.schemas import Schema, SchemaError, ddl
 from carelake.session import apply_defaults
 from carelake.sources.filesystem import FileSystem, OwnedFolder
+from carelake.sources.scratch import SHORT_LIVED, write_parquet
 
 Partition = date | int | None
 
@@ -72,7 +73,7 @@ class ParquetTable:
         if names == []:
             return
         staged = self._new_stage()
-        self._checked(rows).write.mode("overwrite").parquet(staged.path)
+        write_parquet(self._checked(rows), staged.path, **SHORT_LIVED)
         self._commit(staged, {"action": "rewrite", "partitions": names})
 
     def append(self, rows: DataFrame) -> None:

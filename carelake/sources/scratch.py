@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from carelake.session import apply_defaults
 from carelake.sources.filesystem import FileSystem
 
+# Writer options for files that are read once or twice, where dictionaries and statistics cost more than they save.
+SHORT_LIVED = {"parquet.enable.dictionary": "false", "parquet.column.statistics.enabled": "false"}
+
 _run_folders: dict[str, str] = {}
 _lock = Lock()
 
@@ -29,12 +32,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, and later joins are planned from the table's real size instead of an estimate.
     """
-    return write_parquet(rows, scratch_dir(rows.sparkSession, "rows"))
+    return write_parquet(rows, scratch_dir(rows.sparkSession, "rows"), **SHORT_LIVED)
 
 
-def write_parquet(rows: DataFrame, path: str) -> DataFrame:
+def write_parquet(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Overwrite a Snappy Parquet table and return it as stored."""
-    rows.write.mode("overwrite").option("compression", "snappy").parquet(path)
+    rows.write.mode("overwrite").options(compression="snappy", **options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -14,6 +14,8 @@ from carelake.schemas import EVENT_FACTS
 from carelake.sources.scratch import materialize, write_parquet
 from carelake.warehouse.tables import Warehouse
 
+UNIDENTIFIED_VISITS = "atenciones_sin_id"
+
 
 def load_staging(warehouse: Warehouse, cleaned_visits: DataFrame) -> None:
     """Replace everything in staging, after checking the columns and their types."""
@@ -31,7 +33,7 @@ def merge_visit_facts(warehouse: Warehouse, cleaned_visits: DataFrame, loaded_at
     Rows without an id cannot be matched and go to the table `atenciones_sin_id` instead.
     """
     delivery = materialize(as_visit_facts(cleaned_visits, loaded_at))
-    write_parquet(delivery.where("id_atencion IS NULL"), warehouse.path("atenciones_sin_id"))
+    write_parquet(delivery.where("id_atencion IS NULL"), warehouse.path(UNIDENTIFIED_VISITS))
     identified = delivery.where("id_atencion IS NOT NULL")
     upsert_newest(warehouse.visit_facts, identified, "id_atencion", F.struct("fecha_atencion"))
 
