@@ -1,15 +1,40 @@
 """Helpers shared by the tests: building small tables, running DuckDB and comparing results."""
 
 import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from carelake.schemas import Schema, ddl
+from carelake.schemas import TABLES, Schema, ddl
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_at(owner: object, name: str, call: int = 1) -> Iterator[None]:
+    """Make the numbered call of a function or method raise Stopped instead of running."""
+    original, calls = getattr(owner, name), count(1)
+
+    def interrupted(*args: object, **kwargs: object) -> object:
+        if next(calls) == call:
+            raise Stopped(name)
+        return original(*args, **kwargs)
+
+    with patch.object(owner, name, interrupted):
+        yield
 
 
 def at(text: str) -> datetime:
@@ -19,9 +44,38 @@ def at(text: str) -> datetime:
 
 def frame(spark: SparkSession, schema: Schema | str, rows: list[dict] | list[tuple]) -> DataFrame:
     """A DataFrame from tuples, or from dicts whose absent columns are null."""
-    template = spark.createDataFrame([], schema if isinstance(schema, str) else ddl(schema)).schema
-    records = [row if isinstance(row, dict) else dict(zip(template.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(template)), template)
+    return spark.createDataFrame(arrow_table(schema, rows))
+
+
+def arrow_table(schema: Schema | str, rows: list[dict] | list[tuple]) -> pa.Table:
+    """An Arrow table from tuples, or from dicts whose absent columns are null. Needs an active session."""
+    columns = StructType.fromDDL(schema if isinstance(schema, str) else ddl(schema))
+    records = [row if isinstance(row, dict) else dict(zip(columns.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(columns))
+
+
+def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
+    """Write a data folder and return its path."""
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(TABLES[name], rows), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def evaluate(spark: SparkSession, expression: Callable[[Column], Column], texts: list[str | None]) -> list:
+    """The value of a column expression for each text, in order."""
+    table = frame(spark, "place bigint, text string", list(enumerate(texts)))
+    return [value for _, value in rows_of(table.select("place", expression(F.col("text"))))]
+
+
+def data_files(folder: Path | str) -> set[Path]:
+    """The Parquet files under a folder."""
+    return {path for path in Path(folder).rglob("*.parquet") if path.is_file()}
+
+
+def physical_plan(table: DataFrame) -> str:
+    """The plan as executed, after adaptive execution has had its say."""
+    table.collect()
+    return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
