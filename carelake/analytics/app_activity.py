@@ -72,7 +72,7 @@ def purchases_without_login(events: DataFrame) -> DataFrame:
     A login earlier on the same day always clears a purchase. Otherwise only the last login of an earlier day
     matters, so the search runs over one row per customer and day.
     """
-    key = ["id_cliente", "day"]
+    key, one_day = ["id_cliente", "day"], micros(timedelta(days=1))
     dated = attributable(events).withColumn("day", utc_date("fecha_evento"))
     earlier_days = Window.partitionBy("id_cliente").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     suspect_days = (
@@ -89,7 +89,7 @@ def purchases_without_login(events: DataFrame) -> DataFrame:
     return (
         lookup(dated.where("tipo_evento = 'COMPRA'"), suspect_days, key, "inner")
         .where("first_login IS NULL OR fecha_evento < first_login")
-        .where(f"last_login IS NULL OR unix_micros(fecha_evento) - unix_micros(last_login) > {micros(timedelta(days=1))}")
+        .where(f"last_login IS NULL OR unix_micros(fecha_evento) - unix_micros(last_login) > {one_day}")
         .select("id_evento", "id_cliente", "fecha_evento", "last_login")
         .distinct()
     )

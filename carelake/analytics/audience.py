@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.analytics.app_activity import attributable
-from carelake.functions.times import is_one_of, utc_date
+from carelake.functions.times import utc_date
+from carelake.operators.frequent import frequent_keys
 
 ACTIVITY_PERIODS = (1, 7, 30)
 
@@ -30,22 +31,13 @@ def rolling_active_customers(sketches: DataFrame, periods: tuple[int, ...] = ACT
     """For each day with events, the estimated customers of each period of days that ends on it."""
     shifted = sketches.selectExpr("sketch", f"posexplode(sequence(fecha, fecha + {max(periods) - 1})) AS (age, fecha)")
     estimates = [
-        F.expr(f"hll_sketch_estimate(hll_union_agg(if(age < {days}, sketch, NULL))) AS active_{days}d") for days in periods
+        F.expr(f"hll_sketch_estimate(hll_union_agg(if(age < {days}, sketch, NULL))) AS active_{days}d")
+        for days in periods
     ]
     return shifted.groupBy("fecha").agg(F.min("age").alias("age"), *estimates).where("age = 0").drop("age")
 
 
-def heavy_customers(events: DataFrame, share: float = 0.002) -> DataFrame:
-    """The customers with at least `share` of all events that name a customer, such as kiosks and robots.
-
-    A frequent-items summary of 2 / `share` counters per task finds every such customer among some false ones.
-    Only those candidates are then counted, so neither pass shuffles anything that grows with the data.
-    """
-    named = events.select("id_cliente").where("id_cliente IS NOT NULL")
-    candidates = named.stat.freqItems(["id_cliente"], share / 2).first()[0]
-    counts = named.groupBy(F.when(is_one_of("id_cliente", candidates), F.col("id_cliente")).alias("id_cliente")).count()
-    return (
-        counts.selectExpr("collect_list(struct(id_cliente, count AS event_estimate)) AS counts", "sum(count) AS total_events")
-        .selectExpr("inline(counts)", "total_events")
-        .where(f"id_cliente IS NOT NULL AND event_estimate >= {share} * total_events")
-    )
+def heavy_customers(events: DataFrame, share: float = 0.002, error: float = 0.0002) -> DataFrame:
+    """The customers with about `share` or more of all events that name a customer, such as kiosks and robots."""
+    heavy = frequent_keys(events, "id_cliente", share, error)
+    return heavy.withColumnsRenamed({"estimate": "event_estimate", "total": "total_events"})

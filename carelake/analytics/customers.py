@@ -57,10 +57,11 @@ def rolling_recurrence(facts: DataFrame, days: int = RECURRENCE_DAYS) -> DataFra
 
 def revisit_rates(facts: DataFrame, last_index_day: date, days: int = RECURRENCE_DAYS) -> DataFrame:
     """Per diagnosis, how often a care day up to `last_index_day` is followed by another within `days`."""
-    care_days = facts.where(is_known("diagnostico")).select("id_cliente", "diagnostico", utc_date("fecha_atencion").alias("day"))
     next_day = F.lead("day").over(Window.partitionBy("id_cliente", "diagnostico").orderBy("day"))
     return (
-        care_days.dropna()
+        facts.where(is_known("diagnostico"))
+        .select("id_cliente", "diagnostico", utc_date("fecha_atencion").alias("day"))
+        .dropna()
         .distinct()
         .withColumn("gap", F.datediff(next_day, "day"))
         .where(F.col("day") <= last_index_day)
@@ -159,8 +160,8 @@ def identity_clusters(cleaned_customers: DataFrame, facts: DataFrame) -> DataFra
     The holders of a number are linked to the smallest of them, which takes one edge per holder instead of one
     per pair.
     """
-    holdings = cleaned_customers.select("id_cliente", "documento").union(facts.select("id_cliente", "documento_cliente"))
-    holdings = materialize(holdings.where("id_cliente IS NOT NULL").distinct())
+    on_file, used = cleaned_customers.select("id_cliente", "documento"), facts.select("id_cliente", "documento_cliente")
+    holdings = materialize(on_file.union(used).where("id_cliente IS NOT NULL").distinct())
     numbers = holdings.where(is_usable_number(F.col("documento"))).groupBy("documento")
     shared = numbers.agg(F.min("id_cliente").alias("hub"), F.count("*").alias("holders")).where("holders > 1")
     edges = lookup(holdings, shared, ["documento"], "inner").selectExpr("id_cliente AS a", "hub AS b")

@@ -27,7 +27,8 @@ def visits_to_pair(facts: DataFrame, since: date = PAIRED_SINCE) -> DataFrame:
 
 def events_to_pair(events: DataFrame) -> DataFrame:
     """The event side of the same-day join."""
-    return attributable(events).select("id_cliente", utc_date("fecha_evento").alias("day"), "tipo_evento", "fecha_evento")
+    day = utc_date("fecha_evento").alias("day")
+    return attributable(events).select("id_cliente", day, "tipo_evento", "fecha_evento")
 
 
 def pair_by_day(visits: DataFrame, events: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ OTHER_CHANNEL = "OTRO"
 
 def headline_kpis(visits: DataFrame) -> DataFrame:
     """One row: the number of visits, total and mean billing, and the channels from busiest to quietest."""
-    channels = visits.groupBy("canal_ingreso").agg(
+    channels = visits.groupBy(F.col("canal_ingreso").alias("canal")).agg(
         F.count("*").alias("conteo"), billed().alias("billed"), F.count(amount()).alias("amounts")
     )
     return channels.selectExpr(
@@ -25,8 +25,8 @@ def headline_kpis(visits: DataFrame) -> DataFrame:
         "coalesce(sum(billed), 0) AS total_facturado",
         "try_divide(sum(billed), sum(amounts)) AS promedio_facturado",
         """transform(
-               sort_array(collect_list(struct(-conteo AS rank, canal_ingreso)) FILTER (WHERE canal_ingreso IS NOT NULL)),
-               entry -> struct(entry.canal_ingreso AS canal, -entry.rank AS conteo)) AS top_canales""",
+               sort_array(collect_list(struct(-conteo AS rank, canal)) FILTER (WHERE canal IS NOT NULL)),
+               entry -> struct(entry.canal, -entry.rank AS conteo)) AS top_canales""",
     )
 
 
@@ -97,7 +97,8 @@ def restatements(raw_visits: DataFrame) -> DataFrame:
     all others. Keeping only those rows first leaves a visit at most one row per date for the windows.
     """
     keys = ["id_atencion", "fecha_proceso"]
-    rows = typed_visits(raw_visits).dropna(subset=keys).select(*keys, "valor_facturado", visit_version().alias("version"))
+    dated = typed_visits(raw_visits).dropna(subset=keys)
+    rows = dated.select(*keys, "valor_facturado", visit_version().alias("version"))
     version, visit = F.col("version"), Window.partitionBy("id_atencion")
     states = {"published": visit.orderBy("fecha_proceso"), "final": visit}
     judged = latest_per_key(rows, keys, version).withColumns(

@@ -269,8 +269,3 @@ SELECT date_trunc('month', opened)::DATE AS month_start, had_error, count(*) AS
        count(*) FILTER (followed) AS followed_days, followed_days / app_days AS follow_rate
 FROM judged GROUP BY 1, 2
 """
-
-APPROX_HEAVY_CUSTOMERS = """
-SELECT id_cliente, count(*) AS event_estimate, (sum(count(*)) OVER ())::BIGINT AS total_events
-FROM fct_eventos_app WHERE id_cliente IS NOT NULL GROUP BY id_cliente QUALIFY event_estimate * 500 >= total_events
-"""

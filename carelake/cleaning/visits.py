@@ -62,6 +62,8 @@ def clean_visits(raw: DataFrame, strict: bool = False) -> DataFrame:
 def time_outcomes(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Each raw row's visit time and day, and whether its text was ok, missing or unreadable."""
     text = null_if_missing("fecha_atencion")
-    parsed = raw.select("fila", text.alias("text"), parse_time(text, strict).alias("fecha_atencion"))
-    outcome = F.expr("CASE WHEN text IS NULL THEN 'missing' WHEN fecha_atencion IS NULL THEN 'unreadable' ELSE 'ok' END")
-    return parsed.select("fila", "fecha_atencion", utc_date("fecha_atencion").alias("visit_date"), outcome.alias("outcome"))
+    instant = F.col("instant")
+    outcome = F.when(text.isNull(), "missing").when(instant.isNull(), "unreadable").otherwise("ok")
+    return raw.withColumn("instant", parse_time(text, strict)).select(
+        "fila", instant.alias("fecha_atencion"), utc_date(instant).alias("visit_date"), outcome.alias("outcome")
+    )

@@ -9,9 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The characters with Unicode's White_Space property. Spark's trim() only knows the plain space.
-WHITE_SPACE = "".join(
-    map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
-)
+_WIDE_SPACES = (0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+WHITE_SPACE = " \t\n\v\f\r\x85\xa0" + "".join(map(chr, _WIDE_SPACES))
 
 # Cell texts that spreadsheets and exports write for "no value".
 MISSING_VALUES = (

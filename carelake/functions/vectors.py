@@ -30,10 +30,3 @@ def to_lists(values: np.ndarray, lengths: np.ndarray, is_null: np.ndarray | None
     """Cut a flat array into consecutive Arrow lists of the given lengths."""
     offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
     return pa.ListArray.from_arrays(offsets, pa.array(values), mask=None if is_null is None else pa.array(is_null))
-
-
-def relative_distances(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Squared distances from each row to each of the others, less that row's own squared length."""
-    scores = (-2 * rows) @ others.T
-    scores += np.einsum("ij,ij->i", others, others)
-    return scores

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from carelake.functions.text import fold_accents
 from carelake.retrieval.evaluation import IN_DOMAIN, OFF_TOPIC, labelled
-from carelake.sources.scratch import materialize
+from carelake.sources.scratch import materialize, scratch_scope
 
 _HASHED_FEATURES = 1 << 16
 _PLURAL_ENDING = r"(?<=\p{L}{3})(?:es|s|e)\b"
 
 
+@scratch_scope()
 def train(questions: DataFrame, model_dir: str) -> None:
     """Fit a logistic regression to the labelled questions and store it."""
     examples = labelled(questions).selectExpr("pregunta", f"double(tipo = '{IN_DOMAIN}') AS label")

@@ -25,14 +25,14 @@ def forecast_revenue(facts: DataFrame, first: date, last: date, half_life_days:
     return (
         _daily_series(facts, first, last)
         .selectExpr("*", f"datediff(fecha, DATE'{first}') AS day")
-        .selectExpr("*", "if(day < 0, finite, NULL) AS known", f"if(day < 0, pow(2, day / {half_life_days}), 0) AS weight")
+        .selectExpr("*", "if(day < 0, finite, NULL) AS known")
+        .selectExpr("*", f"if(day < 0, pow(2, day / {half_life_days}), 0) AS weight")
         .selectExpr("*", "greatest(avg(known) OVER (PARTITION BY dayofweek(fecha)), 0) AS rhythm")
         .selectExpr("*", f"day - {mean('rhythm * day')} AS centred", f"{mean('known')} AS level")
         .selectExpr("*", f"try_divide({mean('centred * known')}, {mean('rhythm * centred * centred')}) AS slope")
         .where("day >= 0")
-        .selectExpr(
-            "canal_ingreso", "fecha", "actual", "greatest(rhythm * (level + coalesce(slope, 0) * centred), 0) AS forecast"
-        )
+        .selectExpr("*", "greatest(rhythm * (level + coalesce(slope, 0) * centred), 0) AS forecast")
+        .select("canal_ingreso", "fecha", "actual", "forecast")
     )
 
 

@@ -7,10 +7,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.sources.scratch import materialize, write_parquet
+from carelake.sources.scratch import materialize, scratch_scope, write_parquet
 from carelake.sources.tables import read_stored
 
 
+@scratch_scope()
 def fit_weights(examples: DataFrame, features: Sequence[str], label: str, path: str) -> None:
     """Fit the features to a boolean label, and store one row with the intercept and a weight per feature."""
     spark = examples.sparkSession

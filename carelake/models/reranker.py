@@ -1,8 +1,8 @@
 """A learned order for a question's neighbours, in place of the hand-set bonuses.
 
 Training first learns which topic each word points to. A logistic regression then weighs how far the words of a
-question and of a passage point the same way against their distance and their shared domain terms. Scoring
-reads only texts and vectors, never labels.
+question and of a passage point the same way against the distance between their vectors. Scoring reads only texts
+and vectors, never labels.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -12,74 +12,79 @@ from carelake.models.logistic import fit_weights, log_odds
 from carelake.operators.joins import lookup
 from carelake.operators.sizing import spread
 from carelake.retrieval.answers import Retriever
-from carelake.sources.scratch import materialize, write_parquet
+from carelake.retrieval.terms import Lexicon
+from carelake.session import concurrently
+from carelake.sources.scratch import scratch_scope, write_parquet
 from carelake.sources.tables import read_stored
 
-_FEATURES = ("distance", "has_term", "agreement")
+_FEATURES = ("distance", "agreement")
 
 # Added to a word's count, so that a word seen once or twice has little say.
 _SMOOTHING = 2
 
 
+@scratch_scope()
 def train(retriever: Retriever, questions: DataFrame, model_dir: str) -> None:
     """Learn from questions with a `tema`, to which the passages with the same `tema` are relevant."""
     judged = questions.where("tema IS NOT NULL")
-    key = list(retriever.key)
-    pairs = materialize(
-        retriever.candidates(judged)
-        .drop("texto")
+    texts = retriever.passages.select("tema", "texto").union(judged.select("tema", "pregunta"))
+    pairs, word_topics = concurrently(
+        questions.sparkSession,
+        lambda: retriever.neighbours(judged),
+        lambda: write_parquet(_word_topics(retriever.lexicon, texts), f"{model_dir}/word_topics"),
+    )
+    examples = (
+        _with_agreement(retriever, judged, pairs, word_topics)
         .join(judged.selectExpr("id_pregunta", "tema AS wanted"), "id_pregunta")
-        .join(retriever.passages.select(*key, "tema"), key)
+        .join(retriever.passages.select(*retriever.key, "tema"), list(retriever.key))
     )
-    texts = _question_lemmas(retriever, judged, "tema").union(pairs.dropDuplicates(key).select("tema", "lemmas"))
-    word_topics = write_parquet(_word_topics(texts.where("tema IS NOT NULL")), f"{model_dir}/word_topics")
-    examples = _with_agreement(retriever, judged, pairs, word_topics)
     fit_weights(examples, _FEATURES, "tema <=> wanted", f"{model_dir}/weights")
 
 
 def score(retriever: Retriever, questions: DataFrame, model_dir: str) -> DataFrame:
     """Each question's neighbours with the model's `score` and their `new_rank` by it."""
     spark = questions.sparkSession
-    pairs = materialize(retriever.candidates(questions).drop("texto"))
+    word_topics = read_stored(spark, f"{model_dir}/word_topics")
     best_first = Window.partitionBy("id_pregunta").orderBy(F.desc("score"), "knn_rank")
     return (
-        _with_agreement(retriever, questions, pairs, read_stored(spark, f"{model_dir}/word_topics"))
+        _with_agreement(retriever, questions, retriever.neighbours(questions), word_topics)
         .select("id_pregunta", *retriever.key, "knn_rank", log_odds(spark, f"{model_dir}/weights").alias("score"))
         .withColumn("new_rank", F.row_number().over(best_first))
     )
 
 
-def _question_lemmas(retriever: Retriever, questions: DataFrame, column: str) -> DataFrame:
-    texts = spread(questions.select(column, "pregunta"))
-    return retriever.lexicon.lemmatise(texts, "pregunta").select(column, "lemmas")
+def _words(lexicon: Lexicon, texts: DataFrame) -> DataFrame:
+    """One row per distinct lemma of the column `texto`, as `word`, beside the other columns."""
+    lemmatised = lexicon.lemmatise(spread(texts), "texto")
+    return lemmatised.withColumn("word", F.explode(F.array_distinct("lemmas"))).drop("texto", "lemmas")
 
 
-def _word_topics(texts: DataFrame) -> DataFrame:
+def _word_topics(lexicon: Lexicon, texts: DataFrame) -> DataFrame:
     """Each word's most frequent topic, with a `vote` that grows as the word keeps to that topic."""
-    counts = texts.selectExpr("tema", "explode(array_distinct(lemmas)) AS word").groupBy("word", "tema").count()
+    counts = _words(lexicon, texts.where("tema IS NOT NULL")).groupBy("word", "tema").count()
     return counts.groupBy("word").agg(
         F.expr("max(struct(count, tema)).tema AS topic"),
         F.expr(f"ceil(1000 * pow(max(count) / (sum(count) + {_SMOOTHING}), 3)) AS vote"),
     )
 
 
-def _topic_shares(texts: DataFrame, key: list[str], word_topics: DataFrame, name: str) -> DataFrame:
-    """For each text, a map from topic to that topic's share of the votes of its words."""
-    return (
-        texts.selectExpr(*key, "explode(array_distinct(lemmas)) AS word")
-        .join(word_topics, "word")
-        .groupBy(*key, "topic")
-        .agg(F.sum("vote").alias("vote"))
-        .groupBy(*key)
-        .agg(F.expr("sort_array(collect_list(struct(topic, vote))) AS votes"), F.sum("vote").alias("total"))
-        .selectExpr(*key, f"transform_values(map_from_entries(votes), (topic, vote) -> vote / total) AS {name}")
-    )
-
-
 def _with_agreement(retriever: Retriever, questions: DataFrame, pairs: DataFrame, word_topics: DataFrame) -> DataFrame:
-    key = list(retriever.key)
-    asked = _topic_shares(_question_lemmas(retriever, questions, "id_pregunta"), ["id_pregunta"], word_topics, "asked")
-    offered = _topic_shares(pairs.dropDuplicates(key), key, word_topics, "offered")
+    """Add how much the topics voted for by the two texts of each pair overlap, from 0 to 1."""
+
+    def topic_shares(texts: DataFrame, key: list[str], name: str) -> DataFrame:
+        return (
+            _words(retriever.lexicon, texts.select(*key, "texto"))
+            .join(word_topics, "word")
+            .groupBy(*key, "topic")
+            .agg(F.sum("vote").alias("vote"))
+            .groupBy(*key)
+            .agg(F.expr("sort_array(collect_list(struct(topic, vote))) AS votes"), F.sum("vote").alias("total"))
+            .selectExpr(*key, f"transform_values(map_from_entries(votes), (topic, vote) -> vote / total) AS {name}")
+        )
+
+    passage_key = list(retriever.key)
+    asked = topic_shares(questions.withColumnRenamed("pregunta", "texto"), ["id_pregunta"], "asked")
+    offered = topic_shares(retriever.passages_among(pairs), passage_key, "offered")
     overlap = "aggregate(map_entries(asked), 0D, (sum, entry) -> sum + entry.value * coalesce(offered[entry.key], 0))"
-    described = lookup(pairs.join(asked, "id_pregunta", "left"), offered, key)
+    described = lookup(pairs.join(asked, "id_pregunta", "left"), offered, passage_key)
     return described.withColumn("agreement", F.expr(f"sqrt(coalesce({overlap}, 0))"))

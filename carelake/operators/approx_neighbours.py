@@ -15,7 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.vectors import relative_distances, to_lists, to_matrix
+from carelake.functions.vectors import to_lists, to_matrix
 from carelake.operators.neighbours import nearest_neighbours, search_cells
 from carelake.operators.sizing import spread
 from carelake.sources.scratch import materialize
@@ -67,7 +67,7 @@ def _calibrate_margin(queries: DataFrame, placed: DataFrame, centres: np.ndarray
 
 def _detours(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """How much farther each centre is from each vector than that vector's nearest centre."""
-    scores = relative_distances(vectors, centres)
+    scores = np.square(centres).sum(axis=1) - 2 * vectors @ centres.T
     return scores - scores.min(axis=1, keepdims=True)
 
 
@@ -78,7 +78,7 @@ def _slabs(vectors: pa.Array) -> list[np.ndarray]:
 def _nearest_cell(centres: Broadcast) -> Column:
     @F.arrow_udf("int")
     def nearest_cell(vectors: pa.Array) -> pa.Array:
-        cells = [relative_distances(slab, centres.value).argmin(axis=1) for slab in _slabs(vectors)]
+        cells = [_detours(slab, centres.value).argmin(axis=1) for slab in _slabs(vectors)]
         return pa.array(np.concatenate(cells), pa.int32())
 
     return nearest_cell("embedding")

@@ -27,8 +27,7 @@ def connected_components(edges: DataFrame, small_graph: int = 500_000) -> DataFr
         if edges.count() <= small_graph:
             break
         merges.append(materialize(_merge_targets(edges, seed)))
-        for end in ("a", "b"):
-            edges = edges.join(merges[-1].withColumnRenamed("node", end), end).drop(end).withColumnRenamed("target", end)
+        edges = _contract(edges, merges[-1])
 
     labels = edges.coalesce(1).mapInArrow(_label_small_graph, "node bigint, component bigint")
     for merged in reversed(merges):
@@ -38,8 +37,14 @@ def connected_components(edges: DataFrame, small_graph: int = 500_000) -> DataFr
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    winners = edges.selectExpr("explode(array(a, b)) AS node", f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS winner")
-    return winners.groupBy("node").agg(F.expr(f"min_by(winner, xxhash64({seed}, winner))").alias("target"))
+    winner = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS winner"
+    offers = edges.selectExpr("explode(array(a, b)) AS node", winner)
+    return offers.groupBy("node").agg(F.expr(f"min_by(winner, xxhash64({seed}, winner))").alias("target"))
+
+
+def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
+    half_done = edges.join(merged, F.col("a") == F.col("node")).selectExpr("target AS a", "b")
+    return half_done.join(merged, F.col("b") == F.col("node")).selectExpr("a", "target AS b")
 
 
 def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,6 +19,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return rows.join(table if fits_broadcast(table) else materialize(table), list(on), how)
 
 
+def having_key_in(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A semi join. The right side of one cannot be split, so it is first reduced to its distinct keys."""
+    return lookup(rows, others.select(*on).distinct(), on, "left_semi")
+
+
 def null_safe_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which null keys match each other."""
     renamed = {name: f"_other_{name}" for name in on}

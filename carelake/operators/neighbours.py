@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from carelake.functions.vectors import relative_distances, to_matrix
+from carelake.functions.vectors import to_matrix
 from carelake.operators.ranking import top_per_key
 from carelake.operators.sizing import spread
 from carelake.sources.scratch import materialize
@@ -20,7 +20,7 @@ from carelake.sources.scratch import materialize
 MAX_BROADCAST_QUERIES = 10_000
 TILE = (4096, 32768)
 
-_QUERIES_PER_PRODUCT = 256
+_QUERIES_PER_PRODUCT = 64
 _POINTS_PER_PRODUCT = 4096
 
 
@@ -109,32 +109,42 @@ def _best_pairs(queries: pa.Table, blocks: Iterable[pa.RecordBatch], k: int) ->
 def _contenders(matrix: np.ndarray, block: pa.RecordBatch, to_beat: np.ndarray, k: int) -> pa.Table:
     """The pairs (row, distance, *point keys) of one block that may be among their query's best `k`.
 
-    The matrix product only shortlists, with room for its rounding error. Distances are then taken from the
-    differences, so that equal vectors tie exactly.
+    Distances are taken from the differences in double precision, so that equal vectors tie exactly.
     """
     block = block.sort_by([(name, "ascending") for name in block.column_names if name != "embedding"])
     vectors = to_matrix(block["embedding"])
     eligible = _first_copies(vectors, k)
-    vectors = vectors[eligible]
-    longest = np.square(vectors).sum(axis=1).max()
-    parts = []
-    for start in range(0, len(matrix), _QUERIES_PER_PRODUCT):
-        slab = matrix[start : start + _QUERIES_PER_PRODUCT]
-        lengths = np.square(slab).sum(axis=1)
-        scores = relative_distances(slab, vectors)
-        limits = to_beat[start : start + len(slab)] - lengths
-        slack = 1e-10 * (lengths + longest)
-        passed = scores <= (limits + slack)[:, None]
-        if np.count_nonzero(passed) > 2 * k * len(slab):
-            limits = np.minimum(limits, np.partition(scores, k - 1, axis=1)[:, k - 1])
-            passed = scores <= (limits + slack)[:, None]
-        rows, columns = np.divmod(np.flatnonzero(passed), len(vectors))
-        parts.append((rows + start, np.square(slab[rows] - vectors[columns]).sum(axis=1), eligible[columns]))
+    parts = [
+        (rows, np.square(matrix[rows] - vectors[eligible[columns]]).sum(axis=1), eligible[columns])
+        for rows, columns in _shortlists(matrix, vectors[eligible], to_beat, k)
+    ]
     rows, distances, positions = map(np.concatenate, zip(*parts))
     keys = block.drop_columns("embedding").take(positions)
     return pa.table([rows, distances, *keys.columns], names=["row", "distance", *keys.column_names])
 
 
+def _shortlists(
+    queries: np.ndarray, points: np.ndarray, to_beat: np.ndarray, k: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The positions (query, point) that a single-precision product, allowing for its error, cannot rule out."""
+    query_lengths, point_lengths = (np.square(side).sum(axis=1) for side in (queries, points))
+    scale = max(query_lengths.max(), point_lengths.max()) or 1.0
+    slack = 8 * (points.shape[1] + 2) * np.finfo(np.float32).eps
+    ceilings = np.minimum((to_beat - query_lengths) / scale, 4).astype(np.float32)
+    queries, points = ((side / np.sqrt(scale)).astype(np.float32) for side in (queries, points))
+    # With these extra columns, one product gives each distance less the query's own squared length.
+    queries = np.column_stack([-2 * queries, np.ones(len(queries), np.float32)])
+    points = np.vstack([points.T, (point_lengths / scale).astype(np.float32)])
+    for start in range(0, len(queries), _QUERIES_PER_PRODUCT):
+        slab = slice(start, start + _QUERIES_PER_PRODUCT)
+        scores, limits = queries[slab] @ points, ceilings[slab, None]
+        passed = scores <= limits + slack
+        if np.count_nonzero(passed) > 2 * k * len(scores):
+            passed = scores <= np.minimum(limits, np.partition(scores, k - 1, axis=1)[:, [k - 1]]) + slack
+        rows, columns = np.divmod(np.flatnonzero(passed), scores.shape[1])
+        yield rows + start, columns
+
+
 def _first_copies(vectors: np.ndarray, k: int) -> np.ndarray:
     """The positions of the first `k` copies of each vector. Later copies lose every tie, so none can be a result."""
     whole_rows = vectors.view(np.dtype((np.void, vectors.strides[0]))).ravel()

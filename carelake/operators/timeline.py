@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.times import micros, time_slot
@@ -17,9 +17,7 @@ def bursts(events: DataFrame, key: str, time: str, gap: timedelta, counters: Seq
     Events in one slot cannot be more than the gap apart, so they always share a session. After this step a key
     has at most one row per slot of the calendar, however many events it had.
     """
-    slots = events.groupBy(key, time_slot(time, gap).alias("slot"))
-    sums = [F.sum(name).alias(name) for name in counters]
-    return slots.agg(F.min(time).alias("start"), F.max(time).alias("end"), *sums).drop("slot")
+    return events.groupBy(key, time_slot(time, gap).alias("slot")).agg(*_interval(time, time, counters)).drop("slot")
 
 
 def merge_intervals(intervals: DataFrame, key: str, gap: timedelta, counters: Sequence[str]) -> DataFrame:
@@ -30,8 +28,7 @@ def merge_intervals(intervals: DataFrame, key: str, gap: timedelta, counters: Se
     numbered = intervals.withColumn("opens", opens).withColumn(
         "number", F.count_if("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     )
-    sums = [F.sum(name).alias(name) for name in counters]
-    return numbered.groupBy(key, "number").agg(F.min("start").alias("start"), F.max("end").alias("end"), *sums).drop("number")
+    return numbered.groupBy(key, "number").agg(*_interval("start", "end", counters)).drop("number")
 
 
 def period_starts(points: DataFrame, length: timedelta, rows_per_key: int = 500_000) -> DataFrame:
@@ -48,7 +45,12 @@ def period_starts(points: DataFrame, length: timedelta, rows_per_key: int = 500_
     starts = light.groupBy("key").agg(F.expr(walk).alias("starts"))
     if heavy is None:
         return starts
-    return starts.unionByName(_advance_in_passes(materialize(points.join(heavy, "key", "left_semi").distinct()), length))
+    heavy_points = materialize(points.join(heavy, "key", "left_semi").distinct())
+    return starts.unionByName(_advance_in_passes(heavy_points, length))
+
+
+def _interval(start: str, end: str, counters: Sequence[str]) -> list[Column]:
+    return [F.min(start).alias("start"), F.max(end).alias("end"), *(F.sum(name).alias(name) for name in counters)]
 
 
 def _advance_in_passes(points: DataFrame, length: timedelta) -> DataFrame:
@@ -57,5 +59,6 @@ def _advance_in_passes(points: DataFrame, length: timedelta) -> DataFrame:
     while not (unfinished := progress.where(f"last > {end}")).isEmpty():
         beyond = points.join(unfinished.selectExpr("key", f"{end} AS end"), "key").where("tick > end")
         advanced = progress.join(beyond.groupBy("key").agg(F.min("tick").alias("next")), "key", "left")
-        progress = materialize(advanced.selectExpr("key", "array_compact(array_append(starts, next)) AS starts", "last"))
+        starts = F.expr("array_compact(array_append(starts, next))")
+        progress = materialize(advanced.withColumn("starts", starts).drop("next"))
     return progress.drop("last")

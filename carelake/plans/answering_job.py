@@ -7,9 +7,10 @@ from carelake.retrieval.answers import Retriever
 from carelake.retrieval.encoders import DEFAULT_ENCODER, Encoder, embed
 from carelake.retrieval.index import CHUNK_KEY, ChunkIndex
 from carelake.retrieval.terms import Lexicon
-from carelake.sources.scratch import materialize, write_parquet
+from carelake.sources.scratch import materialize, scratch_scope, write_parquet
 
 
+@scratch_scope()
 def run_answering(
     documents: DataFrame,
     questions: DataFrame,

@@ -9,11 +9,11 @@ from carelake.cleaning.events import EVENT_AUDIT_COLUMNS, audit_events
 from carelake.cleaning.visits import VISIT_AUDIT_COLUMNS, audit_visits
 from carelake.functions.text import sql_strings
 from carelake.quality.issues import all_issues, event_issues
-from carelake.quality.report import dataset_counters, issue_message, report_details, write_report
+from carelake.quality.report import dataset_counters, issue_message, write_report
 from carelake.session import concurrently
 from carelake.sources.csv_files import read_customers, read_visits
 from carelake.sources.json_files import read_events
-from carelake.sources.scratch import materialize, write_parquet
+from carelake.sources.scratch import materialize, scratch_scope, write_parquet
 
 # The names within the input folder. Each may be one file or a folder of files.
 VISITS_FILE = "atenciones.csv"
@@ -28,6 +28,7 @@ QUALITY_ISSUES = "quality_issues.parquet"
 QUALITY_REPORT = "quality_report"
 
 
+@scratch_scope()
 def run_cleaning(spark: SparkSession, input_dir: str, output_dir: str, strict: bool = False) -> DataFrame:
     """Clean a delivery and return each dataset's row counts and quality counters.
 
@@ -49,13 +50,13 @@ def run_cleaning(spark: SparkSession, input_dir: str, output_dir: str, strict: b
     def report() -> DataFrame:
         issues = write_parquet(all_issues(visits, customers, events), f"{output_dir}/{QUALITY_ISSUES}")
         counters = dataset_counters(visits, customers, events, issues)
-        write_report(counters, report_details(issues), f"{output_dir}/{QUALITY_REPORT}")
-        return counters
+        return write_report(counters, issues, f"{output_dir}/{QUALITY_REPORT}").datasets
 
     writes = [partial(write_parquet, rows, f"{output_dir}/{name}") for name, rows in cleaned.items()]
     return concurrently(spark, report, *writes)[0]
 
 
+@scratch_scope()
 def clean_event_delivery(spark: SparkSession, path: str, output_dir: str, strict: bool = False) -> DataFrame:
     """Clean an event delivery with whichever fields its files have, and write it with its audit trail.
 

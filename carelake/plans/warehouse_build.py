@@ -12,7 +12,7 @@ from carelake.cleaning.events import clean_events
 from carelake.cleaning.visits import clean_visits
 from carelake.functions.times import as_utc
 from carelake.session import concurrently
-from carelake.sources.scratch import materialize, write_parquet
+from carelake.sources.scratch import materialize, scratch_scope, write_parquet
 from carelake.warehouse.loads import as_event_facts, load_staging, load_visit_facts
 from carelake.warehouse.repair import duplicate_keys
 from carelake.warehouse.tables import Warehouse
@@ -20,6 +20,7 @@ from carelake.warehouse.tables import Warehouse
 _BILLING_COLUMNS = ("valor_facturado", "total_facturado")
 
 
+@scratch_scope()
 def build_warehouse(
     warehouse: Warehouse, raw_visits: DataFrame, raw_events: DataFrame, as_of: datetime | None = None
 ) -> dict[str, DataFrame]:

@@ -48,8 +48,10 @@ def count_issues(issues: DataFrame, *keys: str) -> DataFrame:
     return issues.groupBy(*keys).agg(*(F.expr(f"count_if(category = '{name}') AS {name}") for name in CATEGORIES))
 
 
-def _issues(rows: DataFrame, dataset: str, record_id: str, position: str, changes: dict[str, tuple[str, str]]) -> DataFrame:
-    """One row for each category whose (original, cleaned) expressions differ, in a single pass."""
+def _issues(
+    rows: DataFrame, dataset: str, record_id: str, position: str, changes: dict[str, tuple[str, str]]
+) -> DataFrame:
+    """The issues of all categories in a single pass, given each category's (original, cleaned) expressions."""
     candidates = ", ".join(f"'{category}', {original}, {cleaned}" for category, (original, cleaned) in changes.items())
     return (
         rows.selectExpr(
@@ -58,6 +60,6 @@ def _issues(rows: DataFrame, dataset: str, record_id: str, position: str, change
             f"{position} AS position",
             f"stack({len(changes)}, {candidates}) AS (category, original, cleaned)",
         )
-        .where("original <> cleaned")
+        .where(f"original <> cleaned OR (original IS NOT NULL AND category = '{CRITICAL_ERRORS}')")
         .select("dataset", "category", "record_id", "original", "cleaned", "position")
     )

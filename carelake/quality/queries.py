@@ -23,9 +23,8 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the JSON quality report and return its numbered messages."""
     audited = _audited(spark, data_dir)
     trail = materialize(issues.all_issues(*audited))
-    details = report.report_details(trail)
-    report.write_report(report.dataset_counters(*audited, trail), details, scratch_dir(spark, "quality_report"))
-    return details
+    counters = report.dataset_counters(*audited, trail)
+    return report.write_report(counters, trail, scratch_dir(spark, "quality_report")).details
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +50,8 @@ def quality_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visit_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the accepted and the quarantined visits, and return the latter with their reasons."""
-    table = partial(load_table, spark, data_dir)
-    return validity.quarantine_visits(audit_visits(table("atenciones")), table("clientes"), scratch_dir(spark, "visits"))
+    visits = audit_visits(load_table(spark, data_dir, "atenciones"))
+    return validity.quarantine_visits(visits, load_table(spark, data_dir, "clientes"), scratch_dir(spark, "visits"))
 
 
 def orphan_visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +80,8 @@ def detail_key_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every column of the three raw tables."""
-    names = ("atenciones", "clientes", "eventos_app")
-    return reduce(DataFrame.union, (profiles.profile_columns(load_table(spark, data_dir, name), name) for name in names))
+    tables = {name: load_table(spark, data_dir, name) for name in ("atenciones", "clientes", "eventos_app")}
+    return reduce(DataFrame.union, (profiles.profile_columns(table, name) for name, table in tables.items()))
 
 
 def city_spelling_merge(spark: SparkSession, data_dir: str) -> DataFrame:

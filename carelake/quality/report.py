@@ -1,6 +1,7 @@
 """The quality report of a cleaning run: uncapped counters, every critical error and a sample of cleanups."""
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,17 +9,28 @@ from pyspark.sql import functions as F
 from carelake.functions.text import sql_strings
 from carelake.operators.ranking import number_rows, top_per_key
 from carelake.quality.issues import CLEANUPS_CITY, CLEANUPS_DOCUMENT, CRITICAL_ERRORS, DATASETS, count_issues
+from carelake.session import concurrently
 
 SAMPLES_PER_CATEGORY = 500
 SUMMARY_COUNTERS = (CRITICAL_ERRORS, CLEANUPS_DOCUMENT, CLEANUPS_CITY, "duplicates_removed")
 
 
+class QualityReport(NamedTuple):
+    """The parts of a written report: the run's counters, each dataset's counters, and the messages."""
+
+    summary: DataFrame
+    datasets: DataFrame
+    details: DataFrame
+
+
 def issue_message() -> Column:
     """The sentence that describes an issue. A record without an id is called N/A."""
-    return F.expr(
-        f"""concat('ID ', coalesce(string(record_id), 'N/A'),
-            if(category = '{CLEANUPS_DOCUMENT}', concat(' (', dataset, ')'), ''), ' - ',
-            if(category = '{CRITICAL_ERRORS}', cleaned, concat('Cleaned \\'', original, '\\' to \\'', cleaned, '\\'')))"""
+    record, category = F.expr("coalesce(string(record_id), 'N/A')"), F.col("category")
+    change = F.format_string("Cleaned '%s' to '%s'", "original", "cleaned")
+    return (
+        F.when(category == CLEANUPS_DOCUMENT, F.format_string("ID %s (%s) - %s", record, "dataset", change))
+        .when(category == CLEANUPS_CITY, F.format_string("ID %s - %s", record, change))
+        .otherwise(F.format_string("ID %s - %s", record, "cleaned"))
     )
 
 
@@ -54,10 +66,18 @@ def report_summary(counters: DataFrame) -> DataFrame:
     return counters.agg(*(F.sum(name).alias(name) for name in SUMMARY_COUNTERS))
 
 
-def write_report(counters: DataFrame, details: DataFrame, report_dir: str) -> None:
-    """Write `details` and `summary` as JSON Lines folders. Details are uncapped, so they stay distributed."""
-    details.write.mode("overwrite").option("ignoreNullFields", "false").json(f"{report_dir}/details")
-    report_summary(counters).write.mode("overwrite").json(f"{report_dir}/summary")
+def write_report(counters: DataFrame, issues: DataFrame, report_dir: str) -> QualityReport:
+    """Write each part of the report as a folder of JSON Lines. Details are uncapped, so they stay distributed."""
+    spark = issues.sparkSession
+
+    def write(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.json(f"{report_dir}/{name}", mode="overwrite", ignoreNullFields=False)
+        return spark.read.json(f"{report_dir}/{name}", rows.schema)
+
+    details, datasets = concurrently(
+        spark, lambda: write(report_details(issues), "details"), lambda: write(counters, "datasets")
+    )
+    return QualityReport(write(report_summary(datasets), "summary"), datasets, details)
 
 
 def _report_order() -> list[Column]:

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from carelake.cleaning.customers import is_usable_number
 from carelake.cleaning.detail import has_bad_detail
 from carelake.cleaning.visits import UNKNOWN_STATUS, VISIT_AUDIT_COLUMNS
+from carelake.functions.text import quoted
 from carelake.functions.times import utc_date
-from carelake.operators.joins import lookup
+from carelake.operators.joins import having_key_in, lookup
 from carelake.session import concurrently
-from carelake.sources.scratch import materialize, write_parquet
+from carelake.sources.scratch import materialize, scratch_scope, write_parquet
 
 CRITICAL_FIELDS = ("id_atencion", "id_cliente", "fecha_atencion", "valor_facturado")
 
@@ -41,9 +42,10 @@ def with_faults(audited: DataFrame, customers: DataFrame) -> DataFrame:
     }
     reasons = F.array_compact(F.array(*(F.when(broken, name) for name, broken in faults.items())))
     checked = lookup(audited, _customer_ids(customers).withColumn("registered", F.lit(True)), ["id_cliente"])
-    return checked.select(*(audited[name] for name in audited.columns), reasons.alias("reasons")).drop(*VISIT_AUDIT_COLUMNS)
+    return checked.select(*map(quoted, audited.columns), reasons.alias("reasons")).drop(*VISIT_AUDIT_COLUMNS)
 
 
+@scratch_scope()
 def quarantine_visits(audited: DataFrame, customers: DataFrame, output_dir: str) -> DataFrame:
     """Split the visits into the tables `accepted` and `quarantine`, replacing both, and return the latter."""
     checked = materialize(with_faults(audited, customers))
@@ -69,7 +71,8 @@ def orphan_visits(facts: DataFrame, customers: DataFrame) -> DataFrame:
 def invalid_procedure_codes(facts: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The stored visits whose procedure code was not in force on the day of the visit, with the reason."""
     periods = catalogue.withColumnRenamed("codigo_cups", "code")
-    in_force = F.expr("codigo_cups = code AND day BETWEEN coalesce(vigente_desde, day) AND coalesce(vigente_hasta, day)")
+    in_period = F.expr("day BETWEEN coalesce(vigente_desde, day) AND coalesce(vigente_hasta, day)")
+    in_force = (F.col("codigo_cups") == F.col("code")) & in_period
     invalid = facts.withColumn("day", utc_date("fecha_atencion")).join(periods, in_force, "left_anti")
     listed = catalogue.selectExpr("codigo_cups", "true AS listed").distinct()
     return lookup(invalid, listed, ["codigo_cups"]).selectExpr(
@@ -91,8 +94,9 @@ def document_mismatches(facts: DataFrame, cleaned_customers: DataFrame) -> DataF
     on_file = cleaned_customers.selectExpr("id_cliente", "documento AS documento_cliente")
     on_file = materialize(on_file.where(usable).distinct())
     used = facts.groupBy(*pair).agg(F.count("*").alias("visits")).where(usable)
-    foreign = lookup(used.join(on_file, pair, "left_anti"), _customer_ids(on_file), ["id_cliente"], "left_semi")
-    owners = on_file.groupBy("documento_cliente").agg(F.count("*").alias("owners"), F.min("id_cliente").alias("owner_id"))
+    foreign = having_key_in(used.join(on_file, pair, "left_anti"), on_file, ["id_cliente"])
+    holders = on_file.groupBy("documento_cliente")
+    owners = holders.agg(F.count("*").alias("owners"), F.min("id_cliente").alias("owner_id"))
     return lookup(foreign, owners, ["documento_cliente"]).selectExpr(
         *pair, "visits", "coalesce(owners, 0) AS owners", "owner_id"
     )

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.vectors import is_usable_vector
+from carelake.operators.joins import having_key_in
 from carelake.operators.neighbours import nearest_neighbours
 from carelake.operators.sizing import spread
 from carelake.retrieval.terms import Lexicon
@@ -83,19 +84,21 @@ class Retriever:
         points = self.passages.where(usable).select(*self.key, "embedding")
         return materialize(self.search(queries, points, self.policy.neighbours))
 
+    def passages_among(self, pairs: DataFrame) -> DataFrame:
+        """The passages that are some question's neighbour, without their vectors and labels."""
+        return having_key_in(self.passages.drop("embedding", "tema"), pairs, self.key)
+
     def candidates(self, questions: DataFrame) -> DataFrame:
         """The neighbours with their file, text and lemmas, and with `blocked`, `has_term` and the `adjusted` distance.
 
         A passage is lemmatised only if it is some question's neighbour, and then only once.
         """
-        key = list(self.key)
         pairs = self.neighbours(questions)
-        cited = self.passages.drop("embedding", "tema").join(pairs, key, "left_semi")
         gated = self.lexicon.gate(spread(questions.select("id_pregunta", "pregunta")))
         has_term = F.expr("exists(terms, term -> array_contains(lemmas, term) OR contains(folded, term))")
         return (
             pairs.join(gated.select("id_pregunta", "terms", "blocked"), "id_pregunta")
-            .join(self.lexicon.searchable(spread(cited)), key)
+            .join(self.lexicon.searchable(spread(self.passages_among(pairs))), list(self.key))
             .withColumn("has_term", has_term)
             .withColumn("adjusted", self.policy.adjusted_distance())
             .drop("terms", "folded")

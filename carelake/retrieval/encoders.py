@@ -1,5 +1,6 @@
 """Text encoders, and the expression that applies one to a column."""
 
+import sys
 import unicodedata
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -14,7 +15,7 @@ from carelake.functions.text import is_blank
 from carelake.functions.vectors import to_lists
 
 _TEXTS_PER_CALL = 128
-_MARK = -1
+_MARK = 1
 
 
 @dataclass(frozen=True)
@@ -61,38 +62,47 @@ def embed(text: Column, encoder: Encoder = DEFAULT_ENCODER) -> Column:
 
 
 def _base_letters() -> np.ndarray:
-    """For each Latin, Greek and Cyrillic code point: its unaccented letter, 0 for a separator, or _MARK."""
+    """For each code point: its unaccented lower-case letter, 0 for a separator, or _MARK.
+
+    Beyond the Latin, Greek and Cyrillic scripts, every character is a letter of its own.
+    """
 
     def base(char: str) -> int:
         if unicodedata.combining(char):
             return _MARK
-        return ord(unicodedata.normalize("NFD", char)[0]) if char.isalnum() else 0
+        return ord(unicodedata.normalize("NFD", char.lower())[0]) if char.isalnum() else 0
 
-    return np.array([base(chr(code)) for code in range(0x500)], dtype=np.int32)
+    letters = np.arange(sys.maxunicode + 1, dtype=np.uint32)
+    letters[:0x500] = [base(chr(code)) for code in range(0x500)]
+    return letters
 
 
 def _hash_texts(texts: list[str], letters: np.ndarray, width: int) -> np.ndarray:
-    padded = [f" {text.lower()} " for text in texts]
-    codes = np.frombuffer("".join(padded).encode("utf-32-le"), dtype=np.int32)
-    codes = np.where(codes < len(letters), letters.take(codes, mode="clip"), codes)
-    owners = np.repeat(np.arange(len(texts), dtype=np.int32), [len(text) for text in padded])[codes != _MARK]
-    codes = codes[codes != _MARK].astype(np.uint32)
-
-    inside = np.flatnonzero(codes)
-    trigrams = _mix(codes[inside - 1] * np.uint32(1_000_003) + codes[inside] * np.uint32(1009) + codes[inside + 1])
-    word_starts = np.flatnonzero(codes[inside - 1] == 0)
+    codes = letters.take(np.frombuffer(f" {' '.join(texts)} ".encode("utf-32-le"), dtype=np.uint32))
+    bounds = np.cumsum([0, *(len(text) + 1 for text in texts)])
+    marks = np.flatnonzero(codes == _MARK)
+    if len(marks):
+        codes, bounds = np.delete(codes, marks), bounds - np.searchsorted(marks, bounds)
+
+    before, middle, after = codes[:-2], codes[1:-1], codes[2:]
+    inside = np.flatnonzero(middle != 0)
+    trigrams = _mix((before * np.uint32(1_000_003) + middle * np.uint32(1009) + after)[inside])
+    word_starts = np.flatnonzero(before[inside] == 0)
     words = _mix(np.add.reduceat(trigrams, word_starts, dtype=np.uint32))
 
-    def damped_counts(features: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        slots = np.bincount(rows * (2 * width) + features % (2 * width), minlength=len(texts) * 2 * width)
-        halves = np.sqrt(slots).reshape(len(texts), 2, width)
+    def damped_counts(features: np.ndarray, per_text: np.ndarray) -> np.ndarray:
+        slots = np.repeat(np.arange(len(texts)) * (2 * width), per_text) + features % np.uint32(2 * width)
+        halves = np.sqrt(np.bincount(slots, minlength=len(texts) * 2 * width)).reshape(len(texts), 2, width)
         return halves[:, 0] - halves[:, 1]
 
-    return damped_counts(trigrams, owners[inside]) + damped_counts(words, owners[inside[word_starts]])
+    bounds = np.searchsorted(inside, bounds)
+    return damped_counts(trigrams, np.diff(bounds)) + damped_counts(words, np.diff(word_starts.searchsorted(bounds)))
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
-    """The finaliser of MurmurHash3, which spreads every input bit over the whole word."""
-    values = (values ^ (values >> 16)) * np.uint32(0x85EBCA6B)
-    values = (values ^ (values >> 13)) * np.uint32(0xC2B2AE35)
-    return values ^ (values >> 16)
+    """The finaliser of MurmurHash3, which spreads every input bit over the whole word. It works in place."""
+    for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35)):
+        values ^= values >> shift
+        values *= np.uint32(factor)
+    values ^= values >> 16
+    return values

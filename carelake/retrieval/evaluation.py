@@ -59,13 +59,13 @@ def threshold_sweep(
         .groupBy("id_pregunta")
         .agg(F.expr("min(if(has_term, adjusted, NULL)) AS term"), F.expr("min(if(has_term, NULL, adjusted)) AS plain"))
     )
-    grid = ", ".join(f"({term} AS term_limit, {plain} AS plain_limit)" for term, plain in product(term_limits, plain_limits))
+    grid = ", ".join(f"({term}, {plain})" for term, plain in product(term_limits, plain_limits))
     # A row without a label counts nowhere, but it gives every pair of thresholds a row when there are no questions.
     blank = questions.sparkSession.sql("SELECT string(NULL) AS tipo")
     return (
         tested.join(nearest, "id_pregunta", "left")
         .unionByName(blank, allowMissingColumns=True)
-        .selectExpr("tipo", "term", "plain", f"inline(array({grid}))")
+        .selectExpr("tipo", "term", "plain", f"inline(array({grid})) AS (term_limit, plain_limit)")
         .withColumn("answered", F.expr("(term <= term_limit / 100 OR plain <= plain_limit / 100) IS TRUE"))
         .groupBy("term_limit", "plain_limit")
         .agg(

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 from weakref import WeakSet
 
@@ -26,7 +27,9 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     if spark in _prepared:
         return spark
     defaults = {
-        # Split a hot join key even when the next step then needs a shuffle of its own.
+        # Split a hot join key early, and even when the next step then needs a shuffle of its own.
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # Small but CPU-heavy stages, such as writing one file per date, still use every core.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
@@ -48,5 +51,5 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     All of them have ended before the first failure is raised, so a retry never races a leftover write.
     """
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

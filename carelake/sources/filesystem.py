@@ -12,12 +12,12 @@ class FileSystem:
     """The Hadoop file system that holds `location`. For headers, markers and folders, never for table data."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._jvm, self._configuration = spark._jvm, spark._jsc.hadoopConfiguration()
-        self._hadoop = self._path(location).getFileSystem(self._configuration)
+        self.as_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self.hadoop = self.as_path(location).getFileSystem(self._configuration)
 
     def exists(self, path: str) -> bool:
-        return self._hadoop.exists(self._path(path))
+        return self.hadoop.exists(self.as_path(path))
 
     def is_finished(self, path: str) -> bool:
         """Whether the path exists and holds no Spark write that was left uncommitted."""
@@ -25,50 +25,50 @@ class FileSystem:
 
     def matching(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern."""
-        return [status.getPath().toString() for status in self._hadoop.globStatus(self._path(pattern)) or []]
+        return [status.getPath().toString() for status in self.hadoop.globStatus(self.as_path(pattern)) or []]
 
     def opening(self, path: str, size: int) -> bytes:
         """The first bytes of a file, decompressed if its ending names a codec."""
-        file = self._path(path)
-        codec, stream = self._codecs.getCodec(file), self._hadoop.open(file)
+        file = self.as_path(path)
+        codec, stream = self._codecs.getCodec(file), self.hadoop.open(file)
         with closing(codec.createInputStream(stream) if codec else stream) as content:
             return bytes(content.readNBytes(size))
 
     def read_text(self, path: str) -> str:
-        with closing(self._hadoop.open(self._path(path))) as stream:
+        with closing(self.hadoop.open(self.as_path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, path: str, text: str) -> None:
-        with closing(self._hadoop.create(self._path(path), True)) as stream:
+        with closing(self.hadoop.create(self.as_path(path), True)) as stream:
             stream.write(text.encode())
 
     def move(self, source: str, target: str) -> None:
         """Move a file to a path that is still free, creating its folder."""
-        destination = self._path(target)
-        self._hadoop.mkdirs(destination.getParent())
-        if not self._hadoop.rename(self._path(source), destination):
+        destination = self.as_path(target)
+        self.hadoop.mkdirs(destination.getParent())
+        if not self.hadoop.rename(self.as_path(source), destination):
             raise OSError(f"Could not move {source} to {target}")
 
-    def new_folder(self, parent: str, label: str) -> "OwnedFolder":
-        """Create an empty folder with a unique name."""
-        path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
-        self._hadoop.mkdirs(self._path(path))
-        return OwnedFolder(self, path)
-
     @cached_property
     def _codecs(self) -> JavaObject:
         return getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(self._configuration)
 
 
 class OwnedFolder:
-    """A folder that this run created. These are the only paths that the library ever removes."""
+    """A folder under a new, unique name, which only this run can have filled. The library removes no other paths."""
 
-    def __init__(self, files: FileSystem, path: str):
+    def __init__(self, files: FileSystem, parent: str, label: str):
         self._files = files
-        self.path = path
+        self.name = f"{label}-{uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
+
+    def subfolder(self, label: str) -> "OwnedFolder":
+        return OwnedFolder(self._files, self.path, label)
 
     def remove(self) -> None:
-        self._files._hadoop.delete(self._files._path(self.path), True)
+        self._files.hadoop.delete(self._files.as_path(self.path), True)
 
     def remove_at_exit(self) -> None:
-        self._files._hadoop.deleteOnExit(self._files._path(self.path))
+        folder = self._files.as_path(self.path)
+        self._files.hadoop.mkdirs(folder)
+        self._files.hadoop.deleteOnExit(folder)

@@ -117,10 +117,10 @@ class ParquetTable:
 
     def _new_stage(self) -> OwnedFolder:
         self._finish_pending()
-        return self._files.new_folder(self._changes, "staged")
+        return OwnedFolder(self._files, self._changes, "staged")
 
     def _commit(self, staged: OwnedFolder, change: dict) -> None:
-        self._note(change | {"staged": staged.path.rsplit("/", 1)[1]})
+        self._note(change | {"staged": staged.name})
         self._finish_pending()
         staged.remove()
 

@@ -1,30 +1,48 @@
 """Intermediate results in the cluster's shared folder, where they outlive the loss of any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from threading import Lock
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.session import apply_defaults
-from carelake.sources.filesystem import FileSystem
+from carelake.sources.filesystem import FileSystem, OwnedFolder
 
 # Writer options for files that are read once or twice, where dictionaries and statistics cost more than they save.
 SHORT_LIVED = {"parquet.enable.dictionary": "false", "parquet.column.statistics.enabled": "false"}
 
-_run_folders: dict[str, str] = {}
-_lock = Lock()
+_run_folders: dict[str, OwnedFolder] = {}
+_run_folders_lock = Lock()
+_scoped_folders: ContextVar[list[OwnedFolder] | None] = ContextVar("scoped_folders", default=None)
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
-    """A fresh path under `spark.checkpoint.dir`, removed when the application ends."""
-    with _lock:
+    """A fresh path under `spark.checkpoint.dir`. It lasts until its scratch_scope(), or the application, ends."""
+    with _run_folders_lock:
         shared = _shared_folder(apply_defaults(spark))
         if shared not in _run_folders:
-            folder = FileSystem(spark, shared).new_folder(shared, "carelake")
-            folder.remove_at_exit()
-            _run_folders[shared] = folder.path
-    return f"{_run_folders[shared]}/{label}-{uuid4().hex}"
+            _run_folders[shared] = OwnedFolder(FileSystem(spark, shared), shared, "carelake")
+            _run_folders[shared].remove_at_exit()
+    folder = _run_folders[shared].subfolder(label)
+    if (scope := _scoped_folders.get()) is not None:
+        scope.append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch space taken inside a block or a decorated function, whose result must not depend on it."""
+    folders: list[OwnedFolder] = []
+    token = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from carelake.analytics.app_activity import SESSION_COUNTERS, SESSION_GAP, attributable, join_sessions, session_pieces
 from carelake.cleaning.events import clean_events
 from carelake.functions.times import is_one_of, utc_date, utc_hour
-from carelake.operators.joins import new_rows
+from carelake.operators.joins import having_key_in, new_rows
 from carelake.operators.upsert import upsert
 from carelake.schemas import CLEAN_EVENTS, EVENT_FACTS, Schema
 from carelake.sources.parquet_table import ParquetTable, distinct_partitions
@@ -90,7 +90,7 @@ def maintain_sessions(events: DataFrame, output_dir: str, every: str | None = No
             return
         earliest = F.expr(f"TIMESTAMP'{min(days)} 00:00:00Z'") - F.lit(SESSION_GAP)
         reachable = changes.before(batch_id).where(F.col("session_end") >= earliest)
-        affected = _net(reachable.join(unseen, "id_cliente", "left_semi")).drop("sign")
+        affected = _net(having_key_in(reachable, unseen, ["id_cliente"])).drop("sign")
         merged = join_sessions(affected.unionByName(session_pieces(unseen)))
         signed = merged.withColumn("sign", F.lit(1)).unionByName(affected.withColumn("sign", F.lit(-1)))
         changes.record(batch_id, _net(signed))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carelake.schemas import Schema, ddl
 from carelake.session import apply_defaults
 from carelake.sources.json_files import EVENT_RECORD
+from carelake.sources.scratch import scratch_scope
 
 
 def parquet_stream(spark: SparkSession, folder: str, schema: Schema, files_per_batch: int = 1000) -> DataFrame:
@@ -30,9 +31,9 @@ def run_batches(
     By default this returns once everything that has arrived is processed. With `every`, such as "1 minute", it
     keeps polling. After a stop, Spark offers the unfinished batch again with the same id and the same rows.
     """
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{output_dir}/checkpoint")
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = writer.trigger(**trigger).start()
+    writer = stream.writeStream.foreachBatch(scratch_scope()(process)).trigger(**trigger)
+    query = writer.option("checkpointLocation", f"{output_dir}/checkpoint").start()
     try:
         query.awaitTermination()
     finally:

@@ -10,7 +10,7 @@ from carelake.functions.amounts import billed
 from carelake.functions.times import is_one_of
 from carelake.operators.upsert import upsert
 from carelake.sources.parquet_table import ParquetTable, distinct_partitions
-from carelake.sources.scratch import materialize
+from carelake.sources.scratch import materialize, scratch_scope
 from carelake.warehouse.tables import Warehouse
 
 
@@ -26,6 +26,7 @@ def merge_run_date(warehouse: Warehouse, facts: DataFrame, run_date: date) -> No
     upsert(warehouse.kpis, daily_revenue(facts, [run_date]), "fecha")
 
 
+@scratch_scope()
 def backfill(
     warehouse: Warehouse, facts: DataFrame, first: date, last: date, name: str | None = None, days_per_step: int = 92
 ) -> DataFrame:
@@ -43,7 +44,7 @@ def backfill(
         totals = materialize(daily_revenue(facts, dates))
         upsert(warehouse.kpis, totals, "fecha")
         calendar = warehouse.spark.sql(f"SELECT explode(sequence(DATE'{dates[0]}', DATE'{dates[-1]}')) AS fecha")
-        progress.append(calendar.where(is_one_of("fecha", dates)).join(totals, "fecha", "left").fillna({"fact_rows": 0}))
+        progress.append(calendar.where(is_one_of("fecha", dates)).join(totals, "fecha", "left").fillna(0))
     return progress.read()
 
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from carelake.functions.amounts import billed
 from carelake.functions.text import digits_to_long
 from carelake.functions.times import as_utc
-from carelake.operators.joins import new_rows
+from carelake.operators.joins import having_key_in, lookup, new_rows
 from carelake.operators.upsert import upsert_newest
 from carelake.schemas import EVENT_FACTS
-from carelake.sources.scratch import materialize, write_parquet
+from carelake.sources.scratch import materialize, scratch_scope, write_parquet
 from carelake.warehouse.tables import Warehouse
 
 UNIDENTIFIED_VISITS = "atenciones_sin_id"
@@ -27,6 +27,7 @@ def load_visit_facts(warehouse: Warehouse, cleaned_visits: DataFrame, loaded_at:
     warehouse.visit_facts.overwrite(as_visit_facts(cleaned_visits, loaded_at))
 
 
+@scratch_scope()
 def merge_visit_facts(warehouse: Warehouse, cleaned_visits: DataFrame, loaded_at: datetime | None = None) -> None:
     """Upsert a delivery into the visit facts. A stored visit stays only if its time is strictly later.
 
@@ -38,6 +39,7 @@ def merge_visit_facts(warehouse: Warehouse, cleaned_visits: DataFrame, loaded_at
     upsert_newest(warehouse.visit_facts, identified, "id_atencion", F.struct("fecha_atencion"))
 
 
+@scratch_scope()
 def append_event_facts(warehouse: Warehouse, cleaned_events: DataFrame) -> None:
     """Append the distinct events of a delivery that are not stored yet.
 
@@ -46,8 +48,8 @@ def append_event_facts(warehouse: Warehouse, cleaned_events: DataFrame) -> None:
     stored = warehouse.event_facts.read()
     delivery = materialize(as_event_facts(cleaned_events).distinct())
     # The stored table is the larger side, so it is first cut down to the ids of this delivery.
-    known_ids = stored.select("id_evento").join(delivery, "id_evento", "left_semi")
-    identified = delivery.where("id_evento IS NOT NULL").join(known_ids, "id_evento", "left_anti")
+    known_ids = having_key_in(stored.select("id_evento"), delivery, ["id_evento"]).distinct()
+    identified = lookup(delivery.where("id_evento IS NOT NULL"), known_ids, ["id_evento"], "left_anti")
     anonymous = new_rows(delivery.where("id_evento IS NULL"), stored.where("id_evento IS NULL"))
     warehouse.event_facts.append(identified.unionByName(anonymous))
 

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.amounts import amount
+from carelake.operators.joins import lookup
 from carelake.operators.ranking import latest_per_key
-from carelake.sources.scratch import materialize
+from carelake.sources.scratch import materialize, scratch_scope
+from carelake.sources.tables import MissingTableError
 from carelake.warehouse.tables import Warehouse
 
 REMOVED_ROWS_TABLE = "fct_atenciones_removed"
@@ -22,6 +24,7 @@ def duplicate_keys(facts: DataFrame) -> DataFrame:
     return facts.groupBy("id_atencion").agg(F.count("*").alias("conteo")).where("conteo > 1")
 
 
+@scratch_scope()
 def repair_visit_facts(warehouse: Warehouse) -> None:
     """Keep one whole row per visit id and rewrite the table compactly. Rows without an id all stay.
 
@@ -30,13 +33,16 @@ def repair_visit_facts(warehouse: Warehouse) -> None:
     stop thus overwrites its own folder, and a later repair leaves it alone.
     """
     table = warehouse.visit_facts
+    if not table.exists():
+        raise MissingTableError(f"There is no finished table at {table.path} to repair.")
     stored = table.read()
     # Exact repeats can only be told apart by where they are stored.
     located = stored.selectExpr("*", "struct(_metadata.file_path, _metadata.row_index) AS location")
-    contested = located.join(materialize(_repeated_ids(stored)), "id_atencion", "left_semi")
+    contested = lookup(located, _repeated_ids(stored), ["id_atencion"], "left_semi")
     version = F.struct("fecha_atencion", "etled_at", "fecha_proceso", amount(), "location").alias("version")
     winners = latest_per_key(contested.select("id_atencion", version), ["id_atencion"], F.col("version"))
-    judged = located.join(materialize(winners.selectExpr("id_atencion", "version.location AS winner")), "id_atencion", "left")
+    winners = materialize(winners.selectExpr("id_atencion", "version.location AS winner"))
+    judged = located.join(winners, "id_atencion", "left")
 
     snapshot = sha256("\n".join(sorted(stored.inputFiles())).encode()).hexdigest()
     removed = judged.where("location <> winner").select(*table.schema).hint("rebalance")
