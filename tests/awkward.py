@@ -39,7 +39,7 @@ DETAILS = [
     '{"medico": "a \\"b\\", c:\\\\d \\u00e9"}', ' {\r\n"diagnostico": null,\r"x": {"medico": 4}}\n', "{}",
     '{"medico": 0, "medico": "last"}', '{"medico": "first", "medico": []}', '{"medico": NaN}', '{"Medico": true}',
     '{"diagnostico": 417}', '{"medico": "M",}', "{'medico': 'M'}", "{} x", "{}{}", "[{}]", '"text"', "#42",
-    '{"medico":', "null", " null", f" {NBSP}", "", None,
+    '{"medico":', "ERROR_JSON", "null", " null", f" {NBSP}", "", None,
 ]
 MARKDOWN_LINES = [
     "", "", f" {NBSP}", "# Copago", "## Cirugía ##", "###", "Copago se paga en la ventanilla.", "* primer   punto",

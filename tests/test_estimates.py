@@ -18,7 +18,8 @@ def test_active_customers_are_within_five_percent(spark, data_dirs, folder):
         WITH seen AS (SELECT DISTINCT id_cliente, fecha_evento::DATE AS fecha FROM fct_eventos_app WHERE id_cliente > 0)
         SELECT today, count(DISTINCT id_cliente) FILTER (fecha = today),
                count(DISTINCT id_cliente) FILTER (fecha > today - 7), count(DISTINCT id_cliente)
-        FROM (SELECT DISTINCT fecha AS today FROM seen) JOIN seen ON fecha BETWEEN today - 29 AND today GROUP BY today"""
+        FROM (SELECT DISTINCT fecha AS today FROM seen) JOIN seen ON fecha BETWEEN today - 29 AND today
+        GROUP BY today"""
     estimates = rows_of(queries.approx_active_customers(spark, data_dirs[folder]))
     for found, exact in zip(estimates, rows_of(run_sql(data_dirs[folder], statement)), strict=True):
         assert found[0] == exact[0]
@@ -33,6 +34,18 @@ def test_sketches_answer_any_range(spark, data_dirs):
     assert estimate == pytest.approx(exact, rel=0.05)
 
 
+@pytest.mark.parametrize("folder", ["sf0.1", "awkward", "empty"])
+def test_heavy_customers_are_all_reported_and_closely_counted(spark, data_dirs, folder):
+    statement = "SELECT id_cliente, count(*) FROM fct_eventos_app WHERE id_cliente IS NOT NULL GROUP BY ALL"
+    counts = dict(rows_of(run_sql(data_dirs[folder], statement)))
+    total = sum(counts.values())
+    reported = rows_of(queries.approx_heavy_customers(spark, data_dirs[folder]))
+    assert {row[0] for row in reported} >= {customer for customer, count in counts.items() if count >= 0.002 * total}
+    for customer, estimate, total_events in reported:
+        assert total_events == total
+        assert 0.001 * total <= estimate <= counts[customer] <= estimate + 0.0002 * total
+
+
 def test_a_heavy_customer_spread_thinly_over_all_tasks_is_found(spark):
     events = spark.range(0, 500_000, numPartitions=40).selectExpr("if(id % 500 = 0, -1, id) AS id_cliente")
     assert rows_of(audience.heavy_customers(events)) == [(-1, 1000, 500_000)]

@@ -108,7 +108,8 @@ def test_the_learned_order_closes_most_of_the_gap_to_the_best_one(spark, folder)
     assert_same_table(reranked.select(columns), knn_join(spark, folder).select(columns))
 
     wanted = load_table(spark, folder, "preguntas_prueba").select("id_pregunta", "tema")
-    relevant = reranked.join(wanted, "id_pregunta").join(load_table(spark, folder, "kb_indice"), ["id_fragmento", "tema"])
+    passages = load_table(spark, folder, "kb_indice")
+    relevant = reranked.join(wanted, "id_pregunta").join(passages, ["id_fragmento", "tema"])
     reciprocal = (1 / relevant.toPandas().groupby("id_pregunta")[["knn_rank", "new_rank"]].min()).mean()
     assert (reciprocal.new_rank - reciprocal.knn_rank) / (1 - reciprocal.knn_rank) >= 0.55
 

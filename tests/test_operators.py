@@ -165,7 +165,8 @@ def test_nearest_neighbours_are_exact_and_break_ties_by_key(spark, options, size
     queries = np.concatenate([points[:2], generator.normal(size=(30, 6)).astype(np.float32)])
     query_table, point_table, distances = vector_tables(spark, queries, points)
 
-    found = rows_of(nearest_neighbours(query_table, point_table, 5, **options), "query", "knn_rank", "point", "distance")
+    pairs = nearest_neighbours(query_table, point_table, 5, **options)
+    found = rows_of(pairs, "query", "knn_rank", "point", "distance")
     nearest = distances.argsort(axis=1, kind="stable")[:, :5]
     assert found == [(q, rank + 1, point, distances[q, point]) for (q, rank), point in np.ndenumerate(nearest)]
 

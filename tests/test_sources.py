@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from carelake.cleaning.visits import clean_visits
 from carelake.schemas import CLEAN_VISITS, RAW_VISITS, SchemaError
+from carelake.session import concurrently
 from carelake.sources.csv_files import read_customers, read_visits
 from carelake.sources.documents import read_documents
 from carelake.sources.filesystem import FileSystem
 from carelake.sources.json_files import NotJsonError, read_events
 from carelake.sources.parquet_table import ParquetTable
-from carelake.sources.scratch import scratch_dir
+from carelake.sources.scratch import materialize, scratch_dir, scratch_scope
 from carelake.sources.tables import MissingTableError, read_stored
 from tests.support import Stopped, data_files, frame, rows_of, stop_at
 
@@ -116,6 +117,16 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert first.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
 
 
+def test_a_scratch_scope_frees_only_its_own_tables(spark):
+    lasting = materialize(spark.range(3))
+    with scratch_scope():
+        (temporary,) = concurrently(spark, lambda: materialize(lasting))
+        files = temporary.inputFiles()
+    assert files
+    assert not any(FileSystem(spark, file).exists(file) for file in files)
+    assert lasting.count() == 3
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     table = ParquetTable(spark, str(tmp_path / "table"), {"day": "date", "n": "int"}, "day", ("n",))

@@ -95,7 +95,8 @@ def test_a_correction_takes_back_any_amount_and_can_empty_a_date(arriving, outpu
 def test_quality_counters_and_critical_rows(spark, data_dirs, arriving, output):
     stream = arriving("atenciones")
     counters = with_restart(visits, lambda: visits.monitor_quality(stream, output))
-    bad = run_sql(data_dirs["awkward"], f"SELECT fila, outcome FROM ({JSON_VALIDATE_FLATTEN}) WHERE outcome LIKE 'ERR%'")
+    statement = f"SELECT fila, outcome FROM ({JSON_VALIDATE_FLATTEN}) WHERE outcome LIKE 'ERROR%'"
+    bad = run_sql(data_dirs["awkward"], statement)
     assert_same_table(spark.read.parquet(f"{output}/critical_rows").select("fila", "outcome"), bad)
     assert rows_of(counters.selectExpr("sum(rows_seen)", "sum(json_errors + validation_errors)")) == [(192, len(bad))]
 
