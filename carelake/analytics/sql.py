@@ -214,7 +214,7 @@ WITH gaps AS (
     SELECT *, fecha_evento > lag(fecha_evento) OVER (PARTITION BY id_cliente ORDER BY fecha_evento) + INTERVAL 30 MINUTE
               AS opens
     FROM ({_TIMED_EVENTS})
-), numbered AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY id_cliente ORDER BY fecha_evento) AS n FROM gaps)
+), numbered AS (SELECT *, sum(if(opens, 1, 0)) OVER (PARTITION BY id_cliente ORDER BY fecha_evento) AS n FROM gaps)
 SELECT id_cliente, min(fecha_evento) AS session_start, max(fecha_evento) AS session_end, count(*) AS event_count,
        count(*) FILTER (tipo_evento = 'ERROR') AS errors, count(*) FILTER (tipo_evento = 'COMPRA') AS purchases
 FROM numbered GROUP BY id_cliente, n

@@ -24,13 +24,18 @@ def normalize_city(city: Column) -> Column:
     return F.coalesce(title_case(strip(fold_compatibility(city))), F.lit(UNKNOWN_CITY))
 
 
+def normalize_segment(segment: Column) -> Column:
+    """The segment in upper case. Padding, accents and nulls stay."""
+    return F.upper(segment)
+
+
 def audit_customers(raw: DataFrame) -> DataFrame:
     """The cleaned customers together with the values that they had before."""
     document, city = null_if_missing("documento"), null_if_missing("ciudad")
     return raw.withColumns(
         {
             "documento": digits_only(document),
-            "segmento": F.upper(null_if_missing("segmento")),
+            "segmento": normalize_segment(null_if_missing("segmento")),
             "ciudad": normalize_city(city),
             "raw_document": document,
             "raw_city": city,
@@ -49,7 +54,7 @@ def current_customers(raw: DataFrame) -> DataFrame:
     return last_rows.select(
         "id_cliente",
         normalize_city(null_if_missing("ciudad")).alias("ciudad"),
-        F.upper(null_if_missing("segmento")).alias("segmento"),
+        normalize_segment(null_if_missing("segmento")).alias("segmento"),
     )
 
 

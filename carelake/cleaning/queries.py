@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.cleaning import customers, detail, events, visits
+from carelake.cleaning.previews import preview_rule
+from carelake.functions import text
 from carelake.operators.sizing import spread
 from carelake.sources.scratch import scratch_dir, write_parquet
 from carelake.sources.tables import load_table
@@ -46,3 +48,23 @@ def repair_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer row's city, with UTF-8 that was misread as Latin-1 repaired."""
     repaired = customers.repair_cities(spread(load_table(spark, data_dir, "clientes")))
     return repaired.select("fila", "repaired", "was_repaired", "ciudad_limpia")
+
+
+def digits_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every identity number written on a raw visit, beside its digits."""
+    return preview_rule(load_table(spark, data_dir, "atenciones"), "documento_cliente", text.digits_only)
+
+
+def normalize_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a visit's status, beside its normalised form."""
+    return preview_rule(load_table(spark, data_dir, "atenciones"), "estado", visits.normalize_status)
+
+
+def normalize_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a customer's segment, beside its normalised form."""
+    return preview_rule(load_table(spark, data_dir, "clientes"), "segmento", customers.normalize_segment)
+
+
+def normalize_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a customer's city, beside its normalised form."""
+    return preview_rule(load_table(spark, data_dir, "clientes"), "ciudad", customers.normalize_city)

@@ -33,6 +33,19 @@ def city(text: str) -> str:
         ELSE coalesce(array_to_string([upper(p[1]) || lower(p[2:]) FOR p IN {pieces}], ''), '') END"""
 
 
+def status(text: str) -> str:
+    return f"coalesce(upper({stripped(present(text))}), 'DESCONOCIDO')"
+
+
+def _preview(table: str, column: str, cleaned: str) -> str:
+    return f"SELECT {column} AS original, {cleaned} AS cleaned, count(*) AS row_count FROM {table} GROUP BY ALL"
+
+
+DIGITS_ONLY = _preview("atenciones", "documento_cliente", digits(present("documento_cliente")))
+NORMALIZE_STATUS = _preview("atenciones", "estado", status("estado"))
+NORMALIZE_SEGMENT = _preview("clientes", "segmento", f"upper({present('segmento')})")
+NORMALIZE_CITY = _preview("clientes", "ciudad", city("ciudad"))
+
 TYPED_VISITS = f"""
 SELECT fila, id_atencion, id_cliente, {present("documento_cliente")} AS documento_cliente,
        {instant("fecha_atencion")} AS fecha_atencion, fecha_proceso,
@@ -88,7 +101,7 @@ FROM judged
 
 AUDITED_VISITS = f"""
 SELECT id_atencion, id_cliente, {digits("v.documento_cliente")} AS documento_cliente, fecha_atencion, fecha_proceso,
-       valor_facturado, coalesce({stripped("upper(estado)")}, 'DESCONOCIDO') AS estado, codigo_cups, canal_ingreso,
+       valor_facturado, {status("estado")} AS estado, codigo_cups, canal_ingreso,
        diagnostico, medico, v.documento_cliente AS raw_document, json_detalle, outcome
 FROM ({DEDUP_LATEST}) AS v JOIN ({JSON_VALIDATE_FLATTEN}) USING (fila)
 """

@@ -1,4 +1,4 @@
-"""Frequent keys in one pass, by lossy counting (Manku and Motwani, 2002) with one summary per task."""
+"""Frequent keys in one pass, from a summary of bounded size per task."""
 
 from collections.abc import Iterator
 

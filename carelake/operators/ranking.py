@@ -1,7 +1,6 @@
 """Picking and numbering rows by order, without sorting a whole group in one task."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,8 +34,10 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], number_as: str)
     """
     positions = {"_partition": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
     ordered = materialize(rows.orderBy(*order).withColumns(positions))
-    partitions = sorted(ordered.groupBy("_partition").agg(F.min("_position"), F.count("*")).collect())
-    starts = accumulate((size for _, _, size in partitions), initial=1)
-    shifts = ", ".join(f"{index}, {start - first}L" for (index, first, _), start in zip(partitions, starts))
-    number = F.expr(f"_position + CAST(map({shifts}) AS map<int, bigint>)[_partition]")
+    extents = ordered.groupBy("_partition").agg(F.min("_position"), F.count("*")).collect()
+    shifts, next_number = [0] * (max((index for index, _, _ in extents), default=0) + 1), 1
+    for index, first_position, size in sorted(extents):
+        shifts[index] = next_number - first_position
+        next_number += size
+    number = F.expr(f"_position + array({', '.join(map(str, shifts))})[_partition]")
     return ordered.withColumn(number_as, number).drop(*positions)

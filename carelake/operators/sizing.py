@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 _SMALL_INPUT_BYTES = 256 << 20
+_MIN_BYTES_PER_TASK = 16 << 10
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -16,10 +17,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores before costly per-row work.
+    """Deal a small input out to the cores before costly per-row work.
 
     A small file may be a single row group and so a single task. Large inputs are not shuffled.
     """
-    if rows.isStreaming or estimated_bytes(rows) > _SMALL_INPUT_BYTES:
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    size = estimated_bytes(rows)
+    tasks = min(size // _MIN_BYTES_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if tasks > 1 and size <= _SMALL_INPUT_BYTES else rows

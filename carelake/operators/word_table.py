@@ -48,11 +48,17 @@ class WordTable:
     def _replace(self, rows: DataFrame, source: str, target: str, unlisted: str) -> DataFrame:
         if self._inlined is None:
             return self._replace_by_join(rows, source, target, unlisted)
+        changed = {word: value for word, value in self._inlined.items() if value not in (word, None)}
+        # A map literal is searched entry by entry, so hashed IN tests keep all but the changed words away from it.
+        outcomes = {
+            f"map({sql_strings(chain.from_iterable(changed.items()))})[word]": list(changed),
+            "word": [word for word, value in self._inlined.items() if value == word],
+            "string(NULL)": [word for word, value in self._inlined.items() if value is None],
+        }
         replacement = unlisted
-        if self._inlined:
-            # A map literal is searched entry by entry, so the hashed IN test keeps unlisted words away from it.
-            pairs = sql_strings(chain.from_iterable(self._inlined.items()))
-            replacement = f"if(word IN ({sql_strings(self._inlined)}), map({pairs})[word], {unlisted})"
+        for outcome, words in outcomes.items():
+            if words and outcome != unlisted:
+                replacement = f"if(word IN ({sql_strings(words)}), {outcome}, {replacement})"
         return rows.withColumn(target, F.expr(f"array_compact(transform({source}, word -> {replacement}))"))
 
     def _replace_by_join(self, rows: DataFrame, source: str, target: str, unlisted: str) -> DataFrame:

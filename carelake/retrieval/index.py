@@ -42,23 +42,21 @@ class ChunkIndex:
         """The stored chunks."""
         return self._table.read().where("chunk_no IS NOT NULL").select(*CHUNKS)
 
+    def rebuild(self, documents: DataFrame) -> None:
+        """Index all documents (archivo, texto) anew, as is needed after the lemmatiser has changed."""
+        self._table.overwrite(self._encoded(self._identified(documents)))
+
     def sync(self, documents: DataFrame) -> DataFrame:
         """Make the index match the documents (archivo, texto), encoding only those that are new or changed.
 
         Returns each file's `outcome`: added, replaced, removed or kept.
         """
-        current = documents.select(
-            "archivo",
-            "texto",
-            F.sha2(F.concat_ws("\n", F.lit(self.encoder.name), "texto"), 256).alias("fingerprint"),
-            F.pmod(F.hash("archivo"), F.lit(self.buckets)).alias("bucket"),
-        )
         table = self._table
         if not table.exists():
-            table.overwrite(self._encoded(current))
-            return current.selectExpr("archivo", "'added' AS outcome")
+            self.rebuild(documents)
+            return documents.selectExpr("archivo", "'added' AS outcome")
 
-        stored = table.read()
+        stored, current = table.read(), self._identified(documents)
         changes = materialize(_compare(stored, current))
         changed = changes.where("outcome <> 'kept'")
         touched = distinct_partitions(changed.select(F.explode("buckets").alias("bucket")), "bucket")
@@ -70,6 +68,11 @@ class ChunkIndex:
     def _table(self) -> ParquetTable:
         return ParquetTable(self.spark, self.path, CHUNKS | {"fingerprint": "string", "bucket": "int"}, "bucket")
 
+    def _identified(self, documents: DataFrame) -> DataFrame:
+        fingerprint = F.sha2(F.concat_ws("\n", F.lit(self.encoder.name), "texto"), 256)
+        bucket = F.pmod(F.hash("archivo"), F.lit(self.buckets))
+        return documents.select("archivo", "texto", fingerprint.alias("fingerprint"), bucket.alias("bucket"))
+
     def _encoded(self, documents: DataFrame) -> DataFrame:
         pieces = F.posexplode_outer(chunk_texts(F.col("texto"))).alias("chunk_no", "texto")
         chunks = self.lemmatise(spread(documents).select("archivo", "fingerprint", "bucket", pieces), "texto")

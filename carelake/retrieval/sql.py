@@ -20,7 +20,7 @@ def chunked(documents: str) -> str:
     lines AS (SELECT archivo, generate_subscripts(parts, 1) AS n, {stripped("unnest(parts)")} AS line FROM split),
     marked AS (
         SELECT *, coalesce(last_value(if(line LIKE '#%', trim(line, '# '), NULL) IGNORE NULLS) OVER so_far, '') AS head,
-               count(*) FILTER (regexp_matches(line, '^($|#|\* |- |¿|•|\p{{Nd}}\..)')) OVER so_far AS block
+               sum(regexp_matches(line, '^($|#|\* |- |¿|•|\p{{Nd}}\..)')::INT) OVER so_far AS block
         FROM lines WINDOW so_far AS (PARTITION BY archivo ORDER BY n)
     ), blocks AS (
         SELECT archivo, block, string_agg(line, ' ' ORDER BY n) AS body,

@@ -4,14 +4,22 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
-from weakref import WeakSet
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-_prepared: WeakSet[SparkSession] = WeakSet()
+_DEFAULTS = {
+    # Split a hot join key early, and even when the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Small but CPU-heavy stages, such as writing one file per date, still use every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # Unlike INT96, this encoding has min/max statistics, so time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
 
 
 def get_session(app_name: str = "carelake") -> SparkSession:
@@ -20,31 +28,23 @@ def get_session(app_name: str = "carelake") -> SparkSession:
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Set the library's tuning defaults, once, wherever the deployment has not chosen a value.
-
-    None of them changes a result.
-    """
-    if spark in _prepared:
-        return spark
-    defaults = {
-        # Split a hot join key early, and even when the next step then needs a shuffle of its own.
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        # Small but CPU-heavy stages, such as writing one file per date, still use every core.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
-        # List partition folders with one task per core instead of one per folder.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
-        # Unlike INT96, this encoding has min/max statistics, so time filters skip row groups.
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    }
+    """Set the library's tuning defaults wherever the deployment has not chosen a value. None changes a result."""
+    defaults = dict(_DEFAULTS)
+    if is_local(spark):
+        # On one machine, a task for each partition folder costs more than listing the folder.
+        cores = spark.sparkContext.defaultParallelism
+        defaults["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(cores)
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-    _prepared.add(spark)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether everything runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 

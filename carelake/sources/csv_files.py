@@ -13,6 +13,7 @@ CSV_DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -39,7 +40,7 @@ def read_csv(spark: SparkSession, path: str, schema: Schema, optional: Collectio
     """
 
     def read(_: bytes, files: list[str]) -> DataFrame:
-        part = spark.read.options(**CSV_DIALECT, multiLine="true", enforceSchema="false").csv(files)
+        part = spark.read.options(**CSV_DIALECT, multiLine="true", enforceSchema="false", mode="FAILFAST").csv(files)
         if absent := [name for name in schema if name not in {*part.columns, *optional, "fila"}]:
             raise SchemaError(f"{files[0]} lacks the required columns {absent}; its header is {part.columns}")
         return part

@@ -1,12 +1,25 @@
 """Small file operations on any file system that Spark can read: HDFS, object stores or a local disk."""
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from functools import cached_property
+from typing import TypeVar
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
+_FILES_AT_ONCE = 16
+
+
+def for_each_file(action: Callable[[str], T], files: Iterable[str]) -> list[T]:
+    """Apply a small operation to many files, several at a time, since each mostly waits for the storage."""
+    with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
+        return list(pool.map(action, files))
+
 
 class FileSystem:
     """The Hadoop file system that holds `location`. For headers, markers and folders, never for table data."""
@@ -20,8 +33,10 @@ class FileSystem:
         return self.hadoop.exists(self.as_path(path))
 
     def is_finished(self, path: str) -> bool:
-        """Whether the path exists and holds no Spark write that was left uncommitted."""
-        return self.exists(path) and not self.exists(f"{path}/_temporary")
+        """Whether the path holds something, and no Spark write that was left uncommitted."""
+        if not self.exists(path) or self.exists(f"{path}/_temporary"):
+            return False
+        return len(self.hadoop.listStatus(self.as_path(path))) > 0
 
     def matching(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern."""

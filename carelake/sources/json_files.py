@@ -28,7 +28,7 @@ def read_events(spark: SparkSession, path: str, discover_fields: bool = False) -
     """Read an event file or folder. Customer ids are read as text, whether written as numbers or strings.
 
     By default the declared fields are read and an absent key is null. With `discover_fields`, which costs one
-    more pass, the table has exactly the fields that occur in the files. A malformed record fails the read.
+    more pass, the table has exactly the fields that occur in the files, if any do. A malformed record fails the read.
     """
 
     def read(is_array: bool, files: list[str]) -> DataFrame:
@@ -37,6 +37,8 @@ def read_events(spark: SparkSession, path: str, discover_fields: bool = False) -
         return records.withColumnRenamed("timestamp", "fecha_evento")
 
     events = read_by_layout(spark, path, _is_array, read)
+    if not events.columns:
+        return read_events(spark, path)
     declared = {name: F.col(name).cast(kind) for name, kind in RAW_EVENTS.items() if name in events.columns}
     return events.withColumns(declared)
 

@@ -3,7 +3,6 @@
 import re
 from collections import defaultdict
 from collections.abc import Callable, Hashable
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 from typing import TypeVar
 from urllib.parse import unquote
@@ -11,12 +10,11 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.session import apply_defaults
-from carelake.sources.filesystem import FileSystem
+from carelake.sources.filesystem import FileSystem, for_each_file
 
 Layout = TypeVar("Layout", bound=Hashable)
 
 _OPENING_BYTES = 4096
-_FILES_AT_ONCE = 32
 
 
 def read_by_layout(
@@ -30,13 +28,16 @@ def read_by_layout(
     One Spark reader applies one layout to all of its files. Only the opening of each file is looked at here.
     """
     files = sorted(map(unquote, apply_defaults(spark).read.text(path).inputFiles()))
-    with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
-        openings = pool.map(partial(FileSystem(spark, path).opening, size=_OPENING_BYTES), files)
-        groups = defaultdict(list)
-        for file, opening in zip(files, openings):
-            if opening:
-                groups[layout_of(file, opening)].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file))
+    openings = for_each_file(partial(FileSystem(spark, path).opening, size=_OPENING_BYTES), files)
+    groups = defaultdict(list)
+    for file, opening in zip(files, openings):
+        if opening:
+            groups[layout_of(file, opening)].append(_without_wildcards(file))
     if len(groups) < 2:
         return read(next(iter(groups), layout_of(path, b"")), [path])
     parts = [read(layout, members) for layout, members in groups.items()]
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+
+def _without_wildcards(file: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from carelake.schemas import Schema, SchemaError, ddl
 from carelake.session import apply_defaults
-from carelake.sources.filesystem import FileSystem, OwnedFolder
+from carelake.sources.filesystem import FileSystem, OwnedFolder, for_each_file
 from carelake.sources.scratch import SHORT_LIVED, write_parquet
 
 Partition = date | int | None
@@ -77,7 +77,7 @@ class ParquetTable:
         self._commit(staged, {"action": "rewrite", "partitions": names})
 
     def append(self, rows: DataFrame) -> None:
-        """Add all of the rows or, after a stop, none of them."""
+        """Add the rows. After a stop, the table ends up with either all of them or none."""
         staged = self._new_stage()
         self._writer(self._checked(rows)).parquet(staged.path)
         self._commit(staged, {"action": "append"})
@@ -145,9 +145,12 @@ class ParquetTable:
 
     def _publish_files(self, staged: str) -> None:
         depth = 2 if self.partition_by else 1
-        for file in self._files.matching(staged + "/*" * depth + ".parquet"):
+
+        def publish(file: str) -> None:
             self._files.move(file, "/".join([self.path, *file.split("/")[-depth:]]))
 
+        for_each_file(publish, self._files.matching(staged + "/*" * depth + ".parquet"))
+
     def _publish_rows(self, rows: DataFrame, partitions: list[str] | None) -> None:
         mode = "static" if partitions is None else "dynamic"
         self._writer(rows).option("partitionOverwriteMode", mode).parquet(self.path)

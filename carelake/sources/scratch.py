@@ -8,7 +8,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.session import apply_defaults
+from carelake.session import apply_defaults, is_local
 from carelake.sources.filesystem import FileSystem, OwnedFolder
 
 # Writer options for files that are read once or twice, where dictionaries and statistics cost more than they save.
@@ -64,7 +64,7 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="carelake-"))
     return context.getCheckpointDir()

@@ -12,6 +12,7 @@ from carelake.cleaning import sql as cleaning_sql
 from carelake.cli import main
 from carelake.plans import cleaning_job, daily_job
 from carelake.quality import sql as quality_sql
+from carelake.schemas import CLEAN_EVENTS
 from carelake.sources.tables import MissingTableError
 from carelake.warehouse.tables import Warehouse
 from tests.awkward import awkward_tables
@@ -64,6 +65,7 @@ def test_event_rules_apply_only_to_fields_that_exist(spark, tmp_path):
         (tmp_path / name).write_text(json.dumps(records))
         return rows_of(cleaning_job.clean_event_delivery(spark, str(tmp_path / name), str(tmp_path / "out")))
 
+    assert clean("none.json", []) == [(sorted(CLEAN_EVENTS), 0, 0, 0, 0)]
     timed = [{"timestamp": "2025-06-24", "id_evento": None}, {"extra": 1}]
     assert clean("timed.json", timed) == [(["extra", "fecha_evento", "fecha_proceso", "id_evento"], 2, 1, 0, 0)]
     assert clean("anonymous.json", [{"id_cliente": "C-7"}, {"id_cliente": 8}]) == [(["id_cliente"], 2, 0, 1, 1)]

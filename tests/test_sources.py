@@ -40,6 +40,11 @@ def test_csv_columns_are_matched_by_name_and_cells_survive(spark, tmp_path, line
     assert rows_of(customers) == [(n + 1, n, "007", None, city, "nota") for n, city in enumerate(cities)]
 
 
+def test_a_byte_order_mark_is_not_part_of_the_header(spark, tmp_path):
+    (tmp_path / "c.csv").write_text("id_cliente,documento,segmento,ciudad\n5,01,x,Añil\n", encoding="utf-8-sig")
+    assert rows_of(read_customers(spark, str(tmp_path))) == [(1, 5, "01", "x", "Añil")]
+
+
 def test_a_visit_file_needs_neither_row_numbers_nor_processing_dates(spark, tmp_path):
     header = [name for name in RAW_VISITS if name not in ("fila", "fecha_proceso")] + ["sede"]
     rows = [[1, 5, "", "2025-06-23T23:00:00-05:00", "NaN", "", "", "", "", site] for site in ("first", "second")]
@@ -54,6 +59,8 @@ def test_csv_faults_fail_clearly(spark, tmp_path):
         read_customers(spark, write_csv(tmp_path / "short.csv", [header[:3]]))
     with pytest.raises(Exception, match="id_cliente must be bigint but holds: seven"):
         read_customers(spark, write_csv(tmp_path / "typed.csv", [header, ["seven", "", "", ""]])).collect()
+    with pytest.raises(Exception, match="cut.csv"):
+        read_customers(spark, write_csv(tmp_path / "cut.csv", [header, [7, "01"]])).collect()
 
 
 def test_csv_files_of_one_delivery_may_order_their_columns_differently(spark, tmp_path):
@@ -106,7 +113,8 @@ def test_documents_are_read_from_a_real_folder(spark, tmp_path):
 
 def test_absent_and_unfinished_tables_fail_clearly(spark, tmp_path):
     (tmp_path / "unfinished" / "_temporary").mkdir(parents=True)
-    for name in ("absent", "unfinished"):
+    (tmp_path / "aborted").mkdir()
+    for name in ("absent", "unfinished", "aborted"):
         with pytest.raises(MissingTableError, match=name):
             read_stored(spark, str(tmp_path / name))
 
