@@ -16,7 +16,10 @@ _DAY = timedelta(days=1)
 
 def same_day_pairs(facts: DataFrame, events: DataFrame, since: date = PAIRED_SINCE) -> DataFrame:
     """Every visit processed on or after `since` with each of its customer's app events of the same UTC day."""
-    return pair_by_day(visits_to_pair(facts, since), events_to_pair(events))
+    visits = visits_to_pair(facts, since)
+    # A visit can be older than its processing date, so the visits themselves tell how far back events are read.
+    first_midnight = visits.selectExpr("timestamp_seconds(86400L * unix_date(min(day)))").scalar()
+    return pair_by_day(visits, events_to_pair(events.where(F.col("fecha_evento") >= first_midnight)))
 
 
 def visits_to_pair(facts: DataFrame, since: date = PAIRED_SINCE) -> DataFrame:

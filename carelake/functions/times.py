@@ -1,7 +1,6 @@
 """Time expressions. Days are UTC days, whatever the session's or the machine's time zone."""
 
-from collections.abc import Iterable
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -51,14 +50,3 @@ def as_utc(moment: datetime | None = None) -> datetime:
     if moment is None:
         return datetime.now(UTC)
     return moment.replace(tzinfo=UTC) if moment.tzinfo is None else moment.astimezone(UTC)
-
-
-def is_one_of(name: str, values: Iterable[date | int | None]) -> Column:
-    """Whether the named date or number column holds one of the values, None matching null.
-
-    The predicate is made of literals, so it prunes partitions and row groups.
-    """
-    values = set(values)
-    literals = sorted(f"DATE'{value}'" if isinstance(value, date) else str(value) for value in values - {None})
-    listed = f"{name} IN ({', '.join(literals)})" if literals else "false"
-    return F.expr(f"{name} IS NULL OR {listed}" if None in values else f"{name} IS NOT NULL AND {listed}")

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.times import is_one_of
 from carelake.operators.joins import null_safe_join
-from carelake.sources.parquet_table import ParquetTable, distinct_partitions
+from carelake.sources.parquet_table import ParquetTable
+from carelake.sources.partitions import distinct_partitions, is_one_of
 from carelake.sources.scratch import materialize
 
 

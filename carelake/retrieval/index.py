@@ -5,13 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.functions.times import is_one_of
 from carelake.operators.sizing import spread
 from carelake.retrieval.chunks import chunk_texts
 from carelake.retrieval.encoders import DEFAULT_ENCODER, Encoder, embed
 from carelake.retrieval.terms import Lemmatiser, plain_lemmatiser, sorted_set
 from carelake.schemas import Schema
-from carelake.sources.parquet_table import ParquetTable, distinct_partitions
+from carelake.sources.parquet_table import ParquetTable
+from carelake.sources.partitions import distinct_partitions, is_one_of
 from carelake.sources.scratch import materialize
 
 CHUNK_KEY = ("archivo", "chunk_no")

@@ -3,7 +3,6 @@
 import json
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -11,10 +10,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from carelake.schemas import Schema, SchemaError, ddl
 from carelake.session import apply_defaults
 from carelake.sources.filesystem import FileSystem, OwnedFolder, for_each_file
+from carelake.sources.partitions import Partition, distinct_partitions
 from carelake.sources.scratch import SHORT_LIVED, write_parquet
 
-Partition = date | int | None
-
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -25,11 +23,6 @@ def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.sql(f"SELECT {columns} WHERE false")
 
 
-def distinct_partitions(rows: DataFrame, column: str) -> set[Partition]:
-    """The values of a date or bucket column, which are few however many rows there are."""
-    return {row[0] for row in rows.select(column).distinct().collect()}
-
-
 @dataclass(frozen=True)
 class ParquetTable:
     """A table that one job at a time maintains and that any Parquet reader can query.

@@ -3,18 +3,17 @@
 Each takes the stream, an output folder and the polling interval of run_batches(), and returns its stored table.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.analytics.app_activity import SESSION_COUNTERS, SESSION_GAP, attributable, join_sessions, session_pieces
 from carelake.cleaning.events import clean_events
-from carelake.functions.times import is_one_of, utc_date, utc_hour
+from carelake.functions.times import utc_date, utc_hour
 from carelake.operators.joins import having_key_in, new_rows
 from carelake.operators.upsert import upsert
 from carelake.schemas import CLEAN_EVENTS, EVENT_FACTS, Schema
-from carelake.sources.parquet_table import ParquetTable, distinct_partitions
+from carelake.sources.parquet_table import ParquetTable
+from carelake.sources.partitions import distinct_partitions, is_one_of
 from carelake.sources.scratch import materialize
 from carelake.streaming.ledger import Ledger
 from carelake.streaming.runner import run_batches
@@ -85,10 +84,8 @@ def maintain_sessions(events: DataFrame, output_dir: str, every: str | None = No
     changes = _session_changes(events.sparkSession, output_dir)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        unseen, days = _record_unseen(seen, batch, batch_id)
-        if not days:
-            return
-        earliest = F.expr(f"TIMESTAMP'{min(days)} 00:00:00Z'") - F.lit(SESSION_GAP)
+        unseen, _ = _record_unseen(seen, batch, batch_id)
+        earliest = unseen.select(F.min("fecha_evento") - F.lit(SESSION_GAP)).scalar()
         reachable = changes.before(batch_id).where(F.col("session_end") >= earliest)
         affected = _net(having_key_in(reachable, unseen, ["id_cliente"])).drop("sign")
         merged = join_sessions(affected.unionByName(session_pieces(unseen)))
@@ -112,7 +109,7 @@ def _session_changes(spark: SparkSession, output_dir: str) -> Ledger:
     return Ledger(spark, f"{output_dir}/session_changes", SESSIONS | {"sign": "bigint"}, sort_by="session_end")
 
 
-def _record_unseen(seen: Ledger, batch: DataFrame, batch_id: int) -> tuple[DataFrame, set[date]]:
+def _record_unseen(seen: Ledger, batch: DataFrame, batch_id: int) -> tuple[DataFrame, set[str | None]]:
     """Record and return the batch's events that no earlier batch brought, with the days that the batch covers."""
     arrived = batch.select(*EVENT_FACTS, utc_date("fecha_evento").alias("day"))
     days = distinct_partitions(arrived, "day")

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.analytics.journeys import PAIRED_SINCE, events_to_pair, pair_by_day, visits_to_pair
-from carelake.functions.times import is_one_of
 from carelake.schemas import Schema
-from carelake.sources.parquet_table import distinct_partitions
+from carelake.sources.partitions import distinct_partitions, is_one_of
 from carelake.streaming.ledger import Ledger
 from carelake.streaming.runner import run_batches
 

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from carelake.cleaning.detail import ERROR_JSON, ERROR_VALIDATION, flatten_detail, has_bad_detail
 from carelake.cleaning.visits import audit_visits, typed_visits, visit_version
 from carelake.functions.text import digits_only, null_if_missing
-from carelake.functions.times import is_one_of, parse_time
+from carelake.functions.times import parse_time
 from carelake.operators.joins import null_safe_join
 from carelake.operators.ranking import latest_per_key
 from carelake.operators.upsert import upsert_newest
 from carelake.schemas import CLEAN_VISITS, Schema
-from carelake.sources.parquet_table import ParquetTable, distinct_partitions
+from carelake.sources.parquet_table import ParquetTable
+from carelake.sources.partitions import distinct_partitions, is_one_of
 from carelake.sources.scratch import materialize
 from carelake.streaming.ledger import Ledger
 from carelake.streaming.runner import run_batches

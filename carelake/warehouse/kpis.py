@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.amounts import billed
-from carelake.functions.times import is_one_of
 from carelake.operators.upsert import upsert
-from carelake.sources.parquet_table import ParquetTable, distinct_partitions
+from carelake.sources.parquet_table import ParquetTable
+from carelake.sources.partitions import Partition, distinct_partitions, is_one_of
 from carelake.sources.scratch import materialize, scratch_scope
 from carelake.warehouse.tables import Warehouse
 
 
-def daily_revenue(facts: DataFrame, dates: Collection[date] | None = None) -> DataFrame:
+def daily_revenue(facts: DataFrame, dates: Collection[Partition] | None = None) -> DataFrame:
     """The billed total and number of fact rows of each processing date, reading only `dates` if given."""
     wanted = F.col("fecha_proceso").isNotNull() if dates is None else is_one_of("fecha_proceso", dates)
     days = facts.where(wanted).groupBy(F.col("fecha_proceso").alias("fecha"))
@@ -37,7 +37,7 @@ def backfill(
     """
     path = warehouse.path(f"kpi_backfills/{name or f'{first}_{last}'}")
     progress = ParquetTable(warehouse.spark, path, {"fecha": "date", "fact_rows": "bigint"})
-    wanted = {first + timedelta(days=offset) for offset in range((last - first).days + 1)}
+    wanted = {str(first + timedelta(days=offset)) for offset in range((last - first).days + 1)}
     remaining = sorted(wanted - distinct_partitions(progress.read(), "fecha"))
     for start in range(0, len(remaining), days_per_step):
         dates = remaining[start : start + days_per_step]

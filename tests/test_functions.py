@@ -21,7 +21,8 @@ from carelake.functions.text import (
     repair_mojibake,
     sql_strings,
 )
-from carelake.functions.times import is_one_of, parse_time, utc_date
+from carelake.functions.times import parse_time, utc_date
+from carelake.sources.partitions import is_one_of
 from tests.awkward import DETAILS
 from tests.support import at, evaluate, frame, rows_of
 

@@ -66,6 +66,15 @@ def test_cleaned_events_are_stored_once(spark, data_dirs, tmp_path, output):
     assert_same_table(stored, run_sql(data_dirs["awkward"], f"SELECT DISTINCT * FROM ({CLEAN_EVENTS})"))
 
 
+def test_clocks_at_the_ends_of_the_calendar_do_not_stop_the_stream(spark, tmp_path, output):
+    lines = [json.dumps({"timestamp": text}) for text in ("0001-01-01T00:00:00+01:00", "9999-12-31T23:59:59-05:00")]
+    (tmp_path / "in").mkdir()
+    for name in ("first.json", "again.json"):
+        (tmp_path / "in" / name).write_text("\n".join(lines))
+    stored = events.store_clean_events(runner.event_stream(spark, f"{tmp_path}/in", files_per_batch=1), output)
+    assert rows_of(stored.selectExpr("year(fecha_proceso)")) == [(0,), (10000,)]
+
+
 def test_latest_visits(data_dirs, arriving, output):
     stream = arriving("atenciones")
     stored = with_restart(visits, lambda: visits.maintain_latest_visits(stream, output))
