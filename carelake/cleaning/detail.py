@@ -17,6 +17,7 @@ ERROR_MARKERS = (ERROR_JSON, ERROR_VALIDATION)
 # Most details are just the two fields as strings without escapes. Cutting those at their quotes is several times
 # faster than parsing them.
 _PLAIN_DETAIL = r"\A\{" + ", ?".join(rf'"{name}": ?"[^"\\\x00-\x1F]*+"' for name in DETAIL_FIELDS) + r"\}\z"
+_QUOTES_PER_FIELD = 4
 
 
 def flatten_detail(visits: DataFrame) -> DataFrame:
@@ -40,9 +41,9 @@ def flatten_detail(visits: DataFrame) -> DataFrame:
     )
 
     def field(place: int, name: str) -> Column:
-        between_quotes = F.substring_index(F.substring_index("json_detalle", '"', 4 * place), '"', -1)
+        up_to_closing_quote = F.substring_index("json_detalle", '"', _QUOTES_PER_FIELD * place)
         parsed_value = F.when(has_bad_detail(), F.col("outcome")).otherwise(string_value(F.col(name)))
-        return F.when(is_plain, between_quotes).otherwise(parsed_value)
+        return F.when(is_plain, F.substring_index(up_to_closing_quote, '"', -1)).otherwise(parsed_value)
 
     fields = {name: field(place, name) for place, name in enumerate(DETAIL_FIELDS, start=1)}
     return judged.withColumns(fields).drop("_is_plain", "_members")

@@ -32,6 +32,7 @@ _OPTIONS = {
     "--cleaned": {"required": True, "help": "folder of the cleaned tables and the quality report"},
     "--warehouse": {"required": True, "help": "root folder of the warehouse"},
     "--strict": {"action": "store_true", "help": "stop at an unreadable time instead of storing null"},
+    "--discover-fields": {"action": "store_true", "help": "keep whichever fields the event files have"},
     "--date": {"required": True, "type": date.fromisoformat, "help": "the run date"},
     "--first": {"required": True, "type": date.fromisoformat, "help": "the first date to refresh"},
     "--last": {"required": True, "type": date.fromisoformat, "help": "the last date to refresh"},
@@ -50,7 +51,7 @@ _INDEX_OPTIONS = ("--documents", "--lexicon", "--index", "--pretrained")
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and print its summary, if it has one."""
     commands = {
-        "clean": (_clean, "--input", "--cleaned", "--strict"),
+        "clean": (_clean, "--input", "--cleaned", "--strict", "--discover-fields"),
         "kpis": (_kpis, "--cleaned"),
         "daily": (_daily, "--date", "--input", "--cleaned", "--warehouse"),
         "build": (_build, "--input", "--warehouse", "--as-of"),
@@ -79,7 +80,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _clean(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Clean a delivery and write its quality report."""
-    return run_cleaning(spark, options.input, options.cleaned, options.strict)
+    return run_cleaning(spark, options.input, options.cleaned, options.strict, options.discover_fields)
 
 
 def _kpis(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

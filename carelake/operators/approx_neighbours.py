@@ -22,21 +22,23 @@ from carelake.sources.scratch import materialize
 
 # Bounds the broadcast centres. Larger cells are split into tiles, so the bound never drops a point.
 _MAX_CELLS = 16384
+_MIN_CELLS = 4
 _TRAINING_POINTS_PER_CELL = 100
 _CALIBRATION_QUERIES = 1000
 _ROWS_PER_PRODUCT = 512
 
 
 def approximate_neighbours(
-    queries: DataFrame, points: DataFrame, k: int, recall: float = 0.95, min_cell_size: int = 1000
+    queries: DataFrame, points: DataFrame, k: int, recall: float = 0.92, min_cell_size: int = 2500
 ) -> DataFrame:
     """Like nearest_neighbours(), but finding only about `recall` of the true neighbours.
 
-    Distances are exact, and every query still gets `k` different points if there are that many.
+    Distances are exact, and every query still gets `k` different points if there are that many. With too few
+    points for cells to save any work, the search is exact.
     """
     size = points.count()
     cells = min(size // min_cell_size, math.isqrt(size), _MAX_CELLS)
-    if cells < 2 or queries.isEmpty():
+    if cells < _MIN_CELLS or queries.isEmpty():
         return nearest_neighbours(queries, points, k)
 
     sample = points.sample(min(1.0, cells * _TRAINING_POINTS_PER_CELL / size), seed=0)

@@ -29,17 +29,20 @@ QUALITY_REPORT = "quality_report"
 
 
 @scratch_scope()
-def run_cleaning(spark: SparkSession, input_dir: str, output_dir: str, strict: bool = False) -> DataFrame:
+def run_cleaning(
+    spark: SparkSession, input_dir: str, output_dir: str, strict: bool = False, discover_fields: bool = False
+) -> DataFrame:
     """Clean a delivery and return each dataset's row counts and quality counters.
 
     The files are parsed once, and completely, before any output is touched: a bad delivery, or with `strict` an
     unreadable time, leaves the previous output intact. Every output is overwritten, so a rerun is always safe.
+    With `discover_fields`, events keep the fields that their files have instead of the declared ones.
     """
     visits, customers, events = concurrently(
         spark,
         lambda: materialize(audit_visits(read_visits(spark, f"{input_dir}/{VISITS_FILE}"), strict)),
         lambda: materialize(audit_customers(read_customers(spark, f"{input_dir}/{CUSTOMERS_FILE}"))),
-        lambda: materialize(audit_events(read_events(spark, f"{input_dir}/{EVENTS_FILE}"), strict)),
+        lambda: materialize(audit_events(read_events(spark, f"{input_dir}/{EVENTS_FILE}", discover_fields), strict)),
     )
     cleaned = {
         CLEANED_VISITS: visits.drop(*VISIT_AUDIT_COLUMNS),

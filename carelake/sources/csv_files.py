@@ -1,9 +1,12 @@
 """Delivered CSV files: a header, quoted cells with doubled quotes, and line breaks inside cells."""
 
+import csv
+import io
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from carelake.functions.text import null_if_missing
 from carelake.schemas import RAW_CUSTOMERS, RAW_VISITS, Schema, SchemaError
@@ -39,20 +42,25 @@ def read_csv(spark: SparkSession, path: str, schema: Schema, optional: Collectio
     Quoted line breaks make a file unsplittable, so a large delivery should come as many files.
     """
 
-    def read(_: bytes, files: list[str]) -> DataFrame:
-        part = spark.read.options(**CSV_DIALECT, multiLine="true", enforceSchema="false", mode="FAILFAST").csv(files)
-        if absent := [name for name in schema if name not in {*part.columns, *optional, "fila"}]:
-            raise SchemaError(f"{files[0]} lacks the required columns {absent}; its header is {part.columns}")
-        return part
-
-    cells = read_by_layout(spark, path, lambda _, opening: opening.partition(b"\n")[0], read)
-    header = cells.columns
-    declared = [_typed(name, kind) for name, kind in schema.items() if name in header]
-    extra = [null_if_missing(name).alias(name) for name in header if name not in schema]
-    position = [] if "fila" in header else [(F.monotonically_increasing_id() + 1).alias("fila")]
+    def read(header: tuple[str, ...], files: list[str]) -> DataFrame:
+        if absent := [name for name in schema if name not in {*header, *optional, "fila"}]:
+            raise SchemaError(f"{files[0]} lacks the required columns {absent}; its header is {list(header)}")
+        as_text = StructType([StructField(name, StringType()) for name in header])
+        reader = spark.read.schema(as_text).options(multiLine="true", enforceSchema="false", mode="FAILFAST")
+        return reader.options(**CSV_DIALECT).csv(files)
+
+    cells = read_by_layout(spark, path, _header, read)
+    declared = [_typed(name, kind) for name, kind in schema.items() if name in cells.columns]
+    extra = [null_if_missing(name).alias(name) for name in cells.columns if name not in schema]
+    position = [] if "fila" in cells.columns else [(F.monotonically_increasing_id() + 1).alias("fila")]
     return cells.select(*position, *declared, *extra)
 
 
+def _header(_: str, opening: bytes) -> tuple[str, ...]:
+    lines = io.StringIO(opening.decode("utf-8-sig", errors="replace"), newline="")
+    return tuple(next(filter(None, csv.reader(lines)), ()))
+
+
 def _typed(name: str, kind: str) -> Column:
     cell = null_if_missing(name)
     if kind == "string":

@@ -14,7 +14,7 @@ from carelake.sources.filesystem import FileSystem, for_each_file
 
 Layout = TypeVar("Layout", bound=Hashable)
 
-_OPENING_BYTES = 4096
+_OPENING_BYTES = 16384
 
 
 def read_by_layout(

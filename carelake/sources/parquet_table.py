@@ -12,6 +12,7 @@ from carelake.session import apply_defaults
 from carelake.sources.filesystem import FileSystem, OwnedFolder, for_each_file
 from carelake.sources.partitions import Partition, distinct_partitions
 from carelake.sources.scratch import SHORT_LIVED, write_parquet
+from carelake.sources.tables import MissingTableError
 
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -45,10 +46,11 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         """The table's rows; none if it was never written."""
-        self._finish_pending()
-        if not self._files.exists(self.path):
-            return empty_frame(self.spark, self.schema)
-        return self._scan(self.path)
+        if self.exists():
+            return self._scan(self.path)
+        if self._files.exists(self.path):
+            raise MissingTableError(f"The overwrite of {self.path} did not finish. Run that job again first.")
+        return empty_frame(self.spark, self.schema)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table with rows that do not come from it."""

@@ -14,19 +14,14 @@ from carelake.sources.filesystem import FileSystem, OwnedFolder
 # Writer options for files that are read once or twice, where dictionaries and statistics cost more than they save.
 SHORT_LIVED = {"parquet.enable.dictionary": "false", "parquet.column.statistics.enabled": "false"}
 
-_run_folders: dict[str, OwnedFolder] = {}
+_run_folders: dict[tuple[str, str], OwnedFolder] = {}
 _run_folders_lock = Lock()
 _scoped_folders: ContextVar[list[OwnedFolder] | None] = ContextVar("scoped_folders", default=None)
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A fresh path under `spark.checkpoint.dir`. It lasts until its scratch_scope(), or the application, ends."""
-    with _run_folders_lock:
-        shared = _shared_folder(apply_defaults(spark))
-        if shared not in _run_folders:
-            _run_folders[shared] = OwnedFolder(FileSystem(spark, shared), shared, "carelake")
-            _run_folders[shared].remove_at_exit()
-    folder = _run_folders[shared].subfolder(label)
+    folder = _run_folder(apply_defaults(spark)).subfolder(label)
     if (scope := _scoped_folders.get()) is not None:
         scope.append(folder)
     return folder.path
@@ -59,6 +54,16 @@ def write_parquet(rows: DataFrame, path: str, **options: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _run_folder(spark: SparkSession) -> OwnedFolder:
+    with _run_folders_lock:
+        shared = _shared_folder(spark)
+        run = spark.sparkContext.applicationId, shared
+        if run not in _run_folders:
+            _run_folders[run] = OwnedFolder(FileSystem(spark, shared), shared, "carelake")
+            _run_folders[run].remove_at_exit()
+        return _run_folders[run]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -11,11 +11,9 @@ from carelake.functions.times import as_utc
 from carelake.operators.joins import having_key_in, lookup, new_rows
 from carelake.operators.upsert import upsert_newest
 from carelake.schemas import EVENT_FACTS
-from carelake.sources.scratch import materialize, scratch_scope, write_parquet
+from carelake.sources.scratch import materialize, scratch_scope
 from carelake.warehouse.tables import Warehouse
 
-UNIDENTIFIED_VISITS = "atenciones_sin_id"
-
 
 def load_staging(warehouse: Warehouse, cleaned_visits: DataFrame) -> None:
     """Replace everything in staging, after checking the columns and their types."""
@@ -31,10 +29,11 @@ def load_visit_facts(warehouse: Warehouse, cleaned_visits: DataFrame, loaded_at:
 def merge_visit_facts(warehouse: Warehouse, cleaned_visits: DataFrame, loaded_at: datetime | None = None) -> None:
     """Upsert a delivery into the visit facts. A stored visit stays only if its time is strictly later.
 
-    Rows without an id cannot be matched and go to the table `atenciones_sin_id` instead.
+    Rows without an id cannot be matched and are set aside, each once, in a table of their own.
     """
     delivery = materialize(as_visit_facts(cleaned_visits, loaded_at))
-    write_parquet(delivery.where("id_atencion IS NULL"), warehouse.path(UNIDENTIFIED_VISITS))
+    set_aside = warehouse.unidentified_visits
+    set_aside.append(new_rows(delivery.where("id_atencion IS NULL").select(*set_aside.schema), set_aside.read()))
     identified = delivery.where("id_atencion IS NOT NULL")
     upsert_newest(warehouse.visit_facts, identified, "id_atencion", F.struct("fecha_atencion"))
 

@@ -10,7 +10,7 @@ from carelake.sources.parquet_table import ParquetTable
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The tables under one root folder. Daily queries prune by date and skip row groups by customer."""
+    """The tables under one root folder. Filters prune by date, and by customer within the sorted files."""
 
     spark: SparkSession
     root: str
@@ -27,6 +27,11 @@ class Warehouse:
     def event_facts(self) -> ParquetTable:
         return self._daily("fct_eventos_app", EVENT_FACTS, "id_cliente")
 
+    @property
+    def unidentified_visits(self) -> ParquetTable:
+        """Delivered visits that could not be merged because they have no id."""
+        return ParquetTable(self.spark, self.path("atenciones_sin_id"), CLEAN_VISITS)
+
     @property
     def kpis(self) -> ParquetTable:
         """One row per date, which is too little to be worth partitioning."""

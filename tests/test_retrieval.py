@@ -3,6 +3,7 @@
 import math
 import sys
 from dataclasses import replace
+from functools import partial
 from types import SimpleNamespace
 from unittest.mock import MagicMock, patch
 
@@ -10,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from carelake.operators.approx_neighbours import approximate_neighbours
 from carelake.plans.queries import answer_questions
 from carelake.retrieval import queries
 from carelake.retrieval.chunks import chunk_texts
@@ -136,9 +138,12 @@ def test_answers_from_documents_follow_the_rules(spark, data_dirs, folder):
     assert np.mean([result.status == "answered" for result in results if lemmas & set(result.terms)]) >= 0.5
 
 
-def test_the_whole_log_is_answered_almost_as_with_exact_search(spark, data_dirs):
+@pytest.mark.parametrize("small_cells", [False, True])
+def test_the_whole_log_is_answered_almost_as_with_exact_search(spark, data_dirs, monkeypatch, small_cells):
     folder = data_dirs["sf0.1"]
     retriever, log = queries.stored_retriever(spark, folder), load_table(spark, folder, "preguntas")
+    if small_cells:
+        monkeypatch.setattr(queries, "approximate_neighbours", partial(approximate_neighbours, min_cell_size=100))
 
     farthest = retriever.neighbours(log).where("knn_rank = 15").selectExpr("id_pregunta", "distance AS farthest")
     pairs = queries.approx_knn_join(spark, folder).join(farthest, "id_pregunta")

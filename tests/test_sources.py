@@ -175,6 +175,14 @@ def test_an_append_stopped_halfway_is_completed_once(spark, table):
     assert rows_of(table.read(), "n") == [(n,) for n in range(1, 9)]
 
 
+def test_a_failed_overwrite_is_not_mistaken_for_an_empty_table(spark, table):
+    with pytest.raises(Exception, match="lost"):
+        failing = spark.range(1).selectExpr("date(NULL) AS day", "int(raise_error('lost')) AS n")
+        failing.write.mode("overwrite").partitionBy("day").parquet(table.path)
+    with pytest.raises(MissingTableError, match="did not finish"):
+        table.read()
+
+
 def test_an_overwrite_supersedes_a_pending_change(spark, table):
     with stop_at(ParquetTable, "_publish_rows"), pytest.raises(Stopped):
         table.rewrite(table.read())

@@ -70,7 +70,7 @@ def test_merging_moves_visits_and_leaves_other_dates_unwritten(spark, warehouse,
             (None, DAYS[2], 1.0, None),
         ]
     assert untouched < data_files(facts.path)
-    assert rows_of(spark.read.parquet(warehouse.path(loads.UNIDENTIFIED_VISITS)), "fecha_proceso") == [(DAYS[4],)]
+    assert rows_of(warehouse.unidentified_visits.read(), "fecha_proceso") == [(DAYS[4],)]
 
 
 def test_events_sharing_a_new_id_survive_a_stop_between_their_files(spark, warehouse):
