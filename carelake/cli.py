@@ -8,13 +8,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.analytics.kpis import headline_kpis
-from carelake.plans.answering_job import encode_questions, indexed_retriever, run_answering
+from carelake.plans.answering_job import encode_questions, index_folder, indexed_retriever, run_answering
 from carelake.plans.cleaning_job import CLEANED_EVENTS, CLEANED_VISITS, EVENTS_FILE, VISITS_FILE, run_cleaning
 from carelake.plans.daily_job import run_daily
 from carelake.plans.warehouse_build import build_warehouse, table_inventory
 from carelake.retrieval.encoders import DEFAULT_ENCODER, Encoder
 from carelake.retrieval.evaluation import run_scorecard
-from carelake.retrieval.index import ChunkIndex
 from carelake.retrieval.pretrained import sentence_encoder, spacy_lemmatiser
 from carelake.retrieval.terms import Lexicon
 from carelake.session import get_session
@@ -121,8 +120,7 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 def _index(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Build or refresh the index of a document folder."""
     lexicon, encoder = _language_tools(spark, options)
-    index = ChunkIndex(spark, options.index, encoder, lexicon.lemmatise)
-    return index.sync(read_documents(spark, options.documents)).groupBy("outcome").count()
+    return index_folder(spark, options.documents, lexicon, options.index, encoder).groupBy("outcome").count()
 
 
 def _answer(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

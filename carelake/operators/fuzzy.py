@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.operators.joins import heavy_keys
-from carelake.operators.sizing import spread
+from carelake.operators.sizing import fits_broadcast, spread
 from carelake.sources.scratch import materialize
 
 MAX_EDITS = 2
@@ -29,12 +29,12 @@ def within_two_edits(probes: DataFrame, targets: DataFrame, crowd: int = 64) ->
     targets = targets.selectExpr("target AS text", "0L AS key", "target AS rest")
     candidates = []
     while True:
-        probes, targets = _cut_holes(spread(probes), growth=(-1, 0, 1)), _cut_holes(targets, growth=(0,))
+        probes = _cut_holes(spread(probes), growth=(-1, 0, 1))
+        targets = materialize(_cut_holes(targets, growth=(0,)))
         # Once only two characters differ, everything under the key is a true match and cannot be told apart.
         crowded = heavy_keys(targets.where(f"length(rest) > {MAX_EDITS}"), ["key"], crowd)
         settled = targets if crowded is None else targets.join(crowded, "key", "left_anti")
-        pairs = probes.selectExpr("key", "text AS probe").join(settled.selectExpr("key", "text AS target"), "key")
-        candidates.append(pairs.drop("key"))
+        candidates.append(_sharing_a_key(probes, settled))
         if crowded is None:
             break
         probes, targets = (materialize(side.join(crowded, "key", "left_semi").distinct()) for side in (probes, targets))
@@ -42,6 +42,13 @@ def within_two_edits(probes: DataFrame, targets: DataFrame, crowd: int = 64) ->
     return distinct.withColumn("distance", F.levenshtein("probe", "target", MAX_EDITS)).where("distance >= 0")
 
 
+def _sharing_a_key(probes: DataFrame, targets: DataFrame) -> DataFrame:
+    targets = targets.selectExpr("key", "text AS target")
+    # Spark's estimate ignores that each probe became many rows, so the probes must never be the broadcast side.
+    chosen = targets.hint("broadcast" if fits_broadcast(targets) else "merge")
+    return probes.selectExpr("key", "text AS probe").join(chosen, "key").drop("key")
+
+
 def _cut_holes(rows: DataFrame, growth: tuple[int, ...]) -> DataFrame:
     """One row per choice of two holes, keyed by the text around them, with their contents as the new `rest`.
 

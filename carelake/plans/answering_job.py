@@ -1,15 +1,23 @@
 """From documents and a table of plain questions to stored answers with citations."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.retrieval.answers import Retriever
 from carelake.retrieval.encoders import DEFAULT_ENCODER, Encoder, embed
 from carelake.retrieval.index import CHUNK_KEY, ChunkIndex
 from carelake.retrieval.terms import Lexicon
+from carelake.sources.documents import read_documents
 from carelake.sources.scratch import materialize, scratch_scope, write_parquet
 
 
+def index_folder(
+    spark: SparkSession, folder: str, lexicon: Lexicon, index_path: str, encoder: Encoder = DEFAULT_ENCODER
+) -> DataFrame:
+    """Build or refresh the stored index of a folder of Markdown files, and return what happened to each file."""
+    return ChunkIndex(spark, index_path, encoder, lexicon.lemmatise).sync(read_documents(spark, folder))
+
+
 @scratch_scope()
 def run_answering(
     documents: DataFrame,
@@ -19,7 +27,10 @@ def run_answering(
     answers_path: str,
     encoder: Encoder = DEFAULT_ENCODER,
 ) -> DataFrame:
-    """Answer questions (id_pregunta, pregunta) from documents, and write and return the answers."""
+    """Answer questions (id_pregunta, pregunta) from documents, and write and return the answers.
+
+    The documents come from read_documents() for a real folder or from decode_documents() for a listing of one.
+    """
     retriever = indexed_retriever(documents, lexicon, index_path, encoder)
     return write_parquet(retriever.answers(encode_questions(questions, encoder)), answers_path)
 

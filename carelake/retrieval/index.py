@@ -1,6 +1,7 @@
 """The stored index of chunks, terms and vectors, kept in step with a document folder."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,22 +50,26 @@ class ChunkIndex:
     def sync(self, documents: DataFrame) -> DataFrame:
         """Make the index match the documents (archivo, texto), encoding only those that are new or changed.
 
-        Returns each file's `outcome`: added, replaced, removed or kept.
+        Returns each file's `outcome` (added, replaced, removed or kept) and its stored chunks before and after.
         """
-        table = self._table
-        if not table.exists():
+        if self._table.exists():
+            changes = self._refresh(self._identified(documents))
+        else:
             self.rebuild(documents)
-            return documents.selectExpr("archivo", "'added' AS outcome")
+            changes = documents.selectExpr("archivo", "'added' AS outcome", "0L AS chunks_before")
+        after = self.chunks().groupBy("archivo").agg(F.count("*").alias("chunks_after"))
+        return changes.join(after, "archivo", "left").fillna(0)
 
-        stored, current = table.read(), self._identified(documents)
+    def _refresh(self, current: DataFrame) -> DataFrame:
+        stored = self._table.read()
         changes = materialize(_compare(stored, current))
         changed = changes.where("outcome <> 'kept'")
         touched = distinct_partitions(changed.select(F.explode("buckets").alias("bucket")), "bucket")
         kept = stored.where(is_one_of("bucket", touched)).join(changed, "archivo", "left_anti")
-        table.rewrite(kept.unionByName(self._encoded(current.join(changed, "archivo", "left_semi"))), touched)
+        self._table.rewrite(kept.unionByName(self._encoded(current.join(changed, "archivo", "left_semi"))), touched)
         return changes.drop("buckets")
 
-    @property
+    @cached_property
     def _table(self) -> ParquetTable:
         return ParquetTable(self.spark, self.path, CHUNKS | {"fingerprint": "string", "bucket": "int"}, "bucket")
 
@@ -81,12 +86,17 @@ class ChunkIndex:
 
 
 def _compare(stored: DataFrame, current: DataFrame) -> DataFrame:
-    indexed = stored.selectExpr("archivo", "fingerprint AS stored_fingerprint", "bucket AS stored_bucket").distinct()
+    indexed = (
+        stored.groupBy("archivo", "fingerprint", "bucket")
+        .agg(F.count("chunk_no").alias("chunks_before"))
+        .withColumnsRenamed({"fingerprint": "stored_fingerprint", "bucket": "stored_bucket"})
+    )
     return indexed.join(current.drop("texto"), "archivo", "full").selectExpr(
         "archivo",
         """CASE WHEN stored_fingerprint IS NULL THEN 'added'
                 WHEN fingerprint IS NULL THEN 'removed'
                 WHEN fingerprint <> stored_fingerprint THEN 'replaced'
                 ELSE 'kept' END AS outcome""",
+        "coalesce(chunks_before, 0) AS chunks_before",
         "array_compact(array(stored_bucket, bucket)) AS buckets",
     )

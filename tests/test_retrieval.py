@@ -97,8 +97,14 @@ def test_a_refresh_encodes_only_what_changed(spark, tmp_path, interrupted):
         with stop_at(ParquetTable, "_publish_rows"), pytest.raises(Stopped):
             index.sync(current)
     else:
-        outcomes = {"edited": "replaced", "emptied": "replaced", "gone": "removed", "new": "added"}
-        assert dict(rows_of(index.sync(current))) == outcomes | {"kept": "kept", "short": "kept"}
+        assert rows_of(index.sync(current)) == [
+            ("edited", "replaced", 2, 1),
+            ("emptied", "replaced", 1, 0),
+            ("gone", "removed", 1, 0),
+            ("kept", "kept", 1, 1),
+            ("new", "added", 0, 1),
+            ("short", "kept", 0, 0),
+        ]
     assert set(rows_of(index.sync(current), "outcome")) == {("kept",)}
     expected = [("edited", other, [0, 1]), ("kept", text, [1, 0]), ("new", other, [0, 1])]
     assert rows_of(index.chunks(), "archivo", "texto", "embedding") == expected
@@ -111,7 +117,7 @@ def test_a_refresh_encodes_only_what_changed(spark, tmp_path, interrupted):
 def test_another_encoder_replaces_every_vector(spark, tmp_path):
     index, current = ChunkIndex(spark, f"{tmp_path}/index"), documents(spark, only="un párrafo bastante largo")
     index.sync(current)
-    assert rows_of(replace(index, encoder=hashing_encoder(64)).sync(current)) == [("only", "replaced")]
+    assert rows_of(replace(index, encoder=hashing_encoder(64)).sync(current)) == [("only", "replaced", 1, 1)]
     assert rows_of(index.chunks().select(F.size("embedding"))) == [(64,)]
 
 
