@@ -11,6 +11,7 @@ from carelake.analytics.kpis import headline_kpis
 from carelake.plans.answering_job import encode_questions, index_folder, indexed_retriever, run_answering
 from carelake.plans.cleaning_job import CLEANED_EVENTS, CLEANED_VISITS, EVENTS_FILE, VISITS_FILE, run_cleaning
 from carelake.plans.daily_job import run_daily
+from carelake.plans.status_page import publish_status_page
 from carelake.plans.warehouse_build import build_warehouse, table_inventory
 from carelake.retrieval.encoders import DEFAULT_ENCODER, Encoder
 from carelake.retrieval.evaluation import run_scorecard
@@ -57,6 +58,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         "merge": (_merge, "--cleaned", "--warehouse"),
         "repair": (_repair, "--warehouse"),
         "backfill": (_backfill, "--warehouse", "--first", "--last", "--name"),
+        "status-page": (_status_page, "--cleaned", "--documents"),
         "index": (_index, *_INDEX_OPTIONS),
         "answer": (_answer, *_INDEX_OPTIONS, "--questions", "--output"),
         "scorecard": (_scorecard, *_INDEX_OPTIONS, "--questions", "--output"),
@@ -117,6 +119,11 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     backfill(warehouse, warehouse.visit_facts.read(), options.first, options.last, options.name)
 
 
+def _status_page(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the figures of a cleaning run as a page of the document folder."""
+    publish_status_page(spark, options.cleaned, options.documents)
+
+
 def _index(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Build or refresh the index of a document folder."""
     lexicon, encoder = _language_tools(spark, options)

@@ -5,8 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.analytics.queries import AS_OF
+from carelake.cleaning.visits import clean_visits
 from carelake.plans.answering_job import run_answering
+from carelake.plans.status_page import status_page
 from carelake.plans.warehouse_build import build_warehouse, table_inventory
+from carelake.quality.queries import quality_summary
 from carelake.retrieval.encoders import DEFAULT_ENCODER, Encoder
 from carelake.retrieval.queries import corpus_ingest, stored_lexicon
 from carelake.sources.scratch import scratch_dir
@@ -30,3 +33,8 @@ def answer_questions(spark: SparkSession, data_dir: str, encoder: Encoder = DEFA
         scratch_dir(spark, "answers"),
         encoder,
     )
+
+
+def load_status_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The billing and quality figures of the raw tables as a Markdown page for the knowledge base."""
+    return status_page(clean_visits(load_table(spark, data_dir, "atenciones")), quality_summary(spark, data_dir))

@@ -104,7 +104,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
         "kb_archivos": _folder(random, texts(MARKDOWN_LINES, "\n", 25)),
         "kb_indice": rows(
             70, "id_fragmento", texto=texts(WORDS, " ", 6), embedding=vectors, tema=topics,
-            archivo=["glosario_1.md", "definiciones.md", "faq.md", "politicas.md", "Glosario.md", "manual.md"],
+            archivo=["glosario_1.md", "definiciones_2.md", "faq_3.md", "politicas_4.md", "Glosario.md", "otro.md"],
         ),
         "preguntas": rows(50, "id_pregunta", **question),
         "preguntas_prueba": rows(50, "id_pregunta", **question),

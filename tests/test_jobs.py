@@ -11,12 +11,16 @@ import pytest
 from carelake.cleaning import sql as cleaning_sql
 from carelake.cli import main
 from carelake.plans import cleaning_job, daily_job
+from carelake.plans.answering_job import run_answering
+from carelake.plans.queries import load_status_page
 from carelake.quality import sql as quality_sql
+from carelake.retrieval.queries import stored_lexicon
 from carelake.schemas import CLEAN_EVENTS
+from carelake.sources.documents import read_documents
 from carelake.sources.tables import MissingTableError
 from carelake.warehouse.tables import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import Stopped, assert_same_table, data_files, rows_of, run_sql, stop_at
+from tests.support import Stopped, assert_same_table, data_files, frame, rows_of, run_sql, stop_at
 
 RUN_DATE = date(2025, 6, 24)
 NO_DELAY = timedelta(0)
@@ -129,3 +133,16 @@ def test_the_command_line_answers_from_a_real_folder(spark, data_dirs, tmp_path,
     assert Counter(rows_of(spark.read.parquet(f"{tmp_path}/verdicts"), "passed")) == {(True,): 3}
     assert data_files(tmp_path / "index") == indexed
     assert "pass_rate" in capsys.readouterr().out
+
+
+def test_questions_about_the_last_load_are_answered_from_its_status_page(spark, data_dirs, delivery, tmp_path):
+    folder, documents = data_dirs["awkward"], f"{tmp_path}/docs"
+    main(["clean", "--input", delivery, "--cleaned", f"{tmp_path}/cleaned", "--discover-fields"])
+    main(["status-page", "--cleaned", f"{tmp_path}/cleaned", "--documents", documents])
+    published = read_documents(spark, documents)
+    assert_same_table(published.drop("encoding"), load_status_page(spark, folder))
+
+    questions = frame(spark, "id_pregunta bigint, pregunta string", [(1, "duplicados descartados en la última carga")])
+    answers = run_answering(published, questions, stored_lexicon(spark, folder), f"{tmp_path}/i", f"{tmp_path}/a")
+    ((duplicates,),) = rows_of(run_sql(folder, quality_sql.QUALITY_SUMMARY), "duplicates_removed")
+    assert rows_of(answers, "texto") == [(f"Última carga: * Duplicados descartados: {duplicates}",)]

@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from carelake.operators.approx_neighbours import approximate_neighbours
 from carelake.plans.queries import answer_questions
-from carelake.retrieval import queries
+from carelake.retrieval import pretrained, queries
 from carelake.retrieval.chunks import chunk_texts
 from carelake.retrieval.encoders import Encoder, embed, hashing_encoder
 from carelake.retrieval.index import ChunkIndex
-from carelake.retrieval.pretrained import sentence_encoder
 from carelake.retrieval.terms import model_lemmatiser, sorted_set
 from carelake.sources.parquet_table import ParquetTable
 from carelake.sources.tables import load_table
@@ -64,12 +63,22 @@ def test_callers_supply_their_own_models(spark):
 
 
 def test_the_pretrained_encoder_loads_its_model_only_when_used():
-    encoder, model = sentence_encoder("a-model", 3), MagicMock()
+    encoder, model = pretrained.sentence_encoder("a-model", 3), MagicMock()
     with patch.dict(sys.modules, sentence_transformers=SimpleNamespace(SentenceTransformer=model)):
         assert encoder.load() is model.return_value.encode
     model.assert_called_once_with("a-model")
 
 
+def test_the_pretrained_lemmatiser_keeps_only_content_words():
+    def token(text, is_stop=False, is_punct=False):
+        return MagicMock(lemma_=text.rstrip("s"), is_stop=is_stop, is_punct=is_punct, __len__=lambda _: len(text))
+
+    parsed = [token("las", is_stop=True), token("citas"), token("...", is_punct=True), token("x")]
+    spacy = SimpleNamespace(load=lambda name, disable: SimpleNamespace(pipe=lambda texts: [parsed for _ in texts]))
+    with patch.dict(sys.modules, spacy=spacy), patch.object(pretrained, "model_lemmatiser", lambda load: load()):
+        assert pretrained.spacy_lemmatiser()(["las citas... x"]) == [["cita"]]
+
+
 @pytest.mark.parametrize("folder", ["awkward", "empty"])
 def test_the_index_holds_every_chunk_with_its_terms_and_vector(spark, data_dirs, folder):
     folder = data_dirs[folder]
