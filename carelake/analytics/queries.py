@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from carelake.analytics import app_activity, audience, billing, customers, journeys, kpis, physicians
 from carelake.cleaning.customers import clean_customers
 from carelake.cleaning.visits import clean_visits
-from carelake.sources.scratch import scratch_dir, write_parquet
-from carelake.sources.tables import load_table, read_stored
+from carelake.sources.scratch import scratch_dir
+from carelake.sources.tables import load_table, read_stored, write_parquet
 
 # The reporting dates that these queries use unless told otherwise.
 AS_OF = datetime(2025, 6, 25, tzinfo=UTC)

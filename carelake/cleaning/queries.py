@@ -6,8 +6,8 @@ from carelake.cleaning import customers, detail, events, visits
 from carelake.cleaning.previews import preview_rule
 from carelake.functions import text
 from carelake.operators.sizing import spread
-from carelake.sources.scratch import scratch_dir, write_parquet
-from carelake.sources.tables import load_table
+from carelake.sources.scratch import scratch_dir
+from carelake.sources.tables import load_table, write_parquet
 
 
 def clean_visits(spark: SparkSession, data_dir: str) -> DataFrame:

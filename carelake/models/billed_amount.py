@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.amounts import has_positive_amount
-from carelake.sources.scratch import write_parquet
-from carelake.sources.tables import read_stored
+from carelake.sources.tables import read_stored, write_parquet
 
 _MIN_CHANNEL_VISITS = 30
 

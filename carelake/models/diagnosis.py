@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from carelake.cleaning.detail import is_known
 from carelake.session import concurrently
-from carelake.sources.scratch import write_parquet
-from carelake.sources.tables import read_stored
+from carelake.sources.tables import read_stored, write_parquet
 
 # The evidence, from the most to the least telling.
 _CLUES = ("codigo_cups", "id_cliente")

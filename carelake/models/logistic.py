@@ -7,8 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.sources.scratch import materialize, scratch_scope, write_parquet
-from carelake.sources.tables import read_stored
+from carelake.sources.scratch import materialize, scratch_scope
+from carelake.sources.tables import read_stored, write_parquet
 
 
 @scratch_scope()

@@ -14,8 +14,8 @@ from carelake.operators.sizing import spread
 from carelake.retrieval.answers import Retriever
 from carelake.retrieval.terms import Lexicon
 from carelake.session import concurrently
-from carelake.sources.scratch import scratch_scope, write_parquet
-from carelake.sources.tables import read_stored
+from carelake.sources.scratch import scratch_scope
+from carelake.sources.tables import read_stored, write_parquet
 
 _FEATURES = ("distance", "agreement")
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.vectors import is_usable_vector, squared_distance
-from carelake.sources.scratch import write_parquet
+from carelake.sources.tables import write_parquet
 
 _VECTORS_PER_TASK = 250_000
 _MIN_TASKS = 8

@@ -8,7 +8,8 @@ from carelake.retrieval.encoders import DEFAULT_ENCODER, Encoder, embed
 from carelake.retrieval.index import CHUNK_KEY, ChunkIndex
 from carelake.retrieval.terms import Lexicon
 from carelake.sources.documents import read_documents
-from carelake.sources.scratch import materialize, scratch_scope, write_parquet
+from carelake.sources.scratch import materialize, scratch_scope
+from carelake.sources.tables import write_parquet
 
 
 def index_folder(

@@ -13,7 +13,8 @@ from carelake.quality.report import dataset_counters, issue_message, write_repor
 from carelake.session import concurrently
 from carelake.sources.csv_files import read_customers, read_visits
 from carelake.sources.json_files import read_events
-from carelake.sources.scratch import materialize, scratch_scope, write_parquet
+from carelake.sources.scratch import materialize, scratch_scope
+from carelake.sources.tables import write_parquet
 
 # The names within the input folder. Each may be one file or a folder of files.
 VISITS_FILE = "atenciones.csv"

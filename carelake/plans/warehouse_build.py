@@ -12,7 +12,8 @@ from carelake.cleaning.events import clean_events
 from carelake.cleaning.visits import clean_visits
 from carelake.functions.times import as_utc
 from carelake.session import concurrently
-from carelake.sources.scratch import materialize, scratch_scope, write_parquet
+from carelake.sources.scratch import materialize, scratch_scope
+from carelake.sources.tables import write_parquet
 from carelake.warehouse.loads import as_event_facts, load_staging, load_visit_facts
 from carelake.warehouse.repair import duplicate_keys
 from carelake.warehouse.tables import Warehouse

@@ -9,8 +9,8 @@ from carelake.cleaning.events import audit_events
 from carelake.cleaning.visits import audit_visits
 from carelake.operators.sizing import spread
 from carelake.quality import cities, duplicates, issues, profiles, report, validity
-from carelake.sources.scratch import materialize, scratch_dir, write_parquet
-from carelake.sources.tables import load_table
+from carelake.sources.scratch import materialize, scratch_dir
+from carelake.sources.tables import load_table, write_parquet
 
 
 def quality_issues(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,6 +42,7 @@ def cleanup_samples(issues: DataFrame, limit: int = SAMPLES_PER_CATEGORY) -> Dat
 
 def report_details(issues: DataFrame, limit: int = SAMPLES_PER_CATEGORY) -> DataFrame:
     """The report's numbered messages: all critical errors and the cleanup samples."""
+    # Their messages do not quote the bad JSON, which can be long, so it is left out of the sort.
     critical = issues.where(F.col("category") == CRITICAL_ERRORS).withColumn("original", F.lit(""))
     return _entries(number_rows(critical, _report_order(), "entry_no")).union(cleanup_samples(issues, limit))
 

@@ -10,7 +10,8 @@ from carelake.functions.text import quoted
 from carelake.functions.times import utc_date
 from carelake.operators.joins import having_key_in, lookup
 from carelake.session import concurrently
-from carelake.sources.scratch import materialize, scratch_scope, write_parquet
+from carelake.sources.scratch import materialize, scratch_scope
+from carelake.sources.tables import write_parquet
 
 CRITICAL_FIELDS = ("id_atencion", "id_cliente", "fecha_atencion", "valor_facturado")
 

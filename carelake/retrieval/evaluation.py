@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carelake.operators.sizing import spread
 from carelake.retrieval.answers import ANSWERED, GLOSSARY_FILES, REFUSALS, Retriever, file_starts_with
 from carelake.retrieval.terms import Lexicon
-from carelake.sources.scratch import write_parquet
+from carelake.sources.tables import write_parquet
 
 # The labels of questions that should be answered and that should be refused.
 IN_DOMAIN = "dominio"

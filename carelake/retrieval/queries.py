@@ -12,8 +12,8 @@ from carelake.retrieval.encoders import DEFAULT_ENCODER, Encoder, embed
 from carelake.retrieval.index import ChunkIndex
 from carelake.retrieval.terms import Lemmatiser, Lexicon, plain_terms
 from carelake.sources.documents import decode_documents
-from carelake.sources.scratch import scratch_dir, write_parquet
-from carelake.sources.tables import load_table
+from carelake.sources.scratch import scratch_dir
+from carelake.sources.tables import load_table, write_parquet
 
 
 def corpus_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

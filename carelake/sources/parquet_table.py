@@ -11,19 +11,13 @@ from carelake.schemas import Schema, SchemaError, ddl
 from carelake.session import apply_defaults
 from carelake.sources.filesystem import FileSystem, OwnedFolder, for_each_file
 from carelake.sources.partitions import Partition, distinct_partitions
-from carelake.sources.scratch import SHORT_LIVED, write_parquet
-from carelake.sources.tables import MissingTableError
+from carelake.sources.scratch import SHORT_LIVED
+from carelake.sources.tables import MissingTableError, empty_frame, write_parquet
 
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
-    """No rows, in a form that lets Catalyst drop the joins and unions it takes part in."""
-    columns = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items())
-    return spark.sql(f"SELECT {columns} WHERE false")
-
-
 @dataclass(frozen=True)
 class ParquetTable:
     """A table that one job at a time maintains and that any Parquet reader can query.

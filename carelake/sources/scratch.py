@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelake.session import apply_defaults, is_local
 from carelake.sources.filesystem import FileSystem, OwnedFolder
+from carelake.sources.tables import write_parquet
 
 # Writer options for files that are read once or twice, where dictionaries and statistics cost more than they save.
 SHORT_LIVED = {"parquet.enable.dictionary": "false", "parquet.column.statistics.enabled": "false"}
@@ -48,12 +49,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_parquet(rows, scratch_dir(rows.sparkSession, "rows"), **SHORT_LIVED)
 
 
-def write_parquet(rows: DataFrame, path: str, **options: str) -> DataFrame:
-    """Overwrite a Snappy Parquet table and return it as stored."""
-    rows.write.mode("overwrite").options(compression="snappy", **options).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def _run_folder(spark: SparkSession) -> OwnedFolder:
     with _run_folders_lock:
         shared = _shared_folder(spark)

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelake.schemas import Schema, ddl
 from carelake.sources.filesystem import FileSystem
-from carelake.sources.parquet_table import empty_frame
-from carelake.sources.scratch import write_parquet
+from carelake.sources.tables import empty_frame, write_parquet
 
 
 @dataclass(frozen=True)

@@ -156,7 +156,7 @@ def vector_tables(spark, queries, points):
     return *tables, distances
 
 
-@pytest.mark.parametrize("options", [{}, {"max_broadcast": 5, "tile": (8, 100)}, {"max_broadcast": 5}])
+@pytest.mark.parametrize("options", [{}, {"max_broadcast": 5, "tile": (1, 1000)}, {"max_broadcast": 5}])
 @pytest.mark.parametrize("size", [3, 10_000])
 def test_nearest_neighbours_are_exact_and_break_ties_by_key(spark, options, size):
     generator = np.random.default_rng(0)
