@@ -3,13 +3,13 @@
 Cut a target into equal segments. Two edits touch at most two of them, so a matching probe shares everything
 outside two holes with it. That shared part is the join key, which yields a fixed number of keys per string
 whatever its length. Where a key is crowded, as with long addresses that differ only in their first word, the
-same cut is applied again to the contents of the holes, a third of the length, until the crowd has dispersed.
+same cut is applied again to the part of the holes in which the crowd differs, until it has dispersed.
 """
 
 from functools import reduce
 from itertools import combinations, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.operators.joins import heavy_keys
@@ -37,16 +37,40 @@ def within_two_edits(probes: DataFrame, targets: DataFrame, crowd: int = 64) ->
         candidates.append(_sharing_a_key(probes, settled))
         if crowded is None:
             break
-        probes, targets = (materialize(side.join(crowded, "key", "left_semi").distinct()) for side in (probes, targets))
+        crowds = materialize(_describe_crowds(targets.join(crowded, "key", "left_semi")))
+        probes, targets = (materialize(_narrowed(side, crowds)) for side in (probes, targets))
     distinct = reduce(DataFrame.union, candidates).distinct()
     return distinct.withColumn("distance", F.levenshtein("probe", "target", MAX_EDITS)).where("distance >= 0")
 
 
 def _sharing_a_key(probes: DataFrame, targets: DataFrame) -> DataFrame:
-    targets = targets.selectExpr("key", "text AS target")
-    # Spark's estimate ignores that each probe became many rows, so the probes must never be the broadcast side.
-    chosen = targets.hint("broadcast" if fits_broadcast(targets) else "merge")
-    return probes.selectExpr("key", "text AS probe").join(chosen, "key").drop("key")
+    targets = _as_build_side(targets.selectExpr("key", "text AS target"))
+    return probes.selectExpr("key", "text AS probe").join(targets, "key").drop("key")
+
+
+def _as_build_side(stored: DataFrame) -> DataFrame:
+    """Spark's estimate ignores that each probe became many rows, so the probes must never be the broadcast side."""
+    return stored.hint("broadcast" if fits_broadcast(stored) else "merge")
+
+
+def _describe_crowds(targets: DataFrame) -> DataFrame:
+    """For each key, a digest of its `members` and how many characters they all share at the `front` and `back`."""
+
+    def shared(text: str) -> Column:
+        agree = f"left(min({text}), size) = left(max({text}), size)"
+        return F.expr(f"size(filter(sequence(1, min(length(rest))), size -> {agree}))")
+
+    members = F.bit_xor(F.xxhash64("text")).alias("members")
+    return targets.groupBy("key").agg(members, shared("rest").alias("front"), shared("reverse(rest)").alias("back"))
+
+
+def _narrowed(rows: DataFrame, crowds: DataFrame) -> DataFrame:
+    """The rows of crowded keys without the shared characters. Cutting as many from two strings never adds an edit.
+
+    A crowd turns up under several choices of holes. Keying it by its members lets those copies collapse.
+    """
+    rest = "substr(rest, front + 1, length(rest) - front - back) AS rest"
+    return rows.join(_as_build_side(crowds), "key").selectExpr("text", "members AS key", rest).distinct()
 
 
 def _cut_holes(rows: DataFrame, growth: tuple[int, ...]) -> DataFrame:

@@ -5,11 +5,13 @@ from collections import Counter
 from datetime import timedelta
 from functools import cache
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from carelake.operators import fuzzy
 from carelake.operators.approx_neighbours import approximate_neighbours
 from carelake.operators.as_of import trailing_activity
 from carelake.operators.components import connected_components
@@ -118,7 +120,7 @@ def edit_distance(left, right, budget=3):
     return 1 + min(edit_distance(*rest, budget - 1) for rest in rests)
 
 
-@pytest.mark.parametrize("crowd", [10**6, 3])
+@pytest.mark.parametrize("crowd", [10**6, 3, 1])
 def test_edit_join_finds_every_near_pair(spark, crowd):
     random = Random(0)
 
@@ -133,6 +135,15 @@ def test_edit_join_finds_every_near_pair(spark, crowd):
     assert rows_of(within_two_edits(table, table, crowd)) == expected
 
 
+def test_long_texts_that_differ_in_one_word_need_a_single_refinement(spark):
+    random = Random(0)
+    texts = {"".join(random.choices("abcdefghij", k=10)) + ", vereda alta" * 50 for _ in range(300)}
+    table = frame(spark, "probe string, target string", [(text[:-1], text) for text in texts])
+    with patch.object(fuzzy, "_describe_crowds", wraps=fuzzy._describe_crowds) as refinements:
+        assert rows_of(within_two_edits(table, table)) == sorted((text[:-1], text, 1) for text in texts)
+    assert refinements.call_count == 1
+
+
 @pytest.mark.parametrize("inline_limit", [100, 0])
 def test_word_tables_work_inlined_and_joined(spark, inline_limit):
     entries = frame(spark, "word string, value string", [("citas", "cita"), ("la", None), ("o'x", "ox")])
