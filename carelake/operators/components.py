@@ -2,40 +2,33 @@
 
 In each pass every node merges into the member of its neighbourhood with the smallest hash. The graph shrinks
 by a constant factor whatever its shape, so a chain of any length needs a logarithmic number of passes, each
-made of aggregations and equi-joins. A remainder of proven small size is finished in one more step.
+made of aggregations and equi-joins.
 """
 
-from collections.abc import Iterator
-from itertools import count
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.sources.scratch import materialize
 
 
-def connected_components(edges: DataFrame, small_graph: int = 500_000) -> DataFrame:
-    """Label every node of the edges (a, b) with a `component`, the id of one node connected to it.
-
-    Passes go on until at most `small_graph` edges, of 16 bytes each, are left.
-    """
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label every node of the edges (a, b) with a `component`, the id of one node connected to it."""
     merges = []
-    for seed in count():
-        edges = materialize(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-        if edges.count() <= small_graph:
-            break
-        merges.append(materialize(_merge_targets(edges, seed)))
+    while not (edges := _simplified(edges)).isEmpty():
+        merges.append(materialize(_merge_targets(edges, seed=len(merges))))
         edges = _contract(edges, merges[-1])
 
-    labels = edges.coalesce(1).mapInArrow(_label_small_graph, "node bigint, component bigint")
+    labels = (merges.pop() if merges else edges).toDF("node", "component")
     for merged in reversed(merges):
         followed = merged.join(labels.withColumnRenamed("node", "target"), "target", "left")
         labels = materialize(followed.selectExpr("node", "coalesce(component, target) AS component"))
     return labels
 
 
+def _simplified(edges: DataFrame) -> DataFrame:
+    return materialize(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+
+
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     winner = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS winner"
     offers = edges.selectExpr("explode(array(a, b)) AS node", winner)
@@ -45,17 +38,3 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
     half_done = edges.join(merged, F.col("a") == F.col("node")).selectExpr("target AS a", "b")
     return half_done.join(merged, F.col("b") == F.col("node")).selectExpr("a", "target AS b")
-
-
-def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if not ends:
-        return
-    nodes, positions = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
-    positions = positions.reshape(2, -1)
-    parent = np.arange(len(nodes))
-    while ((roots := parent[positions])[0] != roots[1]).any():
-        np.minimum.at(parent, roots.max(axis=0), roots.min(axis=0))
-        while ((grandparent := parent[parent]) != parent).any():
-            parent = grandparent
-    yield pa.record_batch({"node": nodes, "component": nodes[parent]})

@@ -98,13 +98,12 @@ def test_period_starts_follow_the_greedy_chain(spark, rows_per_key):
     assert rows_of(found) == [(key, chain(values)) for key, values in ticks.items()]
 
 
-@pytest.mark.parametrize("small_graph", [10**6, 100, 0])
-def test_components_of_long_chains_and_large_stars(spark, small_graph):
+def test_components_of_long_chains_and_large_stars(spark):
     chain = Random(0).sample(range(1000), 1000)
     groups = [chain, list(range(2000, 2500)), [-5, 2**62], [3000, 3001, 3002]]
     edges = [*zip(chain, chain[1:]), *((2499, leaf) for leaf in groups[1]), (-5, 2**62), (2**62, -5)]
     edges += [(3000, 3001), (3001, 3002), (3002, 3000)]
-    labels = connected_components(frame(spark, "a bigint, b bigint", edges), small_graph)
+    labels = connected_components(frame(spark, "a bigint, b bigint", edges))
     found = labels.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     assert sorted(nodes for _, nodes in rows_of(found)) == sorted(map(sorted, groups))
 
