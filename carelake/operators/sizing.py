@@ -24,3 +24,8 @@ def spread(rows: DataFrame) -> DataFrame:
     size = estimated_bytes(rows)
     tasks = min(size // _MIN_BYTES_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
     return rows.repartition(tasks) if tasks > 1 and size <= _SMALL_INPUT_BYTES else rows
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the deployment has chosen for shuffles."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
