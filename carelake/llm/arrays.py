@@ -69,3 +69,10 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
         while ((above := roots[roots]) != roots).any():
             roots[:] = above
+
+
+def scramble(keys: np.ndarray) -> np.ndarray:
+    """The finaliser of SplitMix64, by which every bit of a key affects every bit of the result."""
+    keys = (keys ^ (keys >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    keys = (keys ^ (keys >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return keys ^ (keys >> np.uint64(31))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 
-def text_bytes() -> Column:
+def text_bytes(name: str = "text") -> Column:
     """The text as UTF-8 bytes, null counting as empty."""
-    return F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    return F.coalesce(F.col(name).cast("binary"), F.lit(b""))
 
 
 def word_count() -> Column:
