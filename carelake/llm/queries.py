@@ -4,10 +4,13 @@ The folder holds `documents`, `labels`, `embeddings` and `pages` as `<table>.par
 a fixed fold of the documents, which is flagged `held_out` so that their quality can be measured.
 """
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import language, mixing, simhash, warc
+from carelake.llm import language, mixing, neighbour_graph, ngram_model, packing, repeats, simhash, toxicity, warc
+from carelake.llm.product_quantiser import near_duplicate_vectors
 from carelake.operators.sizing import spread
 from carelake.session import apply_defaults
 from carelake.sources.scratch import scratch_dir
@@ -15,6 +18,8 @@ from carelake.sources.scratch import scratch_dir
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_BUDGET = 1.5
 MAX_EPOCHS = 2
+TOKENIZER_FILE = "byte_bpe_50k.json"
+END_OF_DOCUMENT = 1
 
 
 def load_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,12 +33,66 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def graph_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the largest inner product."""
+    embeddings = load_corpus_table(spark, data_dir, "embeddings")
+    return neighbour_graph.search_graph(neighbour_graph.build_graph(embeddings), embeddings.where("vec_id % 20 = 0"))
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near copies under its label, and the first vector of its group."""
+    return near_duplicate_vectors(load_corpus_table(spark, data_dir, "embeddings"))
+
+
 def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, and the first document of its group of near copies."""
     groups = simhash.simhash_groups(load_corpus_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under an n-gram model of four fifths of them, beside a unigram baseline."""
+    documents = load_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    documents = documents.withColumn("held_out", in_fold(1, 5))
+    model = ngram_model.fit_ngram_model(documents.where("NOT held_out"))
+    scored = ngram_model.unigram_baseline(ngram_model.score_documents(documents, model), model.vocabulary)
+    train_tokens = F.lit(model.vocabulary.n_tokens).cast("bigint").alias("train_tokens")
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats elsewhere, and a digest of the rest."""
+    return repeats.repeated_spans(load_corpus_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def standard_packing(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece lies in sequences of 2048 tokens, with a checksum of its ids. The default is $TOKENIZER_DIR."""
+    tokenizer = f"{tokenizer_dir or 'file://' + os.path.abspath(os.environ['TOKENIZER_DIR'])}/{TOKENIZER_FILE}"
+    pieces, plan = packing.plan_sequences(packing.tokenize_documents(documents, tokenizer, END_OF_DOCUMENT))
+    summed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return packing.assign_sequences(summed, plan)
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into training sequences."""
+    return standard_packing(load_corpus_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and toxic passages, by a model learned from four fifths of the labels."""
+    documents, held_out = load_corpus_table(spark, data_dir, "documents"), in_fold(0, 5)
+    model = toxicity.fit_toxicity_model(documents, load_corpus_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    scored = toxicity.score_toxicity(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "passages")
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page, and index the records as they are read back."""
     folder = scratch_dir(spark, "archives")
