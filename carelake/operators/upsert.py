@@ -1,11 +1,14 @@
 """MERGE for plain Parquet tables."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.operators.joins import null_safe_join
+from carelake.sources.key_ranges import near_keys_of
 from carelake.sources.parquet_table import ParquetTable
-from carelake.sources.partitions import distinct_partitions, is_one_of
+from carelake.sources.partitions import is_one_of
 from carelake.sources.scratch import materialize
 
 
@@ -14,25 +17,53 @@ def upsert(table: ParquetTable, updates: DataFrame, key: str) -> None:
     stored = table.read().withColumn("_is_update", F.lit(False))
     candidates = stored.unionByName(updates.select(*table.schema, F.lit(True).alias("_is_update")))
     values = [F.max_by(name, "_is_update").alias(name) for name in table.schema if name != key]
-    table.rewrite(candidates.groupBy(key).agg(*values))
+    table.overwrite(candidates.groupBy(key).agg(*values))
+
 
+def upsert_newest(
+    table: ParquetTable,
+    incoming: DataFrame,
+    key: str,
+    version: Column,
+    stamp: str | None = None,
+    restamp: bool = False,
+    before_writing: Callable[[set[str | None]], None] | None = None,
+) -> None:
+    """Merge rows, one per integer key, into a partitioned table, null keys counting as one key.
 
-def upsert_newest(table: ParquetTable, incoming: DataFrame, key: str, version: Column) -> None:
-    """Merge rows, one per key, into a partitioned table, null keys counting as one key.
+    A row replaces all stored rows of its key, in whatever partition, unless one has a greater `version` struct or the
+    only one equals it. A difference in the `stamp` column alone counts only with `restamp`. `before_writing` is told
+    the partitions whose rows will differ in more than their stamps.
 
-    A row replaces all stored rows of its key, in whatever partition, unless one has a greater `version` struct.
-    Matching scans only keys and versions. Only partitions that gain or lose a row are read whole and rewritten.
+    Matching reads only the ranges of the incoming keys, and only partitions that gain or lose a row are rewritten.
     `incoming` is read several times, so it should be a stored table.
     """
-    stored = table.read()
-    partition = table.partition_by
-    matches = null_safe_join(
-        stored.select(key, partition, version.alias("stored")), incoming.select(key, version.alias("offered")), [key]
+    stored, partition = table.read(), table.partition_by
+    values = F.struct(*(name for name in table.schema if name != stamp)).alias("values")
+    described = F.struct(version.alias("version"), values, (F.col(stamp) if restamp else F.lit(0)).alias("stamp"))
+    nearby = stored.where(near_keys_of(incoming, key)).select(key, partition, described.alias("old"))
+    matches = null_safe_join(nearby, incoming.select(key, described.alias("new")), [key]).selectExpr(
+        key,
+        partition,
+        "old.version > new.version AS is_newer",
+        "old.values <=> new.values AS same_values",
+        "old <=> new AS same_row",
+    )
+    places = matches.unionByName(incoming.select(key, partition), allowMissingColumns=True).groupBy(key, partition)
+    findings = [f"count_if({name}) AS {name}" for name in ("is_newer", "same_values", "same_row")]
+    of_key = f"OVER (PARTITION BY {key})"
+    places = places.agg(*map(F.expr, [*findings, "count(is_newer) AS stored_rows"])).selectExpr(
+        key,
+        partition,
+        "stored_rows",
+        "stored_rows <> 1 OR same_values = 0 AS differs",
+        f"sum(is_newer) {of_key} = 0 AND (sum(stored_rows) {of_key} <> 1 OR sum(same_row) {of_key} = 0) AS is_accepted",
     )
-    matches = materialize(matches.groupBy(key, partition).agg(F.expr("bool_or(stored > offered) AS is_newer")))
-    outdated = matches.where("is_newer").select(key)
-    accepted = null_safe_join(incoming, outdated, [key], "left_anti").select(*table.schema)
-    replaced = null_safe_join(matches, outdated, [key], "left_anti")
-    touched = distinct_partitions(accepted.select(partition).union(replaced.select(partition)), partition)
-    kept = null_safe_join(stored.where(is_one_of(partition, touched)), replaced.select(key), [key], "left_anti")
+    places = materialize(places.where("is_accepted"))
+    touched = dict(places.groupBy(F.col(partition).cast("string")).agg(F.max("differs")).collect())
+    if before_writing:
+        before_writing({value for value, differs in touched.items() if differs})
+    accepted = null_safe_join(incoming, places.select(key), [key], "left_semi").select(*table.schema)
+    replaced = places.where("stored_rows > 0").select(key)
+    kept = null_safe_join(stored.where(is_one_of(partition, touched)), replaced, [key], "left_anti")
     table.rewrite(kept.unionByName(accepted), touched)

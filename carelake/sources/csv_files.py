@@ -3,15 +3,22 @@
 import csv
 import io
 from collections.abc import Collection
+from functools import partial
+from itertools import chain
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import csv as arrow_csv
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from carelake.functions.text import null_if_missing
 from carelake.schemas import RAW_CUSTOMERS, RAW_VISITS, Schema, SchemaError
-from carelake.sources.layouts import read_by_layout
+from carelake.sources.split_files import Grammar, SplitFiles, joined
 
+# The options with which Spark writes such files.
 CSV_DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
@@ -21,6 +28,36 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# A quote opens a cell only at its start; elsewhere in an unquoted cell it is an ordinary character.
+_QUOTED_TEXT, _PLAIN_TEXT = '(?:[^"]|"")*', '(?:[^",][^,]*)?'
+_LEAVES_OPEN = f'(?:(?:"{_QUOTED_TEXT}")?{_PLAIN_TEXT},)*"{_QUOTED_TEXT}'
+_KEEPS_OPEN = f'{_QUOTED_TEXT}(?:"{_PLAIN_TEXT},{_LEAVES_OPEN})?'
+_NUMBER = "_record_number"
+
+
+class _CsvGrammar(Grammar):
+    """Pieces are lines. One opens a record unless it is empty or continues a quoted cell."""
+
+    delimiter = "\n"
+    restored = r"concat(value, '\n')"
+
+    def layout(self, file: str, opening: bytes) -> list[str] | None:
+        opening = opening.lstrip(b"\r\n")
+        if not opening or _matches(pa.array([opening]), _LEAVES_OPEN)[0]:
+            return None
+        header, *more = csv.reader(io.StringIO(opening.decode("utf-8-sig"), newline=""))
+        if any(more):
+            raise SchemaError(f"The lines of {file} must end in a line feed.")
+        return header
+
+    def scan(self, pieces: pa.Array, quoted: bool) -> tuple[np.ndarray, np.ndarray, bool]:
+        # Each line either settles whether a quote is open after it, or keeps or flips what held before it.
+        leaves_open, keeps_open = (np.append(quoted, _matches(pieces, ends)) for ends in (_LEAVES_OPEN, _KEEPS_OPEN))
+        flipped = np.logical_xor.accumulate(leaves_open & ~keeps_open)
+        settled_at = np.maximum.accumulate(np.where(leaves_open == keeps_open, np.arange(len(flipped)), 0))
+        inside = leaves_open[settled_at] ^ flipped[settled_at] ^ flipped
+        return ~inside[:-1] & ~_matches(pieces, r"\r*\n"), np.zeros(len(inside), np.int64), bool(inside[-1])
+
 
 def read_visits(spark: SparkSession, path: str) -> DataFrame:
     """Read a visit delivery. Its processing date may be absent; cleaning then derives it."""
@@ -37,28 +74,38 @@ def read_csv(spark: SparkSession, path: str, schema: Schema, optional: Collectio
 
     Columns are matched by name and extra ones follow as text. No type is inferred, so identifiers keep their
     leading zeros. Missing-value texts become null; any other cell that does not fit its type fails the read.
-    Without a `fila` column, rows are numbered in the order of their file.
+    Without a `fila` column, rows are numbered from 1 by the path of their file and then by their place in it.
 
-    Quoted line breaks make a file unsplittable, so a large delivery should come as many files.
+    A large file is read by many tasks, even if its cells hold line breaks.
     """
-
-    def read(header: tuple[str, ...], files: list[str]) -> DataFrame:
+    files = SplitFiles(spark, path, _CsvGrammar())
+    for file, header in (files.layouts or {path: []}).items():
         if absent := [name for name in schema if name not in {*header, *optional, "fila"}]:
-            raise SchemaError(f"{files[0]} lacks the required columns {absent}; its header is {list(header)}")
-        as_text = StructType([StructField(name, StringType()) for name in header])
-        reader = spark.read.schema(as_text).options(multiLine="true", enforceSchema="false", mode="FAILFAST")
-        return reader.options(**CSV_DIALECT).csv(files)
-
-    cells = read_by_layout(spark, path, _header, read)
-    declared = [_typed(name, kind) for name, kind in schema.items() if name in cells.columns]
-    extra = [null_if_missing(name).alias(name) for name in cells.columns if name not in schema]
-    position = [] if "fila" in cells.columns else [(F.monotonically_increasing_id() + 1).alias("fila")]
-    return cells.select(*position, *declared, *extra)
-
-
-def _header(_: str, opening: bytes) -> tuple[str, ...]:
-    lines = io.StringIO(opening.decode("utf-8-sig", errors="replace"), newline="")
-    return tuple(next(filter(None, csv.reader(lines)), ()))
+            raise SchemaError(f"{file} lacks the required columns {absent}; its header is {header}")
+        if len(set(header)) < len(header):
+            raise SchemaError(f"{file} names a column twice; its header is {header}")
+    names = list(dict.fromkeys(chain.from_iterable(files.layouts.values())))
+    as_text = StructType([StructField(name, StringType()) for name in names]).add(_NUMBER, "long")
+    declared = [_typed(name, kind) for name, kind in schema.items() if name in names]
+    extra = [null_if_missing(name).alias(name) for name in names if name not in schema]
+    position = [] if "fila" in names else [F.col(_NUMBER).alias("fila")]
+    return files.parsed(partial(_cells, names), as_text).select(*position, *declared, *extra)
+
+
+def _cells(names: list[str], file: str, header: list[str], texts: pa.Array, numbers: np.ndarray, _: int) -> pa.Table:
+    content = b"\n" + joined(texts)  # At the very start, a cell's byte-order mark would be dropped.
+    try:
+        table = arrow_csv.read_csv(
+            pa.BufferReader(content),
+            arrow_csv.ReadOptions(use_threads=False, block_size=len(content), column_names=header),
+            arrow_csv.ParseOptions(newlines_in_values=True),
+            arrow_csv.ConvertOptions(column_types=dict.fromkeys(header, pa.string()), check_utf8=False),
+        )
+        cells = dict(zip(header, table.columns))
+        absent = pa.nulls(len(table), pa.string())
+        return pa.table([*(cells.get(name, absent) for name in names), numbers], [*names, _NUMBER])
+    except pa.ArrowInvalid as error:
+        raise SchemaError(f"{file} has a row that does not fit its header: {error}") from error
 
 
 def _typed(name: str, kind: str) -> Column:
@@ -67,3 +114,7 @@ def _typed(name: str, kind: str) -> Column:
         return cell.alias(name)
     failure = F.raise_error(F.concat(F.lit(f"Column {name} must be {kind} but holds: "), cell))
     return F.when(cell.isNotNull(), F.coalesce(cell.try_cast(kind), failure)).alias(name)
+
+
+def _matches(lines: pa.Array, pattern: str) -> np.ndarray:
+    return pc.match_substring_regex(lines, rf"\A{pattern}\z").to_numpy(zero_copy_only=False)

@@ -4,12 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.session import apply_defaults
+from carelake.sources.filesystem import FileSystem, for_each_file
+from carelake.sources.scratch import scratch_dir
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The decoded Markdown files of a real folder. Spark also hides names that start with an underscore."""
-    files = apply_defaults(spark).read.format("binaryFile").option("pathGlobFilter", "*.md").load(folder)
-    return decode_documents(files.selectExpr("substring_index(path, '/', -1) AS ruta", "content AS contenido"))
+    """The decoded Markdown files at the top of a real folder."""
+    files, listing = FileSystem(apply_defaults(spark), folder), _top_files(spark, folder)
+    # No Spark reader opens a file whose name starts with an underscore, so those are read from visible copies.
+    if hidden := [name for name in files.names_under(folder, "_*.md") if files.is_file(f"{folder}/{name}")]:
+        copies = scratch_dir(spark, "documents")
+        for_each_file(lambda name: files.copy(f"{folder}/{name}", f"{copies}/x{name}"), hidden)
+        restored = _top_files(spark, copies).withColumn("ruta", F.substr("ruta", F.lit(2)))
+        listing = listing.where(~F.col("ruta").startswith("_")).union(restored)
+    return decode_documents(listing)
 
 
 def decode_documents(listing: DataFrame) -> DataFrame:
@@ -28,3 +36,11 @@ def decode_documents(listing: DataFrame) -> DataFrame:
         F.when(is_utf8, "utf-8").otherwise("latin-1").alias("encoding"),
         F.regexp_replace(text, r"\r\n?", "\n").alias("texto"),
     )
+
+
+def _top_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The listing is recursive only so that Spark takes no subfolder for a partition; their files are never opened."""
+    found = spark.read.load(folder, "binaryFile", pathGlobFilter="*.md", recursiveFileLookup=True)
+    at_top = rf"\A[^:]+:(//[^/]*)?(/[^/]+){{{FileSystem(spark, folder).depth(folder) + 1}}}\z"
+    listing = found.where(F.col("_metadata.file_path").rlike(at_top))
+    return listing.selectExpr("substring_index(path, '/', -1) AS ruta", "content AS contenido")

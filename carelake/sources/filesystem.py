@@ -1,18 +1,22 @@
 """Small file operations on any file system that Spark can read: HDFS, object stores or a local disk."""
 
+import re
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
-from functools import cached_property
 from typing import TypeVar
 from uuid import uuid4
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+COMPLETION_MARKER = "_SUCCESS"
+# The writer option that has Spark write that marker last, whatever the cluster's default.
+MARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 _FILES_AT_ONCE = 16
+_written_by_this_run: set[str] = set()
 
 
 def for_each_file(action: Callable[[str], T], files: Iterable[str]) -> list[T]:
@@ -22,32 +26,35 @@ def for_each_file(action: Callable[[str], T], files: Iterable[str]) -> list[T]:
 
 
 class FileSystem:
-    """The Hadoop file system that holds `location`. For headers, markers and folders, never for table data."""
+    """The Hadoop file system that holds `location`. For listing, moving and small notes, never for table data."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._jvm, self._configuration = spark._jvm, spark._jsc.hadoopConfiguration()
         self.as_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._utilities = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
         self.hadoop = self.as_path(location).getFileSystem(self._configuration)
 
     def exists(self, path: str) -> bool:
         return self.hadoop.exists(self.as_path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self.hadoop.isFile(self.as_path(path))
+
     def is_finished(self, path: str) -> bool:
-        """Whether the path holds something, and no Spark write that was left uncommitted."""
-        if not self.exists(path) or self.exists(f"{path}/_temporary"):
-            return False
-        return len(self.hadoop.listStatus(self.as_path(path))) > 0
+        """Whether the path is a folder whose writer got to the end, or a single file."""
+        return self.exists(f"{path}/{COMPLETION_MARKER}") or self.is_file(path)
 
-    def matching(self, pattern: str) -> list[str]:
-        """The paths that match a glob pattern."""
-        return [status.getPath().toString() for status in self.hadoop.globStatus(self.as_path(pattern)) or []]
+    def depth(self, path: str) -> int:
+        """The number of names in the absolute form of the path."""
+        return self.hadoop.makeQualified(self.as_path(path)).depth()
 
-    def opening(self, path: str, size: int) -> bytes:
-        """The first bytes of a file, decompressed if its ending names a codec."""
-        file = self.as_path(path)
-        codec, stream = self._codecs.getCodec(file), self.hadoop.open(file)
-        with closing(codec.createInputStream(stream) if codec else stream) as content:
-            return bytes(content.readNBytes(size))
+    def names_under(self, folder: str, pattern: str) -> list[str]:
+        """The paths within a folder, relative to it, that match a glob pattern."""
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+        paths = self._utilities.stat2Paths(self.hadoop.globStatus(self.as_path(f"{literal}/{pattern}")))
+        # One string crosses from the JVM much faster than thousands of objects.
+        listed = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0") if paths else ""
+        return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in listed.split("\0") if path]
 
     def read_text(self, path: str) -> str:
         with closing(self.hadoop.open(self.as_path(path))) as stream:
@@ -64,13 +71,26 @@ class FileSystem:
         if not self.hadoop.rename(self.as_path(source), destination):
             raise OSError(f"Could not move {source} to {target}")
 
-    @cached_property
-    def _codecs(self) -> JavaObject:
-        return getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(self._configuration)
+    def copy(self, source: str, target: str) -> None:
+        """Copy a file, possibly to another file system."""
+        origin, destination = self.as_path(source), self.as_path(target)
+        other = destination.getFileSystem(self._configuration)
+        self._utilities.copy(self.hadoop, origin, other, destination, False, self._configuration)
+
+    def claim(self, files: Iterable[str]) -> None:
+        """Remember uniquely named files that this run has written."""
+        _written_by_this_run.update(files)
+
+    def remove_if_claimed(self, file: str) -> bool:
+        """Remove the file if this run wrote it, and say whether it did."""
+        if file not in _written_by_this_run:
+            return False
+        _written_by_this_run.remove(file)
+        return self.hadoop.delete(self.as_path(file), False)
 
 
 class OwnedFolder:
-    """A folder under a new, unique name, which only this run can have filled. The library removes no other paths."""
+    """A folder under a new, unique name, which only this run can have filled. No other folder is ever removed."""
 
     def __init__(self, files: FileSystem, parent: str, label: str):
         self._files = files

@@ -1,12 +1,15 @@
 """Delivered app events: JSON files that hold either one array of records or one record per line."""
 
-import codecs
-
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from carelake.schemas import RAW_EVENTS, Schema, ddl
-from carelake.sources.layouts import read_by_layout
+from carelake.functions.text import quoted as quoted_name
+from carelake.schemas import Schema
+from carelake.sources.split_files import Grammar, SplitFiles, joined
 
 # The fields of an event as the app writes them. Tables call its time fecha_evento.
 EVENT_RECORD: Schema = {
@@ -16,36 +19,81 @@ EVENT_RECORD: Schema = {
     "tipo_evento": "string",
 }
 
-# Without a named encoding, Spark seeks back in the file for every number that it reads as text.
-_ARRAY_FILE = {"multiLine": "true", "encoding": "UTF-8"}
+_BLANK = r"[ \t\r\n]*"
+# By what a file holds before its first record: what must follow each record but the last, and what the last.
+_SEPARATORS = {"": (r"[ \t]*[\r\n]", ""), "[": (_BLANK + ",", _BLANK + r"\]")}
+_EMPTY_ARRAY = "[]"
+_NOT_STRUCTURAL = bytes(set(range(256)) - set(b'"[]{}'))
+_CORRUPT = "_corrupt_record"
 
 
 class NotJsonError(ValueError):
-    """A delivered file is neither a JSON array nor JSON Lines."""
+    """A delivered file is neither a JSON array of objects nor JSON Lines."""
+
+
+class _JsonGrammar(Grammar):
+    """Pieces start at opening braces, so even an array on a single line is read in parallel and in bounded memory."""
+
+    delimiter = "{"
+    restored = "concat('{', value)"
+
+    def layout(self, file: str, opening: bytes) -> list[str]:
+        return [opening[1:].translate(None, b" \t\r\n")[: len(_EMPTY_ARRAY) + 1].decode(errors="replace")]
+
+    def scan(self, pieces: pa.Array, quoted: bool) -> tuple[np.ndarray, np.ndarray, bool]:
+        marks, inside, depths = _structure(joined(pieces), quoted)
+        braces = np.flatnonzero(marks == ord("{"))
+        return ~inside[braces], depths[np.append(braces, len(marks))], bool(inside[-1])
 
 
 def read_events(spark: SparkSession, path: str, discover_fields: bool = False) -> DataFrame:
     """Read an event file or folder. Customer ids are read as text, whether written as numbers or strings.
 
     By default the declared fields are read and an absent key is null. With `discover_fields`, which costs one
-    more pass, the table has exactly the fields that occur in the files, if any do. A malformed record fails the read.
+    more pass, the table has exactly the fields that occur in the files, if any do, further ones as text. A malformed
+    record, or anything else that is not part of the array or the lines, fails the read and names the file.
     """
+    files = SplitFiles(spark, path, _JsonGrammar())
+    for file, (opening,) in files.layouts.items():
+        if opening not in (*_SEPARATORS, _EMPTY_ARRAY):
+            raise NotJsonError(f"{file} is not JSON records: it starts with {opening!r}")
+    records = files.parsed(_checked_records, "file string, record string")
+    keys = records.select(F.explode(F.json_object_keys("record"))).distinct().collect() if discover_fields else []
+    return parse_events(records, sorted(key for (key,) in keys) or list(EVENT_RECORD))
+
+
+def parse_events(records: DataFrame, fields: list[str]) -> DataFrame:
+    """The given fields of each `record`. One that is malformed, or has an id that is no number, names its `file`."""
+    as_text = StructType([StructField(name, StringType()) for name in (*fields, _CORRUPT)])
+    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _CORRUPT}
+    parsed = records.withColumn("event", F.from_json("record", as_text, options))
+    failure = F.raise_error(F.expr("concat(file, ' holds a malformed event: ', left(record, 200))"))
+
+    def field(name: str) -> Column:
+        text = F.col(f"event.{quoted_name(name)}")
+        value = text.try_cast(EVENT_RECORD.get(name, "string"))
+        is_bad = F.col(f"event.{_CORRUPT}").isNotNull() | (text.isNotNull() & value.isNull())
+        return F.when(is_bad, failure).otherwise(value).alias("fecha_evento" if name == "timestamp" else name)
+
+    return parsed.select(*map(field, fields))
 
-    def read(is_array: bool, files: list[str]) -> DataFrame:
-        reader = spark.read.options(mode="FAILFAST", primitivesAsString="true", **(_ARRAY_FILE if is_array else {}))
-        records = (reader if discover_fields else reader.schema(ddl(EVENT_RECORD))).json(files)
-        return records.withColumnRenamed("timestamp", "fecha_evento")
 
-    events = read_by_layout(spark, path, _is_array, read)
-    if not events.columns:
-        return read_events(spark, path)
-    declared = {name: F.col(name).cast(kind) for name, kind in RAW_EVENTS.items() if name in events.columns}
-    return events.withColumns(declared)
+def _structure(text: bytes, quoted: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The quotes and brackets, whether a string is open after each, and the nesting before each and after the last."""
+    unescaped = text.replace(b"\\\\", b"").replace(b'\\"', b"")
+    marks = np.frombuffer(unescaped.translate(None, _NOT_STRUCTURAL), np.uint8)
+    inside = np.logical_xor.accumulate(marks == ord('"')) ^ quoted
+    steps = np.zeros(256, np.int8)
+    steps[list(b"[{")], steps[list(b"]}")] = 1, -1
+    return marks, inside, np.append(0, np.cumsum(steps[marks] * ~inside))
 
 
-def _is_array(file: str, opening: bytes) -> bool:
-    """Both layouts are commonly named `.json`, and with the wrong one Spark would silently read a single record."""
-    first = opening.removeprefix(codecs.BOM_UTF8).lstrip()[:1]
-    if first not in b"[{":
-        raise NotJsonError(f"{file} is not JSON: it starts with {first!r}")
-    return first == b"["
+def _checked_records(file: str, layout: list[str], texts: pa.Array, numbers: np.ndarray, last: int) -> pa.Table:
+    """Spark's parser stops after one value, so make sure that each text is one object and its separator."""
+    _, _, depths = _structure(joined(texts), quoted=False)
+    is_sound = layout[0] in _SEPARATORS and np.count_nonzero((depths[:-1] == 1) & (depths[1:] == 0)) == len(texts)
+    for separator, applies in zip(_SEPARATORS.get(layout[0], ()), (numbers < last, numbers == last)):
+        is_sound &= not pc.match_substring_regex(texts.filter(applies), rf"\}}{separator}{_BLANK}\z").false_count
+    if not is_sound:
+        raise NotJsonError(f"{file} is not JSON: it is cut short, or has other text between or after its records")
+    return pa.table({"file": pa.repeat(file, len(texts)), "record": texts.view(pa.string())})

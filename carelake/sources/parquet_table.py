@@ -1,18 +1,15 @@
 """A plain Parquet directory with a declared schema and layout, and changes that survive a stop."""
 
-import json
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from carelake.schemas import Schema, SchemaError, ddl
-from carelake.session import apply_defaults
-from carelake.sources.filesystem import FileSystem, OwnedFolder, for_each_file
-from carelake.sources.partitions import Partition, distinct_partitions
-from carelake.sources.scratch import SHORT_LIVED
-from carelake.sources.tables import MissingTableError, empty_frame, write_parquet
+from carelake.sources.partitions import Partition
+from carelake.sources.publishing import TableFolder
+from carelake.sources.tables import MissingTableError, empty_frame
 
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -22,9 +19,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 class ParquetTable:
     """A table that one job at a time maintains and that any Parquet reader can query.
 
-    Parquet has no transactions. A change that depends on the table's content is therefore first written in
-    full beside the table and noted as pending, and only then published. If the job stops while publishing,
-    the next use of the table publishes the same staged rows again.
+    New rows may come from the table itself. A change whose rows fail leaves the table as it was, and one that stops
+    while they are published is finished by the next use of the table. Where partitions are too few to keep all tasks
+    writing, `spread_by` names a column by which they are divided further.
     """
 
     spark: SparkSession
@@ -32,55 +29,52 @@ class ParquetTable:
     schema: Schema
     partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
+    spread_by: str | None = None
 
     def exists(self) -> bool:
         """Whether the table was written to the end."""
-        self._finish_pending()
-        return self._files.is_finished(self.path)
+        self._folder.recover()
+        return self._folder.files.is_finished(self.path)
+
+    def has_partition(self, value: Partition) -> bool:
+        """Whether any row has this partition value."""
+        return bool(self._folder.files.names_under(f"{self.path}/{self._folder_name(value)}", "[^_.]*"))
 
     def read(self) -> DataFrame:
         """The table's rows; none if it was never written."""
         if self.exists():
-            return self._scan(self.path)
-        if self._files.exists(self.path):
-            raise MissingTableError(f"The overwrite of {self.path} did not finish. Run that job again first.")
+            return self.spark.read.schema(ddl(self.schema)).parquet(self.path).selectExpr(*self.schema)
+        self._refuse_leftovers()
         return empty_frame(self.spark, self.schema)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table with rows that do not come from it."""
-        writer = self._writer(self._checked(rows))
-        if self._pending():
-            self._note(None)
-        writer.option("partitionOverwriteMode", "static").parquet(self.path)
-
-    def rewrite(self, rows: DataFrame, partitions: Iterable[Partition] | None = None) -> None:
-        """Replace the given partitions, or the whole table, with rows that may come from the table itself.
-
-        Other partitions are not written. A listed partition without new rows ends up empty.
-        """
-        names = None if partitions is None else sorted(self._folder_name(value) for value in partitions)
-        if names == []:
-            return
-        staged = self._new_stage()
-        write_parquet(self._checked(rows), staged.path, **SHORT_LIVED)
-        self._commit(staged, {"action": "rewrite", "partitions": names})
+        """Replace the whole table."""
+        self._change(rows, None)
+
+    def rewrite(self, rows: DataFrame, partitions: Iterable[Partition]) -> None:
+        """Replace the given partitions and write no others. One without new rows ends up empty."""
+        if names := {self._folder_name(value) for value in partitions}:
+            self._change(rows, names)
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows. After a stop, the table ends up with either all of them or none."""
-        staged = self._new_stage()
-        self._writer(self._checked(rows)).parquet(staged.path)
-        self._commit(staged, {"action": "append"})
+        self._change(rows, ())
 
     @cached_property
-    def _files(self) -> FileSystem:
-        return FileSystem(apply_defaults(self.spark), self.path)
+    def _folder(self) -> TableFolder:
+        return TableFolder(self.spark, self.path, partitioned=bool(self.partition_by))
 
-    @property
-    def _changes(self) -> str:
-        return f"{self.path.rstrip('/')}.changes"
+    def _change(self, rows: DataFrame, replacing: Collection[str] | None) -> None:
+        writer = self._writer(self._checked(rows))
+        if replacing is not None and not self.exists():
+            self._refuse_leftovers()
+        with self._folder.staging() as staged:
+            self._folder.stage(staged, writer)
+            self._folder.publish(staged, replacing)
 
-    def _scan(self, path: str) -> DataFrame:
-        return self.spark.read.schema(ddl(self.schema)).parquet(path).selectExpr(*self.schema)
+    def _refuse_leftovers(self) -> None:
+        if self._folder.files.exists(self.path):
+            raise MissingTableError(f"The write of {self.path} did not finish. Run that job again first.")
 
     def _checked(self, rows: DataFrame) -> DataFrame:
         found = dict(rows.dtypes)
@@ -96,56 +90,10 @@ class ParquetTable:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         partitioning = [self.partition_by] if self.partition_by else []
         # Rebalancing merges small partitions into few files and splits a hot one over many tasks.
-        laid_out = rows.hint("rebalance", *partitioning)
+        laid_out = rows.hint("rebalance", *filter(None, (self.partition_by, self.spread_by)))
         if partitioning or self.cluster_by:
             laid_out = laid_out.sortWithinPartitions(*partitioning, *self.cluster_by)
-        return laid_out.write.mode("overwrite").partitionBy(*partitioning)
+        return laid_out.write.partitionBy(*partitioning)
 
     def _folder_name(self, value: Partition) -> str:
         return f"{self.partition_by}={_NULL_PARTITION if value is None else value}"
-
-    def _new_stage(self) -> OwnedFolder:
-        self._finish_pending()
-        return OwnedFolder(self._files, self._changes, "staged")
-
-    def _commit(self, staged: OwnedFolder, change: dict) -> None:
-        self._note(change | {"staged": staged.name})
-        self._finish_pending()
-        staged.remove()
-
-    def _note(self, change: dict | None) -> None:
-        self._files.write_text(f"{self._changes}/pending.json", json.dumps(change))
-
-    def _pending(self) -> dict | None:
-        note = f"{self._changes}/pending.json"
-        # The note is only rewritten while the table is whole, so one left empty by a stop means no change.
-        return json.loads(self._files.read_text(note) or "null") if self._files.exists(note) else None
-
-    def _finish_pending(self) -> None:
-        change = self._pending()
-        if change is None:
-            return
-        staged = f"{self._changes}/{change['staged']}"
-        if change["action"] == "append":
-            self._publish_files(staged)
-        else:
-            self._publish_rows(self._scan(staged), change["partitions"])
-        self._note(None)
-
-    def _publish_files(self, staged: str) -> None:
-        depth = 2 if self.partition_by else 1
-
-        def publish(file: str) -> None:
-            self._files.move(file, "/".join([self.path, *file.split("/")[-depth:]]))
-
-        for_each_file(publish, self._files.matching(staged + "/*" * depth + ".parquet"))
-
-    def _publish_rows(self, rows: DataFrame, partitions: list[str] | None) -> None:
-        mode = "static" if partitions is None else "dynamic"
-        self._writer(rows).option("partitionOverwriteMode", mode).parquet(self.path)
-        if partitions is None:
-            return
-        # A dynamic overwrite skips partitions without rows, so emptied ones are overwritten one by one.
-        filled = {self._folder_name(value) for value in distinct_partitions(rows, self.partition_by)}
-        for name in set(partitions) - filled:
-            rows.drop(self.partition_by).limit(0).write.mode("overwrite").parquet(f"{self.path}/{name}")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelake.schemas import TABLES, Schema, ddl
 from carelake.session import apply_defaults
-from carelake.sources.filesystem import FileSystem
+from carelake.sources.filesystem import MARKED, FileSystem
 
 
 class MissingTableError(FileNotFoundError):
@@ -25,7 +25,7 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
 
 def write_parquet(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Overwrite a Snappy Parquet table and return it as stored."""
-    rows.write.mode("overwrite").options(compression="snappy", **options).parquet(path)
+    rows.write.mode("overwrite").options(compression="snappy", **MARKED, **options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -56,10 +56,11 @@ def monitor_error_surges(
     is_surge = F.expr(f"event_count >= {min_events} AND 100 * errors >= {error_percent} * event_count")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        _, days = _record_unseen(seen, batch, batch_id)
+        unseen, days = _record_unseen(seen, batch, batch_id)
         recounted = (
-            seen.read()
+            seen.before(batch_id)
             .where(is_one_of("day", days))
+            .unionByName(unseen)
             .groupBy(utc_hour("fecha_evento").alias("hour_start"))
             .agg(
                 F.count("*").alias("event_count"),
@@ -102,11 +103,11 @@ def current_sessions(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _seen_events(spark: SparkSession, output_dir: str) -> Ledger:
-    return Ledger(spark, f"{output_dir}/seen_events", EVENT_FACTS | {"day": "date"}, sort_by="day")
+    return Ledger(spark, f"{output_dir}/seen_events", EVENT_FACTS | {"day": "date"}, sort_by=("day",))
 
 
 def _session_changes(spark: SparkSession, output_dir: str) -> Ledger:
-    return Ledger(spark, f"{output_dir}/session_changes", SESSIONS | {"sign": "bigint"}, sort_by="session_end")
+    return Ledger(spark, f"{output_dir}/session_changes", SESSIONS | {"sign": "bigint"}, sort_by=("session_end",))
 
 
 def _record_unseen(seen: Ledger, batch: DataFrame, batch_id: int) -> tuple[DataFrame, set[str | None]]:

@@ -29,7 +29,7 @@ def maintain_same_day_pairs(
     both = visits.withColumn("is_visit", F.lit(True)).unionByName(
         events.withColumn("is_visit", F.lit(False)), allowMissingColumns=True
     )
-    history = Ledger(spark, f"{output_dir}/history", dict(both.dtypes), sort_by="day")
+    history = Ledger(spark, f"{output_dir}/history", dict(both.dtypes), sort_by=("day",))
     pairs = Ledger(spark, f"{output_dir}/pairs", PAIRS)
 
     def paired(visit_source: DataFrame, event_source: DataFrame) -> DataFrame:

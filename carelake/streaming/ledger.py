@@ -5,6 +5,7 @@ hold all of history. History is kept in Parquet instead, and a batch reads only
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,31 +19,62 @@ class Ledger:
     """An append-only table with one folder per micro-batch.
 
     A batch reads only earlier folders and overwrites its own, so replaying it writes the same rows once.
-    Files are sorted by `sort_by`, which lets a filter on that column skip most of them.
+    Files are sorted by `sort_by`, which lets a filter on those columns skip most of them.
+
+    For later batches, every `fan_in` folders are compacted into a segment beside the table, every `fan_in` of those
+    into a larger one, and so on. A batch thus opens a number of folders that grows only with the logarithm of its id.
     """
 
     spark: SparkSession
     path: str
     schema: Schema
-    sort_by: str | None = None
+    sort_by: tuple[str, ...] = ()
+    fan_in: int = 8
 
     def record(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store the rows of one batch and return them as stored."""
         rows = rows.selectExpr(*self.schema)
         if self.sort_by:
-            rows = rows.sortWithinPartitions(self.sort_by)
-        return write_parquet(rows, f"{self.path}/batch={batch_id}")
+            rows = rows.sortWithinPartitions(*self.sort_by)
+        return write_parquet(rows, self._folder(batch_id, 1))
 
     def before(self, batch_id: int) -> DataFrame:
-        """The rows of all earlier batches."""
-        return self._batches().where(f"batch < {batch_id}").drop("batch")
+        """The rows of all earlier batches, which must be past replaying."""
+        folders, size = [], 1
+        while batch_id:
+            while batch_id % (size * self.fan_in):
+                batch_id -= size
+                folders.append(self._segment(batch_id, size))
+            size *= self.fan_in
+        return self._scan(folders)
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
-        return self._batches().drop("batch")
+        return self._scan([self.path] if self._files.exists(self.path) else [])
+
+    @cached_property
+    def _files(self) -> FileSystem:
+        return FileSystem(self.spark, self.path)
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.schema(ddl(self.schema)).parquet(*folders, recursiveFileLookup=True)
+
+    def _folder(self, first: int, size: int) -> str:
+        return f"{self.path}/batch={first}" if size == 1 else f"{self.path}.segments/{first}-{first + size - 1}"
+
+    def _data_files(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in self._files.names_under(folder, "part-*")]
 
-    def _batches(self) -> DataFrame:
-        schema = self.schema | {"batch": "bigint"}
-        if not FileSystem(self.spark, self.path).exists(self.path):
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(ddl(schema)).parquet(self.path)
+    def _segment(self, first: int, size: int) -> str:
+        """The folder with `size` batches from `first` on, written now if need be in place of smaller segments."""
+        folder, step = self._folder(first, size), size // self.fan_in
+        if size > 1 and not (self._files.is_finished(folder) and self._data_files(folder)):
+            parts = [self._segment(start, step) for start in range(first, first + size, step)]
+            rows = self._scan(parts)
+            write_parquet(rows.orderBy(*self.sort_by) if self.sort_by else rows.hint("rebalance"), folder)
+            self._files.claim(self._data_files(folder))
+            for file in (file for part in parts for file in self._data_files(part)):
+                self._files.remove_if_claimed(file)
+        return folder

@@ -3,10 +3,13 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from carelake.functions.json_objects import object_members
+from carelake.functions.text import is_blank
 from carelake.schemas import Schema, ddl
 from carelake.session import apply_defaults
-from carelake.sources.json_files import EVENT_RECORD
+from carelake.sources.json_files import EVENT_RECORD, parse_events
 from carelake.sources.scratch import scratch_scope
 
 
@@ -18,9 +21,12 @@ def parquet_stream(spark: SparkSession, folder: str, schema: Schema, files_per_b
 
 def event_stream(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """The raw app events of the JSON Lines files that arrive in a folder. A malformed line fails the stream."""
-    reader = apply_defaults(spark).readStream.schema(ddl(EVENT_RECORD))
-    events = reader.options(maxFilesPerTrigger=files_per_batch, mode="FAILFAST").json(folder)
-    return events.withColumnRenamed("timestamp", "fecha_evento")
+    lines = apply_defaults(spark).readStream.option("maxFilesPerTrigger", files_per_batch).text(folder)
+    line, file = F.col("value"), F.col("_metadata.file_path")
+    failure = F.raise_error(F.concat(file, F.lit(" has a line that is not one JSON object")))
+    record = F.when(object_members(line).isNull(), failure).otherwise(line)
+    records = lines.where(~is_blank(line)).select(file.alias("file"), record.alias("record"))
+    return parse_events(records, list(EVENT_RECORD))
 
 
 def run_batches(

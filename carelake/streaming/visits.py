@@ -14,6 +14,7 @@ from carelake.operators.joins import null_safe_join
 from carelake.operators.ranking import latest_per_key
 from carelake.operators.upsert import upsert_newest
 from carelake.schemas import CLEAN_VISITS, Schema
+from carelake.sources.key_ranges import near_keys_of
 from carelake.sources.parquet_table import ParquetTable
 from carelake.sources.partitions import distinct_partitions, is_one_of
 from carelake.sources.scratch import materialize
@@ -58,15 +59,16 @@ def maintain_daily_totals(raw_visits: DataFrame, output_dir: str, every: str | N
     books to are then summed again and merged into the stored totals.
     """
     spark = raw_visits.sparkSession
-    bookings = Ledger(spark, f"{output_dir}/bookings", _BILLED_VISIT | {"sign": "int"}, sort_by="fecha_proceso")
+    schema = _BILLED_VISIT | {"sign": "int"}
+    bookings = Ledger(spark, f"{output_dir}/bookings", schema, sort_by=("fecha_proceso", "id_atencion"))
     totals = ParquetTable(spark, f"{output_dir}/kpi_table", DAILY_TOTALS)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        arrived = typed_visits(batch).select(*_BILLED_VISIT)
-        booked = bookings.record(batch_id, _new_bookings(arrived, bookings.before(batch_id)))
+        arrived, earlier = typed_visits(batch).select(*_BILLED_VISIT), bookings.before(batch_id)
+        booked = bookings.record(batch_id, _new_bookings(arrived, earlier))
         dates = distinct_partitions(booked, "fecha_proceso") - {None}
-        refreshed = _balances(bookings.read().where(is_one_of("fecha_proceso", dates)))
-        totals.rewrite(totals.read().where(~is_one_of("fecha", dates)).unionByName(refreshed))
+        refreshed = _balances(earlier.unionByName(booked).where(is_one_of("fecha_proceso", dates)))
+        totals.overwrite(totals.read().where(~is_one_of("fecha", dates)).unionByName(refreshed))
 
     run_batches(raw_visits, output_dir, process, every)
     return totals.read()
@@ -87,8 +89,8 @@ def monitor_quality(raw_visits: DataFrame, output_dir: str, every: str | None =
     def process(batch: DataFrame, batch_id: int) -> None:
         inspected = materialize(batch)
         critical_rows.record(batch_id, inspected.where(has_bad_detail()))
-        increments.record(batch_id, inspected.groupBy("fecha_proceso").agg(*sums))
-        counters.overwrite(increments.read().groupBy("fecha_proceso").agg(*sums))
+        added = increments.record(batch_id, inspected.groupBy("fecha_proceso").agg(*sums))
+        counters.overwrite(increments.before(batch_id).unionByName(added).groupBy("fecha_proceso").agg(*sums))
 
     run_batches(_inspect(raw_visits), output_dir, process, every)
     return counters.read()
@@ -99,7 +101,8 @@ def _new_bookings(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
     key = ["id_atencion"]
     version = visit_version().alias("version")
     challengers = materialize(latest_per_key(arrived, key, version))
-    holders = latest_per_key(null_safe_join(earlier.where("sign = 1"), challengers, key, "left_semi"), key, version)
+    nearby = earlier.where("sign = 1").where(near_keys_of(challengers, "id_atencion"))
+    holders = latest_per_key(null_safe_join(nearby, challengers, key, "left_semi"), key, version)
     row = F.struct(version, *_BILLED_VISIT)
     return (
         null_safe_join(challengers.select(*key, row.alias("new")), holders.select(*key, row.alias("old")), key, "left")

@@ -11,6 +11,7 @@ from carelake.operators.upsert import upsert
 from carelake.sources.parquet_table import ParquetTable
 from carelake.sources.partitions import Partition, distinct_partitions, is_one_of
 from carelake.sources.scratch import materialize, scratch_scope
+from carelake.sources.tables import empty_frame
 from carelake.warehouse.tables import Warehouse
 
 
@@ -32,13 +33,16 @@ def backfill(
 ) -> DataFrame:
     """Merge every date from `first` through `last`, and return the finished dates with their `fact_rows`.
 
-    Each step merges its dates in one scan and then records them. A backfill with the same `name`, by default
-    the same range, skips the recorded dates; give a new name to refresh them again.
+    Each step merges its dates in one scan and then records them. After a stop, a backfill with the same `name`, by
+    default the same range, skips the recorded dates. After a finished one, it starts afresh.
     """
     path = warehouse.path(f"kpi_backfills/{name or f'{first}_{last}'}")
     progress = ParquetTable(warehouse.spark, path, {"fecha": "date", "fact_rows": "bigint"})
     wanted = {str(first + timedelta(days=offset)) for offset in range((last - first).days + 1)}
     remaining = sorted(wanted - distinct_partitions(progress.read(), "fecha"))
+    if not remaining:
+        progress.overwrite(empty_frame(warehouse.spark, progress.schema))
+        remaining = sorted(wanted)
     for start in range(0, len(remaining), days_per_step):
         dates = remaining[start : start + days_per_step]
         totals = materialize(daily_revenue(facts, dates))

@@ -1,5 +1,6 @@
 """Loading cleaned deliveries into the staging and fact tables. Every load is safe to repeat."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,9 @@ from carelake.functions.text import digits_to_long
 from carelake.functions.times import as_utc
 from carelake.operators.joins import having_key_in, lookup, new_rows
 from carelake.operators.upsert import upsert_newest
-from carelake.schemas import EVENT_FACTS
+from carelake.schemas import CLEAN_EVENTS, EVENT_FACTS
+from carelake.session import concurrently
+from carelake.sources.key_ranges import near_keys_of
 from carelake.sources.scratch import materialize, scratch_scope
 from carelake.warehouse.tables import Warehouse
 
@@ -26,16 +29,30 @@ def load_visit_facts(warehouse: Warehouse, cleaned_visits: DataFrame, loaded_at:
 
 
 @scratch_scope()
-def merge_visit_facts(warehouse: Warehouse, cleaned_visits: DataFrame, loaded_at: datetime | None = None) -> None:
+def merge_visit_facts(
+    warehouse: Warehouse,
+    cleaned_visits: DataFrame,
+    loaded_at: datetime | None = None,
+    before_writing: Callable[[set[str | None]], None] | None = None,
+) -> None:
     """Upsert a delivery into the visit facts. A stored visit stays only if its time is strictly later.
 
-    Rows without an id cannot be matched and are set aside, each once, in a table of their own.
+    A visit that is stored exactly as delivered is left alone, unless `loaded_at` names a load time other than its own.
+    Rows without an id cannot be matched and are set aside, each once, in a table of their own. `before_writing` is
+    told the dates whose visits are about to change.
     """
-    delivery = materialize(as_visit_facts(cleaned_visits, loaded_at))
-    set_aside = warehouse.unidentified_visits
-    set_aside.append(new_rows(delivery.where("id_atencion IS NULL").select(*set_aside.schema), set_aside.read()))
-    identified = delivery.where("id_atencion IS NOT NULL")
-    upsert_newest(warehouse.visit_facts, identified, "id_atencion", F.struct("fecha_atencion"))
+    delivery, set_aside = materialize(as_visit_facts(cleaned_visits, loaded_at)), warehouse.unidentified_visits
+
+    def set_unidentified_aside() -> None:
+        unidentified = delivery.where("id_atencion IS NULL").select(*set_aside.schema)
+        if not (unseen := new_rows(unidentified, set_aside.read())).isEmpty():
+            set_aside.append(unseen)
+
+    def merge_identified() -> None:
+        rows, version, restamp = delivery.where("id_atencion IS NOT NULL"), F.struct("fecha_atencion"), bool(loaded_at)
+        upsert_newest(warehouse.visit_facts, rows, "id_atencion", version, "etled_at", restamp, before_writing)
+
+    concurrently(warehouse.spark, set_unidentified_aside, merge_identified)
 
 
 @scratch_scope()
@@ -47,7 +64,8 @@ def append_event_facts(warehouse: Warehouse, cleaned_events: DataFrame) -> None:
     stored = warehouse.event_facts.read()
     delivery = materialize(as_event_facts(cleaned_events).distinct())
     # The stored table is the larger side, so it is first cut down to the ids of this delivery.
-    known_ids = having_key_in(stored.select("id_evento"), delivery, ["id_evento"]).distinct()
+    nearby = stored.select("id_evento").where(near_keys_of(delivery.where("id_evento IS NOT NULL"), "id_evento"))
+    known_ids = having_key_in(nearby, delivery, ["id_evento"]).distinct()
     identified = lookup(delivery.where("id_evento IS NOT NULL"), known_ids, ["id_evento"], "left_anti")
     anonymous = new_rows(delivery.where("id_evento IS NULL"), stored.where("id_evento IS NULL"))
     warehouse.event_facts.append(identified.unionByName(anonymous))
@@ -59,8 +77,10 @@ def as_visit_facts(cleaned_visits: DataFrame, loaded_at: datetime | None = None)
 
 
 def as_event_facts(cleaned_events: DataFrame) -> DataFrame:
-    """Cleaned events with the customer id as a number, null where it is not one."""
-    return cleaned_events.withColumn("id_cliente", digits_to_long(F.col("id_cliente"))).select(*EVENT_FACTS)
+    """Cleaned events with the customer id as a number, null where it is not one. Absent fields are null too."""
+    absent = {name: F.lit(None).cast(kind) for name, kind in CLEAN_EVENTS.items() if name not in cleaned_events.columns}
+    events = cleaned_events.withColumns(absent)
+    return events.withColumn("id_cliente", digits_to_long(F.col("id_cliente"))).select(*EVENT_FACTS)
 
 
 def visit_partition_summary(visits: DataFrame) -> DataFrame:

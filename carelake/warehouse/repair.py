@@ -47,7 +47,7 @@ def repair_visit_facts(warehouse: Warehouse) -> None:
     snapshot = sha256("\n".join(sorted(stored.inputFiles())).encode()).hexdigest()
     removed = judged.where("location <> winner").select(*table.schema).hint("rebalance")
     removed.write.mode("overwrite").parquet(f"{warehouse.path(REMOVED_ROWS_TABLE)}/snapshot={snapshot}")
-    table.rewrite(judged.where("winner IS NULL OR location = winner"))
+    table.overwrite(judged.where("winner IS NULL OR location = winner"))
 
     if repeated := _repeated_ids(table.read()).head(1):
         raise DuplicateVisitsError(f"Visit {repeated[0].id_atencion} is still repeated in {table.path}")

@@ -37,6 +37,11 @@ class Warehouse:
         """One row per date, which is too little to be worth partitioning."""
         return ParquetTable(self.spark, self.path("kpi_table"), DAILY_BILLING, cluster_by=("fecha",))
 
+    @property
+    def stale_kpi_dates(self) -> ParquetTable:
+        """The dates whose visits a load has changed, or is about to, and whose totals it has not refreshed yet."""
+        return ParquetTable(self.spark, self.path("kpi_stale_dates"), {"fecha": "date"})
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 

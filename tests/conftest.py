@@ -32,6 +32,8 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dirs(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     """Data folders by name: three sizes of sample data, a small one full of edge cases and one without rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     folders = {size: f"{os.environ['TEST_DATA_DIR']}/{size}" for size in ("sf0.001", "sf0.01", "sf0.1")}
     folders["awkward"] = write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
     folders["empty"] = write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(TABLES, []))
@@ -44,3 +46,14 @@ def no_broadcast(spark: SparkSession) -> Iterator[None]:
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def tiny_splits(spark: SparkSession) -> Iterator[None]:
+    """Split even small files over many tasks, and send their rows to Python a few at a time."""
+    settings = {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)

@@ -78,6 +78,12 @@ def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def scanned_rows(table: DataFrame) -> int:
+    """How many rows the single scan of a filtered table hands on, after skipping what it can."""
+    table.collect()
+    return table._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
 def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples, in a canonical order."""
     table = table.toArrow() if isinstance(table, DataFrame) else table

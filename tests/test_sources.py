@@ -4,6 +4,7 @@ import csv
 import gzip
 import json
 from datetime import date
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,7 +17,9 @@ from carelake.sources.csv_files import read_customers, read_visits
 from carelake.sources.documents import read_documents
 from carelake.sources.filesystem import FileSystem
 from carelake.sources.json_files import NotJsonError, read_events
+from carelake.sources.key_ranges import near_keys_of
 from carelake.sources.parquet_table import ParquetTable
+from carelake.sources.publishing import TableFolder
 from carelake.sources.scratch import materialize, scratch_dir, scratch_scope
 from carelake.sources.tables import MissingTableError, read_stored
 from tests.support import Stopped, data_files, frame, rows_of, stop_at
@@ -69,6 +72,49 @@ def test_csv_files_of_one_delivery_may_order_their_columns_differently(spark, tm
     assert rows_of(read_customers(spark, str(tmp_path))) == [(1, 5, "01", "x", "A", None), (1, 6, "2", "y", "B", "z")]
 
 
+@pytest.mark.usefixtures("tiny_splits")
+def test_one_csv_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    random = Random(0)
+    cities = ["x" + "".join(random.choices(['"', ",", "\n", "\r\n", "\n1,2,3,", "ñ"], k=9)) for _ in range(400)]
+    cities[200] = "a cell that covers whole splits\n7,8,9,10\n" * 120
+    rows = [[place, "01", "x", city] for place, city in enumerate(cities)]
+    path = write_csv(tmp_path / "c.csv", [["id_cliente", "documento", "segmento", "ciudad"], [], *rows])
+    stray_quotes = (tmp_path / "c.csv").read_bytes().replace(b"0,01,x", b'0,01,5" x')
+    (tmp_path / "c.csv").write_bytes(stray_quotes)
+    customers = read_customers(spark, path)
+    assert customers.select(F.spark_partition_id()).distinct().count() > 8
+    assert rows_of(customers, "fila", "id_cliente", "ciudad") == [(n + 1, n, city) for n, city in enumerate(cities)]
+
+
+def test_a_header_of_any_length_is_read_whole(spark, tmp_path):
+    header = [*(f"a_rather_long_extra_name_{n}" for n in range(806)), "id_cliente", "documento", "segmento", "ciudad"]
+    customers = read_customers(spark, write_csv(tmp_path / "wide.csv", [header, range(810)]))
+    assert len(customers.columns) == 811
+    assert rows_of(customers.select("ciudad", header[805])) == [("809", "805")]
+
+
+@pytest.mark.parametrize("larger", ["part1.csv", "part2.csv"])
+def test_a_tie_across_files_goes_to_the_first_file_whatever_their_sizes(spark, tmp_path, larger):
+    for name, amount in (("part1.csv", 100), ("part2.csv", 200)):
+        rows = [[key, 5, "", "2025-06-23", "", amount, "", "", "", ""] for key in range(6 if name == larger else 1)]
+        write_csv(tmp_path / name, [list(RAW_VISITS)[1:], *reversed(rows)])
+    assert rows_of(clean_visits(read_visits(spark, str(tmp_path))), "id_atencion", "valor_facturado")[0] == (0, 100)
+
+
+@pytest.mark.usefixtures("tiny_splits")
+def test_one_json_array_is_read_by_many_tasks(spark, tmp_path):
+    random = Random(0)
+    kinds = ["".join(random.choices('"\\{}[],\nñ', k=6)) for _ in range(150)]
+    kinds[70] = '},{"id_evento": 0' * 300
+    records = [{"id_evento": n, "nested": [{"a": {}}] * (n % 3), "tipo_evento": kind} for n, kind in enumerate(kinds)]
+    records[90]["nested"] = [{"id_evento": 0}] * 300
+    (tmp_path / "one line.json").write_text(json.dumps(records))
+    (tmp_path / "padded.json").write_text(" " * 20_000 + json.dumps(records[:30], indent=1))
+    events = read_events(spark, str(tmp_path))
+    assert events.select(F.spark_partition_id()).distinct().count() > 8
+    assert rows_of(events, "id_evento", "tipo_evento") == sorted([*enumerate(kinds), *enumerate(kinds[:30])])
+
+
 def test_json_arrays_and_lines_are_told_apart_by_content(spark, tmp_path):
     records = [
         {"id_evento": 1, "id_cliente": 123456789012345678, "timestamp": "2025-06-24", "tipo_evento": "N/A"},
@@ -90,31 +136,53 @@ def test_a_file_that_is_not_json_fails_clearly(spark, tmp_path):
         read_events(spark, str(tmp_path))
 
 
-@pytest.mark.parametrize("content", ['[{"id_evento": 1},\n{"id_ev', '{"id_evento": 1}\n{"id_ev'])
-def test_truncated_json_fails_the_read(spark, tmp_path, content):
+@pytest.mark.parametrize(
+    "content",
+    [
+        '[{"id_evento": 1},\n{"id_ev',
+        '{"id_evento": 1}\n{"id_ev',
+        '[{"id_evento": 1}',
+        '[{"id_evento": 1}][{"id_evento": 2}, {"id_evento": 3}]',
+        '[{"id_evento": 1}, 2]',
+        '{"id_evento": 1}{"id_evento": 2}',
+        "[] this is not json",
+        '[] {"id_evento": 1}',
+        '{"id_evento": 3} junk',
+        '{"id_evento": 3} [junk}',
+        '{"id_evento": "three"}',
+        "{'id_evento': 3}",
+    ],
+)
+def test_truncated_or_surplus_json_fails_the_read(spark, tmp_path, content):
     (tmp_path / "cut.json").write_text(content)
     with pytest.raises(Exception, match="cut.json"):
         read_events(spark, str(tmp_path)).collect()
 
 
 def test_documents_are_read_from_a_real_folder(spark, tmp_path):
-    (tmp_path / "retirados").mkdir()
+    for folder in ("retirados", "v=1", "folder.md"):
+        (tmp_path / folder).mkdir()
     files = {
         "guía 100%.md": "\N{BYTE ORDER MARK}año\r\nb\rc".encode(),
         "latin.md": "año".encode("latin-1"),
         **dict.fromkeys([".hidden.md", "notes.txt", "UPPER.MD", "retirados/old.md"], b"skipped"),
+        **dict.fromkeys(["v=1/old.md", "folder.md/inner.md"], b"skipped"),
         "empty.md": b"",
+        "_faq.md": b"kept",
     }
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
     expected = [("guía 100%.md", "utf-8", "\N{BYTE ORDER MARK}año\nb\nc"), ("latin.md", "latin-1", "año")]
-    assert rows_of(read_documents(spark, str(tmp_path))) == expected
+    assert rows_of(read_documents(spark, str(tmp_path))) == [("_faq.md", "utf-8", "kept"), *expected]
 
 
 def test_absent_and_unfinished_tables_fail_clearly(spark, tmp_path):
     (tmp_path / "unfinished" / "_temporary").mkdir(parents=True)
     (tmp_path / "aborted").mkdir()
-    for name in ("absent", "unfinished", "aborted"):
+    # What a committer that publishes task by task leaves of a failed job.
+    (tmp_path / "partial").mkdir()
+    pq.write_table(spark.range(3).toArrow(), tmp_path / "partial" / "part-00000.parquet")
+    for name in ("absent", "unfinished", "aborted", "partial"):
         with pytest.raises(MissingTableError, match=name):
             read_stored(spark, str(tmp_path / name))
 
@@ -161,14 +229,39 @@ def test_rewriting_empties_listed_partitions_and_spares_the_others(table):
     assert not data_files(f"{table.path}.changes")
 
 
-@pytest.mark.parametrize("partitions", [None, [MONDAY, TUESDAY, None]])
-def test_a_rewrite_stopped_after_the_old_rows_are_gone_loses_nothing(spark, table, partitions):
-    with stop_at(ParquetTable, "_publish_rows"), pytest.raises(Stopped):
-        table.rewrite(table.read().withColumn("n", -F.col("n")), partitions)
-    frame(spark, table.schema, []).write.mode("overwrite").partitionBy("day").parquet(table.path)
+@pytest.mark.parametrize("moves", range(1, 6))
+def test_a_rewrite_stopped_at_any_move_loses_nothing(spark, table, moves):
+    with stop_at(FileSystem, "move", call=moves), pytest.raises(Stopped):
+        table.rewrite(table.read().withColumn("n", -F.col("n")), [MONDAY, TUESDAY, None])
+    if moves > 1:
+        with pytest.raises(MissingTableError):
+            read_stored(spark, table.path)
     assert rows_of(table.read(), "n") == [(-5,), (-4,), (-3,), (-2,), (-1,)]
 
 
+def test_an_overwrite_whose_rows_fail_leaves_the_old_table(table):
+    with pytest.raises(Exception, match="lost"):
+        table.overwrite(table.read().withColumn("n", F.expr("int(raise_error('lost'))")))
+    assert table.read().count() == 5
+
+
+def test_replaced_files_of_other_writers_are_kept_aside(spark, tmp_path):
+    table = ParquetTable(spark, f"{tmp_path}/table", {"id": "bigint"})
+    spark.range(3).write.parquet(table.path)
+    earlier = {file.name for file in data_files(table.path)}
+    for size in (1, 2):
+        table.overwrite(spark.range(size))
+    assert rows_of(table.read()) == [(0,), (1,)]
+    assert {file.name for file in data_files(f"{table.path}.changes")} == earlier
+
+
+def test_key_ranges_cover_every_key_and_leave_out_the_widest_gaps(spark):
+    keys = [-(2**63), 5, 7, 1000, 1001, 2**63 - 1, None]
+    near = near_keys_of(frame(spark, "id bigint", list(zip(keys))).repartition(3), "id", max_ranges=4)
+    others = frame(spark, "id bigint", list(zip([*keys, 0, 6, 500, 1002])))
+    assert {key for (key,) in rows_of(others.where(near))} == {*keys, 6}
+
+
 def test_an_append_stopped_halfway_is_completed_once(spark, table):
     with stop_at(FileSystem, "move", call=2), pytest.raises(Stopped):
         table.append(frame(spark, table.schema, [(MONDAY, 6), (TUESDAY, 7), (None, 8)]))
@@ -184,7 +277,7 @@ def test_a_failed_overwrite_is_not_mistaken_for_an_empty_table(spark, table):
 
 
 def test_an_overwrite_supersedes_a_pending_change(spark, table):
-    with stop_at(ParquetTable, "_publish_rows"), pytest.raises(Stopped):
-        table.rewrite(table.read())
+    with stop_at(TableFolder, "_move"), pytest.raises(Stopped):
+        table.overwrite(table.read())
     table.overwrite(frame(spark, table.schema, [(MONDAY, 9)]))
     assert rows_of(table.read()) == [(MONDAY, 9)]

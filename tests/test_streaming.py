@@ -1,6 +1,7 @@
 """Each stream must end with the batch result, in any arrival order and when batches are replayed."""
 
 import json
+from datetime import date
 from random import Random
 from unittest.mock import patch
 
@@ -9,12 +10,15 @@ import pytest
 
 from carelake.analytics.sql import APP_SESSIONS, SAME_DAY_JOIN
 from carelake.cleaning.sql import CLEAN_EVENTS, CLEAN_VISITS, JSON_VALIDATE_FLATTEN
+from carelake.operators import upsert
+from carelake.operators.joins import null_safe_join
 from carelake.retrieval.queries import stored_retriever
 from carelake.retrieval.sql import ANSWER_FROM_INDEX
 from carelake.schemas import TABLES
 from carelake.streaming import answers, events, journeys, runner, visits
+from carelake.streaming.ledger import Ledger
 from tests.awkward import awkward_tables
-from tests.support import Stopped, arrow_table, assert_same_table, at, rows_of, run_sql
+from tests.support import Stopped, arrow_table, assert_same_table, at, data_files, rows_of, run_sql, scanned_rows
 
 
 @pytest.fixture
@@ -101,6 +105,44 @@ def test_a_correction_takes_back_any_amount_and_can_empty_a_date(arriving, outpu
     assert [(day.day, *figures) for day, *figures in rows_of(stored)] == [(2, 1, 0.25), (3, 2, None)]
 
 
+@pytest.mark.parametrize(
+    ("job", "module", "history"),
+    [(visits.maintain_latest_visits, upsert, "/visits/"), (visits.maintain_daily_totals, visits, "/bookings")],
+)
+def test_a_batch_matches_against_no_more_rows_as_history_grows(arriving, output, job, module, history):
+    def batch(day):
+        ids = range(20 * day - 2, 20 * day + 20)
+        return [{"fila": -100 * day + n, "id_atencion": n, "fecha_proceso": date(2025, 6, day)} for n in ids]
+
+    def watched(rows, others, on, how="inner"):
+        if how != "left_anti" and any(history in file for file in rows.inputFiles()):
+            scans.append(scanned_rows(rows))
+        return null_safe_join(rows, others, on, how)
+
+    scans = []
+    with patch.object(module, "null_safe_join", watched):
+        for day in range(1, 9):
+            job(arriving("atenciones", [batch(day)]), output)
+    assert scans == [22] * 7
+
+
+def test_a_ledger_is_compacted_and_survives_replays(spark, tmp_path):
+    ledger = Ledger(spark, f"{tmp_path}/ledger", {"id": "bigint"}, ("id",), fan_in=3)
+    for batch in sorted([*range(30), 9, 27]):
+        earlier = ledger.before(batch)
+        ledger.record(batch, spark.range(batch, batch + 1, numPartitions=1))
+    assert rows_of(earlier) == [(n,) for n in range(29)] and len(earlier.inputFiles()) == 3
+    assert len(data_files(f"{ledger.path}.segments")) == 1
+    assert ledger.read().count() == 30
+
+
+def test_text_after_an_event_stops_the_stream(spark, tmp_path, output):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "two.json").write_text('{"id_evento": 1}{"id_evento": 2}')
+    with pytest.raises(Exception, match="two.json"):
+        events.store_clean_events(runner.event_stream(spark, f"{tmp_path}/in"), output)
+
+
 def test_quality_counters_and_critical_rows(spark, data_dirs, arriving, output):
     stream = arriving("atenciones")
     counters = with_restart(visits, lambda: visits.monitor_quality(stream, output))

@@ -11,6 +11,7 @@ from carelake.analytics.kpis import daily_kpis
 from carelake.schemas import CLEAN_EVENTS, CLEAN_VISITS, DAILY_BILLING, VISIT_FACTS
 from carelake.sources.filesystem import FileSystem
 from carelake.sources.parquet_table import ParquetTable
+from carelake.sources.publishing import TableFolder
 from carelake.warehouse import kpis, loads, repair
 from carelake.warehouse.tables import Warehouse
 from tests.support import Stopped, at, data_files, frame, rows_of, stop_at
@@ -59,7 +60,7 @@ def test_merging_moves_visits_and_leaves_other_dates_unwritten(spark, warehouse,
     delivery = frame(spark, CLEAN_VISITS, [visit(1, 2, amount=None), visit(2, 3), visit(3, 4), visit(None, 4)])
 
     if interrupted:
-        with stop_at(ParquetTable, "_publish_rows"), pytest.raises(Stopped):
+        with stop_at(TableFolder, "_move"), pytest.raises(Stopped):
             loads.merge_visit_facts(warehouse, delivery, LATE)
     for _ in range(2):
         loads.merge_visit_facts(warehouse, delivery, LATE)
@@ -73,9 +74,20 @@ def test_merging_moves_visits_and_leaves_other_dates_unwritten(spark, warehouse,
     assert rows_of(warehouse.unidentified_visits.read(), "fecha_proceso") == [(DAYS[4],)]
 
 
+def test_merging_a_delivery_again_changes_no_file(spark, warehouse):
+    warehouse.visit_facts.overwrite(frame(spark, VISIT_FACTS, [visit(1, 0), visit(2, 1), visit(2, 1), visit(3, 2)]))
+    delivery, changed = frame(spark, CLEAN_VISITS, [visit(1, 0), visit(2, 1), visit(3, 3), visit(None, 4)]), []
+    loads.merge_visit_facts(warehouse, delivery, before_writing=changed.append)
+    files = data_files(warehouse.root)
+    loads.merge_visit_facts(warehouse, delivery, before_writing=changed.append)
+    assert changed == [set(map(str, DAYS[1:4])), set()]
+    assert data_files(warehouse.root) == files
+
+
 def test_events_sharing_a_new_id_survive_a_stop_between_their_files(spark, warehouse):
     delivery = frame(spark, CLEAN_EVENTS, [(7, "1", EARLY, "CLICK", DAYS[0]), (7, "1", LATE, "CLICK", DAYS[1]), {}])
-    with stop_at(FileSystem, "move", call=2), pytest.raises(Stopped):
+    warehouse.event_facts.overwrite(frame(spark, warehouse.event_facts.schema, []))
+    with stop_at(FileSystem, "move", call=3), pytest.raises(Stopped):
         loads.append_event_facts(warehouse, delivery)
     for _ in range(2):
         loads.append_event_facts(warehouse, delivery)
@@ -83,11 +95,11 @@ def test_events_sharing_a_new_id_survive_a_stop_between_their_files(spark, wareh
         assert stored == [(7, DAYS[0]), (7, DAYS[1]), (None, None)]
 
 
-@pytest.mark.parametrize("step", ["rewrite", "_publish_rows"])
+@pytest.mark.parametrize("step", [(ParquetTable, "overwrite"), (TableFolder, "_move")])
 def test_repair_saves_each_removed_row_once(spark, warehouse, step):
     rows = [visit(1, 0), visit(1, 1, LATE), visit(1, 1, LATE), visit(2, 0), visit(None, 0), visit(None, 0)]
     warehouse.visit_facts.overwrite(frame(spark, VISIT_FACTS, rows))
-    with stop_at(ParquetTable, step), pytest.raises(Stopped):
+    with stop_at(*step), pytest.raises(Stopped):
         repair.repair_visit_facts(warehouse)
     for _ in range(2):
         repair.repair_visit_facts(warehouse)
@@ -98,7 +110,7 @@ def test_repair_saves_each_removed_row_once(spark, warehouse, step):
 
 def test_repair_checks_its_result(spark, warehouse):
     warehouse.visit_facts.overwrite(frame(spark, VISIT_FACTS, [visit(1, 0)] * 2))
-    with patch.object(ParquetTable, "rewrite"), pytest.raises(repair.DuplicateVisitsError, match="Visit 1"):
+    with patch.object(ParquetTable, "overwrite"), pytest.raises(repair.DuplicateVisitsError, match="Visit 1"):
         repair.repair_visit_facts(warehouse)
 
 
@@ -120,5 +132,5 @@ def test_a_backfill_resumes_without_redoing_finished_dates(spark, warehouse):
     assert rows_of(finished) == list(zip(DAYS, [1, 0, 1, 0, 1]))
     assert rows_of(warehouse.kpis.read()) == [(DAYS[0], 1.0), (DAYS[2], 2.0), (DAYS[4], 2.0)]
 
-    kpis.backfill(warehouse, facts(3.0), DAYS[0], DAYS[4], name="again")
+    kpis.backfill(warehouse, facts(3.0), DAYS[0], DAYS[4])
     assert rows_of(warehouse.kpis.read(), "total_facturado") == [(3.0,)] * 3
