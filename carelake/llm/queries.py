@@ -97,7 +97,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page, and index the records as they are read back."""
     folder = scratch_dir(spark, "archives")
     warc.write_archives(load_corpus_table(spark, data_dir, "pages"), folder)
-    return warc.capture_index(warc.read_archives(spark, folder))
+    return warc.capture_index(warc.read_archives(spark, folder)).drop("url")
 
 
 def standard_mix(documents: DataFrame) -> DataFrame:

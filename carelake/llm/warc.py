@@ -94,7 +94,7 @@ def write_archives(
     separator = struct.pack(_SKIPPABLE_HEADER, _SKIPPABLE_MAGIC, 0).decode()
     archives.write.option("maxRecordsPerFile", 1).text(folder, compression="none", lineSep=separator)
     files = FileSystem(pages.sparkSession, folder)
-    written = files.matching(f"{folder}/part-*.txt")
+    written = [f"{folder}/{name}" for name in files.names_under(folder, "part-*.txt")]
     for_each_file(lambda path: files.move(path, path.removesuffix(".txt") + ".warc.zst"), written)
 
 

@@ -77,4 +77,4 @@ def test_damage_is_reported(content, complaint):
 
 def test_the_sample_pages(spark, data_dirs):
     folder = data_dirs["sf0.01"]
-    assert_same_table(queries.warc_round_trip(spark, folder).drop("url"), run_sql(folder, CAPTURE_INDEX))
+    assert_same_table(queries.warc_round_trip(spark, folder), run_sql(folder, CAPTURE_INDEX))
