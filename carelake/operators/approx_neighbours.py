@@ -1,101 +1,166 @@
 """Approximate k-nearest-neighbour join over an inverted file (Jégou, Douze and Schmid, 2011).
 
-Points are grouped into cells around k-means centres. A query searches its nearest cell and every other cell
-whose centre is at most a margin farther. The margin is measured on a sample of the queries, so the wanted
-recall holds for any encoder and index size without tuning.
+The n distinct vectors are grouped into √n cells by k-means over all of them. Cells are in turn grouped into districts,
+so a vector finds its cell after comparing itself with about twice the fourth root of n centres. From each cell's
+size and spread, a query estimates how many of its neighbours lie there, and searches the most promising cells until
+they should hold nearly all. The method is the same at every size.
 """
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.vectors import to_lists, to_matrix
-from carelake.operators.neighbours import nearest_neighbours, search_cells
-from carelake.operators.sizing import spread
+from carelake.operators.neighbours import search_cells
+from carelake.operators.workers import broadcast_model
 from carelake.sources.scratch import materialize
 
-# Bounds the broadcast centres. Larger cells are split into tiles, so the bound never drops a point.
-_MAX_CELLS = 16384
-_MIN_CELLS = 4
-_TRAINING_POINTS_PER_CELL = 100
-_CALIBRATION_QUERIES = 1000
-_ROWS_PER_PRODUCT = 512
+_KMEANS_ROUNDS = 4
+_DISTANCES_AT_ONCE = 1 << 18
+_BISECTIONS = 16
 
 
-def approximate_neighbours(
-    queries: DataFrame, points: DataFrame, k: int, recall: float = 0.92, min_cell_size: int = 2500
-) -> DataFrame:
-    """Like nearest_neighbours(), but finding only about `recall` of the true neighbours.
+@dataclass(frozen=True)
+class Cells:
+    """Each cell's centre, number of vectors and their mean squared distance from it, and the districts' layout.
 
-    Distances are exact, and every query still gets `k` different points if there are that many. With too few
-    points for cells to save any work, the search is exact.
+    `dimensions` is the number of directions over which that spread is effectively shared.
     """
-    size = points.count()
-    cells = min(size // min_cell_size, math.isqrt(size), _MAX_CELLS)
-    if cells < _MIN_CELLS or queries.isEmpty():
-        return nearest_neighbours(queries, points, k)
 
-    sample = points.sample(min(1.0, cells * _TRAINING_POINTS_PER_CELL / size), seed=0)
-    training = spread(sample).select(array_to_vector("embedding").alias("features"))
-    model = KMeans(k=cells, initMode="random", maxIter=8, seed=0).fit(training)
-    centres = points.sparkSession.sparkContext.broadcast(np.array(model.clusterCenters()))
-    placed = materialize(spread(points).withColumn("cell", _nearest_cell(centres)))
+    centres: np.ndarray
+    sizes: np.ndarray
+    spreads: np.ndarray
+    dimensions: float
+    district_centres: np.ndarray
+    district_of: np.ndarray
+
+    def home(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector, the nearest cell of the nearest district."""
+        districts, homes = _distances(vectors, self.district_centres).argmin(axis=1), np.zeros(len(vectors), np.int32)
+        for district in np.unique(districts):
+            inside, cells = districts == district, np.flatnonzero(self.district_of == district)
+            homes[inside] = cells[_distances(vectors[inside], self.centres[cells]).argmin(axis=1)]
+        return homes
+
+    def to_search(self, queries: np.ndarray, k: int, coverage: float) -> pa.Array:
+        """For each query, the cells expected to hold `coverage` of its `k` neighbours, and at least `k` vectors.
+
+        A cell's squared distances from a query are taken to follow a normal curve, whose width comes from the cell's
+        spread across and along the line to the query.
+        """
+        to_centres, pooled = _distances(queries, self.centres), np.average(self.spreads, weights=self.sizes)
+        means, spreads = to_centres + self.spreads, (self.spreads + pooled) / 2
+        widths = np.sqrt((4 * to_centres + 2 * spreads) * spreads / self.dimensions)
+        widths += 1e-6 * (means.max() or 1)
+
+        def nearer_than(limits: np.ndarray) -> np.ndarray:
+            deviations = (limits[:, None] - means) / widths
+            return self.sizes * (1 + np.tanh(deviations * (0.7979 + 0.0357 * deviations**2))) / 2  # Page, 1977
+
+        low, high = (means - 8 * widths).min(axis=1), (means + 8 * widths).max(axis=1)
+        for _ in range(_BISECTIONS):
+            enough = nearer_than((low + high) / 2).sum(axis=1) >= k
+            low, high = np.where(enough, low, (low + high) / 2), np.where(enough, (low + high) / 2, high)
+        order = ((means - high[:, None]) / widths).argsort(axis=1).astype(np.int32)
+        expected, sizes = np.take_along_axis(nearer_than(high), order, axis=1), self.sizes[order]
+        lacking = expected.cumsum(axis=1) - expected < coverage * expected.sum(axis=1, keepdims=True)
+        wanted = (lacking | (sizes.cumsum(axis=1) - sizes < k)) & (sizes > 0)
+        return to_lists(order[wanted], wanted.sum(axis=1))
+
+
+@dataclass(frozen=True)
+class InvertedFile:
+    """The stored points with their `cell`, which any number of searches can share. Without points, `cells` is None."""
+
+    placed: DataFrame
+    cells: Cells | None
+
+    def search(self, queries: DataFrame, k: int, coverage: float = 0.92) -> DataFrame:
+        """Like nearest_neighbours(), but missing a few neighbours. Each distinct query vector is searched once.
+
+        Distances are exact, and every query still gets `k` different points if there are that many.
+        """
+        labelled = queries.withColumn("_vector", F.expr("concat(xxhash64(embedding), ':', xxhash64(1, embedding))"))
+        distinct = labelled.select("_vector", "embedding").distinct()
+        if self.cells is None:
+            routed = distinct.withColumn("cell", F.lit(0))
+        else:
+            cells = broadcast_model(queries.sparkSession, self.cells)
+
+            @F.arrow_udf("array<int>")
+            def to_search(vectors: pa.Array) -> pa.Array:
+                slabs = min(len(vectors), math.ceil(len(vectors) * len(cells().sizes) / _DISTANCES_AT_ONCE))
+                parts = np.array_split(to_matrix(vectors), slabs)
+                return pa.concat_arrays([cells().to_search(part, k, coverage) for part in parts])
+
+            routed = materialize(distinct.withColumn("cell", to_search("embedding")))
+            routed = routed.withColumn("cell", F.explode("cell"))
+        return labelled.drop("embedding").join(search_cells(routed, self.placed, k), "_vector").drop("_vector")
+
+
+def approximate_neighbours(queries: DataFrame, points: DataFrame, k: int) -> DataFrame:
+    """Build an inverted file of the points and search it once."""
+    return build_inverted_file(points).search(queries, k)
+
+
+def build_inverted_file(points: DataFrame) -> InvertedFile:
+    """Fit cells on all distinct vectors and place every point. A trillion vectors make a million centres."""
+    vectors = materialize(points.select("embedding").distinct())
+    if not (count := math.isqrt(vectors.count())):
+        return InvertedFile(points.withColumn("cell", F.lit(0)), None)
+    groups = vectors.groupBy(F.pmod(F.xxhash64("embedding"), F.lit(count)).alias("cell"))
+    seeds = groups.agg(F.min_by("embedding", F.xxhash64("embedding")).alias("seed")).toArrow().sort_by("cell")
+    fitted = _in_districts(to_matrix(seeds["seed"]), np.ones(len(seeds)), np.zeros(len(seeds)), 1.0)
+    for _ in range(_KMEANS_ROUNDS):
+        placing, fitted = fitted, _refitted(vectors, fitted)
+    shared = broadcast_model(points.sparkSession, placing)
 
-    cell_sizes = np.zeros(len(centres.value), dtype=np.int64)
-    for cell, count in placed.groupBy("cell").count().collect():
-        cell_sizes[cell] = count
-    margin = _calibrate_margin(queries, placed, centres.value, k, recall)
-    routed = materialize(spread(queries).withColumn("cell", _cells_to_search(centres, cell_sizes, margin, k)))
-    return search_cells(routed.withColumn("cell", F.explode("cell")), placed, k)
-
-
-def _calibrate_margin(queries: DataFrame, placed: DataFrame, centres: np.ndarray, k: int, recall: float) -> float:
-    """The smallest margin that reaches `recall` of the exact neighbours of a fixed-size sample of queries."""
-    keys = [name for name in queries.columns if name != "embedding"]
-    drawn = queries.select(F.xxhash64(*keys).alias("draw"), "embedding").orderBy("draw")
-    sample = drawn.limit(_CALIBRATION_QUERIES).toArrow()
-    housed = placed.withColumnRenamed("cell", "home")
-    found = nearest_neighbours(queries.sparkSession.createDataFrame(sample), housed, k).select("draw", "home").toArrow()
-    detours = _detours(to_matrix(sample["embedding"]), centres)
-    rows = np.searchsorted(sample["draw"].to_numpy(), found["draw"].to_numpy())
-    return float(np.quantile(detours[rows, found["home"].to_numpy()], recall, method="higher"))
-
-
-def _detours(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """How much farther each centre is from each vector than that vector's nearest centre."""
-    scores = np.square(centres).sum(axis=1) - 2 * vectors @ centres.T
-    return scores - scores.min(axis=1, keepdims=True)
-
-
-def _slabs(vectors: pa.Array) -> list[np.ndarray]:
-    return np.array_split(to_matrix(vectors), math.ceil(len(vectors) / _ROWS_PER_PRODUCT))
-
-
-def _nearest_cell(centres: Broadcast) -> Column:
     @F.arrow_udf("int")
-    def nearest_cell(vectors: pa.Array) -> pa.Array:
-        cells = [_detours(slab, centres.value).argmin(axis=1) for slab in _slabs(vectors)]
-        return pa.array(np.concatenate(cells), pa.int32())
-
-    return nearest_cell("embedding")
-
-
-def _cells_to_search(centres: Broadcast, cell_sizes: np.ndarray, margin: float, k: int) -> Column:
-    @F.arrow_udf("array<int>")
-    def cells_to_search(vectors: pa.Array) -> pa.Array:
-        lists = []
-        for slab in _slabs(vectors):
-            detours = _detours(slab, centres.value)
-            order = detours.argsort(axis=1).astype(np.int32)
-            points_before = cell_sizes[order].cumsum(axis=1) - cell_sizes[order]
-            wanted = (np.take_along_axis(detours, order, axis=1) <= margin) | (points_before < k)
-            lists.append(to_lists(order[wanted], wanted.sum(axis=1)))
-        return pa.concat_arrays(lists)
-
-    return cells_to_search("embedding")
+    def home(embeddings: pa.Array) -> pa.Array:
+        return pa.array(shared().home(to_matrix(embeddings)))
+
+    return InvertedFile(materialize(points.withColumn("cell", home("embedding"))), fitted)
+
+
+def _refitted(vectors: DataFrame, cells: Cells) -> Cells:
+    """One round of k-means: the cells as described by the vectors that they now hold."""
+    shared, (count, width) = broadcast_model(vectors.sparkSession, cells), cells.centres.shape
+
+    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, products = np.zeros((count, width + 2)), np.zeros((width, width))
+        for batch in batches:
+            matrix = to_matrix(batch["embedding"])
+            terms = np.column_stack([matrix, np.square(matrix).sum(axis=1), np.ones(len(matrix))])
+            np.add.at(sums, shared().home(matrix), terms)
+            products += matrix.T @ matrix
+        flat = np.append(sums, products)
+        yield pa.record_batch({"place": np.flatnonzero(flat), "sum": flat[flat != 0]})
+
+    totals = vectors.mapInArrow(moments, "place bigint, sum double").groupBy("place").agg(F.sum("sum")).toArrow()
+    flat = np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), count * (width + 2) + width**2)
+    sums, products = flat[: -(width**2)].reshape(count, -1), flat[-(width**2) :].reshape(width, width)
+    sizes, means = sums[:, -1], sums / np.maximum(sums[:, -1:], 1)
+    centres = np.where(sizes[:, None] > 0, means[:, :width], cells.centres)
+    scatter = products - (centres.T * sizes) @ centres
+    dimensions = max(np.trace(scatter) ** 2 / (np.square(scatter).sum() or 1), 1)
+    return _in_districts(centres, sizes, np.maximum(means[:, width] - np.square(centres).sum(axis=1), 0), dimensions)
+
+
+def _in_districts(centres: np.ndarray, sizes: np.ndarray, spreads: np.ndarray, dimensions: float) -> Cells:
+    districts = centres[: math.isqrt(len(centres))]
+    for _ in range(_KMEANS_ROUNDS):
+        slabs = np.array_split(centres, math.ceil(len(centres) * len(districts) / _DISTANCES_AT_ONCE))
+        nearest = np.concatenate([_distances(slab, districts).argmin(axis=1) for slab in slabs])
+        used, district_of = np.unique(nearest, return_inverse=True)
+        districts = np.array([centres[nearest == district].mean(axis=0) for district in used])
+    return Cells(centres, sizes, spreads, dimensions, districts, district_of)
+
+
+def _distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    lengths = np.square(vectors).sum(axis=1, keepdims=True) + np.square(centres).sum(axis=1)
+    return np.maximum(lengths - 2 * vectors @ centres.T, 0)

@@ -1,8 +1,10 @@
 """Dictionary lookups for every element of an array column."""
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from hashlib import md5
 from itertools import chain
+from operator import xor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +42,14 @@ class WordTable:
             pieces = f"array_distinct(flatten(transform(array({lengths}), size -> {windows})))"
         return self.select_listed(rows.withColumn(target, F.expr(pieces)), target, target)
 
+    def digest(self) -> int:
+        """A number that changes with any entry, whatever their order."""
+        if self._inlined is None:
+            hashed = "bigint(conv(left(md5(concat_ws('=', word, value)), 15), 16, 10))"
+            return self.entries.selectExpr(f"bit_xor({hashed})").first()[0]
+        texts = (word if value is None else f"{word}={value}" for word, value in self._inlined.items())
+        return reduce(xor, (int(md5(text.encode()).hexdigest()[:15], 16) for text in texts), 0)
+
     @cached_property
     def _inlined(self) -> dict[str, str | None] | None:
         head = self.entries.select("word", "value").head(self.inline_limit + 1)

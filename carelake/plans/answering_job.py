@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from carelake.retrieval.answers import Retriever
 from carelake.retrieval.encoders import DEFAULT_ENCODER, Encoder, embed
 from carelake.retrieval.index import CHUNK_KEY, ChunkIndex
-from carelake.retrieval.terms import Lexicon
+from carelake.retrieval.terms import PLAIN_LEMMATISER, Lemmatiser, Lexicon
 from carelake.sources.documents import read_documents
 from carelake.sources.scratch import materialize, scratch_scope
 from carelake.sources.tables import write_parquet
@@ -19,6 +19,23 @@ def index_folder(
     return ChunkIndex(spark, index_path, encoder, lexicon.lemmatise).sync(read_documents(spark, folder))
 
 
+def search_folder(
+    folder: str,
+    texts: DataFrame,
+    k: int,
+    index_path: str,
+    encoder: Encoder = DEFAULT_ENCODER,
+    lemmatise: Lemmatiser = PLAIN_LEMMATISER,
+) -> DataFrame:
+    """The `k` nearest chunks of a folder of Markdown files to each text (id_pregunta, pregunta).
+
+    What the index at `index_path` already holds is not encoded again.
+    """
+    index = ChunkIndex(texts.sparkSession, index_path, encoder, lemmatise)
+    index.sync(read_documents(texts.sparkSession, folder))
+    return index.search(texts, k)
+
+
 @scratch_scope()
 def run_answering(
     documents: DataFrame,

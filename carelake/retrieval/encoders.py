@@ -8,11 +8,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.text import is_blank
 from carelake.functions.vectors import to_lists
+from carelake.operators.workers import once_per_worker
 
 _TEXTS_PER_CALL = 128
 _MARK = 1
@@ -20,7 +21,7 @@ _MARK = 1
 
 @dataclass(frozen=True)
 class Encoder:
-    """A replaceable model. `load` runs once per task and returns a function from texts to `width` numbers each.
+    """A replaceable model. `load` runs once per worker and returns a function from texts to `width` numbers each.
 
     An index remembers `name`, and encodes its documents again when that changes.
     """
@@ -43,10 +44,11 @@ DEFAULT_ENCODER = hashing_encoder()
 
 def embed(text: Column, encoder: Encoder = DEFAULT_ENCODER) -> Column:
     """The text's vector, scaled to length 1; null if the text is null or blank."""
+    model = once_per_worker(SparkSession.active(), encoder.load)
 
     @F.arrow_udf("array<float>")
     def unit_vectors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = encoder.load()
+        encode = model()
         for batch in batches:
             texts = batch.drop_null()
             vectors = np.empty((len(texts), encoder.width))

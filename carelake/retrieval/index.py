@@ -6,13 +6,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.operators.neighbours import nearest_neighbours
 from carelake.operators.sizing import spread
 from carelake.retrieval.chunks import chunk_texts
 from carelake.retrieval.encoders import DEFAULT_ENCODER, Encoder, embed
-from carelake.retrieval.terms import Lemmatiser, plain_lemmatiser, sorted_set
+from carelake.retrieval.terms import PLAIN_LEMMATISER, Lemmatiser, sorted_set
 from carelake.schemas import Schema
 from carelake.sources.parquet_table import ParquetTable
-from carelake.sources.partitions import distinct_partitions, is_one_of
 from carelake.sources.scratch import materialize
 
 CHUNK_KEY = ("archivo", "chunk_no")
@@ -23,73 +23,102 @@ CHUNKS: Schema = {
     "terms": "array<string>",
     "embedding": "array<float>",
 }
+_STORED: Schema = CHUNKS | {"fingerprint": "string", "lemmatiser": "string", "generation": "int", "kind": "string"}
+_CHUNK, _DELETION = "chunk", "deletion"
 
 
 @dataclass(frozen=True)
 class ChunkIndex:
-    """An index in one Parquet table, hashed by file name into `buckets` partitions.
+    """An index in one Parquet table, to which a refresh only appends.
 
     Each row carries a fingerprint of its document and encoder, and a document without chunks keeps one empty
-    row, so the table alone tells what is up to date. Choose enough buckets that a usual refresh touches few.
+    row, so the table alone tells what is up to date. A refresh adds, in one step, the new chunks and a deletion mark
+    for each outdated document. The table is compacted once over `max_deleted` of its rows are marked or marks.
     """
 
     spark: SparkSession
     path: str
     encoder: Encoder = DEFAULT_ENCODER
-    lemmatise: Lemmatiser = plain_lemmatiser
-    buckets: int = 32
+    lemmatise: Lemmatiser = PLAIN_LEMMATISER
+    max_deleted: float = 0.2
 
     def chunks(self) -> DataFrame:
-        """The stored chunks."""
-        return self._table.read().where("chunk_no IS NOT NULL").select(*CHUNKS)
-
-    def rebuild(self, documents: DataFrame) -> None:
-        """Index all documents (archivo, texto) anew, as is needed after the lemmatiser has changed."""
-        self._table.overwrite(self._encoded(self._identified(documents)))
+        """The current chunks."""
+        return self._live().where("chunk_no IS NOT NULL").select(*CHUNKS)
+
+    def search(self, texts: DataFrame, k: int = 3) -> DataFrame:
+        """The `k` nearest chunks of each text (id_pregunta, pregunta) that is not blank, with the text's vector."""
+        encoded = texts.select("id_pregunta", embed(F.col("pregunta"), self.encoder).alias("embedding"))
+        encoded, chunks = materialize(encoded).where("embedding IS NOT NULL"), self.chunks()
+        pairs = materialize(nearest_neighbours(encoded, chunks.select(*CHUNK_KEY, "embedding"), k))
+        found = pairs.join(chunks.select(*CHUNK_KEY, "texto"), list(CHUNK_KEY)).join(encoded, "id_pregunta")
+        vector = F.col("embedding").alias("question_embedding")
+        return found.select("id_pregunta", "knn_rank", *CHUNK_KEY, "texto", "distance", vector)
 
     def sync(self, documents: DataFrame) -> DataFrame:
         """Make the index match the documents (archivo, texto), encoding only those that are new or changed.
 
-        Returns each file's `outcome` (added, replaced, removed or kept) and its stored chunks before and after.
+        After a change of lemmatiser, all terms are derived again from the stored texts. Returns each file's `outcome`
+        (added, replaced, removed or kept) and its stored chunks before and after.
         """
+        fingerprint = F.sha2(F.concat_ws("\n", F.lit(self.encoder.name), "texto"), 256)
+        current = documents.select("archivo", "texto", fingerprint.alias("fingerprint"))
         if self._table.exists():
-            changes = self._refresh(self._identified(documents))
+            changes = self._refresh(current)
         else:
-            self.rebuild(documents)
+            self._table.overwrite(self._encoded(current, generation=0))
             changes = documents.selectExpr("archivo", "'added' AS outcome", "0L AS chunks_before")
         after = self.chunks().groupBy("archivo").agg(F.count("*").alias("chunks_after"))
         return changes.join(after, "archivo", "left").fillna(0)
 
     def _refresh(self, current: DataFrame) -> DataFrame:
-        stored = self._table.read()
-        changes = materialize(_compare(stored, current))
-        changed = changes.where("outcome <> 'kept'")
-        touched = distinct_partitions(changed.select(F.explode("buckets").alias("bucket")), "bucket")
-        kept = stored.where(is_one_of("bucket", touched)).join(changed, "archivo", "left_anti")
-        self._table.rewrite(kept.unionByName(self._encoded(current.join(changed, "archivo", "left_semi"))), touched)
-        return changes.drop("buckets")
+        live = self._live()
+        changes = materialize(_compare(live, current))
+        n_stored, generation = self._table.read().selectExpr("count(*)", "coalesce(max(generation) + 1, 0)").first()
+        is_kept = F.col("outcome") == "kept"
+        n_changed, n_outdated_terms, n_kept = changes.agg(
+            F.count_if(~is_kept),
+            F.count_if(is_kept & (F.col("lemmatiser") != self.lemmatise.name)),
+            F.sum(F.when(is_kept, F.greatest("chunks_before", F.lit(1)))),
+        ).first()
+
+        changed = changes.where(~is_kept)
+        added = self._encoded(current.join(changed, "archivo", "left_semi"), generation)
+        if n_outdated_terms or (n_changed and (n_kept or 0) < (1 - self.max_deleted) * n_stored):
+            kept = live.join(changed, "archivo", "left_anti")
+            self._table.overwrite(added.unionByName(self._with_terms(kept) if n_outdated_terms else kept))
+        elif n_changed:
+            marks = changed.where("outcome <> 'added'").select("archivo", "generation", F.lit(_DELETION).alias("kind"))
+            self._table.append(added.unionByName(marks, allowMissingColumns=True))
+        return changes.select("archivo", "outcome", "chunks_before")
 
     @cached_property
     def _table(self) -> ParquetTable:
-        return ParquetTable(self.spark, self.path, CHUNKS | {"fingerprint": "string", "bucket": "int"}, "bucket")
+        return ParquetTable(self.spark, self.path, _STORED, "kind", spread_by="archivo")
 
-    def _identified(self, documents: DataFrame) -> DataFrame:
-        fingerprint = F.sha2(F.concat_ws("\n", F.lit(self.encoder.name), "texto"), 256)
-        bucket = F.pmod(F.hash("archivo"), F.lit(self.buckets))
-        return documents.select("archivo", "texto", fingerprint.alias("fingerprint"), bucket.alias("bucket"))
+    def _live(self) -> DataFrame:
+        stored = self._table.read()
+        chunks, marks = (stored.where(F.col("kind") == kind) for kind in (_CHUNK, _DELETION))
+        if not self._table.has_partition(_DELETION):
+            return chunks
+        return chunks.join(materialize(marks.select("archivo", "generation")), ["archivo", "generation"], "left_anti")
 
-    def _encoded(self, documents: DataFrame) -> DataFrame:
+    def _encoded(self, documents: DataFrame, generation: int) -> DataFrame:
         pieces = F.posexplode_outer(chunk_texts(F.col("texto"))).alias("chunk_no", "texto")
-        chunks = self.lemmatise(spread(documents).select("archivo", "fingerprint", "bucket", pieces), "texto")
-        derived = {"terms": sorted_set("lemmas"), "embedding": embed(F.col("texto"), self.encoder)}
-        return chunks.withColumns(derived).drop("lemmas")
+        chunks = self._with_terms(spread(documents).select("archivo", "fingerprint", pieces))
+        vector = embed(F.col("texto"), self.encoder)
+        return chunks.withColumns({"embedding": vector, "generation": F.lit(generation), "kind": F.lit(_CHUNK)})
+
+    def _with_terms(self, chunks: DataFrame) -> DataFrame:
+        derived = {"terms": sorted_set("lemmas"), "lemmatiser": F.lit(self.lemmatise.name)}
+        return self.lemmatise(chunks, "texto").withColumns(derived).drop("lemmas")
 
 
 def _compare(stored: DataFrame, current: DataFrame) -> DataFrame:
     indexed = (
-        stored.groupBy("archivo", "fingerprint", "bucket")
+        stored.groupBy("archivo", "fingerprint", "lemmatiser", "generation")
         .agg(F.count("chunk_no").alias("chunks_before"))
-        .withColumnsRenamed({"fingerprint": "stored_fingerprint", "bucket": "stored_bucket"})
+        .withColumnRenamed("fingerprint", "stored_fingerprint")
     )
     return indexed.join(current.drop("texto"), "archivo", "full").selectExpr(
         "archivo",
@@ -98,5 +127,6 @@ def _compare(stored: DataFrame, current: DataFrame) -> DataFrame:
                 WHEN fingerprint <> stored_fingerprint THEN 'replaced'
                 ELSE 'kept' END AS outcome""",
         "coalesce(chunks_before, 0) AS chunks_before",
-        "array_compact(array(stored_bucket, bucket)) AS buckets",
+        "lemmatiser",
+        "generation",
     )

@@ -34,4 +34,4 @@ def spacy_lemmatiser(model_name: str = "es_core_news_lg") -> Lemmatiser:
             for parsed in language.pipe(texts)
         ]
 
-    return model_lemmatiser(load)
+    return model_lemmatiser(model_name, load)

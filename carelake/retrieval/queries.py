@@ -53,6 +53,13 @@ def index_corpus(spark: SparkSession, data_dir: str, encoder: Encoder = DEFAULT_
     return index.chunks()
 
 
+def search_documents(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The nearest chunks of the document folder to the text of each test question."""
+    index = ChunkIndex(spark, scratch_dir(spark, "index"))
+    index.sync(corpus_ingest(spark, data_dir))
+    return index.search(_test_questions(spark, data_dir), k)
+
+
 def knn_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact 15 nearest indexed passages of each test question."""
     retriever = stored_retriever(spark, data_dir)

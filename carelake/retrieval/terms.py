@@ -1,22 +1,40 @@
 """Lemmas of texts, and the gate that keeps off-topic questions out."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.text import fold_accents, split_words
 from carelake.operators.word_table import WordTable
-
-# Adds the column `lemmas`, lower-cased and without accents, for the named text column.
-Lemmatiser = Callable[[DataFrame, str], DataFrame]
+from carelake.operators.workers import once_per_worker
+from carelake.schemas import LEXICON
+from carelake.sources.tables import empty_frame
 
 # The punctuation that is trimmed from both ends of a question's words.
 EDGE_PUNCTUATION = "?,.¿()¡!"
 
 
+@dataclass(frozen=True)
+class Lemmatiser:
+    """Adds the column `lemmas`, lower-cased and without accents, for the named text column.
+
+    An index remembers `name`, and derives its terms again when that changes.
+    """
+
+    name: str
+    add_lemmas: Callable[[DataFrame, str], DataFrame]
+
+    def __call__(self, rows: DataFrame, text: str) -> DataFrame:
+        return self.add_lemmas(rows, text)
+
+
+# For when there is no lemmatiser: every word stands for itself.
+PLAIN_LEMMATISER = Lemmatiser("plain", lambda rows, text: rows.withColumn("lemmas", _folded(plain_terms(text))))
+
+
 def plain_terms(text: str) -> Column:
     """The lower-cased text split at white space, which is all that can be done without a lemmatiser."""
     return split_words(_lowered(text))
@@ -33,11 +51,6 @@ def sorted_set(words: Column | str) -> Column:
     return F.sort_array(F.array_distinct(words))
 
 
-def plain_lemmatiser(rows: DataFrame, text: str) -> DataFrame:
-    """The lemmatiser for when there is none: every word stands for itself."""
-    return rows.withColumn("lemmas", _folded(plain_terms(text)))
-
-
 def table_lemmatiser(forms: WordTable) -> Lemmatiser:
     """A lemmatiser that looks tokens up in a table of word forms, in which stop words have no value."""
 
@@ -45,19 +58,22 @@ def table_lemmatiser(forms: WordTable) -> Lemmatiser:
         tokens = rows.withColumn("lemmas", F.regexp_extract_all(_lowered(text), F.lit(r"[\p{L}\p{M}\p{Nd}_]{2,}+"), 0))
         return forms.translate(tokens, "lemmas", "lemmas").withColumn("lemmas", _folded("lemmas"))
 
-    return lemmatise
+    return Lemmatiser(f"table-{forms.digest()}", lemmatise)
+
 
+def model_lemmatiser(name: str, load: Callable[[], Callable[[list[str]], list[list[str]]]]) -> Lemmatiser:
+    """A lemmatiser around any model. `load` runs once per worker and returns a function over lower-cased texts."""
 
-def model_lemmatiser(load: Callable[[], Callable[[list[str]], list[list[str]]]]) -> Lemmatiser:
-    """A lemmatiser around any model. `load` runs once per task and returns a function over lower-cased texts."""
+    def lemmatise(rows: DataFrame, text: str) -> DataFrame:
+        model = once_per_worker(rows.sparkSession, load)
+
+        @F.arrow_udf("array<string>")
+        def model_lemmas(texts: pa.Array) -> pa.Array:
+            return pa.array(model()(texts.to_pylist()), pa.list_(pa.string()))
 
-    @F.arrow_udf("array<string>")
-    def model_lemmas(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = load()
-        for texts in batches:
-            yield pa.array(model(texts.to_pylist()), pa.list_(pa.string()))
+        return rows.withColumn("lemmas", _folded(model_lemmas(_lowered(text))))
 
-    return lambda rows, text: rows.withColumn("lemmas", _folded(model_lemmas(_lowered(text))))
+    return Lemmatiser(name, lemmatise)
 
 
 @dataclass(frozen=True)
@@ -78,6 +94,11 @@ class Lexicon:
         forms = WordTable(table.selectExpr("forma AS word", "if(clase = 'vacia', NULL, lema) AS value"))
         return cls(lemmatise or table_lemmatiser(forms), words_of("dominio"), words_of("ruido"))
 
+    @classmethod
+    def without_terms(cls, spark: SparkSession, lemmatise: Lemmatiser | None = None) -> "Lexicon":
+        """For when there is no table: no question is blocked and no passage earns a bonus."""
+        return cls.from_table(empty_frame(spark, LEXICON), lemmatise or PLAIN_LEMMATISER)
+
     def gate(self, questions: DataFrame) -> DataFrame:
         """Add each question's `words`, its domain `terms`, and whether it `is_technical` or `blocked`.
 

@@ -192,7 +192,7 @@ def test_approximate_neighbours_are_complete_and_mostly_right(spark, size, k):
     points[::3] = points[0]
     query_table, point_table, distances = vector_tables(spark, queries, points)
 
-    pairs = approximate_neighbours(query_table, point_table, k, min_cell_size=10)
+    pairs = approximate_neighbours(query_table, point_table, k)
     found = np.array(rows_of(pairs, "query", "knn_rank", "point", "distance")).reshape(len(queries), k, 4)
     chosen, reported = found[..., 2].astype(int), found[..., 3]
     assert all(len(set(row)) == k for row in chosen)

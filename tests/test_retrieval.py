@@ -1,9 +1,9 @@
 """Retrieval steps whose results depend on the encoder or are approximate, and so have no SQL statement."""
 
 import math
+import os
 import sys
 from dataclasses import replace
-from functools import partial
 from types import SimpleNamespace
 from unittest.mock import MagicMock, patch
 
@@ -11,14 +11,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from carelake.operators.approx_neighbours import approximate_neighbours
 from carelake.plans.queries import answer_questions
 from carelake.retrieval import pretrained, queries
 from carelake.retrieval.chunks import chunk_texts
 from carelake.retrieval.encoders import Encoder, embed, hashing_encoder
 from carelake.retrieval.index import ChunkIndex
-from carelake.retrieval.terms import model_lemmatiser, sorted_set
-from carelake.sources.parquet_table import ParquetTable
+from carelake.retrieval.terms import Lexicon, model_lemmatiser, sorted_set
+from carelake.schemas import LEXICON
+from carelake.sources.publishing import TableFolder
 from carelake.sources.tables import load_table
 from tests.support import Stopped, assert_same_table, data_files, evaluate, frame, rows_of, stop_at
 
@@ -57,7 +57,7 @@ def test_callers_supply_their_own_models(spark):
     lengths = Encoder("lengths", 2, lambda: lambda texts: np.array([[len(text), 4] for text in texts]))
     assert evaluate(spark, lambda text: embed(text, lengths), ["abc"]) == [pytest.approx([0.6, 0.8])]
 
-    initials = model_lemmatiser(lambda: lambda texts: [[word[0] for word in text.split()] for text in texts])
+    initials = model_lemmatiser("first", lambda: lambda texts: [[word[0] for word in text.split()] for text in texts])
     lemmatised = initials(frame(spark, "text string", [("Él Vino",), (None,)]), "text")
     assert rows_of(lemmatised) == [("Él Vino", ["e", "v"]), (None, [])]
 
@@ -75,7 +75,7 @@ def test_the_pretrained_lemmatiser_keeps_only_content_words():
 
     parsed = [token("las", is_stop=True), token("citas"), token("...", is_punct=True), token("x")]
     spacy = SimpleNamespace(load=lambda name, disable: SimpleNamespace(pipe=lambda texts: [parsed for _ in texts]))
-    with patch.dict(sys.modules, spacy=spacy), patch.object(pretrained, "model_lemmatiser", lambda load: load()):
+    with patch.dict(sys.modules, spacy=spacy), patch.object(pretrained, "model_lemmatiser", lambda _, load: load()):
         assert pretrained.spacy_lemmatiser()(["las citas... x"]) == [["cita"]]
 
 
@@ -91,19 +91,20 @@ def documents(spark, **texts):
     return frame(spark, "archivo string, texto string", list(texts.items()))
 
 
-@pytest.mark.parametrize("interrupted", [False, True])
-def test_a_refresh_encodes_only_what_changed(spark, tmp_path, interrupted):
-    def stamping(vector):
-        return Encoder("stamp", 2, lambda: lambda texts: np.array([vector] * len(texts)))
+def stamping(vector):
+    return Encoder("stamp", 2, lambda: lambda texts: np.array([vector] * len(texts)))
 
+
+@pytest.mark.parametrize(("interrupted", "max_deleted"), [(False, 1), (True, 1), (False, 0)])
+def test_a_refresh_encodes_only_what_changed(spark, tmp_path, interrupted, max_deleted):
     text, other = "un párrafo bastante largo", "otro párrafo bastante largo"
-    index = ChunkIndex(spark, f"{tmp_path}/index", stamping([1, 0]), buckets=3)
+    index = ChunkIndex(spark, f"{tmp_path}/index", stamping([1, 0]), max_deleted=max_deleted)
     index.sync(documents(spark, kept=text, edited=f"{text}\n\n{text}", emptied=text, gone=text, short="-"))
     index = replace(index, encoder=stamping([0, 1]))
     current = documents(spark, kept=text, edited=other, emptied="-", new=other, short="-")
 
     if interrupted:
-        with stop_at(ParquetTable, "_publish_rows"), pytest.raises(Stopped):
+        with stop_at(TableFolder, "_move"), pytest.raises(Stopped):
             index.sync(current)
     else:
         assert rows_of(index.sync(current)) == [
@@ -123,6 +124,53 @@ def test_a_refresh_encodes_only_what_changed(spark, tmp_path, interrupted):
     assert data_files(index.path) == files
 
 
+def test_editing_few_documents_writes_little_of_the_index(spark, tmp_path):
+    def corpus(edit):
+        text = f"concat('el documento número ', {edit}) AS texto"
+        return spark.range(10_000).selectExpr("string(id) AS archivo", text)
+
+    index = ChunkIndex(spark, f"{tmp_path}/index", hashing_encoder(16))
+    index.sync(corpus("id"))
+    before = data_files(index.path)
+    index.sync(corpus("if(id % 100 = 1, -id, id)"))
+    assert before < data_files(index.path)
+    written, untouched = (sum(map(os.path.getsize, files)) for files in (data_files(index.path) - before, before))
+    assert written < 0.05 * untouched
+    assert rows_of(index.chunks().selectExpr("count(*)", "count_if(contains(texto, '-'))")) == [(10_000, 100)]
+
+
+def test_another_lexicon_refreshes_terms_without_encoding_again(spark, tmp_path):
+    current = documents(spark, only="los afiliados piden citas")
+    lexicon = Lexicon.from_table(frame(spark, LEXICON, []))
+    ChunkIndex(spark, f"{tmp_path}/index", stamping([1, 0]), lexicon.lemmatise).sync(current)
+    lexicon = Lexicon.from_table(frame(spark, LEXICON, [("piden", "pedir", None), ("los", "el", "vacia")]))
+    index = ChunkIndex(spark, f"{tmp_path}/index", stamping([0, 1]), lexicon.lemmatise)
+    assert rows_of(index.sync(current)) == [("only", "kept", 1, 1)]
+    assert rows_of(index.chunks(), "terms", "embedding") == [(["afiliados", "citas", "pedir"], [1, 0])]
+
+
+def test_a_model_is_loaded_once_per_worker(spark, tmp_path):
+    def load():
+        (tmp_path / str(os.getpid())).touch(exist_ok=False)
+        return lambda texts: np.ones((len(texts), 1))
+
+    texts = spark.range(64, numPartitions=64).selectExpr("string(id) AS text")
+    assert len(texts.select(embed(F.col("text"), Encoder("counted", 1, load))).collect()) == 64
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "empty"])
+def test_document_search_equals_a_comparison_with_every_chunk(spark, data_dirs, folder):
+    folder = data_dirs[folder]
+    chunks = queries.index_corpus(spark, folder).orderBy("archivo", "chunk_no").collect()
+    vectors, expected = np.array([chunk.embedding for chunk in chunks]), []
+    asked = load_table(spark, folder, "preguntas_prueba").select("id_pregunta", embed(F.col("pregunta"))).dropna()
+    for question, vector in rows_of(asked):
+        distances = np.square(vectors - vector).sum(axis=1)
+        for rank, place in enumerate(distances.argsort(kind="stable")[:3], start=1):
+            expected.append((question, rank, *chunks[place][:3], pytest.approx(distances[place]), vector))
+    assert rows_of(queries.search_documents(spark, folder)) == expected
+
+
 def test_another_encoder_replaces_every_vector(spark, tmp_path):
     index, current = ChunkIndex(spark, f"{tmp_path}/index"), documents(spark, only="un párrafo bastante largo")
     index.sync(current)
@@ -153,12 +201,10 @@ def test_answers_from_documents_follow_the_rules(spark, data_dirs, folder):
     assert np.mean([result.status == "answered" for result in results if lemmas & set(result.terms)]) >= 0.5
 
 
-@pytest.mark.parametrize("small_cells", [False, True])
-def test_the_whole_log_is_answered_almost_as_with_exact_search(spark, data_dirs, monkeypatch, small_cells):
-    folder = data_dirs["sf0.1"]
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_the_whole_log_is_answered_almost_as_with_exact_search(spark, data_dirs, folder):
+    folder = data_dirs[folder]
     retriever, log = queries.stored_retriever(spark, folder), load_table(spark, folder, "preguntas")
-    if small_cells:
-        monkeypatch.setattr(queries, "approximate_neighbours", partial(approximate_neighbours, min_cell_size=100))
 
     farthest = retriever.neighbours(log).where("knn_rank = 15").selectExpr("id_pregunta", "distance AS farthest")
     pairs = queries.approx_knn_join(spark, folder).join(farthest, "id_pregunta")
