@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.cleaning import customers, detail, events, visits
+from carelake.cleaning import customers, detail, events, recovery, visits
 from carelake.cleaning.previews import preview_rule
 from carelake.functions import text
 from carelake.operators.sizing import spread
@@ -44,6 +44,12 @@ def json_validate_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     return detail.flatten_detail(details).drop("json_detalle")
 
 
+def detail_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw visit with a malformed JSON detail, and the diagnosis and physician that are still legible in it."""
+    details = load_table(spark, data_dir, "atenciones").select("fila", "id_atencion", "json_detalle")
+    return recovery.recover_details(spread(details))
+
+
 def repair_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer row's city, with UTF-8 that was misread as Latin-1 repaired."""
     repaired = customers.repair_cities(spread(load_table(spark, data_dir, "clientes")))
