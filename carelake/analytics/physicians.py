@@ -42,35 +42,39 @@ def identify_physicians(facts: DataFrame, min_share: float = 0.3, min_visits: in
     name stands for one person in its main specialty, and for one more in each other specialty that holds at
     least `min_share` and `min_visits` of its visits. A visit goes to the namesake whose specialty includes its
     procedure, or else to the main one. Namesakes within one specialty cannot be told apart.
+
+    Namesakes are numbered by their first visit id, so an identifier never depends on what a specialty is called.
     """
     named = facts.join(_spellings(facts).select("medico", "physician"), "medico", "left")
-    practice = materialize(named.where("physician IS NOT NULL").groupBy("physician", "codigo_cups").count())
+    practice = named.where("physician IS NOT NULL").groupBy("physician", "codigo_cups")
+    practice = materialize(practice.agg(F.count("*").alias("count"), F.min("id_atencion").alias("first_visit")))
     specialties = _procedure_specialties(practice.where("codigo_cups IS NOT NULL"))
 
     same_name = "OVER (PARTITION BY physician)"
     people = (
         practice.join(specialties, "codigo_cups", "left")
         .groupBy("physician", "specialty")
-        .agg(F.sum("count").alias("visits"))
+        .agg(F.sum("count").alias("visits"), F.min("first_visit").alias("first_visit"))
         .selectExpr(
             "*",
             f"(max(struct(specialty IS NOT NULL AS is_known, visits, specialty)) {same_name}).specialty AS main",
             f"visits >= greatest({min_visits}, {min_share} * sum(visits) {same_name}) AS is_person",
         )
+        .where("specialty <=> main OR (is_person AND specialty IS NOT NULL)")
         .groupBy("physician", "main")
-        .agg(F.expr("collect_set(if(is_person AND specialty <> main, specialty, NULL)) AS others"))
+        .agg(F.expr("sort_array(collect_list(struct(first_visit, specialty))).specialty AS persons"))
     )
     return (
         lookup(named.join(specialties, "codigo_cups", "left"), people, ["physician"])
-        .withColumn("specialty", F.expr("if(array_contains(others, specialty), specialty, main)"))
+        .withColumn("specialty", F.expr("if(array_contains(persons, specialty), specialty, main)"))
         .selectExpr(
             "id_atencion",
             "codigo_cups",
             "medico",
             "physician",
-            "md5(concat(physician, '|', coalesce(specialty, ''))) AS physician_id",
+            "md5(concat(physician, '|', coalesce(array_position(persons, specialty), 1))) AS physician_id",
             "specialty",
-            "array_size(others) + 1 AS namesakes",
+            "array_size(persons) AS namesakes",
         )
     )
 

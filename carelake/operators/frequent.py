@@ -1,5 +1,6 @@
 """Frequent keys in one pass, from a summary of bounded size per task."""
 
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -13,21 +14,31 @@ from carelake.sources.scratch import materialize
 def frequent_keys(rows: DataFrame, key: str, share: float, error: float) -> DataFrame:
     """Every non-null key with at least `share` of the rows, with an `estimate` of its count and the exact `total`.
 
-    A task reports only the keys that hold `error` of its own rows, which are at most 1 / `error` however large the
-    data. An estimate is therefore short by under `error` of the total, and no key below `share - error` is returned.
+    A task keeps at most 1 / `error` counters however many rows it reads (Misra and Gries, 1982). An estimate is
+    therefore short by under `error` of the total, and no key below `share - error` is returned.
     """
+    counters = math.ceil(1 / error)
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if keys := [batch[key] for batch in batches]:
-            size = sum(map(len, keys))
-            counts = pa.RecordBatch.from_struct_array(pa.chunked_array(keys).value_counts())
-            yield counts.filter(pc.greater_equal(counts["counts"], error * size))
-            yield pa.record_batch([[None], [size]], counts.schema)
+        summary = []
+        for batch in batches:
+            counts = pa.RecordBatch.from_struct_array(batch[key].value_counts())
+            summary = _reduced(pa.Table.from_batches([*summary, counts]), counters).to_batches()
+            yield pa.record_batch([[None], [len(batch)]], counts.schema)
+        yield from summary
 
     keys = rows.select(key).dropna()
     summaries = keys.mapInArrow(summarise, f"values {keys.dtypes[0][1]}, counts bigint")
     merged = materialize(summaries.groupBy(F.col("values").alias(key)).agg(F.sum("counts").alias("estimate")))
-    # Each task's row count travels under the null key.
+    # The row counts travel under the null key.
     total = merged.where(F.col(key).isNull()).agg(F.sum("estimate")).first()[0] or 0
     frequent = merged.dropna().where(F.col("estimate") >= (share - error) * total)
     return frequent.withColumn("total", F.lit(total).cast("bigint"))
+
+
+def _reduced(counts: pa.Table, counters: int) -> pa.Table:
+    """Sum by key, and take the same amount off every sum so that at most `counters` remain."""
+    sums = counts.group_by("values", use_threads=False).aggregate([("counts", "sum")])
+    sums = sums.sort_by([("counts_sum", "descending")])
+    rest = pc.subtract(sums["counts_sum"], sums["counts_sum"][counters] if len(sums) > counters else 0)
+    return pa.table([sums["values"], rest], schema=counts.schema).filter(pc.greater(rest, 0))

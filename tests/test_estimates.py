@@ -87,3 +87,7 @@ def test_namesakes_in_different_specialties_are_told_apart(spark):
     assert set(identified[identified.namesakes == 2].physician) == {"gomez"}
     usual_id = identified.groupby("id_atencion").physician_id.transform(lambda ids: ids.mode()[0])
     assert (identified.physician_id == usual_id).mean() > 0.97
+
+    renamed = [row | {"codigo_cups": row["codigo_cups"][::-1]} for row in rows if "codigo_cups" in row]
+    again = physicians.identify_physicians(frame(spark, VISIT_FACTS, renamed)).toPandas()
+    assert set(zip(again.id_atencion, again.physician_id)) <= set(zip(identified.id_atencion, identified.physician_id))
