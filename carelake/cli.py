@@ -8,9 +8,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.analytics.kpis import headline_kpis
-from carelake.plans.answering_job import encode_questions, index_folder, indexed_retriever, run_answering
+from carelake.plans.answering_job import encode_questions, index_folder, indexed_retriever, run_answering, search_folder
 from carelake.plans.cleaning_job import CLEANED_EVENTS, CLEANED_VISITS, EVENTS_FILE, VISITS_FILE, run_cleaning
 from carelake.plans.daily_job import run_daily
+from carelake.plans.delivery_job import load_delivery
 from carelake.plans.status_page import publish_status_page
 from carelake.plans.warehouse_build import build_warehouse, table_inventory
 from carelake.retrieval.encoders import DEFAULT_ENCODER, Encoder
@@ -21,7 +22,7 @@ from carelake.session import get_session
 from carelake.sources.csv_files import read_visits
 from carelake.sources.documents import read_documents
 from carelake.sources.json_files import read_events
-from carelake.sources.tables import read_stored
+from carelake.sources.tables import read_stored, write_parquet
 from carelake.warehouse.kpis import backfill
 from carelake.warehouse.loads import append_event_facts, merge_visit_facts
 from carelake.warehouse.repair import repair_visit_facts
@@ -39,10 +40,11 @@ _OPTIONS = {
     "--name": {"help": "name under which progress is recorded (default: the date range)"},
     "--as-of": {"type": datetime.fromisoformat, "help": "the reports' moment, in UTC (default: now)"},
     "--documents": {"required": True, "help": "folder of Markdown files"},
-    "--lexicon": {"required": True, "help": "Parquet table of word forms and term lists"},
+    "--lexicon": {"help": "Parquet table of word forms and term lists (default: plain words and no lists)"},
     "--index": {"required": True, "help": "folder of the stored index"},
     "--pretrained": {"action": "store_true", "help": "use the pretrained encoder and lemmatiser"},
     "--questions": {"required": True, "help": "Parquet table of questions"},
+    "--chunks": {"type": int, "default": 3, "help": "how many chunks to return for each text (default: 3)"},
     "--output": {"required": True, "help": "folder for the result of each question"},
 }
 _INDEX_OPTIONS = ("--documents", "--lexicon", "--index", "--pretrained")
@@ -53,13 +55,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     commands = {
         "clean": (_clean, "--input", "--cleaned", "--strict", "--discover-fields"),
         "kpis": (_kpis, "--cleaned"),
-        "daily": (_daily, "--date", "--input", "--cleaned", "--warehouse"),
+        "daily": (_daily, "--date", "--input", "--cleaned", "--warehouse", "--strict", "--discover-fields"),
+        "load": (_load, "--input", "--cleaned", "--warehouse", "--strict"),
         "build": (_build, "--input", "--warehouse", "--as-of"),
         "merge": (_merge, "--cleaned", "--warehouse"),
         "repair": (_repair, "--warehouse"),
         "backfill": (_backfill, "--warehouse", "--first", "--last", "--name"),
         "status-page": (_status_page, "--cleaned", "--documents"),
         "index": (_index, *_INDEX_OPTIONS),
+        "search": (_search, *_INDEX_OPTIONS, "--questions", "--output", "--chunks"),
         "answer": (_answer, *_INDEX_OPTIONS, "--questions", "--output"),
         "scorecard": (_scorecard, *_INDEX_OPTIONS, "--questions", "--output"),
     }
@@ -91,7 +95,14 @@ def _kpis(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean a delivery, reload staging and the visit facts, and merge one date's total."""
-    run_daily(Warehouse(spark, options.warehouse), options.date, options.input, options.cleaned)
+    cleaning = {"strict": options.strict, "discover_fields": options.discover_fields}
+    run_daily(Warehouse(spark, options.warehouse), options.date, options.input, options.cleaned, **cleaning)
+
+
+def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Clean a delivery, add it to the standing facts, and refresh the totals of the dates that it changes."""
+    dates = load_delivery(Warehouse(spark, options.warehouse), options.input, options.cleaned, options.strict)
+    return dates.where("changed").orderBy("fecha")
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -130,10 +141,18 @@ def _index(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return index_folder(spark, options.documents, lexicon, options.index, encoder).groupBy("outcome").count()
 
 
+def _search(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Find the nearest chunks of a document folder for a table of texts."""
+    lexicon, encoder = _language_tools(spark, options)
+    texts = spark.read.parquet(options.questions)
+    found = search_folder(options.documents, texts, options.chunks, options.index, encoder, lexicon.lemmatise)
+    write_parquet(found, options.output)
+
+
 def _answer(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Answer a table of questions from a document folder."""
     lexicon, encoder = _language_tools(spark, options)
-    documents, questions = read_documents(spark, options.documents), read_stored(spark, options.questions)
+    documents, questions = read_documents(spark, options.documents), spark.read.parquet(options.questions)
     answers = run_answering(documents, questions, lexicon, options.index, options.output, encoder)
     return answers.groupBy("status").count()
 
@@ -142,11 +161,11 @@ def _scorecard(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Score a document folder on a table of labelled questions."""
     lexicon, encoder = _language_tools(spark, options)
     retriever = indexed_retriever(read_documents(spark, options.documents), lexicon, options.index, encoder)
-    return run_scorecard(retriever, encode_questions(read_stored(spark, options.questions), encoder), options.output)
+    return run_scorecard(retriever, encode_questions(spark.read.parquet(options.questions), encoder), options.output)
 
 
 def _language_tools(spark: SparkSession, options: argparse.Namespace) -> tuple[Lexicon, Encoder]:
-    table = read_stored(spark, options.lexicon)
-    if options.pretrained:
-        return Lexicon.from_table(table, spacy_lemmatiser()), sentence_encoder()
-    return Lexicon.from_table(table), DEFAULT_ENCODER
+    lemmatise, encoder = (spacy_lemmatiser(), sentence_encoder()) if options.pretrained else (None, DEFAULT_ENCODER)
+    if options.lexicon:
+        return Lexicon.from_table(spark.read.parquet(options.lexicon), lemmatise), encoder
+    return Lexicon.without_terms(spark, lemmatise), encoder

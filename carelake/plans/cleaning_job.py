@@ -1,5 +1,7 @@
 """From a folder of delivered files to three cleaned tables, an audit trail and a quality report."""
 
+from collections.abc import Callable
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,7 @@ from carelake.quality.report import dataset_counters, issue_message, write_repor
 from carelake.session import concurrently
 from carelake.sources.csv_files import read_customers, read_visits
 from carelake.sources.json_files import read_events
+from carelake.sources.publishing import TableFolder
 from carelake.sources.scratch import materialize, scratch_scope
 from carelake.sources.tables import write_parquet
 
@@ -35,29 +38,38 @@ def run_cleaning(
 ) -> DataFrame:
     """Clean a delivery and return each dataset's row counts and quality counters.
 
-    The files are parsed once, and completely, before any output is touched: a bad delivery, or with `strict` an
-    unreadable time, leaves the previous output intact. Every output is overwritten, so a rerun is always safe.
-    With `discover_fields`, events keep the fields that their files have instead of the declared ones.
+    Each table is parsed once and written once. All three are staged before any output is touched: a bad delivery, or
+    with `strict` an unreadable time, leaves the previous output intact. Every output is replaced, so a rerun is always
+    safe. With `discover_fields`, events keep the fields that their files have instead of the declared ones.
     """
-    visits, customers, events = concurrently(
-        spark,
-        lambda: materialize(audit_visits(read_visits(spark, f"{input_dir}/{VISITS_FILE}"), strict)),
-        lambda: materialize(audit_customers(read_customers(spark, f"{input_dir}/{CUSTOMERS_FILE}"))),
-        lambda: materialize(audit_events(read_events(spark, f"{input_dir}/{EVENTS_FILE}", discover_fields), strict)),
-    )
-    cleaned = {
-        CLEANED_VISITS: visits.drop(*VISIT_AUDIT_COLUMNS),
-        CLEANED_CUSTOMERS: customers.drop(*CUSTOMER_AUDIT_COLUMNS),
-        CLEANED_EVENTS: events.drop(*EVENT_AUDIT_COLUMNS),
-    }
-
-    def report() -> DataFrame:
-        issues = write_parquet(all_issues(visits, customers, events), f"{output_dir}/{QUALITY_ISSUES}")
-        counters = dataset_counters(visits, customers, events, issues)
-        return write_report(counters, issues, f"{output_dir}/{QUALITY_REPORT}").datasets
-
-    writes = [partial(write_parquet, rows, f"{output_dir}/{name}") for name, rows in cleaned.items()]
-    return concurrently(spark, report, *writes)[0]
+    with ExitStack() as held:
+
+        def stage(name: str, audited: DataFrame, audit_only: tuple[str, ...]) -> tuple[DataFrame, Callable[[], None]]:
+            table = TableFolder(spark, f"{output_dir}/{name}")
+            staged = held.enter_context(table.staging())
+            held.callback(audited.persist().unpersist)
+            table.stage(staged, audited.drop(*audit_only).write)
+            return audited, partial(table.publish, staged)
+
+        def stage_visits() -> tuple:
+            raw = read_visits(spark, f"{input_dir}/{VISITS_FILE}")
+            return stage(CLEANED_VISITS, audit_visits(raw, strict), VISIT_AUDIT_COLUMNS)
+
+        def stage_customers() -> tuple:
+            raw = read_customers(spark, f"{input_dir}/{CUSTOMERS_FILE}")
+            return stage(CLEANED_CUSTOMERS, audit_customers(raw), CUSTOMER_AUDIT_COLUMNS)
+
+        def stage_events() -> tuple:
+            raw = read_events(spark, f"{input_dir}/{EVENTS_FILE}", discover_fields)
+            return stage(CLEANED_EVENTS, audit_events(raw, strict), EVENT_AUDIT_COLUMNS)
+
+        tables, publications = zip(*concurrently(spark, stage_visits, stage_customers, stage_events))
+
+        def report() -> DataFrame:
+            issues = write_parquet(all_issues(*tables), f"{output_dir}/{QUALITY_ISSUES}")
+            return write_report(dataset_counters(*tables), issues, f"{output_dir}/{QUALITY_REPORT}").datasets
+
+        return concurrently(spark, report, *publications)[0]
 
 
 @scratch_scope()

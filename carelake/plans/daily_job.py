@@ -21,15 +21,17 @@ def run_daily(
     cleaned_dir: str,
     retries: int = 2,
     retry_delay: timedelta = timedelta(minutes=5),
+    strict: bool = False,
+    discover_fields: bool = False,
 ) -> None:
-    """Run the chain for one date.
+    """Run the chain for one date. `strict` and `discover_fields` are as for run_cleaning().
 
     Each stage reads what the one before it stored and replaces its own output. A failed stage is therefore
     simply tried again, and running a date twice gives the same tables.
     """
     spark = warehouse.spark
     stages = {
-        "cleaning": lambda: run_cleaning(spark, input_dir, cleaned_dir),
+        "cleaning": lambda: run_cleaning(spark, input_dir, cleaned_dir, strict, discover_fields),
         "staging": lambda: load_staging(warehouse, read_stored(spark, f"{cleaned_dir}/{CLEANED_VISITS}")),
         "facts": lambda: load_visit_facts(warehouse, warehouse.staging.read()),
         "kpis": lambda: merge_run_date(warehouse, warehouse.visit_facts.read(), run_date),

@@ -15,24 +15,30 @@ CATEGORIES = (CRITICAL_ERRORS, CLEANUPS_DOCUMENT, CLEANUPS_CITY)
 # In the order in which the report lists them.
 DATASETS = ("atenciones", "clientes", "eventos")
 
+# For each category, the SQL expressions of a value as delivered and as cleaned.
+Changes = dict[str, tuple[str, str]]
+
+_VISIT_CHANGES = {
+    CLEANUPS_DOCUMENT: ("raw_document", "documento_cliente"),
+    CRITICAL_ERRORS: ("json_detalle", "outcome"),
+}
+_CUSTOMER_CHANGES = {CLEANUPS_DOCUMENT: ("raw_document", "documento"), CLEANUPS_CITY: ("raw_city", "ciudad")}
+
 
 def visit_issues(audited: DataFrame) -> DataFrame:
     """The issues of the rows of audit_visits()."""
-    changes = {CLEANUPS_DOCUMENT: ("raw_document", "documento_cliente"), CRITICAL_ERRORS: ("json_detalle", "outcome")}
-    return _issues(audited, "atenciones", "id_atencion", "id_atencion", changes)
+    return _issues(audited, "atenciones", "id_atencion", "id_atencion", _VISIT_CHANGES)
 
 
 def customer_issues(audited: DataFrame) -> DataFrame:
     """The issues of the rows of audit_customers()."""
-    changes = {CLEANUPS_DOCUMENT: ("raw_document", "documento"), CLEANUPS_CITY: ("raw_city", "ciudad")}
-    return _issues(audited, "clientes", "id_cliente", "fila", changes)
+    return _issues(audited, "clientes", "id_cliente", "fila", _CUSTOMER_CHANGES)
 
 
 def event_issues(audited: DataFrame) -> DataFrame:
     """The issues of the rows of audit_events(), whichever fields the delivery has."""
     record_id = "id_evento" if "id_evento" in audited.columns else "bigint(NULL)"
-    change = ("raw_document", "id_cliente") if "id_cliente" in audited.columns else ("string(NULL)", "string(NULL)")
-    return _issues(audited, "eventos", record_id, record_id, {CLEANUPS_DOCUMENT: change})
+    return _issues(audited, "eventos", record_id, record_id, _event_changes(audited))
 
 
 def all_issues(visits: DataFrame, customers: DataFrame, events: DataFrame) -> DataFrame:
@@ -43,14 +49,31 @@ def all_issues(visits: DataFrame, customers: DataFrame, events: DataFrame) -> Da
     return visit_issues(visits).union(customer_issues(customers)).union(event_issues(events))
 
 
-def count_issues(issues: DataFrame, *keys: str) -> DataFrame:
-    """One uncapped counter per category, for each group of `keys` or overall."""
-    return issues.groupBy(*keys).agg(*(F.expr(f"count_if(category = '{name}') AS {name}") for name in CATEGORIES))
+def issue_counts(visits: DataFrame, customers: DataFrame, events: DataFrame) -> DataFrame:
+    """For each audited `dataset` its `rows_in`, `rows_out` and one uncapped counter per category, in a single scan."""
+
+    def counted(dataset: str, rows: DataFrame, rows_in: str, changes: Changes) -> DataFrame:
+        conditions = {category: _is_issue(f"'{category}'", *change) for category, change in changes.items()}
+        counters = [f"count_if({conditions.get(category, 'false')}) AS {category}" for category in CATEGORIES]
+        return rows.selectExpr(f"'{dataset}' AS dataset", f"{rows_in} AS rows_in", "count(*) AS rows_out", *counters)
+
+    return (
+        counted("atenciones", visits, "coalesce(sum(versions), 0)", _VISIT_CHANGES)
+        .union(counted("clientes", customers, "count(*)", _CUSTOMER_CHANGES))
+        .union(counted("eventos", events, "count(*)", _event_changes(events)))
+    )
+
+
+def _event_changes(audited: DataFrame) -> Changes:
+    has_customer = "id_cliente" in audited.columns
+    return {CLEANUPS_DOCUMENT: ("raw_document", "id_cliente") if has_customer else ("string(NULL)", "string(NULL)")}
+
+
+def _is_issue(category: str, original: str, cleaned: str) -> str:
+    return f"{original} <> {cleaned} OR ({original} IS NOT NULL AND {category} = '{CRITICAL_ERRORS}')"
 
 
-def _issues(
-    rows: DataFrame, dataset: str, record_id: str, position: str, changes: dict[str, tuple[str, str]]
-) -> DataFrame:
+def _issues(rows: DataFrame, dataset: str, record_id: str, position: str, changes: Changes) -> DataFrame:
     """The issues of all categories in a single pass, given each category's (original, cleaned) expressions."""
     candidates = ", ".join(f"'{category}', {original}, {cleaned}" for category, (original, cleaned) in changes.items())
     return (
@@ -60,6 +83,6 @@ def _issues(
             f"{position} AS position",
             f"stack({len(changes)}, {candidates}) AS (category, original, cleaned)",
         )
-        .where(f"original <> cleaned OR (original IS NOT NULL AND category = '{CRITICAL_ERRORS}')")
+        .where(_is_issue("category", "original", "cleaned"))
         .select("dataset", "category", "record_id", "original", "cleaned", "position")
     )

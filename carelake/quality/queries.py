@@ -23,14 +23,13 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the JSON quality report and return its numbered messages."""
     audited = _audited(spark, data_dir)
     trail = materialize(issues.all_issues(*audited))
-    counters = report.dataset_counters(*audited, trail)
+    counters = report.dataset_counters(*audited)
     return report.write_report(counters, trail, scratch_dir(spark, "quality_report")).details
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's four uncapped counters."""
-    audited = _audited(spark, data_dir)
-    return report.report_summary(report.dataset_counters(*audited, issues.all_issues(*audited)))
+    return report.report_summary(report.dataset_counters(*_audited(spark, data_dir)))
 
 
 def issue_samples(spark: SparkSession, data_dir: str) -> DataFrame:

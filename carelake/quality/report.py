@@ -1,6 +1,5 @@
 """The quality report of a cleaning run: uncapped counters, every critical error and a sample of cleanups."""
 
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.text import sql_strings
 from carelake.operators.ranking import number_rows, top_per_key
-from carelake.quality.issues import CLEANUPS_CITY, CLEANUPS_DOCUMENT, CRITICAL_ERRORS, DATASETS, count_issues
+from carelake.quality.issues import CLEANUPS_CITY, CLEANUPS_DOCUMENT, CRITICAL_ERRORS, DATASETS, issue_counts
 from carelake.session import concurrently
 
 SAMPLES_PER_CATEGORY = 500
@@ -47,19 +46,10 @@ def report_details(issues: DataFrame, limit: int = SAMPLES_PER_CATEGORY) -> Data
     return _entries(number_rows(critical, _report_order(), "entry_no")).union(cleanup_samples(issues, limit))
 
 
-def dataset_counters(visits: DataFrame, customers: DataFrame, events: DataFrame, issues: DataFrame) -> DataFrame:
+def dataset_counters(visits: DataFrame, customers: DataFrame, events: DataFrame) -> DataFrame:
     """Rows in and out, duplicates removed and issues per category, for each of the three audited tables."""
-    raw_rows = ("coalesce(sum(versions), 0)", "count(*)", "count(*)")
-    sizes = [
-        audited.selectExpr(f"'{dataset}' AS dataset", f"{rows_in} AS rows_in", "count(*) AS rows_out")
-        for dataset, audited, rows_in in zip(DATASETS, (visits, customers, events), raw_rows)
-    ]
-    return (
-        reduce(DataFrame.union, sizes)
-        .withColumn("duplicates_removed", F.expr("rows_in - rows_out"))
-        .join(count_issues(issues, "dataset"), "dataset", "left")
-        .fillna(0)
-    )
+    sizes = "dataset", "rows_in", "rows_out", "rows_in - rows_out AS duplicates_removed"
+    return issue_counts(visits, customers, events).selectExpr(*sizes, CRITICAL_ERRORS, CLEANUPS_DOCUMENT, CLEANUPS_CITY)
 
 
 def report_summary(counters: DataFrame) -> DataFrame:
@@ -75,10 +65,12 @@ def write_report(counters: DataFrame, issues: DataFrame, report_dir: str) -> Qua
         rows.write.json(f"{report_dir}/{name}", mode="overwrite", ignoreNullFields=False)
         return spark.read.json(f"{report_dir}/{name}", rows.schema)
 
-    details, datasets = concurrently(
-        spark, lambda: write(report_details(issues), "details"), lambda: write(counters, "datasets")
-    )
-    return QualityReport(write(report_summary(datasets), "summary"), datasets, details)
+    def write_counters() -> tuple[DataFrame, DataFrame]:
+        datasets = write(counters, "datasets")
+        return write(report_summary(datasets), "summary"), datasets
+
+    details, totals = concurrently(spark, lambda: write(report_details(issues), "details"), write_counters)
+    return QualityReport(*totals, details)
 
 
 def _report_order() -> list[Column]:

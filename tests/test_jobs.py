@@ -10,7 +10,7 @@ import pytest
 
 from carelake.cleaning import sql as cleaning_sql
 from carelake.cli import main
-from carelake.plans import cleaning_job, daily_job
+from carelake.plans import cleaning_job, daily_job, delivery_job
 from carelake.plans.answering_job import run_answering
 from carelake.plans.queries import load_status_page
 from carelake.quality import sql as quality_sql
@@ -95,6 +95,27 @@ def test_the_daily_chain_gives_up_after_two_retries(spark, tmp_path):
     assert not warehouse.staging.exists()
 
 
+def test_the_daily_chain_passes_its_cleaning_options_on(spark, tmp_path):
+    folders = ["--input", "in", "--cleaned", "out", "--warehouse", str(tmp_path)]
+    with patch.object(daily_job, "run_cleaning", side_effect=SystemExit) as cleaning, pytest.raises(SystemExit):
+        main(["daily", "--date", "2025-06-25", *folders, "--strict", "--discover-fields"])
+    cleaning.assert_called_once_with(spark, "in", "out", True, True)
+
+
+def test_a_load_stopped_after_its_merge_still_refreshes_the_changed_dates(spark, data_dirs, delivery, tmp_path):
+    warehouse, cleaned = Warehouse(spark, f"{tmp_path}/warehouse"), f"{tmp_path}/cleaned"
+    with stop_at(delivery_job, "upsert"), pytest.raises(Stopped):
+        delivery_job.load_delivery(warehouse, delivery, cleaned)
+    dates = delivery_job.load_delivery(warehouse, delivery, cleaned)
+    statement = f"""SELECT fecha_proceso AS fecha, sum(valor_facturado) AS total_facturado
+                    FROM ({cleaning_sql.CLEAN_VISITS}) WHERE fecha IS NOT NULL AND id_atencion IS NOT NULL GROUP BY 1"""
+    assert_same_table(dates.where("changed").select(*warehouse.kpis.schema), run_sql(data_dirs["awkward"], statement))
+
+    files = data_files(warehouse.root)
+    main(["load", "--input", delivery, "--cleaned", cleaned, "--warehouse", warehouse.root])
+    assert data_files(warehouse.root) == files
+
+
 def test_the_command_line_maintains_a_warehouse(spark, delivery, tmp_path, capsys):
     cleaned, root = ["--cleaned", f"{tmp_path}/cleaned"], ["--warehouse", f"{tmp_path}/warehouse"]
     with pytest.raises(MissingTableError):
@@ -135,6 +156,16 @@ def test_the_command_line_answers_from_a_real_folder(spark, data_dirs, tmp_path,
     assert "pass_rate" in capsys.readouterr().out
 
 
+def test_a_folder_is_searched_and_answered_without_a_lexicon(spark, tmp_path):
+    (tmp_path / "docs").mkdir()
+    (tmp_path / "docs" / "faq.md").write_text("El copago lo paga el afiliado.\n\nUna cita es una hora fijada.")
+    frame(spark, "id_pregunta bigint, pregunta string", [(1, "quién paga el copago")]).write.parquet(f"{tmp_path}/q")
+    options = ["--documents", f"{tmp_path}/docs", "--index", f"{tmp_path}/index", "--questions", f"{tmp_path}/q"]
+    for job in (["answer"], ["search", "--chunks", "1"]):
+        main([*job, *options, "--output", f"{tmp_path}/found"])
+        assert rows_of(spark.read.parquet(f"{tmp_path}/found"), "texto") == [("El copago lo paga el afiliado.",)]
+
+
 def test_questions_about_the_last_load_are_answered_from_its_status_page(spark, data_dirs, delivery, tmp_path):
     folder, documents = data_dirs["awkward"], f"{tmp_path}/docs"
     main(["clean", "--input", delivery, "--cleaned", f"{tmp_path}/cleaned", "--discover-fields"])

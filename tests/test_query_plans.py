@@ -13,6 +13,7 @@ from carelake.cleaning.events import clean_events
 from carelake.cleaning.visits import clean_visits
 from carelake.operators.joins import lookup
 from carelake.operators.neighbours import nearest_neighbours
+from carelake.quality.queries import quality_summary
 from carelake.retrieval.chunks import markdown_chunks
 from carelake.retrieval.queries import corpus_ingest, stored_lexicon
 from carelake.sources.tables import load_table
@@ -51,6 +52,10 @@ def test_scans_read_only_the_columns_in_use(spark, data_dirs, table):
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(fecha_atencion", plan)
 
 
+def test_the_quality_summary_scans_each_table_once(spark, data_dirs):
+    assert physical_plan(quality_summary(spark, data_dirs["sf0.001"])).count("FileScan") == 3
+
+
 def test_daily_work_prunes_the_other_dates(spark, data_dirs, tmp_path):
     facts = Warehouse(spark, str(tmp_path)).visit_facts
     facts.overwrite(load_table(spark, data_dirs["awkward"], "fct_atenciones"))
