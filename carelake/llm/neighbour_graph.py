@@ -47,7 +47,7 @@ class NeighbourGraph:
     width: int
 
 
-def build_graph(embeddings: DataFrame, degree: int = 32, settled: float = 0.05, max_rounds: int = 20) -> NeighbourGraph:
+def build_graph(embeddings: DataFrame, degree: int = 32, settled: float = 0.2, max_rounds: int = 20) -> NeighbourGraph:
     """Index every row that usable_vectors() admits. Rounds end when under `settled` of the neighbours change.
 
     Equal vectors share one node, shorter vectors are filled with zeros, and other columns are ignored.
