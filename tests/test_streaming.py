@@ -123,7 +123,8 @@ def test_a_batch_matches_against_no_more_rows_as_history_grows(arriving, output,
     with patch.object(module, "null_safe_join", watched):
         for day in range(1, 9):
             job(arriving("atenciones", [batch(day)]), output)
-    assert scans == [22] * 7
+    # Only the last day is read: its 22 visits and, among the bookings, its 2 reversals.
+    assert scans == [22, *[24 if module is visits else 22] * 6]
 
 
 def test_a_ledger_is_compacted_and_survives_replays(spark, tmp_path):
