@@ -22,7 +22,6 @@ from carelake.llm.arrays import flattened, look_up, parcels, ranges, runs, scram
 from carelake.llm.embeddings import padded, usable_vectors
 from carelake.llm.tiles import tiled
 from carelake.operators.ranking import top_per_key
-from carelake.operators.sizing import shuffle_partitions
 from carelake.sources.scratch import materialize
 
 # A node's best neighbours so far, best first, and whether each entered in the last step.
@@ -81,7 +80,7 @@ def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: i
     asked = usable_vectors(queries).select(F.col("vec_id").alias("node"), padded(graph.width))
     wanted = _with_floors(_entry_nodes(graph, asked), None, beam)
     beams = _merged(_score_candidates(wanted, graph.nodes, beam, blocks), None, beam, blocks)
-    while _count_fresh(beams):
+    while not beams.where(F.array_contains("fresh", True)).isEmpty():
         newcomers = beams.selectExpr("node AS query", "explode(filter(neighbours, (n, i) -> fresh[i])) AS node")
         reached = newcomers.join(graph.links, "node").groupBy(F.col("query").alias("node"))
         reached = reached.agg(F.flatten(F.collect_list("links")).alias("candidates"))
@@ -96,7 +95,7 @@ def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: i
 
 
 def _blocks(nodes: DataFrame, size: int) -> int:
-    return max(size // _BLOCK_NODES, shuffle_partitions(nodes))
+    return max(size // _BLOCK_NODES, 2 * nodes.sparkSession.sparkContext.defaultParallelism)
 
 
 def _hashed(column: str, parts: int, seed: int = 0) -> Column:
