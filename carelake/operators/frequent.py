@@ -1,6 +1,5 @@
 """Frequent keys in one pass, from a summary of bounded size per task."""
 
-import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -14,18 +13,20 @@ from carelake.sources.scratch import materialize
 def frequent_keys(rows: DataFrame, key: str, share: float, error: float) -> DataFrame:
     """Every non-null key with at least `share` of the rows, with an `estimate` of its count and the exact `total`.
 
-    A task keeps at most 1 / `error` counters however many rows it reads (Misra and Gries, 1982). An estimate is
-    therefore short by under `error` of the total, and no key below `share - error` is returned.
+    After each batch, a task forgets the keys that cannot hold `error` of the rows it has read, which leaves a small
+    multiple of 1 / `error` (Manku and Motwani, 2002). An estimate is therefore short by under `error` of the total, and
+    no key below `share - error` is returned.
     """
-    counters = math.ceil(1 / error)
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary = []
+        summary, seen = [], 0
         for batch in batches:
             counts = pa.RecordBatch.from_struct_array(batch[key].value_counts())
-            summary = _reduced(pa.Table.from_batches([*summary, counts]), counters).to_batches()
+            arrivals = counts.append_column("missed", pa.repeat(error * seen, len(counts)))
+            seen += len(batch)
+            summary = _reaching(pa.Table.from_batches([*summary, arrivals]), error * seen).to_batches()
             yield pa.record_batch([[None], [len(batch)]], counts.schema)
-        yield from summary
+        yield from (counts.drop_columns("missed") for counts in summary)
 
     keys = rows.select(key).dropna()
     summaries = keys.mapInArrow(summarise, f"values {keys.dtypes[0][1]}, counts bigint")
@@ -36,9 +37,8 @@ def frequent_keys(rows: DataFrame, key: str, share: float, error: float) -> Data
     return frequent.withColumn("total", F.lit(total).cast("bigint"))
 
 
-def _reduced(counts: pa.Table, counters: int) -> pa.Table:
-    """Sum by key, and take the same amount off every sum so that at most `counters` remain."""
-    sums = counts.group_by("values", use_threads=False).aggregate([("counts", "sum")])
-    sums = sums.sort_by([("counts_sum", "descending")])
-    rest = pc.subtract(sums["counts_sum"], sums["counts_sum"][counters] if len(sums) > counters else 0)
-    return pa.table([sums["values"], rest], schema=counts.schema).filter(pc.greater(rest, 0))
+def _reaching(counts: pa.Table, limit: float) -> pa.Table:
+    """The summed counts of the keys that reach the limit, given the rows that may have been `missed` before."""
+    sums = counts.group_by("values", use_threads=False).aggregate([("counts", "sum"), ("missed", "min")])
+    sums = sums.select(["values", "counts_sum", "missed_min"]).rename_columns(counts.column_names)
+    return sums.filter(pc.greater_equal(pc.add(sums["counts"], sums["missed"]), limit))
