@@ -42,6 +42,11 @@ class LogFrequencyFilter:
         return _LEVEL_COUNTS[levels]
 
 
+def quantised(counts: np.ndarray) -> np.ndarray:
+    """What the filter answers for these counts, barring false positives."""
+    return _LEVEL_COUNTS[np.searchsorted(_LEVEL_FLOORS, counts, "right")]
+
+
 def build_slice(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The words of a slice that holds these distinct keys, sized so that about 0.5% of absent keys seem present."""
     levels = np.searchsorted(_LEVEL_FLOORS, counts, "right")

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from carelake.llm import queries
-from carelake.llm.bloom import LogFrequencyFilter, build_slice
+from carelake.llm.bloom import LogFrequencyFilter, build_slice, quantised
 from carelake.llm.ngram_model import count_words, fit_ngram_model, score_documents, unigram_baseline
 from tests.llm.corpus import documents, prose
 from tests.support import assert_same_table, rows_of
@@ -69,7 +69,7 @@ def test_nothing_to_learn_from(spark):
     assert rows_of(scored, "n_tokens", "n_known", "base_score", "score") == [(3, 0, 0.0, 0.0)]
 
 
-def test_the_sample_corpus_scores_as_with_exact_counts(spark, data_dirs):
+def test_the_sample_corpus_scores_as_with_a_table_of_counts(spark, data_dirs):
     texts = dict(rows_of(queries.load_corpus_table(spark, data_dirs["sf0.001"], "documents"), "doc_id", "text"))
     found = queries.lm_scores(spark, data_dirs["sf0.001"]).collect()
     training = [tokens(texts[row.doc_id]) for row in found if not row.held_out]
@@ -78,12 +78,17 @@ def test_the_sample_corpus_scores_as_with_exact_counts(spark, data_dirs):
     total = words.total() + 0.5 * (len(words) + 1)
 
     def probability(before, token):
-        weight = 0.5 * words[before] / (words[before] + 20)
-        return weight * pairs[before, token] / max(words[before], 1) + (1 - weight) * (words[token] + 0.5) / total
+        context, word, pair = quantised([words[before], words[token], pairs[before, token]])
+        weight = 0.5 * context / (context + 20)
+        return weight * pair / max(context, 1) + (1 - weight) * (word + 0.5) / total
 
     assert len(found) == len(texts)
+    excesses = []
     for row in found:
         text = tokens(texts[row.doc_id])
         assert (row.n_tokens, row.n_known, row.base_score) == plain_baseline(texts[row.doc_id], words)
         assert row.train_tokens == words.total()
-        assert row.score == pytest.approx(sum(map(math.log10, map(probability, [None, *text], text))), rel=0.03, abs=4)
+        expected = sum(map(math.log10, map(probability, [None, *text], text)))
+        assert row.score == pytest.approx(expected, rel=0.03, abs=4)
+        excesses.append(abs(row.score / expected - 1))
+    assert np.median(excesses) < 0.001
