@@ -1,7 +1,7 @@
 """Finding toxic passages by maximum-scoring segment search, and scoring documents by them.
 
 1. Each token scores its log-odds between toxic and clean examples under Dirichlet priors (Monroe et al., 2008), less a
-   small drift, so that ordinary text runs downhill.
+   small drift, so that ordinary text runs downhill. A rare word's prior comes from the words that share its stem.
 2. One linear scan finds every maximal-scoring segment of a text (Ruzzo and Tompa, 1999).
 3. In clean text of n tokens, about K n exp(-lambda S) segments reach a score S (Karlin and Altschul, 1990). K and
    lambda are fitted on clean examples, which gives every passage a p-value that allows for the length of its text.
@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -24,8 +24,9 @@ from carelake.operators.workers import broadcast_model
 from carelake.sources.scratch import materialize, scratch_scope
 
 _WORD = re.compile(r"\w+")
-_STEM_BYTES = (4, 5, 6)
-_PRIOR_COUNT = 20
+_STEM_MASKS = [256**size - 1 for size in (4, 5, 6)]
+# The weight of a prior, in examples: that of the whole corpus, and that of a stem. No word lends its stem more.
+_CORPUS_PRIOR, _STEM_PRIOR = 20, 2
 _DRIFT = 0.05
 _MIN_PASSAGE_SCORE = 0.5
 _SIGNIFICANCE = 0.05
@@ -41,7 +42,7 @@ Segment = tuple[int, int, float]
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted features with their log-odds, the extreme-value law of clean text, and the logistic curve."""
+    """Sorted words and stems with their log-odds, the extreme-value law of clean text, and the logistic curve."""
 
     features: np.ndarray
     log_odds: np.ndarray
@@ -50,9 +51,10 @@ class ToxicityModel:
     curve: tuple[float, float] = _PRIOR_CURVE
 
     def segments(self, text: str) -> tuple[int, list[Segment]]:
-        """The number of tokens, and the segments that score enough to be tested. A token scores its worst feature."""
-        features = _features(text)
-        scores = look_up(self.features, self.log_odds, features.ravel(), 0).reshape(features.shape).max(axis=0)
+        """The number of tokens, and the segments that score enough to be tested. Unlisted words score by stem."""
+        words, openings = _tokens(text)
+        by_stem = np.max([look_up(self.features, self.log_odds, openings & mask, 0) for mask in _STEM_MASKS], axis=0)
+        scores = look_up(self.features, self.log_odds, words, by_stem)
         return len(scores), [found for found in maximal_segments(scores - _DRIFT) if found[2] >= _MIN_PASSAGE_SCORE]
 
     def log_p_values(self, n_tokens: int, scores: list[float]) -> np.ndarray:
@@ -77,9 +79,9 @@ def fit_toxicity_model(
     examples = documents.select("doc_id", text_bytes().alias("text")).join(F.broadcast(sample), "doc_id")
     examples = examples.join(F.broadcast(_one_of_each_family(examples)), "doc_id", "left_semi")
     calibrates = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(_CALIBRATION_FOLDS)) == 0
-    counts = _feature_counts(examples.where(~calibrates))
+    counts = _word_counts(examples.where(~calibrates))
     calibrated = _calibrated(_fit_log_odds(counts, max_features), examples.where(calibrates))
-    final = _fit_log_odds(_summed(counts.union(_feature_counts(examples.where(calibrates)))), max_features)
+    final = _fit_log_odds(_summed(counts.union(_word_counts(examples.where(calibrates)))), max_features)
     return replace(calibrated, features=final.features, log_odds=final.log_odds)
 
 
@@ -118,11 +120,10 @@ def maximal_segments(scores: np.ndarray) -> list[Segment]:
     return [(start, stop, high - low) for start, stop, low, high, _ in found]
 
 
-def _features(text: str) -> np.ndarray:
-    """A column for each token: its hash, and its first bytes, by which unseen forms of a word are recognised."""
+def _tokens(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's hash, and its first eight bytes, from which its stems are cut."""
     words = " ".join(_WORD.findall(text)).lower().encode().split()
-    openings = np.array(words, "S8").view("<i8")
-    return np.stack([word_hashes(words), *(openings & (256**size - 1) for size in _STEM_BYTES)])
+    return word_hashes(words), np.array(words, "S8").view("<i8")
 
 
 def _one_of_each_family(examples: DataFrame) -> DataFrame:
@@ -143,43 +144,58 @@ def _min_hashes(text: bytes) -> np.ndarray:
     return scramble(shingles + np.arange(_SIGNATURES, dtype=np.uint64)[:, None]).min(axis=1).view(np.int64)
 
 
-def _feature_counts(examples: DataFrame) -> DataFrame:
-    """How many `toxic` and how many `clean` examples have each `feature`."""
+def _word_counts(examples: DataFrame) -> DataFrame:
+    """Each `word` with its `opening`, and how many `toxic` and how many `clean` examples have it."""
+
+    def vocabulary(toxic: bool, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        words, openings = _tokens(text.decode(errors="replace"))
+        words, firsts = np.unique(words, return_index=True)
+        return words, openings[firsts], np.full(len(words), toxic)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(each(batch["toxic"]), each(batch["text"])))
-        present = ((toxic, np.unique_counts(_features(text.decode(errors="replace")))[0]) for toxic, text in rows)
-        for parcel in parcels(present, lambda example: len(example[1]), _COUNTED_AT_ONCE):
-            toxic, found = zip(*parcel)
-            features, feature_of, n = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
-            n_toxic = np.bincount(feature_of[np.repeat(toxic, list(map(len, found)))], minlength=len(features))
-            yield pa.record_batch({"feature": features, "toxic": n_toxic, "clean": n - n_toxic})
+        found = (vocabulary(*row) for batch in batches for row in zip(each(batch["toxic"]), each(batch["text"])))
+        for parcel in parcels(found, lambda example: len(example[0]), _COUNTED_AT_ONCE):
+            words, openings, is_toxic = map(np.concatenate, zip(*parcel))
+            words, firsts, word_of, total = np.unique_all(words)
+            toxic = np.bincount(word_of[is_toxic], minlength=len(words))
+            yield pa.record_batch({"word": words, "opening": openings[firsts], "toxic": toxic, "clean": total - toxic})
 
-    return _summed(examples.mapInArrow(count, "feature bigint, toxic bigint, clean bigint"))
+    return _summed(examples.mapInArrow(count, "word bigint, opening bigint, toxic bigint, clean bigint"))
 
 
 def _summed(counts: DataFrame) -> DataFrame:
-    return materialize(counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
+    sums = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
+    return materialize(counts.groupBy("word", "opening").agg(*sums))
 
 
 def _fit_log_odds(counts: DataFrame, max_features: int) -> ToxicityModel:
-    """Keep the features that lean toxic beyond what chance gives among so many."""
-    all_toxic, all_clean, n_features = counts.agg(F.sum("toxic"), F.sum("clean"), F.count("*")).first()
+    """Keep the words and stems that lean toxic beyond what chance gives among so many, and the words of those stems."""
+    all_toxic, all_clean, n_words = counts.agg(F.sum("toxic"), F.sum("clean"), F.count("*")).first()
     if not all_toxic or not all_clean:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0))
+    toxic, clean, share = F.col("toxic"), F.col("clean"), all_toxic / (all_toxic + all_clean)
+
+    def log_odds(prior_odds: Column, weight: int) -> Column:
+        unit = weight / (share * prior_odds + 1 - share)
+        return F.log((toxic / share + unit * prior_odds) / (clean / (1 - share) + unit))
 
-    # Each class's prior is in proportion to its size, so a feature without evidence has log-odds 0.
-    share = all_toxic / (all_toxic + all_clean)
-    toxic, clean = F.col("toxic"), F.col("clean")
-    log_odds = F.log((toxic / share + _PRIOR_COUNT) / (clean / (1 - share) + _PRIOR_COUNT))
-    log_likelihood_ratio = sum(
+    evidence = sum(
         F.when(n > 0, n * F.log(n / (toxic + clean) / expected)).otherwise(0)
         for n, expected in ((toxic, share), (clean, 1 - share))
     )
-    leaning = counts.select("feature", log_odds.alias("log_odds"), log_likelihood_ratio.alias("evidence"))
-    beyond_chance = leaning.where((F.col("log_odds") > _DRIFT) & (F.col("evidence") > float(np.log(n_features))))
-    kept = beyond_chance.orderBy(F.desc("evidence"), "feature").limit(max_features).toArrow().sort_by("feature")
-    return ToxicityModel(kept["feature"].to_numpy(), kept["log_odds"].to_numpy())
+    leaning = log_odds(F.lit(1), _CORPUS_PRIOR)
+    beyond_chance = F.when((leaning > _DRIFT) & (evidence > float(np.log(n_words))), leaning)
+
+    stemmed = counts.withColumn("stem", F.explode(F.array(*map(F.col("opening").bitwiseAND, _STEM_MASKS))))
+    lent = F.least(_STEM_PRIOR / (toxic + clean), F.lit(1))
+    stems = stemmed.groupBy("stem").agg(F.sum(toxic * lent).alias("toxic"), F.sum(clean * lent).alias("clean"))
+    stems = materialize(stems.select("stem", beyond_chance.alias("log_odds"), evidence.alias("evidence")).dropna())
+    inherited = stemmed.join(stems, "stem").groupBy("word", "toxic", "clean").agg(F.max("log_odds").alias("prior"))
+    by_stem = inherited.select("word", F.least(log_odds(F.exp("prior"), _STEM_PRIOR), "prior"), evidence)
+    listed = stems.union(by_stem).union(counts.select("word", beyond_chance, evidence).toDF(*stems.columns).dropna())
+    best = listed.groupBy(F.col("stem").alias("feature")).agg(F.max("log_odds"), F.max("evidence").alias("evidence"))
+    kept = best.orderBy(F.desc("evidence"), "feature").limit(max_features).toArrow().sort_by("feature")
+    return ToxicityModel(kept[0].to_numpy(), kept[1].to_numpy())
 
 
 def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:

@@ -13,7 +13,7 @@ from tests.support import frame, rows_of
 
 LABELS = "doc_id bigint, toxic int"
 # Insults made up for the test.
-INSULTS = ["grumbler", "grumbling", "blotwort", "snargle"]
+INSULTS = ["grumbler", "grumbling", "grumbles", "blotwort", "snargle"]
 
 
 def plain_segments(scores, start, stop):
