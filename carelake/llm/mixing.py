@@ -80,19 +80,21 @@ def plan_mix(measured: DataFrame, sources: DataFrame, seed: int = 0) -> DataFram
     return planned.withColumn("taken", F.col("size") * F.size("moments"))
 
 
-def training_order(plan: DataFrame) -> DataFrame:
-    """One row for each time that the plan takes a document, with its `moment` and its `position` from 1."""
-    draws = plan.select("doc_id", "source", "text_hash", "size", F.explode("moments").alias("moment"))
+def training_order(plan: DataFrame, *carried: str) -> DataFrame:
+    """One row for each time that the plan takes a document, with its `moment` and its `position` from 1.
+
+    Equal moments go by source and id. `carried` names further columns of the plan to keep.
+    """
+    draws = plan.select("doc_id", "source", "text_hash", *carried, F.explode("moments").alias("moment"))
     return number_rows(draws, ["moment", "source", "doc_id", "text_hash"], "position")
 
 
 def with_positions(plan: DataFrame) -> DataFrame:
-    """Add to every row of a plan the ascending training `positions` of its document."""
-    plan = materialize(plan)
-    positions = training_order(plan).groupBy(_document()).agg(F.sort_array(F.collect_list("position")))
-    return plan.select("*", _document()).join(positions.toDF("document", "positions"), "document", "left").select(
-        *plan.columns, F.coalesce("positions", F.array()).alias("positions")
-    )
+    """Add to every row of a plan its ascending training `positions`."""
+    rows = materialize(plan.withColumn("row", F.monotonically_increasing_id()))
+    ascending = F.sort_array(F.collect_list("position")).alias("positions")
+    positioned = rows.join(training_order(rows, "row").groupBy("row").agg(ascending), "row", "left")
+    return positioned.select(*plan.columns, F.coalesce("positions", F.array()).alias("positions"))
 
 
 def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:

@@ -92,7 +92,8 @@ def assign_sequences(pieces: DataFrame, plan: SequencePlan) -> DataFrame:
     """
     piece = F.struct(*(quoted(name) for name in pieces.columns if name not in ("sequence_id", "offset")))
     sized = pieces.select(piece.alias("piece"), _size(plan.max_length, plan.classes).alias("size"))
-    ranked = shuffled_offsets(sized, "size", F.xxhash64("piece.doc_id", "piece.start"), F.lit(1), "rank")
+    draw = F.xxhash64("piece.doc_id", "piece.start", "piece.length")
+    ranked = shuffled_offsets(sized, "size", draw, F.lit(1), "rank")
     # The number of length classes bounds the patterns, and so the size of this table.
     slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(plan)))
     slotted = ranked.join(slots, "size").where("rank >= first_rank AND rank < end_rank")

@@ -123,16 +123,12 @@ def capture_index(records: DataFrame) -> DataFrame:
     """
     index = materialize(records.withColumn("payload_bytes", F.length("payload").cast("bigint")).drop("payload"))
     responses = index.where("record_type = 'response'").selectExpr(
-        "record_id AS refers_to_record", "page_id AS refers_to", "payload_bytes AS original_bytes"
-    )
-    return index.join(materialize(responses.distinct()), "refers_to_record", "left").selectExpr(
-        "page_id",
-        "if(record_type = 'revisit', original_bytes, payload_bytes) AS payload_bytes",
-        "payload_digest",
-        "record_type",
-        "refers_to",
-        "url",
+        "record_id AS refers_to_record", "page_id AS refers_to", "payload_bytes"
     )
+    revisits = index.where("record_type = 'revisit'").drop("payload_bytes")
+    followed = revisits.join(materialize(responses.distinct()), "refers_to_record", "left")
+    captures = followed.unionByName(index.where("record_type <> 'revisit'"), allowMissingColumns=True)
+    return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
 
 
 def parse_archive(path: str, content: memoryview) -> Iterator[dict]:
