@@ -81,6 +81,7 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter gets `und` and 0, as does every text if the model knows no language. Ties go
     to the first language. Other columns pass through, except that ones with these two names are replaced.
+    Repeated rows each get their result, and an empty table stays empty.
     """
     shared = broadcast_model(documents.sparkSession, model)
 

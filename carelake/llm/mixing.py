@@ -20,7 +20,7 @@ from carelake.sources.scratch import materialize
 
 
 def measure_documents(documents: DataFrame) -> DataFrame:
-    """Each row's `doc_id`, `source`, `text_hash` and `size` in words, 0 for a null text. Planning needs no more."""
+    """Each row's `doc_id`, `source`, `text_hash` and `size` in words, 0 for a null text. Other columns go."""
     measures = F.xxhash64("text").alias("text_hash"), word_count().alias("size")
     return materialize(documents.select("doc_id", "source", *measures))
 
@@ -63,7 +63,8 @@ def plan_mix(measured: DataFrame, sources: DataFrame, seed: int = 0) -> DataFram
     hash and repeated epoch after epoch. They are taken whole, for as long as that brings the source nearer its target.
 
     Every row is returned, and repeated rows are separate documents. Nothing is taken of a document without words or
-    of a source that is not listed. The plan does not depend on partitioning, so reruns agree.
+    of a source that is not listed. The plan does not depend on partitioning, so reruns agree. A null id is like any
+    other, and an empty table gives an empty plan.
     """
     draw = F.xxhash64("doc_id", "text_hash", F.lit(seed))
     streams = shuffled_offsets(measured, "source", draw, F.col("size"), "words_before")

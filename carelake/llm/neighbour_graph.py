@@ -74,7 +74,8 @@ def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: i
     """Each query's `k` nearest found: `query_id`, `rank` from 1, `vec_id`, and the exact inner product `score`.
 
     Queries have a `vec_id` and an `embedding` too, and never find the row of their own id. Ties go to the smaller id.
-    Queries that usable_vectors() leaves out have no rows. A wider `beam` finds more of the true neighbours.
+    Queries that usable_vectors() leaves out have no rows, nor has any query if the graph is empty. A repeated query is
+    answered once. A wider `beam` finds more of the true neighbours.
     """
     beam, blocks = max(beam, k + 1), _blocks(graph.nodes, graph.size)
     asked = usable_vectors(queries).select(F.col("vec_id").alias("node"), padded(graph.width))

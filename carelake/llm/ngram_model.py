@@ -94,7 +94,7 @@ def score_documents(documents: DataFrame, model: NgramModel, max_broadcast_bytes
     """Add to every row the `score`: the log10 probability of its whole `text`, interpolated over all orders.
 
     Other columns pass through, except that one of that name is replaced. Scores are the same whether or not the filter
-    is within `max_broadcast_bytes`.
+    is within `max_broadcast_bytes`. A null text is empty, repeated rows score alike, and an empty table stays empty.
     """
     if (model.slices.agg(F.sum("n_words")).first()[0] or 0) * 8 > max_broadcast_bytes:
         return _score_at_slices(documents, model)

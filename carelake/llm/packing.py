@@ -42,7 +42,7 @@ def tokenize_documents(documents: DataFrame, tokenizer_path: str, end_id: int, m
 
     A piece has its `doc_id`, `start`, `length`, its document's `doc_tokens`, and its `ids` as little-endian unsigned
     32-bit integers. A null text is empty and so has one token. Repeated rows are separate documents, a null id is
-    returned as it is, and other columns are ignored.
+    returned as it is, other columns are ignored, and an empty table gives no pieces.
     """
     spark = documents.sparkSession
     definition = spark.sparkContext.broadcast(FileSystem(spark, tokenizer_path).read_text(tokenizer_path))
@@ -88,7 +88,8 @@ def plan_sequences(
 def assign_sequences(pieces: DataFrame, plan: SequencePlan) -> DataFrame:
     """Add to the planned pieces their `sequence_id` and their `offset` in that sequence, both gapless from 0.
 
-    Reruns agree. Other columns pass through, except that ones with these two names are replaced.
+    Pieces of one size are ranked by a hash, so reruns agree. Repeated pieces each get a place. Other columns pass
+    through, except that ones with these two names are replaced.
     """
     piece = F.struct(*(quoted(name) for name in pieces.columns if name not in ("sequence_id", "offset")))
     sized = pieces.select(piece.alias("piece"), _size(plan.max_length, plan.classes).alias("size"))

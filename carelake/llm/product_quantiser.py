@@ -89,7 +89,8 @@ def near_duplicate_vectors(
     Two ids link if their `label` is equal and not null, and the cosine of their embeddings is `min_cosine` or more.
     Rows that usable_vectors() leaves out link with nothing and are kept. Repeated rows count as one vector and are all
     returned, shorter vectors are filled with zeros, and other columns are ignored. The quantiser is fitted on at most
-    `settings.sample_size` vectors, which allows an eighth as many lists; every vector is indexed.
+    `settings.sample_size` vectors, which allows an eighth as many lists; every vector is indexed. An empty table
+    stays empty.
     """
     vectors = usable_vectors(embeddings.where("label IS NOT NULL"), "label")
     equal = vectors.groupBy("label", "vector")

@@ -40,6 +40,7 @@ def simhash_groups(documents: DataFrame, shingle_words: int = 4, max_distance: i
     Texts link when their fingerprints differ in at most `max_distance` bits. A text of fewer words than a shingle is
     one shingle; a null or blank one has fingerprint 0 and links like any other. Repeated rows are all returned.
     Rows with a null id link too, and a group of only such rows has a null `component_id`. Other columns are ignored.
+    Texts of any length are hashed whole, a tied vote leaves a bit unset, and an empty table stays empty.
     """
     return _grouped(documents, shingle_words, max_distance).select("doc_id", "fingerprint", "component_id")
 

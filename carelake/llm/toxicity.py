@@ -90,6 +90,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A passage has its characters [start, stop), its `log_odds` and its `p_value`. A null or empty text has none and gets
     the lowest score. Other columns pass through, except that ones with these two names are replaced.
+    Texts of any length are scanned whole, repeated rows score alike, and an empty table stays empty.
     """
     shared = broadcast_model(documents.sparkSession, model)
 

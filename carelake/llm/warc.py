@@ -68,7 +68,7 @@ def write_archives(
     Of equal payloads of at least `min_revisit_bytes`, the page with the smallest id is the response and the others
     revisit it. Null html is an empty payload, and a null or empty URL is `about:blank`. Repeated rows are all written,
     and a page with a null id is always a response. Other columns are ignored. An archive is closed after
-    `archive_bytes` of uncompressed records.
+    `archive_bytes` of uncompressed records, but no record is cut, however long. An empty table gives no records.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     records = pages.selectExpr("page_id", "url", "coalesce(binary(html), X'') AS payload").selectExpr(
