@@ -71,8 +71,8 @@ def fit_toxicity_model(
     """Learn from the whole `text` of the documents whose `doc_id` has a label `toxic` of 0 or 1.
 
     At most `max_examples` labels are used, chosen by hash, and `max_features` bounds the model. Labels with a null are
-    ignored, an id with both labels is toxic, and copies and near copies count as one example. Calibration scores a quarter
-    of the examples by the log-odds of the others. Without examples of both kinds, the model finds no passage.
+    ignored, an id with both labels is toxic, and copies and near copies count as one example. Calibration scores a
+    quarter of the examples by the log-odds of the others. Without examples of both kinds, the model finds no passage.
     """
     known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.expr("max(int(toxic)) > 0"))
     sample = materialize(known.toDF("doc_id", "toxic").orderBy(F.xxhash64("doc_id")).limit(max_examples))
