@@ -48,13 +48,21 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], rows_per_s
 
     Adaptive execution judges skew by input size and misses keys whose output explodes. Here the left rows of
     a crowded key are dealt into salts and its right rows are copied to each. Pass the smaller side as `left`.
+    Exact repeats of a left row, which no hash can tell apart, are counted and their count is dealt out.
     """
     heavy = heavy_keys(left, on, rows_per_salt)
     if heavy is None:
         return left.join(right, list(on))
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = heavy.selectExpr(*on, f"least(ceil(count / {rows_per_salt}), {tasks}) AS _salts")
-    count = F.coalesce("_salts", F.lit(1))
-    dealt = left.join(salts, list(on), "left").withColumn("_salt", F.pmod(F.xxhash64(*left.columns), count))
-    copied = right.join(salts, list(on), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
-    return dealt.drop("_salts").join(copied.drop("_salts"), [*on, "_salt"]).drop("_salt")
+    crowded = left.join(salts, list(on)).groupBy(*left.columns, "_salts").agg(F.count("*").alias("_rows"))
+    dealt = crowded.selectExpr("*", "explode(sequence(0, least(_rows, _salts) - 1)) AS _turn").select(
+        *left.columns,
+        ((F.pmod(F.xxhash64(*left.columns), "_salts") + F.col("_turn")) % F.col("_salts")).alias("_salt"),
+        F.expr("int((_rows - _turn - 1) div _salts + 1) AS _repeats"),
+    )
+    others = left.join(salts, list(on), "left_anti").withColumns({"_salt": F.lit(0), "_repeats": F.lit(1)})
+    every_salt = F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
+    copied = right.join(salts, list(on), "left").withColumn("_salt", every_salt).drop("_salts")
+    pairs = dealt.unionByName(others).join(copied, [*on, "_salt"])
+    return pairs.withColumn("_repeats", F.expr("explode(array_repeat(0, _repeats))")).drop("_salt", "_repeats")
