@@ -79,6 +79,39 @@ def identify_physicians(facts: DataFrame, min_share: float = 0.3, min_visits: in
     )
 
 
+def match_register(facts: DataFrame, register: DataFrame) -> DataFrame:
+    """Every visit with its physician's registration number `id_medico`, and the `basis` on which it was found.
+
+    A unified name that one registered person has settles it (`name`). Those visits also show which specialties see
+    each diagnosis, and among namesakes the one whose specialty sees the visit's diagnosis most is taken (`specialty`).
+    Otherwise the number is null: the visit is `ambiguous` between namesakes, `unregistered` or `unnamed`.
+    """
+    people = register.groupBy(physician_name(F.col("nombre")).alias("physician"), "especialidad")
+    people = people.agg(F.min("id_medico").alias("id_medico"), F.count("*").alias("people"))
+    people = materialize(people.withColumn("namesakes", F.sum("people").over(Window.partitionBy("physician"))))
+    named = facts.join(_spellings(facts).select("medico", "physician"), "medico", "left")
+    cases = materialize(named.where(is_known("diagnostico")).groupBy("physician", "diagnostico").count())
+
+    candidates = cases.join(people, "physician")
+    seen = candidates.where("namesakes = 1").groupBy("especialidad", "diagnostico").agg(F.sum("count").alias("seen"))
+    weighed = lookup(candidates.where("namesakes > 1"), seen, ["especialidad", "diagnostico"], "inner")
+    place = F.rank().over(Window.partitionBy("physician", "diagnostico").orderBy(F.desc("seen")))
+    leaders = weighed.withColumn("place", place).where("place = 1").groupBy("physician", "diagnostico")
+    by_specialty = leaders.agg(F.expr("if(sum(people) = 1, min(id_medico), NULL) AS by_specialty"))
+    by_name = people.groupBy("physician", "namesakes").agg(F.min("id_medico").alias("by_name"))
+    return lookup(lookup(named, by_name, ["physician"]), by_specialty, ["physician", "diagnostico"]).selectExpr(
+        "id_atencion",
+        "medico",
+        "diagnostico",
+        "if(namesakes = 1, by_name, by_specialty) AS id_medico",
+        """CASE WHEN physician IS NULL THEN 'unnamed'
+                WHEN namesakes IS NULL THEN 'unregistered'
+                WHEN namesakes = 1 THEN 'name'
+                WHEN by_specialty IS NULL THEN 'ambiguous'
+                ELSE 'specialty' END AS basis""",
+    )
+
+
 def _spellings(facts: DataFrame) -> DataFrame:
     """Each raw spelling with its unified name, which is thus computed once per spelling and not per visit."""
     spellings = facts.where(is_known("medico")).groupBy("medico")

@@ -120,6 +120,11 @@ def physician_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     return physicians.identify_physicians(_visits(spark, data_dir))
 
 
+def physician_registration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every visit with the registration number of its physician, where name and diagnosis settle it."""
+    return physicians.match_register(_visits(spark, data_dir), load_table(spark, data_dir, "medicos"))
+
+
 def app_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's app sessions, separated by half an hour of silence."""
     return app_activity.app_sessions(_events(spark, data_dir))

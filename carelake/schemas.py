@@ -58,6 +58,7 @@ PROCEDURE_CATALOGUE: Schema = {
     "vigente_desde": "date",
     "vigente_hasta": "date",
 }
+PHYSICIAN_REGISTER: Schema = {"id_medico": "bigint", "nombre": "string", "especialidad": "string"}
 
 FOLDER_LISTING: Schema = {"ruta": "string", "contenido": "binary", "modificado": "timestamp"}
 PASSAGES: Schema = {
@@ -84,6 +85,7 @@ TABLES: dict[str, Schema] = {
     "fct_eventos_app": EVENT_FACTS,
     "kpi_table": DAILY_BILLING,
     "catalogo_cups": PROCEDURE_CATALOGUE,
+    "medicos": PHYSICIAN_REGISTER,
     "kb_archivos": FOLDER_LISTING,
     "kb_indice": PASSAGES,
     "preguntas": QUESTIONS | {"fecha_pregunta": "timestamp"},

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from carelake.analytics import audience, physicians, queries
-from carelake.schemas import VISIT_FACTS
+from carelake.schemas import PHYSICIAN_REGISTER, VISIT_FACTS
 from carelake.sources.tables import load_table
 from tests.support import frame, rows_of, run_sql
 
@@ -91,3 +91,23 @@ def test_namesakes_in_different_specialties_are_told_apart(spark):
     renamed = [row | {"codigo_cups": row["codigo_cups"][::-1]} for row in rows if "codigo_cups" in row]
     again = physicians.identify_physicians(frame(spark, VISIT_FACTS, renamed)).toPandas()
     assert set(zip(again.id_atencion, again.physician_id)) <= set(zip(identified.id_atencion, identified.physician_id))
+
+
+def test_visits_are_matched_to_the_register_by_name_and_then_by_specialty(spark):
+    # Made-up physicians and diagnoses.
+    register = [(1, "Ana Ruiz", "heart"), (2, "Luis Paz", "skin"), (3, " EVA GÓMEZ", "heart"), (4, "Eva Gomez", "skin")]
+    register += [(5, "Noa Gil", "skin"), (6, "Noa Gil", "skin"), (7, None, None)]
+    visits = [
+        ("Dra. Ana Ruiz", "H1", 1, "name"),
+        ("ana ruiz", None, 1, "name"),
+        ("Dr. Luis Paz", "S1", 2, "name"),
+        ("Eva Gómez", "H1", 3, "specialty"),
+        ("Eva Gómez", "S1", 4, "specialty"),
+        ("Eva Gómez", "X9", None, "ambiguous"),
+        ("Noa Gil", "S1", None, "ambiguous"),
+        ("Nadie", "H1", None, "unregistered"),
+        ("ERROR_JSON", "ERROR_JSON", None, "unnamed"),
+    ]
+    facts = [{"id_atencion": n, "medico": visit[0], "diagnostico": visit[1]} for n, visit in enumerate(visits)]
+    matched = physicians.match_register(frame(spark, VISIT_FACTS, facts), frame(spark, PHYSICIAN_REGISTER, register))
+    assert rows_of(matched) == [(n, *visit) for n, visit in enumerate(visits)]
