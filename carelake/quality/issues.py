@@ -5,7 +5,6 @@ anything twice.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 CRITICAL_ERRORS = "critical_errors"
 CLEANUPS_DOCUMENT = "cleanups_document"

@@ -90,7 +90,8 @@ def test_the_gate_and_both_distance_limits(spark):
     ]
     pairs = [(n, 1, case[1], 1) for n, case in enumerate(cases)]
     pairs = frame(spark, "id_pregunta bigint, id_fragmento bigint, distance double, knn_rank int", pairs)
-    lexicon = Lexicon.from_table(frame(spark, LEXICON, [("copago", "copago", "dominio"), ("futbol", "futbol", "ruido")]))
+    forms = [("copago", "copago", "dominio"), ("futbol", "futbol", "ruido")]
+    lexicon = Lexicon.from_table(frame(spark, LEXICON, forms))
     passages = frame(spark, PASSAGES, [(1, "manual.md", "El copago se paga en caja.", None, None)])
     questions = frame(spark, QUESTIONS, [{"id_pregunta": n, "pregunta": case[0]} for n, case in enumerate(cases)])
     answers = Retriever(passages, lexicon, search=lambda *_: pairs).answers(questions)
