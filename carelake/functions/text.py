@@ -92,9 +92,10 @@ def repair_mojibake(text: Column) -> Column:
 
 
 def _decompose_and_drop(text: Column, marks: str, compatibility: bool) -> Column:
-    # Spark SQL has no normalisation function, but Spark ships ICU. ASCII texts skip the call.
+    # Spark SQL has no normalisation function, but Spark ships ICU. ASCII texts skip the call, except where Spark
+    # evaluates a repeated expression ahead of its condition, so the call must never be given a null.
     decomposed = F.java_method(
-        F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), text, F.lit(compatibility)
+        F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), F.coalesce(text, F.lit("")), F.lit(compatibility)
     )
     return F.when(F.octet_length(text) > F.length(text), F.regexp_replace(decomposed, marks, "")).otherwise(text)
 
