@@ -1,6 +1,8 @@
 """Small helpers for the work inside tasks: bounded batches and ragged NumPy arrays."""
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
+from operator import or_
 from typing import TypeVar
 
 import numpy as np
@@ -34,12 +36,10 @@ def slices(length: int, step: int) -> Iterator[slice]:
 
 def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The start and length of each run of rows that are equal in all columns."""
-    opens = np.zeros(len(columns[0]), bool)
-    opens[:1] = True
-    for column in columns:
-        opens[1:] |= column[1:] != column[:-1]
-    starts = np.flatnonzero(opens)
-    return starts, np.concatenate([starts[1:], [len(opens)]])[: len(starts)] - starts
+    opens = np.ones(len(columns[0]) + 1, bool)
+    opens[1:-1] = reduce(or_, [column[1:] != column[:-1] for column in columns])
+    (bounds,) = opens.nonzero()
+    return bounds[:-1], bounds[1:] - bounds[:-1]
 
 
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
@@ -54,7 +54,7 @@ def flattened(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray
     return rows, lists.flatten().to_numpy(zero_copy_only=False)
 
 
-def look_up(sorted_keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
+def look_up(sorted_keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float | np.ndarray) -> np.ndarray:
     """The value of each wanted key, or `default` where there is none."""
     if not len(sorted_keys):
         return np.full(len(wanted), default, values.dtype)

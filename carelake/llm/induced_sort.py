@@ -5,7 +5,7 @@ priority queue, as in Bingmann, Fischer and Osipov (2013). A suffix "rises" if i
 "falls" otherwise; a "valley" is a rising suffix after a falling one. Sorted valleys induce the order of the falling
 suffixes, those induce the rising ones, and the valleys themselves are sorted by recursion on a shorter text.
 
-At most a few pages are held in memory. Longer arrays are mapped from disk, and all passes work page by page.
+Arrays of more than a few pages are mapped from disk, and all passes work page by page.
 """
 
 import os
@@ -21,11 +21,14 @@ from carelake.llm.arrays import runs, slices
 
 _UNKNOWN = -1
 _MAX_POP = 1 << 14
+_PAGES_IN_MEMORY = 4
+
+Seeds = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
 class Workspace:
-    """A task's arrays. Those of more than `page` elements spill to nameless files, which vanish with the task."""
+    """A task's arrays. Those of more than a few pages spill to nameless files, which vanish with the task."""
 
     page: int
 
@@ -34,7 +37,7 @@ class Workspace:
         return TemporaryFile(dir=random.choice(os.environ.get("SPARK_LOCAL_DIRS", "").split(",")) or None)
 
     def zeros(self, length: int, dtype: type) -> np.ndarray:
-        if length <= self.page:
+        if length <= _PAGES_IN_MEMORY * self.page:
             return np.zeros(length, dtype)
         with self.file() as file:
             return np.asarray(np.memmap(file, dtype, "w+", shape=length))
@@ -94,18 +97,31 @@ def sort_suffixes(text: np.ndarray, alphabet: int, longest: int, space: Workspac
 
     The text has two or more symbols below `alphabet`, and ends with its only 0.
     """
-    level = _Level(text, alphabet, longest, space)
-    names, n_names = level.name_valleys()
-    if n_names < len(names):
-        order, prefixes = sort_suffixes(names, n_names, longest, space)
-    else:
+    return _sorted_by_induction(_Level(text, alphabet, longest, space), depth=0)
+
+
+def _sorted_by_induction(level: "_Level", depth: int) -> tuple[np.ndarray, np.ndarray]:
+    (names, n_names), longest, space = level.name_valleys(), level.longest, level.space
+    if n_names == len(names):
         order, prefixes = space.zeros(len(names), level.index), space.zeros(len(names), level.index)
         for part in space.pages(len(names)):
             order[names[part]] = np.arange(part.start, part.stop)
+    elif depth and len(names) <= space.page:
+        order, prefixes = _sorted_in_memory(names, longest)
+    else:
+        order, prefixes = _sorted_by_induction(_Level(names, n_names, longest, space), depth + 1)
     return level.induce(level.sorted_valleys(order, prefixes), with_prefixes=True)
 
 
-Seeds = Iterator[tuple[np.ndarray, np.ndarray]]
+def _sorted_in_memory(names: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """The base of the recursion, by prefix doubling. So deep down, the queue would release few suffixes at a time."""
+    ranks, span = names.astype(np.int64), 1
+    while ranks.max() < len(names) - 1:
+        keys = ranks * len(names)
+        keys[:-span] += ranks[span:]
+        ranks, span = np.unique(keys, return_inverse=True)[1], 2 * span
+    order = ranks.argsort()
+    return order, np.append(0, _matching(names, order[:-1], order[1:], np.full(len(names) - 1, longest)))
 
 
 class _Level:
@@ -149,7 +165,7 @@ class _Level:
             numbers = number_at[found // 2]
             lengths = valleys[np.minimum(numbers + 1, len(valleys) - 1)] - found + 1
             compared = np.where(lengths[1:] == lengths[:-1], lengths[1:], 0)
-            is_new = self._matching(found[:-1], found[1:], compared) < lengths[1:]
+            is_new = _matching(self.text, found[:-1], found[1:], compared) < lengths[1:]
             names[numbers[1:]] = name + np.cumsum(is_new)
             name, previous = name + int(is_new.sum()), found[-1:]
         return names, name + 1
@@ -161,7 +177,7 @@ class _Level:
             parting, parting_before = self.valleys[here + prefixes[part]], self.valleys[before + prefixes[part]]
             shared = np.minimum(parting - self.valleys[here], self.longest)
             limits = np.where(here == before, 0, self.longest - shared)
-            yield self.valleys[here], shared + self._matching(parting, parting_before, limits)
+            yield self.valleys[here], shared + _matching(self.text, parting, parting_before, limits)
 
     def induce(self, valleys: Seeds, with_prefixes: bool) -> tuple[np.ndarray, np.ndarray]:
         """Scan upwards from the valleys for the falling suffixes, then downwards from those for the rising ones."""
@@ -182,19 +198,20 @@ class _Level:
         while (rank := queue.popped) < size:
             positions, shared = queue.pop()
             order[rank : queue.popped] = positions
-            sources = np.flatnonzero((self.rises[positions - 1] == down) & (positions > 0))
-            symbols = self.text[positions[sources] - 1]
-            by_symbol = np.argsort(~symbols if down else symbols, kind="stable")
-            sources, symbols = sources[by_symbol], symbols[by_symbol]
+            longer = positions - 1
+            (sources,) = (self.rises[longer] & (longer >= 0) if down else ~self.rises[longer]).nonzero()
+            symbols = self.text[longer[sources]]
+            by_symbol = (~symbols if down else symbols).argsort(kind="stable")
+            sources, symbols = sources[by_symbol], symbols[by_symbol].astype(np.intp)
             ranks, starts, lengths = _take_ranks(free, symbols)
-            induced = np.zeros(len(sources), self.index)
+            induced = shared[: len(sources)]
             if with_prefixes:
-                seams = np.flatnonzero(shared == _UNKNOWN)
+                (seams,) = (shared == _UNKNOWN).nonzero()
                 limits = np.full(len(seams), self.longest)
-                shared[seams] = self._matching(positions[seams], order[rank + seams - 1], limits)
+                shared[seams] = _matching(self.text, positions[seams], order[seams + (rank - 1)], limits)
                 prefixes[rank : queue.popped] = shared
                 induced = minima.extended(rank, shared, sources, symbols[starts], starts, lengths)
-            queue.push(ranks, positions[sources] - 1, induced)
+            queue.push(ranks, longer[sources], induced)
         return order, prefixes
 
     def _seeded_queue(self, seeds: Seeds, down: bool) -> tuple[SuffixQueue, int, np.ndarray]:
@@ -224,16 +241,6 @@ class _Level:
     def _valleys_among(self, positions: np.ndarray) -> np.ndarray:
         return positions[self.rises[positions] & ~self.rises[positions - 1]]
 
-    def _matching(self, left: np.ndarray, right: np.ndarray, limits: np.ndarray) -> np.ndarray:
-        """The common prefix of each pair of different suffixes, up to its limit, by comparing symbols."""
-        lengths, active, depth = np.zeros(len(left), self.index), np.flatnonzero(limits > 0), 0
-        while len(active):
-            active = active[self.text[left[active] + depth] == self.text[right[active] + depth]]
-            depth += 1
-            lengths[active] = depth
-            active = active[limits[active] > depth]
-        return lengths
-
 
 class _RangeMinima:
     """Induces prefix lengths: two suffixes pushed in turn under one symbol share it, and then what their sources share.
@@ -244,7 +251,7 @@ class _RangeMinima:
 
     def __init__(self, since: np.ndarray, longest: int):
         self._since, self._longest = since, longest  # For each symbol, the rank after its last source, or 0.
-        self._ranks, self._lows = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self._ranks, self._lows = np.zeros(1, np.int64), np.full(1, longest, since.dtype)
 
     def extended(
         self,
@@ -256,21 +263,38 @@ class _RangeMinima:
         lengths: np.ndarray,
     ) -> np.ndarray:
         """The lengths induced by `sources`, which index the pop at `rank` and come in one run for each symbol."""
-        between = np.minimum.reduceat(np.append(shared, shared[:1]), np.append(0, sources + 1))[:-1]
+        padded = np.concatenate((shared, self._lows[-1:]))  # The last low always stands for an empty range.
+        after = sources + 1
+        between = np.minimum.reduceat(padded, np.concatenate((after[:1], after)))[:-1]
         since = self._since[symbols]
-        earlier = np.append(self._lows, self._longest)[np.searchsorted(self._ranks, since)]
-        between[starts] = np.where(since > 0, np.minimum(earlier, np.minimum.accumulate(shared)[sources[starts]]), -1)
-        self._since[symbols] = rank + sources[starts + lengths - 1] + 1
-
-        lows = np.minimum.accumulate(np.append(self._lows, shared)[::-1])[::-1]
-        steps = np.flatnonzero(np.append(lows[:-1] < lows[1:], True))
-        self._ranks, self._lows = np.append(self._ranks, np.arange(rank, rank + len(shared)))[steps], lows[steps]
+        earlier = self._lows[self._ranks.searchsorted(since)]
+        earlier[since == 0] = -1
+        between[starts] = np.minimum(earlier, np.minimum.accumulate(shared)[sources[starts]])
+        self._since[symbols] = rank + after[starts + lengths - 1]
+
+        lows = np.minimum.accumulate(np.concatenate((self._lows[:-1], padded))[::-1])[::-1]
+        ranks = np.concatenate((self._ranks[:-1], np.arange(rank, rank + len(padded))))
+        steps = np.ones(len(lows), bool)
+        np.less(lows[:-1], lows[1:], out=steps[:-1])
+        self._ranks, self._lows = ranks[steps], lows[steps]
         return np.minimum(between + 1, self._longest)
 
 
 def _take_ranks(free: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hand out the next free ranks to grouped symbols. Also returns the start and length of each symbol's run."""
     starts, lengths = runs(symbols)
-    firsts = free[symbols[starts]]
-    free[symbols[starts]] = firsts + lengths
-    return np.repeat(firsts - starts, lengths) + np.arange(len(symbols)), starts, lengths
+    present = symbols[starts]
+    firsts = free[present]
+    free[present] = firsts + lengths
+    return (firsts - starts).repeat(lengths) + np.arange(len(symbols)), starts, lengths
+
+
+def _matching(text: np.ndarray, left: np.ndarray, right: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """The common prefix of each pair of different suffixes, up to its limit, by comparing symbols."""
+    lengths, (active,), depth = np.zeros(len(left), np.int32), (limits > 0).nonzero(), 0
+    while len(active):
+        active = active[text[left[active] + depth] == text[right[active] + depth]]
+        depth += 1
+        lengths[active] = depth
+        active = active[limits[active] > depth]
+    return lengths

@@ -24,14 +24,13 @@ from carelake.functions.text import quoted
 from carelake.llm.arrays import each, parcels, runs, slices
 from carelake.llm.induced_sort import Workspace, sort_suffixes
 from carelake.llm.texts import text_bytes
-from carelake.operators.sizing import shuffle_partitions
 from carelake.sources.scratch import materialize, scratch_dir, scratch_scope
 from carelake.sources.tables import write_parquet
 
 _DOCUMENT = ["document", "text_hash"]
 _SCAN_BYTES = 1 << 16
 _ROWS_PER_BATCH = 1 << 14
-_MIN_SHARD_BYTES, _SHARD_BYTES = 64 << 10, 8 << 20
+_MIN_SHARD_BYTES, _SHARD_BYTES = 64_000, 2_000_000
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _END, _SEPARATOR, _FIRST_BYTE = 0, 1, 2
 _PIECE = np.dtype([("start", np.int64), ("copies", np.int64), ("digest", "V32")])
@@ -44,9 +43,9 @@ def repeated_spans(
 
     A byte repeats if a string of `min_bytes` that covers it also starts anywhere else, in any text or the same one. No
     occurrence is spared, so repeated rows are copies of each other. A null text is empty, a null id is returned as it
-    is, and other columns are ignored.
+    is, other columns are ignored, and an empty table stays empty.
 
-    A task keeps a few times `page` suffixes in memory, whatever its shard's size. An anchor with more than
+    A task's memory follows `page`, about 200 bytes for each, and not its shard. An anchor with more than
     `crowded_pieces` different pieces is split into single windows. Neither changes the result.
     """
 
@@ -120,7 +119,8 @@ def _repeats_in_pieces(pieces: DataFrame, min_bytes: int, page: int, crowded_pie
     repeats = pieces.where("settled").selectExpr("digest", "0 AS start", "length(piece) AS stop")
     if largest > crowded_pieces:
         repeats = repeats.union(_repeats_by_window(pieces.where(f"NOT settled AND n > {crowded_pieces}"), min_bytes))
-    shards = max(n_bytes // _SHARD_BYTES, min(n_bytes // _MIN_SHARD_BYTES + 1, shuffle_partitions(pieces)))
+    cores = pieces.sparkSession.sparkContext.defaultParallelism
+    shards = max(n_bytes // _SHARD_BYTES + 1, min(n_bytes // _MIN_SHARD_BYTES, cores))
     sharded = pieces.where(f"NOT settled AND n <= {crowded_pieces}").repartition(shards, "anchor")
     space = Workspace(page)
     return repeats.union(sharded.mapInArrow(lambda rows: _repeats_in_shard(rows, min_bytes, space), repeats.schema))
