@@ -16,11 +16,11 @@ from carelake.llm.simhash import drop_near_duplicates
 from carelake.sources.scratch import scratch_dir, scratch_scope
 from carelake.sources.tables import write_parquet
 
-MIN_LANGUAGE_SCORE = 0.5
+MIN_LANGUAGE_SCORE = 0.9
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are null, have no letter, or are in no language that is more likely than not.
+    """Drop the documents that are null, have no letter, or say too little for their language to be clear.
 
     The languages are those that `lang` names in `docs`. If it names none, nothing can be judged and all documents go.
     """
