@@ -21,6 +21,8 @@ _DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Iterative jobs free each step's shuffle files when it ends, not at some later garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Long texts reach Python in modest batches, of which both sides hold several copies outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
