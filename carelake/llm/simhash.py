@@ -3,15 +3,17 @@
 A fingerprint becomes a point whose coordinates are the numbers of set bits in its segments. Flipping a bit moves the
 point by one step, so the Manhattan distance of two points is a lower bound on the Hamming distance.
 
-The points are range-joined on grids. The axes are dealt out to `distance // 2 + 1` grids; points within the distance
-cannot be two steps apart on all of them, so on some grid they share a cell or lie in adjacent ones. Candidates from
-those cells must pass the Manhattan bound on all axes, and are then verified bit by bit. No link is missed.
+The points are range-joined on grids, each over some of the axes. The grids are chosen so that points within the
+distance cannot be two steps apart on all of them, so on some grid they share a cell or lie in adjacent ones. Candidates
+from those cells must pass the Manhattan bound on all axes, and are then verified bit by bit. No link is missed.
+A larger corpus gets more grids with more axes each, which trades copies of a point for emptier cells.
 
 Equal fingerprints are joined once, crowded cells are cut into tiles, and a task emits only a spanning forest of the
 links that it finds, so a group of copies never turns into all its pairs.
 """
 
-from itertools import islice, repeat
+from itertools import combinations, islice, repeat
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +32,14 @@ from carelake.sources.scratch import materialize
 
 _SHINGLE_SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
-_FINGERPRINTS_PER_GROUP = 10_000
+_ROWS_PER_GROUP = 380_000
 _PAIRS_AT_ONCE = 1 << 19
+# Shuffling one more copy of a point is taken to cost as much as testing this many candidates.
+_CANDIDATES_PER_ROW = 200
+_MAX_GRIDS = 256
+
+# The axes of a grid, each as the mask of its segment.
+Grid = tuple[int, ...]
 
 
 def simhash_groups(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
@@ -63,19 +71,56 @@ def fingerprint(shingle_words: int = 4) -> Column:
     return simhash(text_bytes())
 
 
-def hamming_links(fingerprints: DataFrame, max_distance: int, segment_bits: int = 2, tile: int = 1024) -> DataFrame:
-    """Edges (a, b) that connect the same values of `fingerprint` as all pairs within `max_distance` would."""
+def hamming_links(
+    fingerprints: DataFrame, max_distance: int, segment_bits: int = 2, tile: int = 1024, sized_for: int | None = None
+) -> DataFrame:
+    """Edges (a, b) that connect the same values of `fingerprint` as all pairs within `max_distance` would.
+
+    The grids are `sized_for` this many distinct fingerprints, by default the real number. That changes only the cost.
+    """
     if segment_bits not in (2, 4, 8, 16):
         raise ValueError("segment_bits must be 2, 4, 8 or 16.")
     points = materialize(fingerprints.select("fingerprint").distinct().withColumn("point", _embedding(segment_bits)))
-    placed = points.select("*", F.inline(_cells(segment_bits, max_distance // 2 + 1))).where("cell IS NOT NULL")
+    n_points = points.count()
+    grids = choose_grids(sized_for or n_points, max_distance, segment_bits)
+    placed = _in_cells(points, grids)
     tiles = tiled(placed, ["grid", "cell"], "fingerprint", tile)
     keyed = tiles.select(F.xxhash64("grid", "cell", "tile").alias("key"), "resident", "point", "fingerprint")
-    groups = max(points.count() // _FINGERPRINTS_PER_GROUP, 4 * shuffle_partitions(points))
+    groups = max(n_points * _copies(grids) // _ROWS_PER_GROUP, 4 * shuffle_partitions(points))
     grouped = keyed.groupBy(F.pmod("key", F.lit(groups)))
     return grouped.applyInArrow(lambda rows: _spanning_links(rows, max_distance), "a bigint, b bigint")
 
 
+def choose_grids(n_points: int, max_distance: int, segment_bits: int) -> list[Grid]:
+    """The cheapest grids for this many points, such that any near pair is at most one step apart on one of them.
+
+    The axes are dealt into blocks, and every choice of a fixed number of blocks is a grid. Of `max_distance // 2 + 1`
+    blocks one has under two steps, and so have all blocks together once the `max_distance - 1` worst are left out.
+    """
+    axes = [2**segment_bits - 1 << shift for shift in range(0, 64, segment_bits)]
+    left_out = max(max_distance - 1, 0)
+    finer = [(n, n - left_out) for n in range(left_out + 2, len(axes) + 1) if comb(n, left_out) <= _MAX_GRIDS]
+    layouts = (
+        [tuple(axis for block in chosen for axis in axes[block::n]) for chosen in combinations(range(n), used)]
+        for n, used in [(max_distance // 2 + 1, 1), *finer]
+    )
+
+    def cost(grids: list[Grid]) -> float:
+        return _copies(grids) * _CANDIDATES_PER_ROW + n_points * candidate_share(grids, segment_bits)
+
+    return sorted(set(min(layouts, key=cost)))
+
+
+def candidate_share(grids: list[Grid], segment_bits: int) -> float:
+    """How many candidates a point is expected to meet, as a share of all points, if fingerprints are random."""
+    level, one_lower = (comb(2 * segment_bits, segment_bits + steps) / 4**segment_bits for steps in (0, 1))
+    return sum(level ** len(axes) * (1 + len(axes) * one_lower / level) for axes in grids)
+
+
+def _copies(grids: list[Grid]) -> int:
+    return sum(len(axes) + 2 for axes in grids)
+
+
 def _identity() -> Column:
     """Tells rows apart even where ids are null or repeat, and orders them by id with nulls last."""
     return F.expr("struct(doc_id IS NULL AS unnamed, doc_id, xxhash64(text) AS text_hash)")
@@ -114,19 +159,19 @@ def _embedding(segment_bits: int) -> Column:
     return F.expr(" | ".join(counts))
 
 
-def _cells(segment_bits: int, grids: int) -> Column:
-    """On each grid, the cell in which a point resides, and those it visits: its own, and one step down each axis.
+def _in_cells(points: DataFrame, grids: list[Grid]) -> DataFrame:
+    """On each `grid`, the `cell` in which a point is `resident`, and those it visits: its own, and one down each axis.
 
-    Steps up are left to the other point of the pair. The cell is null where a coordinate is already 0.
+    Steps up are left to the other point of the pair.
     """
-    cells = []
-    for grid in range(grids):
-        axes = [f"shiftleft({2**segment_bits - 1}L, {shift})" for shift in range(0, 64, segment_bits)][grid::grids]
-        home = f"(point & ({' | '.join(axes) or '0L'}))"
-        steps = [f"nullif({home} & (~{axis} | shiftrightunsigned(point & {axis}, 1)), {home})" for axis in axes]
-        roles = [(home, "true"), *((cell, "false") for cell in [home, *steps])]
-        cells += [f"struct({grid} AS grid, {cell} AS cell, {resident} AS resident)" for cell, resident in roles]
-    return F.expr(f"array({', '.join(cells)})")
+    roles = [
+        f"struct({np.uint64(sum(axes)).view(np.int64)}L, {np.uint64(axis).view(np.int64)}L, {resident})"
+        for axes in grids
+        for axis, resident in [(0, True), (0, False), *zip(axes, repeat(False))]
+    ]
+    moves = points.selectExpr("*", f"inline(array({', '.join(roles)})) AS (grid, axis, resident)")
+    cell = F.expr("point & grid & (~axis | shiftrightunsigned(point & axis, 1))")
+    return moves.where("axis = 0 OR (point & axis) <> 0").withColumn("cell", cell)
 
 
 def _spanning_links(rows: pa.Table, max_distance: int) -> pa.Table:

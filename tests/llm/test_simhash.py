@@ -8,7 +8,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from carelake.llm import queries
-from carelake.llm.simhash import drop_near_duplicates, hamming_links, simhash_groups
+from carelake.llm.simhash import candidate_share, choose_grids, drop_near_duplicates, hamming_links, simhash_groups
 from tests.llm.corpus import documents, prose, smallest_reachable
 from tests.support import frame, rows_of
 
@@ -25,8 +25,25 @@ def plain_groups(prints, distance=4):
     return smallest_reachable(list(prints), near)
 
 
-@pytest.mark.parametrize(("distance", "segment_bits", "tile"), [(4, 2, 1024), (4, 2, 3), (3, 8, 1024), (7, 4, 20)])
-def test_the_grid_join_loses_no_link(spark, distance, segment_bits, tile):
+@pytest.mark.parametrize("n_points", [0, 10**8, 10**9, 10**11])
+@pytest.mark.parametrize(("distance", "segment_bits"), [(0, 2), (1, 4), (2, 2), (4, 2), (4, 8), (7, 2), (9, 16)])
+def test_near_points_are_adjacent_on_some_grid(n_points, distance, segment_bits):
+    random, masks = Random(0), [sum(axes) for axes in choose_grids(n_points, distance, segment_bits)]
+    for _ in range(1000):
+        flipped = sum(1 << bit for bit in random.sample(range(64), distance))
+        assert any((flipped & mask).bit_count() <= 1 for mask in masks)
+
+
+def test_larger_corpora_get_emptier_cells():
+    small, large = (candidate_share(choose_grids(n_points, 4, 2), 2) for n_points in (10**6, 10**11))
+    assert large < small / 300
+
+
+@pytest.mark.parametrize(
+    ("distance", "segment_bits", "tile", "sized_for"),
+    [(4, 2, 1024, None), (4, 2, 3, None), (3, 8, 1024, None), (7, 4, 20, None), (4, 2, 1024, 10**9)],
+)
+def test_the_grid_join_loses_no_link(spark, distance, segment_bits, tile, sized_for):
     random = Random(distance)
 
     def flipped(value, bits):
@@ -35,7 +52,8 @@ def test_the_grid_join_loses_no_link(spark, distance, segment_bits, tile):
     seeds = [0, 2**63, 2**63 - 1, 2**64 - 1, *(random.getrandbits(64) for _ in range(300))]
     values = {flipped(seed, bits) for seed in seeds for bits in (0, distance, distance + 1)}
     values |= {flipped(seeds[-1], random.randint(0, 3)) for _ in range(150)}
-    links = hamming_links(frame(spark, "fingerprint bigint", list(zip(values))), distance, segment_bits, tile)
+    fingerprints = frame(spark, "fingerprint bigint", list(zip(values)))
+    links = hamming_links(fingerprints, distance, segment_bits, tile, sized_for)
     assert smallest_reachable(list(values), rows_of(links)) == plain_groups(dict(zip(values, values)), distance)
 
 
