@@ -1,7 +1,8 @@
 """Packing tokenised documents into training sequences, with few cuts and little padding.
 
 Only a histogram of piece lengths reaches the planner, which solves it as a cutting-stock problem. The pieces of each
-length are then ranked, and a piece finds its sequence from its rank by arithmetic.
+length are then ranked, and a piece finds its sequence from its rank by arithmetic. Every pattern is spread
+evenly over the sequence numbers, so the sequences follow the order in which the documents were ranked.
 """
 
 from collections import Counter
@@ -10,21 +11,25 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
 from carelake.functions.text import quoted
 from carelake.llm.arrays import each, parcels, slices
 from carelake.llm.cutting_stock import Pattern, plan_bins
-from carelake.llm.shuffling import shuffled_offsets
 from carelake.llm.texts import text_bytes
 from carelake.llm.tokens import ID_BYTES, load_encoder, pack_ids
+from carelake.operators.ranking import number_rows
 from carelake.operators.workers import once_per_worker
 from carelake.sources.filesystem import FileSystem
 from carelake.sources.scratch import materialize
 
-_PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
-_SLOTS = ("size", "first_rank", "end_rank", "per_sequence", "first_sequence")
+_PIECE = dict.fromkeys(["doc_id", "start", "length", "doc_tokens"], pa.int64()) | {"ids": pa.binary()}
+_SLOTS = ("first_rank", "end_rank", "per_sequence", "first_sequence")
+# The sequences fall into this many stretches, each with its share of every pattern.
+_PHASES = 100
 _BATCH_BYTES = 4 << 20
 
 
@@ -37,31 +42,49 @@ class SequencePlan:
     patterns: Counter[Pattern]
 
 
-def tokenize_documents(documents: DataFrame, tokenizer_path: str, end_id: int, max_length: int = 2048) -> DataFrame:
+def stored_order(documents: DataFrame) -> Column:
+    """A key that sorts rows as they lie: by file and place in a Parquet table, and otherwise by partition.
+
+    Spark reads a table's largest files first, so the partitions of a sorted table do not keep its order.
+    """
+    try:
+        file = documents.metadataColumn("_metadata")
+        order = F.struct(F.length(file["file_name"]), file["file_name"], file["row_index"])
+        documents.select(order)
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    return order
+
+
+def tokenize_documents(
+    documents: DataFrame, tokenizer_path: str, end_id: int, max_length: int = 2048, order: Column | None = None
+) -> DataFrame:
     """Each whole `text` and then `end_id`, cut into pieces only after every `max_length` tokens.
 
     A piece has its `doc_id`, `start`, `length`, its document's `doc_tokens`, and its `ids` as little-endian unsigned
-    32-bit integers. A null text is empty and so has one token. Repeated rows are separate documents, a null id is
-    returned as it is, other columns are ignored, and an empty table gives no pieces.
+    32-bit integers. Its `position` is its document's value of `order`, by default a hash that shuffles the documents.
+    A null text is empty and so has one token. Repeated rows are separate documents, a null id is returned as it is,
+    other columns are ignored, and an empty table gives no pieces.
     """
     spark = documents.sparkSession
     definition = spark.sparkContext.broadcast(FileSystem(spark, tokenizer_path).read_text(tokenizer_path))
     encoder = once_per_worker(spark, lambda: load_encoder(definition.value))
+    order = F.xxhash64("doc_id", "text") if order is None else order
+    texts = documents.select(F.col("doc_id").cast("bigint"), text_bytes().alias("text"), order.alias("position"))
+    schema = pa.schema(_PIECE | {"position": to_arrow_type(texts.schema["position"].dataType)})
 
-    def pieces_of(doc_id: int | None, text: bytes) -> Iterator[tuple]:
+    def pieces_of(doc_id: int | None, text: bytes, position: object) -> Iterator[tuple]:
         ids = encoder()(text.decode(errors="replace")) + pack_ids([end_id])
         for part in slices(len(ids), max_length * ID_BYTES):
-            yield doc_id, part.start // ID_BYTES, (part.stop - part.start) // ID_BYTES, len(ids) // ID_BYTES, ids[part]
+            start, stop = part.start // ID_BYTES, part.stop // ID_BYTES
+            yield doc_id, start, stop - start, len(ids) // ID_BYTES, ids[part], position
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = (piece for batch in batches for row in zip(*map(each, batch.columns)) for piece in pieces_of(*row))
-        for parcel in parcels(pieces, lambda piece: 256 + len(piece[-1]), _BATCH_BYTES):
-            *numbers, ids = zip(*parcel)
-            columns = [*(pa.array(column, pa.int64()) for column in numbers), pa.array(ids)]
-            yield pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
+        for parcel in parcels(pieces, lambda piece: 256 + len(piece[-2]), _BATCH_BYTES):
+            yield pa.record_batch(list(map(pa.array, zip(*parcel), schema.types)), schema=schema)
 
-    texts = documents.select(F.col("doc_id").cast("bigint"), text_bytes().alias("text"))
-    return materialize(texts.mapInArrow(tokenize, _PIECES))
+    return materialize(texts.mapInArrow(tokenize, from_arrow_schema(schema)))
 
 
 def plan_sequences(
@@ -88,16 +111,14 @@ def plan_sequences(
 def assign_sequences(pieces: DataFrame, plan: SequencePlan) -> DataFrame:
     """Add to the planned pieces their `sequence_id` and their `offset` in that sequence, both gapless from 0.
 
-    Pieces of one size are ranked by a hash, so reruns agree. Repeated pieces each get a place. Other columns pass
-    through, except that ones with these two names are replaced.
+    Pieces of one size are ranked by `position`, nulls first and ties by id, so reruns agree. A piece that comes a given
+    share of the way through its size lies about that far through the sequences. Repeated pieces each get a place.
+    Other columns pass through, except that ones with these two names are replaced.
     """
     piece = F.struct(*(quoted(name) for name in pieces.columns if name not in ("sequence_id", "offset")))
     sized = pieces.select(piece.alias("piece"), _size(plan.max_length, plan.classes).alias("size"))
-    draw = F.xxhash64("piece.doc_id", "piece.start", "piece.length")
-    ranked = shuffled_offsets(sized, "size", draw, F.lit(1), "rank")
-    # The number of length classes bounds the patterns, and so the size of this table.
-    slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(plan)))
-    slotted = ranked.join(slots, "size").where("rank >= first_rank AND rank < end_rank")
+    ranked = number_rows(sized, ["size", "piece.position", "piece.doc_id", "piece.start", "piece.length"], "rank")
+    slotted = _with_slots(ranked, _slots(plan))
     placed = slotted.withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) div per_sequence"))
     end = F.sum("piece.length").over(Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank"))
     return placed.select("piece.*", "sequence_id", (end - F.col("piece.length")).alias("offset"))
@@ -141,19 +162,35 @@ def _cuts_for_misfits(plan: SequencePlan, demand: np.ndarray, max_padding: float
 def _cut(pieces: DataFrame, size: Column, cuts: dict[int, int]) -> DataFrame:
     head = F.try_element_at(F.map_from_arrays(F.lit(list(cuts)), F.lit(list(cuts.values()))), size.cast("int"))
     parts = "inline(array(struct(0L AS skipped, head AS taken), struct(head AS skipped, length - head AS taken)))"
-    marked = pieces.select("doc_id", "start", "length", "doc_tokens", "ids", F.coalesce(head, "length").alias("head"))
+    marked = pieces.select(*_PIECE, "position", F.coalesce(head, "length").alias("head"))
     halves = marked.selectExpr("*", parts).where("taken > 0")
     ids = f"substring(ids, int(skipped * {ID_BYTES} + 1), int(taken * {ID_BYTES})) AS ids"
-    return halves.selectExpr("doc_id", "start + skipped AS start", "taken AS length", "doc_tokens", ids)
+    return halves.selectExpr("doc_id", "start + skipped AS start", "taken AS length", "doc_tokens", ids, "position")
 
 
 def _slots(plan: SequencePlan) -> pa.Table:
-    """Which ranks of each size fill the sequences of each pattern."""
-    slots, next_rank, next_sequence = [], Counter(), 0
-    for pattern, sequences in sorted(plan.patterns.items(), reverse=True):
-        for size, per_sequence in Counter(pattern).items():
-            end_rank = next_rank[size] + per_sequence * sequences
-            slots.append((size, next_rank[size], end_rank, per_sequence, next_sequence))
-            next_rank[size] = end_rank
-        next_sequence += sequences
+    """Which ranks fill the sequences of each pattern in each phase. Ranks count from 1 through the sizes in turn."""
+    patterns = [(Counter(pattern), sequences) for pattern, sequences in sorted(plan.patterns.items(), reverse=True)]
+    demand = np.zeros(plan.classes + 1, np.int64)
+    for sizes, sequences in patterns:
+        demand[list(sizes)] += sequences * np.array(list(sizes.values()))
+    slots, next_rank, next_sequence = [], (1 + np.cumsum(demand) - demand).tolist(), 0
+    for phase in range(_PHASES):
+        for lead, (sizes, sequences) in enumerate(patterns):
+            # Each pattern rounds from its own lead, lest the rare ones all fall in the last phase.
+            due = (sequences * (phase + 1) + lead) // _PHASES - (sequences * phase + lead) // _PHASES
+            for size, per_sequence in sizes.items() if due else ():
+                slots.append((next_rank[size], next_rank[size] + per_sequence * due, per_sequence, next_sequence))
+                next_rank[size] += per_sequence * due
+            next_sequence += due
     return pa.table(dict(zip(_SLOTS, np.array(slots, np.int64).reshape(-1, len(_SLOTS)).T)))
+
+
+def _with_slots(ranked: DataFrame, slots: pa.Table) -> DataFrame:
+    """Join each piece to the slot of its `rank`, through as many equal stretches of ranks as there are slots."""
+    width = slots["end_rank"].to_numpy().max(initial=0) // max(len(slots), 1) + 1
+    stretches = F.expr(f"explode(sequence(first_rank div {width}, end_rank div {width}))")
+    # The length classes bound the patterns, and with the phases the size of this table.
+    covering = F.broadcast(ranked.sparkSession.createDataFrame(slots).withColumn("stretch", stretches))
+    nearby = ranked.withColumn("stretch", F.expr(f"rank div {width}")).join(covering, "stretch")
+    return nearby.where("rank >= first_rank AND rank < end_rank")

@@ -71,12 +71,16 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def standard_packing(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece lies in sequences of 2048 tokens, with a checksum of its ids. The default is $TOKENIZER_DIR."""
+def standard_packing(documents: DataFrame, tokenizer_dir: str | None = None, order: Column | None = None) -> DataFrame:
+    """Where each piece lies in sequences of 2048 tokens, with a checksum of its ids.
+
+    The sequences follow `order`, or are shuffled without one. The default folder is $TOKENIZER_DIR.
+    """
     tokenizer = f"{tokenizer_dir or 'file://' + os.path.abspath(os.environ['TOKENIZER_DIR'])}/{TOKENIZER_FILE}"
-    pieces, plan = packing.plan_sequences(packing.tokenize_documents(documents, tokenizer, END_OF_DOCUMENT))
-    summed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return packing.assign_sequences(summed, plan)
+    tokenized = packing.tokenize_documents(documents, tokenizer, END_OF_DOCUMENT, order=order)
+    pieces, plan = packing.plan_sequences(tokenized)
+    summed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "position")
+    return packing.assign_sequences(summed, plan).drop("position")
 
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:

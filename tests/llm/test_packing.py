@@ -15,8 +15,9 @@ from tokenizers import Tokenizer
 
 from carelake.llm import queries
 from carelake.llm.cutting_stock import plan_bins, solve_relaxation
-from carelake.llm.packing import assemble_sequences, assign_sequences, plan_sequences, tokenize_documents
+from carelake.llm.packing import assemble_sequences, assign_sequences, plan_sequences, stored_order, tokenize_documents
 from carelake.llm.tokens import load_encoder
+from carelake.sources.tables import write_parquet
 from tests.llm.corpus import documents, prose
 from tests.support import rows_of
 
@@ -94,6 +95,18 @@ def test_lengths_that_do_not_fit_together_are_cut(spark, tokenizer_path):
     assert Counter((piece.start, piece.length) for piece in placed) == {(0, 1024): 300, (1024, 76): 300}
 
 
+@pytest.mark.parametrize("stored", [True, False])
+def test_sequences_follow_the_order_of_the_rows(spark, tmp_path, stored):
+    random = Random(0)
+    ids = random.sample(range(3000), 3000)
+    rows = [(n, " a" * random.choice([199, 499, 899, 1299]), None, None, place) for place, n in enumerate(ids)]
+    docs = documents(spark, rows).repartitionByRange(7, "n_chars").sortWithinPartitions("n_chars")
+    docs = write_parquet(docs.selectExpr("*", "0 AS _metadata"), f"{tmp_path}/sorted") if stored else docs
+    placed = queries.standard_packing(docs, order=stored_order(docs)).collect()
+    due, n_sequences = {n: place / len(ids) for place, n in enumerate(ids)}, len(sequence_lengths(placed))
+    assert max(abs(piece.sequence_id / n_sequences - due[piece.doc_id]) for piece in placed) < 0.08
+
+
 def test_the_sample_corpus(spark, data_dirs, tokenizer_path):
     texts = rows_of(queries.load_corpus_table(spark, data_dirs["sf0.01"], "documents"), "doc_id", "text")
     tokenizer = Tokenizer.from_file(tokenizer_path)
