@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from carelake.functions.text import quoted
 from carelake.llm.language import UNDETERMINED, fit_language_model, identify_language
 from carelake.llm.mixing import apply_mix
+from carelake.llm.packing import stored_order
 from carelake.llm.queries import load_corpus_table, standard_mix, standard_packing
 from carelake.llm.repeats import remove_repeats
 from carelake.llm.simhash import drop_near_duplicates
@@ -45,8 +46,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row, repeated ones included, in sequences of 2048. A null text is empty."""
-    return standard_packing(docs)
+    """Place the tokens of every row, repeated ones included, in sequences of 2048. A null text is empty.
+
+    The sequences are numbered to follow the order of the rows, so taking them in turn keeps the curriculum.
+    """
+    return standard_packing(docs, order=stored_order(docs))
 
 
 STAGES = [
