@@ -2,22 +2,29 @@
 
 A count is quantised to a level on a logarithmic scale, and its key is inserted once for every level up to that one.
 Probing level after level until one is absent recovers the level, never too low and rarely too high. The bits of one
-insertion lie in two 64-bit words, so that a probe takes at most two memory accesses.
+insertion lie in two 64-bit words, and the next level takes the words beside them, so that all probes for a key touch
+two short stretches of memory.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 
-from carelake.llm.arrays import scramble
+from carelake.llm.arrays import scramble, slices
 
 _BITS_PER_INSERTION = 12
-_WORDS_MARKED, _BITS_SET = 2, 4
-_GOLDEN_RATIO = 0x9E3779B97F4A7C15
+_BITS_SET, _PATTERN_BITS = 4, 12
+_PROBED_AT_ONCE = 1 << 14
 
 # The least count of each level, growing by a factor of about 1.4, and the count that each level stands for.
 _LEVEL_FLOORS = np.unique(np.round(2 ** (np.arange(124) / 2)))
 _LEVEL_COUNTS = np.append(0, np.sqrt(_LEVEL_FLOORS * np.append(_LEVEL_FLOORS[1:] - 1, _LEVEL_FLOORS[-1])))
+_LEVELS = len(_LEVEL_FLOORS)
+
+# Each level rehashes a key by its own odd factor, which picks the bits to set from a table of random patterns.
+_LEVEL_FACTORS = scramble(np.arange(1, _LEVELS + 1, dtype=np.uint64)) | np.uint64(1)
+_RANDOM_BITS = np.uint64(1) << scramble(np.arange(_BITS_SET << _PATTERN_BITS, dtype=np.uint64)) % np.uint64(64)
+_PATTERNS = np.bitwise_or.reduce(_RANDOM_BITS.reshape(_BITS_SET, -1))
 
 
 @dataclass(frozen=True)
@@ -29,17 +36,25 @@ class LogFrequencyFilter:
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """The approximate count of each unsigned 64-bit key."""
-        slices = slice_of(keys, len(self.bounds) - 1)
-        starts, sizes = self.bounds[slices], np.diff(self.bounds)[slices]
+        levels = np.zeros(len(keys), np.uint8)
+        for part in slices(len(keys), _PROBED_AT_ONCE):
+            levels[part] = self._levels(keys[part])
+        return _LEVEL_COUNTS[levels]
+
+    def _levels(self, keys: np.ndarray) -> np.ndarray:
+        homes = slice_of(keys, len(self.bounds) - 1)
+        starts, sizes = self.bounds[homes], self.bounds[homes + 1] - self.bounds[homes]
         levels, active = np.zeros(len(keys), np.uint8), np.flatnonzero(sizes)
-        for level in range(1, len(_LEVEL_COUNTS)):
-            for word in range(_WORDS_MARKED):
-                places, masks = _marks(keys[active], level, word, sizes[active])
-                active = active[self.words[starts[active] + places] & masks == masks]
-            if not len(active):
+        hashes = scramble(keys[active])
+        places = starts[active] + _places(hashes, sizes[active])
+        for level in range(_LEVELS):
+            unset = _masks(hashes, level) & ~self.words[level:].take(places)
+            present = np.flatnonzero(unset[0] | unset[1] == 0)
+            if not len(present):
                 break
-            levels[active] = level
-        return _LEVEL_COUNTS[levels]
+            active, hashes, places = active[present], hashes[present], places.take(present, axis=1)
+            levels[active] = level + 1
+        return levels
 
 
 def quantised(counts: np.ndarray) -> np.ndarray:
@@ -50,11 +65,12 @@ def quantised(counts: np.ndarray) -> np.ndarray:
 def build_slice(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The words of a slice that holds these distinct keys, sized so that about 0.5% of absent keys seem present."""
     levels = np.searchsorted(_LEVEL_FLOORS, counts, "right")
-    words = np.zeros(levels.sum() * _BITS_PER_INSERTION // 64 + 1, np.uint64)
-    for level in range(1, levels.max() + 1):
-        keys, levels = keys[levels >= level], levels[levels >= level]
-        for word in range(_WORDS_MARKED):
-            np.bitwise_or.at(words, *_marks(keys, level, word, len(words)))
+    words, hashes = np.zeros(levels.sum() * _BITS_PER_INSERTION // 64 + 1 + _LEVELS, np.uint64), scramble(keys)
+    places = _places(hashes, len(words))
+    for level in range(levels.max()):
+        np.bitwise_or.at(words[level:], places.ravel(), _masks(hashes, level).ravel())
+        higher = np.flatnonzero(levels > level + 1)
+        hashes, levels, places = hashes[higher], levels[higher], places.take(higher, axis=1)
     return words
 
 
@@ -63,9 +79,12 @@ def slice_of(keys: np.ndarray, n_slices: int | np.ndarray) -> np.ndarray:
     return (keys >> np.uint64(32)).view(np.int64) * n_slices >> 32
 
 
-def _marks(keys: np.ndarray, level: int, word: int, n_words: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    hashes = scramble(keys + np.uint64((level * _WORDS_MARKED + word) * _GOLDEN_RATIO % 2**64))
-    masks = np.zeros_like(hashes)
-    for shift in range(0, 6 * _BITS_SET, 6):
-        masks |= np.uint64(1) << ((hashes >> np.uint64(shift)) & np.uint64(63))
-    return slice_of(hashes, n_words), masks
+def _places(hashes: np.ndarray, n_words: int | np.ndarray) -> np.ndarray:
+    """The two words of each key's lowest level, leaving room after them for all higher levels."""
+    return slice_of(np.stack([hashes, hashes << np.uint64(32)]), n_words - _LEVELS)
+
+
+def _masks(hashes: np.ndarray, level: int) -> np.ndarray:
+    """The bits that stand for each key at this level, in the first and the second of its words."""
+    picks = (hashes * _LEVEL_FACTORS[level] >> np.uint64(64 - 2 * _PATTERN_BITS)).view(np.int64)
+    return _PATTERNS.take([picks >> _PATTERN_BITS, picks & len(_PATTERNS) - 1])
