@@ -55,10 +55,14 @@ def simhash_groups(documents: DataFrame, shingle_words: int = 4, max_distance: i
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Keep exactly one whole row of each group of simhash_groups(): that with the smallest id, null ids last."""
-    keepers = _grouped(documents, shingle_words, max_distance).where("identity = keeper").select("identity")
+    grouped = _grouped(documents, shingle_words, max_distance)
+    keepers = materialize(grouped.where("identity = keeper").groupBy("identity").count())
     rows = documents.select(_identity().alias("identity"), F.struct(*map(quoted, documents.columns)).alias("row"))
-    kept = rows.join(keepers.distinct(), "identity")
-    return top_per_key(kept, ["identity"], [F.xxhash64(F.col("row").cast("string"))], 1, "rank").select("row.*")
+    kept = rows.join(keepers.where("count = 1"), "identity", "left_semi")
+    if not (repeated := materialize(keepers.where("count > 1"))).isEmpty():
+        versions, by_content = rows.join(repeated, "identity", "left_semi"), F.xxhash64(F.col("row").cast("string"))
+        kept = kept.union(top_per_key(versions, ["identity"], [by_content], 1, "rank").drop("rank"))
+    return kept.select("row.*")
 
 
 def fingerprint(shingle_words: int = 4) -> Column:
