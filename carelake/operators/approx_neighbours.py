@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.vectors import to_lists, to_matrix
-from carelake.operators.neighbours import search_cells
+from carelake.operators.joins import lookup
+from carelake.operators.neighbours import key_columns, search_cells
+from carelake.operators.shards import pack_cells, search_shards
 from carelake.operators.workers import broadcast_model
 from carelake.sources.scratch import materialize
 
@@ -85,22 +87,26 @@ class InvertedFile:
 
         Distances are exact, and every query still gets `k` different points if there are that many.
         """
+        if self.cells is None:
+            return search_cells(queries.withColumn("cell", F.lit(0)), self.placed, k)
+        sizes = [column.to_numpy() for column in self.placed.groupBy("cell").count().toArrow().columns]
+        packed = pack_cells(self.cells.centres, np.bincount(*sizes, len(self.cells.centres)))
+        cells, shards = (broadcast_model(queries.sparkSession, model) for model in (self.cells, packed))
+
+        @F.arrow_udf("array<struct<shard: int, slots: binary>>")
+        def visits(vectors: pa.Array) -> pa.Array:
+            slabs = min(len(vectors), math.ceil(len(vectors) * len(cells().sizes) / _DISTANCES_AT_ONCE))
+            parts = np.array_split(to_matrix(vectors), slabs)
+            return pa.concat_arrays([shards().visits(cells().to_search(part, k, coverage)) for part in parts])
+
         labelled = queries.withColumn("_vector", F.expr("concat(xxhash64(embedding), ':', xxhash64(1, embedding))"))
         distinct = labelled.select("_vector", "embedding").distinct()
-        if self.cells is None:
-            routed = distinct.withColumn("cell", F.lit(0))
-        else:
-            cells = broadcast_model(queries.sparkSession, self.cells)
-
-            @F.arrow_udf("array<int>")
-            def to_search(vectors: pa.Array) -> pa.Array:
-                slabs = min(len(vectors), math.ceil(len(vectors) * len(cells().sizes) / _DISTANCES_AT_ONCE))
-                parts = np.array_split(to_matrix(vectors), slabs)
-                return pa.concat_arrays([cells().to_search(part, k, coverage) for part in parts])
-
-            routed = materialize(distinct.withColumn("cell", to_search("embedding")))
-            routed = routed.withColumn("cell", F.explode("cell"))
-        return labelled.drop("embedding").join(search_cells(routed, self.placed, k), "_vector").drop("_vector")
+        routed = materialize(distinct.withColumn("visits", visits("embedding")))
+        found = lookup(labelled.drop("embedding"), search_shards(routed, self.placed, packed, k), ["_vector"], "inner")
+        keys = queries.drop("embedding").columns
+        pairs = found.select(*keys, F.posexplode("nearest").alias("_place", "_pair"))
+        point_keys = [f"_pair.{name}" for name in key_columns(self.placed)]
+        return pairs.select(*keys, *point_keys, "_pair.distance", (F.col("_place") + 1).alias("knn_rank"))
 
 
 def approximate_neighbours(queries: DataFrame, points: DataFrame, k: int) -> DataFrame:

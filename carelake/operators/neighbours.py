@@ -58,7 +58,7 @@ def search_cells(queries: DataFrame, points: DataFrame, k: int, tile: tuple[int,
     tile_key = ["cell", "tile_row", "tile_column"]
 
     def tiled(side: DataFrame, own: str, across: str) -> GroupedData:
-        place = f"pmod(xxhash64({', '.join(_keys(side))}), {own}s) AS {own}"
+        place = f"pmod(xxhash64({', '.join(key_columns(side))}), {own}s) AS {own}"
         copies = f"explode(sequence(0, {across}s - 1)) AS {across}"
         return side.join(grid, "cell").selectExpr(*side.columns, place, copies).groupBy(*tile_key)
 
@@ -70,35 +70,51 @@ def search_cells(queries: DataFrame, points: DataFrame, k: int, tile: tuple[int,
     return _merge(tiles.applyInArrow(search, _pair_schema(queries, points)), queries, points, k)
 
 
-def _keys(side: DataFrame) -> list[str]:
+def key_columns(side: DataFrame) -> list[str]:
+    """The columns that identify a query or a point."""
     return [name for name in side.columns if name not in ("embedding", "cell")]
 
 
+def best_per_row(matrix: np.ndarray, blocks: Iterable[tuple[np.ndarray, pa.RecordBatch]], k: int) -> pa.Table | None:
+    """The best `k` pairs (row, distance, *point keys) of each row of the matrix, in order; None if nothing is compared.
+
+    Each block of points comes with the rows that it is compared to. Memory does not grow with the number of blocks.
+    """
+    to_beat = np.full(len(matrix), np.inf)
+
+    def merged(tables: list[pa.Table]) -> pa.Table:
+        pairs = pa.concat_tables(tables).sort_by([(name, "ascending") for name in tables[0].column_names])
+        rows = pairs["row"].to_numpy()
+        places = _places_in_runs(rows)
+        to_beat[rows[places == k - 1]] = pairs["distance"].to_numpy()[places == k - 1]
+        return pairs.filter(places < k)
+
+    found, unmerged = [], 0
+    for asking, block in blocks:
+        for start in range(0, block.num_rows if len(asking) else 0, _POINTS_PER_PRODUCT):
+            contenders = _contenders(matrix[asking], block.slice(start, _POINTS_PER_PRODUCT), to_beat[asking], k)
+            found.append(contenders.set_column(0, "row", pa.array(asking[contenders["row"].to_numpy()])))
+            unmerged += contenders.num_rows
+            if 2 * unmerged >= k * len(matrix):
+                found, unmerged = [merged(found)], 0
+    return merged(found) if found else None
+
+
 def _pair_schema(queries: DataFrame, points: DataFrame) -> StructType:
-    keys = StructType([side.schema[name] for side in (queries, points) for name in _keys(side)])
+    keys = StructType([side.schema[name] for side in (queries, points) for name in key_columns(side)])
     return keys.add("distance", DoubleType()).toNullable()
 
 
 def _merge(pairs: DataFrame, queries: DataFrame, points: DataFrame, k: int) -> DataFrame:
-    return top_per_key(pairs, _keys(queries), ["distance", *_keys(points)], k, "knn_rank")
+    return top_per_key(pairs, key_columns(queries), ["distance", *key_columns(points)], k, "knn_rank")
 
 
 def _best_pairs(queries: pa.Table, blocks: Iterable[pa.RecordBatch], k: int) -> list[pa.RecordBatch]:
     """Each query's best `k` pairs over a stream of point blocks, in memory that does not grow with the stream."""
     if queries.num_rows == 0:
         return []
-    matrix = to_matrix(queries["embedding"])
-    to_beat = np.full(len(matrix), np.inf)
-    best = None
-    for block in blocks:
-        for start in range(0, block.num_rows, _POINTS_PER_PRODUCT):
-            contenders = _contenders(matrix, block.slice(start, _POINTS_PER_PRODUCT), to_beat, k)
-            best = contenders if best is None else pa.concat_tables([best, contenders])
-            best = best.sort_by([(name, "ascending") for name in best.column_names])
-            rows = best["row"].to_numpy()
-            places = _places_in_runs(rows)
-            to_beat[rows[places == k - 1]] = best["distance"].to_numpy()[places == k - 1]
-            best = best.filter(places < k)
+    every_row = np.arange(queries.num_rows)
+    best = best_per_row(to_matrix(queries["embedding"]), ((every_row, block) for block in blocks), k)
     if best is None:
         return []
     asked, found = queries.drop_columns("embedding").take(best["row"]), best.drop_columns(["row", "distance"])

@@ -94,15 +94,7 @@ class Retriever:
         A passage is lemmatised only if it is some question's neighbour, and then only once.
         """
         pairs = self.neighbours(questions)
-        gated = self.lexicon.gate(spread(questions.select("id_pregunta", "pregunta")))
-        has_term = F.expr("exists(terms, term -> array_contains(lemmas, term) OR contains(folded, term))")
-        return (
-            pairs.join(gated.select("id_pregunta", "terms", "blocked"), "id_pregunta")
-            .join(self.lexicon.searchable(spread(self.passages_among(pairs))), list(self.key))
-            .withColumn("has_term", has_term)
-            .withColumn("adjusted", self.policy.adjusted_distance())
-            .drop("terms", "folded")
-        )
+        return self._scored(questions, pairs, self.passages_among(pairs))
 
     def reranked(self, questions: DataFrame) -> DataFrame:
         """The candidates with `new_rank`, by adjusted distance and then by their rank as neighbours."""
@@ -110,10 +102,17 @@ class Retriever:
         return self.candidates(questions).withColumn("new_rank", F.row_number().over(order))
 
     def answers(self, questions: DataFrame) -> DataFrame:
-        """One row per question: its `status` and, if answered, the best qualifying passage and a confidence."""
-        ranked = F.struct("adjusted", "knn_rank", *self._citation)
+        """One row per question: its `status` and, if answered, the best qualifying passage and a confidence.
+
+        Candidates compete by their keys, and only the winner's text is fetched.
+        """
+        pairs, passage = self.neighbours(questions), [*self.key, "_repeat"]
+        repeat = F.row_number().over(Window.partitionBy(*self.key).orderBy("archivo", "texto"))
+        passages = materialize(self.passages_among(pairs).withColumn("_repeat", repeat))
+        ranked = F.struct("adjusted", "knn_rank", *passage, "distance")
         winner = F.min(F.when(self.policy.qualifies() & ~F.col("blocked"), ranked)).alias("winner")
-        verdicts = self.candidates(questions).groupBy("id_pregunta").agg(F.max("blocked").alias("blocked"), winner)
+        contests = self._scored(questions, pairs, passages).groupBy("id_pregunta")
+        verdicts = contests.agg(F.max("blocked").alias("blocked"), winner)
         status = f"""CASE WHEN blocked IS NULL THEN 'no_results'
                           WHEN blocked THEN 'out_of_domain'
                           WHEN winner IS NULL THEN 'below_threshold'
@@ -121,11 +120,24 @@ class Retriever:
         return (
             questions.select("id_pregunta")
             .join(verdicts, "id_pregunta", "left")
-            .selectExpr("id_pregunta", status, *(f"winner.{name}" for name in self._citation))
+            .selectExpr("id_pregunta", status, *(f"winner.{name}" for name in (*passage, "distance")))
+            .join(passages.select(*dict.fromkeys([*passage, "archivo", "texto"])), passage, "left")
+            .select("id_pregunta", "status", *self._citation)
             .withColumn("confidence", confidence(F.col("distance")))
             .withColumn("answer", _answer_text())
         )
 
+    def _scored(self, questions: DataFrame, pairs: DataFrame, passages: DataFrame) -> DataFrame:
+        gated = self.lexicon.gate(spread(questions.select("id_pregunta", "pregunta")))
+        has_term = F.expr("exists(terms, term -> array_contains(lemmas, term) OR contains(folded, term))")
+        return (
+            pairs.join(gated.select("id_pregunta", "terms", "blocked"), "id_pregunta")
+            .join(self.lexicon.searchable(spread(passages)), list(self.key))
+            .withColumn("has_term", has_term)
+            .withColumn("adjusted", self.policy.adjusted_distance())
+            .drop("terms", "folded")
+        )
+
     @property
     def _citation(self) -> Schema:
         kinds = dict(self.passages.dtypes)

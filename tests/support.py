@@ -11,7 +11,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -84,6 +84,30 @@ def scanned_rows(table: DataFrame) -> int:
     return table._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
 
 
+@contextmanager
+def recorded_shuffles() -> Iterator[Callable[[str], int]]:
+    """Count the shuffled rows that carry a given column, behind all Parquet tables written inside the block."""
+    shuffles, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, *arguments: object, **options: object) -> None:
+        table = writer._df.select("*")
+        table.toArrow()
+        nodes = [table._jdf.queryExecution().executedPlan()]
+        for node in nodes:
+            kind, children = node.getClass().getSimpleName(), node.children()
+            nodes += [children.apply(place) for place in range(children.size())]
+            if kind == "AdaptiveSparkPlanExec":
+                nodes.append(node.executedPlan())
+            elif kind.endswith("QueryStageExec"):
+                nodes.append(node.plan())
+            elif kind == "ShuffleExchangeExec":
+                shuffles.append((node.schema().catalogString(), node.metrics().apply("shuffleRecordsWritten").value()))
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", recording):
+        yield lambda column: sum(rows for columns, rows in shuffles if f"{column}:" in columns)
+
+
 def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples, in a canonical order."""
     table = table.toArrow() if isinstance(table, DataFrame) else table

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carelake.operators import fuzzy
-from carelake.operators.approx_neighbours import approximate_neighbours
+from carelake.operators.approx_neighbours import approximate_neighbours, build_inverted_file
 from carelake.operators.as_of import trailing_activity
 from carelake.operators.components import connected_components
 from carelake.operators.fuzzy import within_two_edits
@@ -22,7 +22,8 @@ from carelake.operators.neighbours import nearest_neighbours
 from carelake.operators.ranking import latest_per_key, number_rows
 from carelake.operators.timeline import period_starts
 from carelake.operators.word_table import WordTable
-from tests.support import assert_same_table, at, frame, rows_of
+from carelake.sources.scratch import materialize
+from tests.support import assert_same_table, at, frame, recorded_shuffles, rows_of
 
 
 def test_latest_row_ranks_null_parts_lowest_and_groups_null_keys(spark):
@@ -199,3 +200,32 @@ def test_approximate_neighbours_are_complete_and_mostly_right(spark, size, k):
     assert np.allclose(reported, np.take_along_axis(distances, chosen, axis=1))
     assert (np.diff(reported, axis=1) >= 0).all()
     assert (reported <= np.sort(distances, axis=1)[:, [k - 1]] + 1e-9).mean() >= 0.9
+
+
+def test_a_query_finds_the_best_points_of_exactly_its_cells_even_if_one_is_crowded(spark):
+    generator = np.random.default_rng(0)
+    points, queries = (generator.normal(size=(count, 32)).astype(np.float32) for count in (6000, 100))
+    points[::3] = queries[0]
+    query_table, point_table, distances = vector_tables(spark, queries, points)
+    index = build_inverted_file(point_table)
+
+    with recorded_shuffles() as shuffled:
+        found = rows_of(materialize(index.search(query_table, 5)), "query", "knn_rank", "point", "distance")
+    homes = [cell for _, cell in rows_of(index.placed, "point", "cell")]
+    searched = [np.isin(homes, cells) for cells in index.cells.to_search(queries.astype(float), 5, 0.92).to_pylist()]
+    nearest = np.where(searched, distances, np.inf).argsort(axis=1, kind="stable")[:, :5]
+    assert found == [(q, rank + 1, point, distances[q, point]) for (q, rank), point in np.ndenumerate(nearest)]
+    assert shuffled("distance") <= 16 * len(queries)
+
+
+def test_a_query_is_not_copied_to_each_cell_that_it_searches(spark):
+    vectors = np.random.default_rng(0).normal(size=(5000, 64)).tolist()
+    index = build_inverted_file(frame(spark, "point bigint, embedding array<float>", list(enumerate(vectors[:3000]))))
+
+    def shuffled_vectors(count):
+        queries = frame(spark, "query bigint, embedding array<float>", list(enumerate(vectors[-count:])))
+        with recorded_shuffles() as shuffled:
+            assert materialize(index.search(queries, 5)).count() == 5 * count
+        return shuffled("embedding")
+
+    assert shuffled_vectors(2000) - shuffled_vectors(1000) <= 20 * 1000

@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 
 from carelake.plans.queries import answer_questions
 from carelake.retrieval import pretrained, queries
+from carelake.retrieval.answers import Retriever
 from carelake.retrieval.chunks import chunk_texts
 from carelake.retrieval.encoders import Encoder, embed, hashing_encoder
 from carelake.retrieval.index import ChunkIndex
 from carelake.retrieval.terms import Lexicon, model_lemmatiser, sorted_set
 from carelake.schemas import LEXICON
 from carelake.sources.publishing import TableFolder
+from carelake.sources.scratch import materialize
 from carelake.sources.tables import load_table
-from tests.support import Stopped, assert_same_table, data_files, evaluate, frame, rows_of, stop_at
+from tests.support import Stopped, assert_same_table, data_files, evaluate, frame, recorded_shuffles, rows_of, stop_at
 
 
 def test_chunks_follow_headings_blank_lines_and_items(spark):
@@ -215,3 +217,17 @@ def test_the_whole_log_is_answered_almost_as_with_exact_search(spark, data_dirs,
     found = rows_of(queries.answer_question_log(spark, folder), "id_pregunta", "status", "texto")
     assert sum(a[1] != b[1] for a, b in zip(exact, found, strict=True)) <= math.ceil(0.05 * len(exact))
     assert np.mean([a[2] != b[2] for a, b in zip(exact, found) if a[2] and b[2]]) <= 0.25
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_texts_are_not_shuffled_with_the_candidates_and_a_repeated_key_is_cited_once(spark):
+    rows = [(key, "faq.md", f"texto {key}", [float(key)]) for key in range(20)] + [(0, "faq.md", "otro", [0.0])]
+    passages = frame(spark, "id_fragmento bigint, archivo string, texto string, embedding array<float>", rows)
+    asked = [(number, "cita", [number % 20 + 0.25]) for number in range(400)]
+    questions = frame(spark, "id_pregunta bigint, pregunta string, embedding array<float>", asked)
+
+    with recorded_shuffles() as shuffled:
+        answers = materialize(Retriever(passages, Lexicon.without_terms(spark), width=1).answers(questions))
+    texts = ["otro", *(f"texto {key}" for key in range(1, 20))]
+    assert rows_of(answers, "id_pregunta", "texto") == [(number, texts[number % 20]) for number in range(400)]
+    assert shuffled("texto") <= 5 * len(rows)
