@@ -1,16 +1,20 @@
 """MERGE for plain Parquet tables."""
 
+import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.operators.joins import null_safe_join
+from carelake.operators.sizing import shuffle_partitions
 from carelake.sources.key_ranges import near_keys_of
 from carelake.sources.parquet_table import ParquetTable
 from carelake.sources.partitions import is_one_of
 from carelake.sources.scratch import materialize
 
+_ROWS_PER_BUCKET = 1 << 18
+
 
 def upsert(table: ParquetTable, updates: DataFrame, key: str) -> None:
     """Overwrite or insert rows by key in a small, unpartitioned table. A null value overwrites like any other."""
@@ -36,34 +40,75 @@ def upsert_newest(
     the partitions whose rows will differ in more than their stamps.
 
     Matching reads only the ranges of the incoming keys, and only partitions that gain or lose a row are rewritten.
-    `incoming` is read several times, so it should be a stored table.
+    Rows are matched by key, version and a hash, and compared in full only where the hashes agree. Those that lose are
+    dropped in the shuffle that the write needs anyway. `incoming` is read several times, so it should be stored.
     """
     stored, partition = table.read(), table.partition_by
     values = F.struct(*(name for name in table.schema if name != stamp)).alias("values")
+    digest = F.hash(*(F.col(name).cast(kind) for name, kind in table.schema.items() if name != stamp)).alias("_digest")
+    nearby = stored.where(near_keys_of(incoming, key))
+    matches = null_safe_join(
+        nearby.select(key, partition, digest, version.alias("old")),
+        incoming.select(key, digest.alias("new_digest"), version.alias("new")),
+        [key],
+    )
+    matches = matches.selectExpr(key, partition, "_digest", "old > new AS is_newer", "_digest = new_digest AS is_alike")
+    matches = materialize(matches)
+
+    alike = materialize(matches.where("is_alike").select(key).distinct())
     described = F.struct(version.alias("version"), values, (F.col(stamp) if restamp else F.lit(0)).alias("stamp"))
-    nearby = stored.where(near_keys_of(incoming, key)).select(key, partition, described.alias("old"))
-    matches = null_safe_join(nearby, incoming.select(key, described.alias("new")), [key]).selectExpr(
-        key,
-        partition,
-        "old.version > new.version AS is_newer",
-        "old.values <=> new.values AS same_values",
-        "old <=> new AS same_row",
+    near_alike = near_keys_of(alike, key)
+    old, new = (null_safe_join(side.where(near_alike), alike, [key], "left_semi") for side in (stored, incoming))
+    old, new = old.select(key, partition, described.alias("old")), new.select(key, described.alias("new"))
+    compared = null_safe_join(old, new, [key]).selectExpr(
+        key, partition, "old.values <=> new.values AS same_values", "old <=> new AS same_row"
     )
-    places = matches.unionByName(incoming.select(key, partition), allowMissingColumns=True).groupBy(key, partition)
+
+    places = matches.select(key, partition, "is_newer").unionByName(compared, allowMissingColumns=True)
+    places = places.unionByName(incoming.select(key, partition, digest), allowMissingColumns=True)
     findings = [f"count_if({name}) AS {name}" for name in ("is_newer", "same_values", "same_row")]
+    findings += ["count(is_newer) AS stored_rows", "max(_digest) AS _digest"]
     of_key = f"OVER (PARTITION BY {key})"
-    places = places.agg(*map(F.expr, [*findings, "count(is_newer) AS stored_rows"])).selectExpr(
+    places = places.groupBy(key, partition).agg(*map(F.expr, findings))
+    places = places.selectExpr(
         key,
         partition,
+        "_digest",
         "stored_rows",
         "stored_rows <> 1 OR same_values = 0 AS differs",
         f"sum(is_newer) {of_key} = 0 AND (sum(stored_rows) {of_key} <> 1 OR sum(same_row) {of_key} = 0) AS is_accepted",
     )
-    places = materialize(places.where("is_accepted"))
-    touched = dict(places.groupBy(F.col(partition).cast("string")).agg(F.max("differs")).collect())
+    places = materialize(places)
+    accepted, refused = places.where("is_accepted"), places.where("NOT is_accepted AND _digest IS NOT NULL")
+    touched = dict(accepted.groupBy(F.col(partition).cast("string")).agg(F.max("differs")).collect())
     if before_writing:
         before_writing({value for value, differs in touched.items() if differs})
-    accepted = null_safe_join(incoming, places.select(key), [key], "left_semi").select(*table.schema)
-    replaced = places.where("stored_rows > 0").select(key)
-    kept = null_safe_join(stored.where(is_one_of(partition, touched)), replaced, [key], "left_anti")
-    table.rewrite(kept.unionByName(accepted), touched)
+    if not touched:
+        return
+
+    def of_both(of_stored: DataFrame, of_incoming: DataFrame, *columns: Column | str) -> DataFrame:
+        rows = of_stored.select(*columns, F.lit(False).alias("_is_incoming"))
+        return rows.union(of_incoming.select(*columns, F.lit(True))).where(is_one_of(partition, touched))
+
+    replaced = null_safe_join(matches, accepted.where("stored_rows > 0").select(key), [key], "left_semi")
+    rows = of_both(stored, incoming, *table.schema, digest)
+    losers = of_both(replaced, refused, key, partition, "_digest")
+    table.rewrite(_gathered_without(rows, losers, partition, [key, "_is_incoming"]), touched, rebalance=False)
+
+
+def _gathered_without(rows: DataFrame, losers: DataFrame, partition: str, on: list[str]) -> DataFrame:
+    """An anti join within each partition, in the same shuffle that gathers the partition's rows for writing.
+
+    A large partition is cut into buckets by `_digest`, which a loser shares with the row that it stands for.
+    """
+    sizes = dict(rows.groupBy(F.col(partition).cast("string")).count().collect())
+    by_count: dict[int, list[str | None]] = {}
+    for value, size in sizes.items():
+        by_count.setdefault(math.ceil(size / _ROWS_PER_BUCKET), []).append(value)
+    large = [F.when(is_one_of(partition, values), count) for count, values in by_count.items() if count > 1]
+    buckets = F.coalesce(*large, F.lit(1))
+    marked = rows.unionByName(losers.withColumn("_lost", F.lit(True)), allowMissingColumns=True)
+    marked = marked.withColumn("_bucket", F.pmod("_digest", buckets)).drop("_digest")
+    tasks, place = math.ceil(sum(sizes.values()) / _ROWS_PER_BUCKET), [partition, "_bucket"]
+    gathered = marked.repartition(tasks, *place) if tasks > shuffle_partitions(rows) else marked.repartition(*place)
+    return gathered.withColumn("_lost", F.max("_lost").over(Window.partitionBy(*place, *on))).where("_lost IS NULL")

@@ -35,8 +35,8 @@ def load_delivery(
 
     concurrently(
         spark,
-        lambda: merge_visit_facts(warehouse, visits, loaded_at, before_writing=record),
-        lambda: append_event_facts(warehouse, events),
+        lambda: merge_visit_facts(warehouse, visits, loaded_at, before_writing=record, is_stored=True),
+        lambda: append_event_facts(warehouse, events, is_stored=True),
     )
     if changed := distinct_partitions(stale.read(), "fecha"):
         upsert(warehouse.kpis, daily_revenue(warehouse.visit_facts.read(), changed), "fecha")

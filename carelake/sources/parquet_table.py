@@ -51,10 +51,13 @@ class ParquetTable:
         """Replace the whole table."""
         self._change(rows, None)
 
-    def rewrite(self, rows: DataFrame, partitions: Iterable[Partition]) -> None:
-        """Replace the given partitions and write no others. One without new rows ends up empty."""
+    def rewrite(self, rows: DataFrame, partitions: Iterable[Partition], rebalance: bool = True) -> None:
+        """Replace the given partitions and write no others. One without new rows ends up empty.
+
+        Rows that are already gathered by partition need no `rebalance`, which saves their shuffle.
+        """
         if names := {self._folder_name(value) for value in partitions}:
-            self._change(rows, names)
+            self._change(rows, names, rebalance)
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows. After a stop, the table ends up with either all of them or none."""
@@ -64,8 +67,8 @@ class ParquetTable:
     def _folder(self) -> TableFolder:
         return TableFolder(self.spark, self.path, partitioned=bool(self.partition_by))
 
-    def _change(self, rows: DataFrame, replacing: Collection[str] | None) -> None:
-        writer = self._writer(self._checked(rows))
+    def _change(self, rows: DataFrame, replacing: Collection[str] | None, rebalance: bool = True) -> None:
+        writer = self._writer(self._checked(rows), rebalance)
         if replacing is not None and not self.exists():
             self._refuse_leftovers()
         with self._folder.staging() as staged:
@@ -87,10 +90,10 @@ class ParquetTable:
             raise SchemaError(f"Rows do not fit {self.path}: {'; '.join(problems)}")
         return rows.selectExpr(*self.schema)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, rebalance: bool) -> DataFrameWriter:
         partitioning = [self.partition_by] if self.partition_by else []
         # Rebalancing merges small partitions into few files and splits a hot one over many tasks.
-        laid_out = rows.hint("rebalance", *filter(None, (self.partition_by, self.spread_by)))
+        laid_out = rows.hint("rebalance", *filter(None, (self.partition_by, self.spread_by))) if rebalance else rows
         if partitioning or self.cluster_by:
             laid_out = laid_out.sortWithinPartitions(*partitioning, *self.cluster_by)
         return laid_out.write.partitionBy(*partitioning)

@@ -34,14 +34,18 @@ def merge_visit_facts(
     cleaned_visits: DataFrame,
     loaded_at: datetime | None = None,
     before_writing: Callable[[set[str | None]], None] | None = None,
+    is_stored: bool = False,
 ) -> None:
     """Upsert a delivery into the visit facts. A stored visit stays only if its time is strictly later.
 
     A visit that is stored exactly as delivered is left alone, unless `loaded_at` names a load time other than its own.
     Rows without an id cannot be matched and are set aside, each once, in a table of their own. `before_writing` is
-    told the dates whose visits are about to change.
+    told the dates whose visits are about to change. The delivery is computed once into scratch space, unless it
+    `is_stored` already.
     """
-    delivery, set_aside = materialize(as_visit_facts(cleaned_visits, loaded_at)), warehouse.unidentified_visits
+    delivery, set_aside = as_visit_facts(cleaned_visits, loaded_at), warehouse.unidentified_visits
+    if not is_stored:
+        delivery = materialize(delivery)
 
     def set_unidentified_aside() -> None:
         unidentified = delivery.where("id_atencion IS NULL").select(*set_aside.schema)
@@ -56,17 +60,20 @@ def merge_visit_facts(
 
 
 @scratch_scope()
-def append_event_facts(warehouse: Warehouse, cleaned_events: DataFrame) -> None:
+def append_event_facts(warehouse: Warehouse, cleaned_events: DataFrame, is_stored: bool = False) -> None:
     """Append the distinct events of a delivery that are not stored yet.
 
-    An event is recognised by its id or, if it has none, by all of its values.
+    An event is recognised by its id or, if it has none, by all of its values. The delivery is computed once into
+    scratch space, unless it `is_stored` already.
     """
-    stored = warehouse.event_facts.read()
-    delivery = materialize(as_event_facts(cleaned_events).distinct())
+    stored, delivery = warehouse.event_facts.read(), as_event_facts(cleaned_events)
+    if not is_stored:
+        delivery = materialize(delivery)
     # The stored table is the larger side, so it is first cut down to the ids of this delivery.
     nearby = stored.select("id_evento").where(near_keys_of(delivery.where("id_evento IS NOT NULL"), "id_evento"))
     known_ids = having_key_in(nearby, delivery, ["id_evento"]).distinct()
-    identified = lookup(delivery.where("id_evento IS NOT NULL"), known_ids, ["id_evento"], "left_anti")
+    # Repeats are dropped after the join, so that one shuffle serves both.
+    identified = lookup(delivery.where("id_evento IS NOT NULL"), known_ids, ["id_evento"], "left_anti").distinct()
     anonymous = new_rows(delivery.where("id_evento IS NULL"), stored.where("id_evento IS NULL"))
     warehouse.event_facts.append(identified.unionByName(anonymous))
 

@@ -8,13 +8,14 @@ import pytest
 
 from carelake.analytics.customers import recurring_customers
 from carelake.analytics.kpis import daily_kpis
+from carelake.operators import upsert
 from carelake.schemas import CLEAN_EVENTS, CLEAN_VISITS, DAILY_BILLING, VISIT_FACTS
 from carelake.sources.filesystem import FileSystem
 from carelake.sources.parquet_table import ParquetTable
 from carelake.sources.publishing import TableFolder
 from carelake.warehouse import kpis, loads, repair
 from carelake.warehouse.tables import Warehouse
-from tests.support import Stopped, at, data_files, frame, rows_of, stop_at
+from tests.support import Stopped, at, data_files, frame, recorded_shuffles, rows_of, stop_at
 
 DAYS = [date(2025, 6, day) for day in range(1, 6)]
 EARLY, LATE = at("2025-06-01T08:00"), at("2025-06-01T09:00")
@@ -84,6 +85,30 @@ def test_merging_a_delivery_again_changes_no_file(spark, warehouse):
     assert data_files(warehouse.root) == files
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_merging_shuffles_whole_visits_once_also_on_crowded_dates(spark, warehouse):
+    undated = {"fecha_proceso": None}
+    stored = [visit(key, key % 2) | (undated if key % 3 == 0 else {}) for key in range(300)] + [visit(None, 0)] * 2
+    corrected, outdated = [visit(key, 1, LATE) for key in range(10)], [visit(key, 1, None) for key in range(10, 20)]
+    added = [visit(key, 2) for key in range(300, 500)]
+    delivered = corrected + outdated + added + stored[20:23]
+    warehouse.visit_facts.overwrite(frame(spark, VISIT_FACTS, stored + [visit(1, 0, amount=2.0)] * 2))
+
+    with recorded_shuffles() as shuffled, patch.object(upsert, "_ROWS_PER_BUCKET", 25, create=True):
+        loads.merge_visit_facts(warehouse, frame(spark, CLEAN_VISITS, delivered))
+    expected = frame(spark, CLEAN_VISITS, corrected + stored[10:] + added)
+    assert rows_of(warehouse.visit_facts.read(), *CLEAN_VISITS) == rows_of(expected)
+    assert shuffled("medico") <= 1.1 * (len(stored) + len(delivered))
+
+
+def test_a_visit_whose_value_moves_to_another_column_has_changed(spark, warehouse):
+    warehouse.visit_facts.overwrite(frame(spark, VISIT_FACTS, [visit(1, 0, diagnostico="x")]))
+    delivery, changed = frame(spark, CLEAN_VISITS, [visit(1, 0, medico="x")]), []
+    loads.merge_visit_facts(warehouse, delivery, before_writing=changed.append)
+    assert changed == [{str(DAYS[0])}]
+    assert rows_of(warehouse.visit_facts.read(), "diagnostico", "medico") == [(None, "x")]
+
+
 def test_events_sharing_a_new_id_survive_a_stop_between_their_files(spark, warehouse):
     delivery = frame(spark, CLEAN_EVENTS, [(7, "1", EARLY, "CLICK", DAYS[0]), (7, "1", LATE, "CLICK", DAYS[1]), {}])
     warehouse.event_facts.overwrite(frame(spark, warehouse.event_facts.schema, []))
